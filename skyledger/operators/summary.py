@@ -1,0 +1,73 @@
+"""Grouped means and extremes, declared once for full rebuilds, increments and streams."""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.functions.means import rounded_ratio
+from skyledger.schemas import MEASURE, TOTAL
+
+
+@dataclass(frozen=True)
+class _Part:
+    """A stored total: its type, its aggregate over rows, and the one that merges such totals."""
+
+    name: str
+    data_type: str
+    from_rows: str
+    merged_by: str
+
+
+@dataclass(frozen=True)
+class Summary:
+    """Figures per key, kept as totals that can be merged without going back to the rows.
+
+    `keys` maps each key column to its type. `figures` maps each output column to "mean", "min"
+    or "max" and the input column. Nulls are skipped; means are exact, then rounded to two places.
+    """
+
+    keys: dict[str, str]
+    figures: dict[str, tuple[str, str]]
+    extreme_type: str = MEASURE
+
+    def _parts(self) -> Iterator[_Part]:
+        yield _Part("row_count", "bigint", "count(*)", "sum")
+        for name, (kind, source) in self.figures.items():
+            if kind == "mean":
+                yield _Part(f"{source}_sum", TOTAL, f"sum({source})", "sum")
+                yield _Part(f"{source}_count", "bigint", f"count({source})", "sum")
+            else:
+                yield _Part(name, self.extreme_type, f"{kind}({source})", kind)
+
+    @property
+    def schema(self) -> str:
+        """The DDL schema of the totals."""
+        types = {**self.keys, **{part.name: part.data_type for part in self._parts()}}
+        return ", ".join(f"{name} {data_type}" for name, data_type in types.items())
+
+    @property
+    def sources(self) -> list[str]:
+        """The input columns that the figures are made from."""
+        return list(dict.fromkeys(source for _, source in self.figures.values()))
+
+    def totals(self, rows: DataFrame) -> DataFrame:
+        """The totals of `rows`, one row per key."""
+        parts = (f"cast({p.from_rows} as {p.data_type}) as {p.name}" for p in self._parts())
+        return rows.groupBy(*self.keys).agg(*map(F.expr, parts))
+
+    def merge(self, totals: DataFrame, *aggregates: Column) -> DataFrame:
+        """Fold several rows of totals per key into one, along with further aggregates."""
+        parts = (f"{part.merged_by}({part.name}) as {part.name}" for part in self._parts())
+        return totals.groupBy(*self.keys).agg(*map(F.expr, parts), *aggregates)
+
+    def finish(self, totals: DataFrame, *extras: Column | str) -> DataFrame:
+        """The keys, the figures and then `extras`."""
+        figures = [
+            rounded_ratio(F.col(f"{source}_sum"), F.col(f"{source}_count")).alias(name)
+            if kind == "mean"
+            else name
+            for name, (kind, source) in self.figures.items()
+        ]
+        return totals.select(*self.keys, *figures, *extras)
