@@ -2,33 +2,43 @@
 
 import inspect
 from collections.abc import Callable
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.climate import queries as climate
+from skyledger.dashboard import queries as dashboard
+from skyledger.incremental import queries as incremental
+from skyledger.marts import queries as marts
+from skyledger.models import queries as models
+from skyledger.plans import queries as plans
+from skyledger.quality import queries as quality
+from skyledger.sketches import queries as sketches
+from skyledger.spatial import queries as spatial
+from skyledger.streaming import queries as streaming
+
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = (
-    "plans",
-    "marts",
-    "dashboard",
-    "incremental",
-    "streaming",
-    "quality",
-    "climate",
-    "spatial",
-    "sketches",
-    "models",
-)
+TOPICS = {
+    "plans": plans,
+    "marts": marts,
+    "dashboard": dashboard,
+    "incremental": incremental,
+    "streaming": streaming,
+    "quality": quality,
+    "climate": climate,
+    "spatial": spatial,
+    "sketches": sketches,
+    "models": models,
+}
 
 
 def queries_of(topic: str) -> dict[str, Query]:
-    """The public functions of one package's `queries` module."""
-    module = import_module(f"skyledger.{topic}.queries")
+    """The public functions of one package's `queries` module, in the order they are written."""
+    module = TOPICS[topic]
     return {
-        name: function
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        name: value
+        for name, value in vars(module).items()
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and name[0] != "_"
     }
 
 

@@ -1,30 +1,35 @@
 """Temperature baselines that sensor faults cannot distort.
 
 Both work on histograms. Temperatures come in hundredths of a degree, so a city has some thousands
-of distinct ones at most, however many readings it has.
+of distinct ones, however many readings it has.
 """
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.moments import MOMENT_COLUMNS, MOMENT_SCHEMA, Moments
+from skyledger.functions.times import date_of
 from skyledger.marts.series import SERIES_COLUMNS
-from skyledger.observations import CITY, dated, readings
-from skyledger.operators.slices import Slices
+from skyledger.observations import CITY, readings
+from skyledger.operators.lookups import join_lookup
 
 LEAST_SEASON_READINGS = 10
 SEASONAL_DEVIATIONS = 3
 CLIPPING_SIGMAS = 3
 
-
-def _with_month(rows: DataFrame) -> DataFrame:
-    measured = rows.where("temperature_c is not null")
-    return measured.withColumn("month", F.month(F.col("api_timestamp").cast("date")))
+_BASELINE_SCHEMA = (
+    "city_name string, kept_count bigint, removed_count bigint, round_count int, "
+    "mean_c double, stddev_c double"
+)
 
 
 def seasonal_anomalies(pulls: DataFrame) -> DataFrame:
     """Readings far from the median of their city and month, in median absolute deviations."""
-    series = _with_month(readings(pulls, "id", "temperature_c"))
+    series = (
+        readings(pulls, "id", "temperature_c")
+        .where("temperature_c is not null")
+        .withColumn("month", F.month(date_of("api_timestamp")))
+    )
     season, bar = Window.partitionBy(*CITY, "month"), [*CITY, "month", "temperature_c"]
     deviation = F.abs(F.col("temperature_c") - F.col("median_c"))
 
@@ -34,67 +39,40 @@ def seasonal_anomalies(pulls: DataFrame) -> DataFrame:
     unusual = (
         series.groupBy(*bar)
         .count()
-        .withColumns({"size": F.sum("count").over(season), "median_c": median(F.col(bar[-1]))})
+        .withColumn("size", F.sum("count").over(season))
+        .withColumn("median_c", median(F.col("temperature_c")))
         .withColumn("mad_c", median(deviation))
         .where(F.col("size") >= LEAST_SEASON_READINGS)
         .where(deviation > SEASONAL_DEVIATIONS * F.col("mad_c"))
+        .select(*bar, "median_c", "mad_c")
     )
-    slices = Slices(_with_month(dated(pulls)), bar, ["api_timestamp"])
-    return slices.join(series, unusual).select(*SERIES_COLUMNS, "median_c", "mad_c")
-
-
-def _moments_of(bars: Column) -> Column:
-    def add(sums: Column, bar: Column) -> Column:
-        weighted = bar["count"] * bar["value"]
-        terms = (bar["count"], weighted, weighted * bar["value"])
-        added = (sums[name] + term for name, term in zip(MOMENT_COLUMNS, terms))
-        return F.struct(*added).cast(f"struct<{MOMENT_SCHEMA}>")
-
-    return F.aggregate(bars, F.expr(f"cast((0, 0, 0) as struct<{MOMENT_SCHEMA}>)"), add)
-
-
-def _clip_once(state: Column, _: Column) -> Column:
-    """Drop the bars beyond the limits that the remaining bars give; settle when none is."""
-
-    def within(limits: Column) -> Column:
-        low, high = limits[0], limits[1]
-        return F.filter(state["bars"], lambda bar: F.isnull(low) | bar["value"].between(low, high))
-
-    def outcome(kept: Column) -> Column:
-        settled = F.size(kept) == F.size(state["bars"])
-        passes = state["passes"] + (~settled).cast("int")
-        return F.struct(kept.alias("bars"), passes.alias("passes"), settled.alias("settled"))
-
-    def limits_of(sums: Column) -> Column:
-        moments = Moments(*(sums[name] for name in MOMENT_COLUMNS))
-        return F.array(*moments.usual_range(CLIPPING_SIGMAS))
-
-    # Passing each value through a list of one has it computed once instead of at every use.
-    clipped = F.array(_moments_of(state["bars"]))
-    for stage in (limits_of, within, outcome):
-        clipped = F.transform(clipped, stage)
-    return F.when(state["settled"], state).otherwise(clipped[0])
+    flagged = join_lookup(series, unusual, bar, split_by=["api_timestamp"])
+    return flagged.select(*SERIES_COLUMNS, "median_c", "mad_c")
 
 
 def clipped_baseline(pulls: DataFrame) -> DataFrame:
     """Each city's mean and deviation after removing outliers again and again until none is left."""
-    histograms = (
-        readings(pulls, F.col("temperature_c").alias("value"))
-        .where("value is not null")
-        .groupBy(*CITY, "value")
+
+    # Defined here so that it travels with the task and executors need not import this package.
+    def clip(key: tuple, histogram: pd.DataFrame) -> pd.DataFrame:
+        # Python's integers never overflow, so a value exactly on the limit is judged exactly.
+        values, counts = (histogram[name].to_numpy(object) for name in ("hundredths", "count"))
+        size, rounds = counts.sum(), 0
+        while True:
+            n, total = counts.sum(), counts @ values
+            scatter = n * (counts @ values**2) - total**2
+            stays = (n * values - total) ** 2 * (n - 1) <= CLIPPING_SIGMAS**2 * n * scatter
+            if stays.all():
+                break
+            values, counts, rounds = values[stays], counts[stays], rounds + 1
+        stddev = (scatter / (n * (n - 1))) ** 0.5 / 100 if n > 1 else None
+        return pd.DataFrame([(*key, n, size - n, rounds, total / n / 100, stddev)])
+
+    return (
+        readings(pulls, (F.col("temperature_c") * 100).cast("bigint").alias("hundredths"))
+        .where("hundredths is not null")
+        .groupBy(*CITY, "hundredths")
         .count()
         .groupBy(*CITY)
-        .agg(F.collect_list(F.struct("value", "count")).alias("bars"), F.sum("count").alias("size"))
-    )
-    start = F.struct("bars", F.lit(0).alias("passes"), F.lit(False).alias("settled"))
-    # Every pass but the last removes a bar, so one pass per bar always reaches the end.
-    clipped = histograms.select(*CITY, "size", F.aggregate("bars", start, _clip_once).alias("end"))
-    kept = Moments.from_columns("kept.")
-    return clipped.withColumn("kept", _moments_of(F.col("end.bars"))).select(
-        "city_name",
-        kept.count.alias("kept_count"),
-        (F.col("size") - kept.count).alias("removed_count"),
-        F.col("end.passes").alias("round_count"),
-        kept.mean.alias("mean_c"),
-        kept.stddev.alias("stddev_c"),
+        .applyInPandas(clip, _BASELINE_SCHEMA)
     )

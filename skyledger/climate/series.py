@@ -38,7 +38,8 @@ def hourly_temperatures(pulls: DataFrame) -> DataFrame:
     since = F.when(at - before <= LONGEST_BRIDGE, before).otherwise(at - 1)
     first_hour, last_hour = floor_to(since, HOUR) + HOUR, floor_to(at, HOUR)
     hours = F.when(first_hour <= last_hour, F.sequence(first_hour, last_hour, F.lit(HOUR)))
-    on_line = F.expr("before.value + (value - before.value) * (hour - before.at) / (at - before.at)")
+    rise = F.col("value") - F.col("before.value")
+    on_line = F.col("before.value") + rise * (hour - before) / (at - before)
     return paired.withColumn("hour", F.explode(hours)).select(
         "city_name",
         from_micros(hour).alias("hour_at"),
@@ -110,7 +111,7 @@ def _handovers(ends: DataFrame) -> DataFrame:
 
 
 def _on_three_days(series: DataFrame) -> DataFrame:
-    """Each reading at its time of day on its own `day` (shift 0), the next (1) and the last (-1)."""
+    """Each reading at its time of day on its own `day` (shift 0) and those around it (-1, 1)."""
     at = micros("api_timestamp")
     return series.withColumn("shift", F.explode(F.lit([-1, 0, 1]))).withColumns(
         {"day": floor_to(at, DAY) + F.col("shift") * DAY, "time_of_day": F.pmod(at, F.lit(DAY))}

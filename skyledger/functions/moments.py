@@ -11,26 +11,11 @@ from functools import cached_property
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.schemas import FIGURE, TOTAL
-
-MOMENT_COLUMNS = ("value_count", "value_sum", "square_sum")
-MOMENT_SCHEMA = f"value_count bigint, value_sum {TOTAL}, square_sum decimal(38,4)"
+from skyledger.schemas import FIGURE
 
 _CENT = Decimal("0.01")
 
 
-def moment_terms(column: str) -> list[Column]:
-    """What one non-null value contributes to each of `MOMENT_COLUMNS`."""
-    value = F.col(column)
-    terms = (F.lit(1).cast("bigint"), value, value * value)
-    return [term.alias(name) for term, name in zip(terms, MOMENT_COLUMNS)]
-
-
-def moment_sums() -> list[Column]:
-    """Aggregates that add up `MOMENT_COLUMNS`, from single terms or from earlier sums."""
-    return [F.sum(name).alias(name) for name in MOMENT_COLUMNS]
-
-
 @dataclass(frozen=True)
 class Moments:
     """The count, sum and sum of squares of a group of two-place decimals."""
@@ -40,9 +25,9 @@ class Moments:
     squares: Column
 
     @classmethod
-    def from_columns(cls, prefix: str = "") -> "Moments":
-        """The moments held in `MOMENT_COLUMNS`, perhaps under a prefix."""
-        return cls(*(F.col(prefix + name) for name in MOMENT_COLUMNS))
+    def named(cls, prefix: str) -> "Moments":
+        """The moments in the columns `<prefix>_count`, `<prefix>_sum` and `<prefix>_squares`."""
+        return cls(F.col(f"{prefix}_count"), F.col(f"{prefix}_sum"), F.col(f"{prefix}_squares"))
 
     @cached_property
     def _scatter(self) -> Column:
@@ -77,12 +62,11 @@ class Moments:
         limit = F.try_multiply(self._scatter, self.count * sigmas**2)
         return F.coalesce(distance > limit, F.abs(value - centre) > sigmas * self.stddev)
 
-    def usual_range(self, sigmas: int, centre: Column | None = None) -> tuple[Column, Column]:
-        """The least and the greatest two-place value that is not beyond `sigmas` deviations."""
+    def usual_range(self, sigmas: int, centre: Column) -> tuple[Column, Column]:
+        """The least and the greatest two-place value within `sigmas` deviations of the centre."""
 
         def limit(side: int) -> Column:
-            middle = self.mean if centre is None else centre
-            nearest = (middle + side * sigmas * self.stddev).cast(FIGURE)
+            nearest = (centre + side * sigmas * self.stddev).cast(FIGURE)
             overshoots = self.is_beyond(nearest, sigmas, centre)
             return nearest - F.when(overshoots, side * _CENT).otherwise(0 * _CENT)
 

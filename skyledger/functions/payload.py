@@ -77,9 +77,10 @@ def member(path: str, data_type: str) -> Column:
         seconds = text.try_cast("decimal(18,6)")
         is_valid = (seconds >= _FIRST_SECOND) & (seconds < _END_SECOND)
         return F.when(is_valid, from_micros((seconds * SECOND).cast("bigint")))
+    # Only a whole number that is written like 50.0 or 5e1 takes the slow way through a decimal.
     number = text.try_cast("decimal(38,18)")
     whole = number.try_cast(data_type)
-    return F.when(number == whole, whole)
+    return F.coalesce(text.try_cast(data_type), F.when(number == whole, whole))
 
 
 def payload_column(name: str) -> Column:

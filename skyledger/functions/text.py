@@ -1,4 +1,4 @@
-"""Text folding. Spark has no Unicode normalisation, so this is the library's one Python UDF."""
+"""Text folding. Spark has no Unicode normalisation, so that step is a pandas UDF."""
 
 import unicodedata
 

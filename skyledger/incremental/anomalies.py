@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.moments import MOMENT_SCHEMA, moment_sums
-from skyledger.marts.outliers import is_outside, temperature_moments, usual_temperatures
+from skyledger.marts.outliers import is_outside, usual_temperatures
 from skyledger.marts.series import SERIES_COLUMNS
 from skyledger.observations import CITY
-from skyledger.operators.slices import Slices
+from skyledger.operators.lookups import join_lookup
+from skyledger.operators.totals import Totals
 from skyledger.schemas import FIGURE, raw_schema
 from skyledger.sources.files import Folder
 from skyledger.sources.tables import BatchLog, SnapshotTable
 
+_TOTALS = Totals(means=("temperature_c",), squares=("temperature_c",))
 _RANGE = f"struct<low: {FIGURE}, high: {FIGURE}>"
-_STATISTICS = f"city_name string, {MOMENT_SCHEMA}, usual {_RANGE}, usual_before {_RANGE}"
+_STATISTICS = f"city_name string, {_TOTALS.schema}, usual {_RANGE}, usual_before {_RANGE}"
 
 
 class AnomalyMart:
@@ -45,24 +46,21 @@ class AnomalyMart:
         return self.anomalies.read()
 
     def _statistics_with(self, pulls: DataFrame) -> DataFrame:
-        return (
-            self.statistics.read()
-            .unionByName(temperature_moments(pulls), allowMissingColumns=True)
-            .groupBy(*CITY)
-            .agg(*moment_sums(), F.max("usual").alias("usual_before"))
-            .withColumn("usual", usual_temperatures())
-        )
+        added = _TOTALS.of(pulls, CITY)
+        both = self.statistics.read().unionByName(added, allowMissingColumns=True)
+        merged = _TOTALS.merge(both, CITY, F.max("usual").alias("usual_before"))
+        return merged.withColumn("usual", usual_temperatures())
 
     def _crossings(self, pulls: DataFrame, earlier_pulls: DataFrame) -> DataFrame:
         rows = pulls.select(*SERIES_COLUMNS, F.lit(True).alias("is_new")).unionByName(
             earlier_pulls.select(*SERIES_COLUMNS, F.lit(False).alias("is_new"))
         )
+        ranges = self.statistics.read().select(*CITY, "usual", "usual_before")
         is_new, is_anomaly = F.col("is_new"), is_outside("usual")
         was_anomaly = ~is_new & is_outside("usual_before")
         kind = F.when(is_new, "new").when(is_anomaly, "flagged").otherwise("cleared")
         return (
-            Slices(rows, CITY, ["id"])
-            .join(rows, self.statistics.read())
+            join_lookup(rows, ranges, CITY, split_by=["id"])
             .where(is_anomaly != was_anomaly)
             .select(*SERIES_COLUMNS, kind.alias("change_kind"))
         )

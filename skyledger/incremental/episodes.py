@@ -39,7 +39,8 @@ def _showers(pulls: DataFrame) -> DataFrame:
 def _joined_up(episodes: DataFrame, showers: DataFrame) -> DataFrame:
     """Merge intervals that overlap or nearly do. A city has at most two per `LONGEST_PAUSE`."""
     in_order = Window.partitionBy(*CITY).orderBy("first_at")
-    rained_until = F.max(micros("last_at")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    rained_until = F.max(micros("last_at")).over(earlier)
     return (
         episodes.unionByName(showers)
         .withColumn("follows_pause", micros("first_at") - rained_until > LONGEST_PAUSE)

@@ -7,7 +7,7 @@ from skyledger.marts.current import LATEST_COLUMNS
 from skyledger.observations import (
     ARRIVAL_ORDER,
     DEDUPLICATED_SCHEMA,
-    READING,
+    READING_GROUP,
     newest_per_city,
     with_weather_date,
 )
@@ -53,7 +53,8 @@ class DeduplicatedObservations:
         span = F.struct(
             F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch")
         )
-        winners = last_per_key(stored.unionByName(pulls), READING, ARRIVAL_ORDER, span.alias("span"))
+        both = stored.unionByName(pulls)
+        winners = last_per_key(both, READING_GROUP, ARRIVAL_ORDER, span.alias("span"))
         return winners.drop("first_batch", "last_batch").select("*", "span.*")
 
 

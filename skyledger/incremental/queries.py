@@ -4,15 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.incremental.anomalies import AnomalyMart
+from skyledger.incremental.job import IncrementalMarts
 from skyledger.incremental.observations import DeduplicatedObservations, LatestObservations
 from skyledger.incremental.summaries import DailySummary
 from skyledger.incremental.trend import TemperatureSeries
+from skyledger.plans.ingest import RawLayer
+from skyledger.plans.marts import control_totals
 from skyledger.schemas import TIME
-from skyledger.sources.inputs import grain_for, raw_observations
+from skyledger.sources.inputs import api_responses, grain_for, raw_observations
 from skyledger.sources.scratch import new_folder
+from skyledger.sources.warehouse import Warehouse
 
 
-def split_off_last_day(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _split_off_last_day(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows ingested before the table's last ingestion date, and those ingested on it."""
     last_date = raw.agg(F.max("ingestion_timestamp").cast("date").cast("string")).first()[0]
     is_earlier = F.col("ingestion_timestamp") < F.lit(last_date).cast(TIME)
@@ -21,7 +25,7 @@ def split_off_last_day(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _after_last_day(table, spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after the history, the last day, and a retry of that day, which has no effect."""
-    history, last_day = split_off_last_day(raw_observations(spark, data_dir))
+    history, last_day = _split_off_last_day(raw_observations(spark, data_dir))
     for batch_no, pulls in ((0, history), (1, last_day), (1, last_day)):
         table.apply(batch_no, pulls)
     return table.read()
@@ -52,8 +56,19 @@ def incremental_temperature_trend(spark: SparkSession, data_dir: str) -> DataFra
 
 def incremental_anomaly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations that enter or leave the anomaly mart with the newest day."""
-    history, last_day = split_off_last_day(raw_observations(spark, data_dir))
+    history, last_day = _split_off_last_day(raw_observations(spark, data_dir))
     mart = AnomalyMart(new_folder(spark, "anomalies"))
     mart.apply(0, history, earlier_pulls=history.limit(0))
     mart.apply(1, last_day, earlier_pulls=history)
     return mart.changes.read(1)
+
+
+def incremental_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest new responses, merge only them into the marts, and return their control totals."""
+    raw = RawLayer(Warehouse(new_folder(spark, "incremental")), grain_for(spark, data_dir))
+    raw.import_history(raw_observations(spark, data_dir))
+    tables = IncrementalMarts(raw)
+    tables.catch_up()
+    raw.load(api_responses(spark, data_dir))
+    tables.catch_up()
+    return control_totals(tables.marts())

@@ -2,6 +2,7 @@
 
 from skyledger.marts.current import LATEST_COLUMNS
 from skyledger.marts.sql import DAILY_FIGURES, anomaly_ids
+from skyledger.plans.sql import WITH_GROWN_SOURCE, control_totals
 from skyledger.sql import CITY_SERIES, NEWEST_FIRST, last_pulls
 
 _MARKED = """(
@@ -39,3 +40,13 @@ INCREMENTAL_ANOMALY_CHANGES = f"""
                  id IN ({anomaly_ids(f"(FROM {_MARKED} WHERE NOT is_new)")}) AS was_anomaly
           FROM {_MARKED})
     WHERE is_anomaly <> was_anomaly"""
+
+_INCREMENTAL_MARTS = (
+    "anomaly_detection_temp_cities",
+    "daily_temperature_variation",
+    "temperature_trend",
+    "weather_daily_summary",
+    "weather_latest_by_city",
+)
+
+INCREMENTAL_DAILY_RUN = f"{WITH_GROWN_SOURCE} {control_totals(_INCREMENTAL_MARTS)}"

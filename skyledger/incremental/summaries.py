@@ -1,77 +1,82 @@
 """Summaries that absorb each batch into stored totals, without reading earlier rows again."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import DAY, HOUR, floor_to, from_micros, micros
-from skyledger.marts.daily import DAILY_SUMMARY, daily_totals
-from skyledger.observations import dated
-from skyledger.operators.summary import Summary
+from skyledger.functions.times import weather_date
+from skyledger.marts.daily import daily_summary
+from skyledger.observations import CITY, CITY_DAY, dated
+from skyledger.operators.totals import Totals, mean_of
 from skyledger.schemas import TIME
 from skyledger.sources.files import Folder
 from skyledger.sources.tables import PeriodTable
 
-WINDOW_LENGTH = DAY
-WINDOW_SLIDE = 6 * HOUR
-
-ROLLING_CONDITIONS = Summary(
-    keys={"city_name": "string", "window_start": TIME},
-    figures={
-        "avg_temperature_c": ("mean", "temperature_c"),
-        "peak_temperature_c": ("max", "temperature_c"),
-        "peak_wind_ms": ("max", "wind_speed_ms"),
-    },
-)
+WINDOW_LENGTH = "24 hours"
+WINDOW_SLIDE = "6 hours"
 
 
-class _StoredTotals:
-    def __init__(self, summary: Summary, folder: Folder, time_column: str, grain: str):
-        self._summary = summary
-        self.table = PeriodTable(folder, f"{summary.schema}, last_batch bigint", time_column, grain)
+def _add_totals(
+    table: PeriodTable, batch_no: int, added: DataFrame, totals: Totals, keys: Sequence[str]
+) -> None:
+    """Merge a batch's totals into the stored ones, noting the last batch that changed each row."""
 
-    def _add(self, batch_no: int, totals: DataFrame) -> None:
-        def combine(stored: DataFrame, added: DataFrame) -> DataFrame:
-            last_batch = F.max("last_batch").alias("last_batch")
-            return self._summary.merge(stored.unionByName(added), last_batch)
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        last_batch = F.max("last_batch").alias("last_batch")
+        return totals.merge(stored.unionByName(changes), keys, last_batch)
 
-        self.table.merge(batch_no, totals.withColumn("last_batch", F.lit(batch_no)), combine)
+    table.merge(batch_no, added.withColumn("last_batch", F.lit(batch_no)), combine)
 
 
-class DailySummary(_StoredTotals):
+class DailySummary:
     """The daily summary mart. A batch changes only the days it has rows for, however old."""
 
+    TOTALS = Totals(
+        means=("temperature_c", "humidity_pct", "pressure_hpa", "wind_speed_ms"),
+        lows=("temp_min_c",),
+        highs=("temp_max_c",),
+    )
+
     def __init__(self, folder: Folder, grain: str = "day"):
-        super().__init__(DAILY_SUMMARY, folder, "weather_date", grain)
+        schema = f"city_name string, weather_date date, {self.TOTALS.schema}, last_batch bigint"
+        self.table = PeriodTable(folder, schema, "weather_date", grain)
 
     def apply(self, batch_no: int, pulls: DataFrame) -> None:
         """Add the batch to the totals of its days."""
-        self._add(batch_no, daily_totals(pulls))
+        added = self.TOTALS.of(pulls, [*CITY, weather_date()])
+        _add_totals(self.table, batch_no, added, self.TOTALS, CITY_DAY)
 
     def read(self) -> DataFrame:
         """The figures of each city and day, its row_count, and if the last batch refreshed it."""
         refreshed = (F.col("last_batch") == self.table.last_batch.get()).alias("refreshed")
-        return DAILY_SUMMARY.finish(self.table.read(), "row_count", refreshed)
+        return daily_summary(self.table.read(), "row_count", refreshed)
 
 
-class RollingConditions(_StoredTotals):
+class RollingConditions:
     """Heat and wind per city over 24-hour windows that start every six hours from midnight."""
 
+    KEYS = ("city_name", "window_start", "window_end")
+    TOTALS = Totals(means=("temperature_c",), highs=("temperature_c", "wind_speed_ms"))
+
     def __init__(self, folder: Folder, grain: str = "day"):
-        super().__init__(ROLLING_CONDITIONS, folder, "window_start", grain)
+        keys = f"city_name string, window_start {TIME}, window_end {TIME}"
+        schema = f"{keys}, {self.TOTALS.schema}, last_batch bigint"
+        self.table = PeriodTable(folder, schema, "window_start", grain)
 
     def apply(self, batch_no: int, pulls: DataFrame) -> None:
-        """Total the batch per six hours, then add each such total to the windows that cover it."""
-        pane = from_micros(floor_to(micros("api_timestamp"), WINDOW_SLIDE))
-        panes = ROLLING_CONDITIONS.totals(dated(pulls).withColumn("window_start", pane))
-        covering = [
-            from_micros(micros("window_start") - earlier)
-            for earlier in range(0, WINDOW_LENGTH, WINDOW_SLIDE)
-        ]
-        self._add(batch_no, panes.withColumn("window_start", F.explode(F.array(*covering))))
+        """Add the batch to the totals of the four windows that each of its rows lies in."""
+        windowed = dated(pulls).select("*", F.window("api_timestamp", WINDOW_LENGTH, WINDOW_SLIDE))
+        bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+        added = self.TOTALS.of(windowed.withColumns(bounds), self.KEYS)
+        _add_totals(self.table, batch_no, added, self.TOTALS, self.KEYS)
 
     def read(self) -> DataFrame:
         """The figures of each city and window; a window includes its start but not its end."""
-        window_end = from_micros(micros("window_start") + WINDOW_LENGTH).alias("window_end")
-        return ROLLING_CONDITIONS.finish(self.table.read(), "row_count").select(
-            *ROLLING_CONDITIONS.keys, window_end, "row_count", *ROLLING_CONDITIONS.figures
+        return self.table.read().select(
+            *self.KEYS,
+            "row_count",
+            mean_of("temperature_c").alias("avg_temperature_c"),
+            F.col("temperature_c_max").alias("peak_temperature_c"),
+            F.col("wind_speed_ms_max").alias("peak_wind_ms"),
         )

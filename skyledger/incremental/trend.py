@@ -4,17 +4,20 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import weather_date
-from skyledger.marts.series import SERIES_COLUMNS, TREND_LOOKBACK, change_column, trend_column
+from skyledger.marts.series import SERIES_COLUMNS, TREND_LOOKBACK, series_figures
 from skyledger.observations import CITY, time_order
+from skyledger.operators.lookups import join_lookup
 from skyledger.operators.slices import Slices
 from skyledger.schemas import FIGURE, raw_schema
 from skyledger.sources.files import Folder
 from skyledger.sources.scratch import checkpoint
-from skyledger.sources.tables import PeriodTable
+from skyledger.sources.tables import PeriodTable, SnapshotTable
 
 _INPUT = (*SERIES_COLUMNS, "ingestion_timestamp")
-_SCHEMA = f"{raw_schema(*_INPUT)}, temp_7d_avg double, temp_change {FIGURE}, last_batch bigint"
-_CITY_WEEK = ["city_name", "week"]
+_ROWS = f"{raw_schema(*_INPUT)}, temp_7d_avg double, temp_change {FIGURE}, last_batch bigint"
+_WEEKS = "city_name string, week bigint, size bigint, last_batch bigint"
+_CITY_WEEK = ("city_name", "week")
+# Undated rows come last in a series, so their week lies beyond every real one.
 _UNDATED_WEEK = 2**31
 
 
@@ -23,60 +26,90 @@ def _with_week(rows: DataFrame, is_new: bool) -> DataFrame:
     return rows.select(*_INPUT, week.alias("week"), F.lit(is_new).alias("is_new"))
 
 
-def _weeks_in_reach(series: DataFrame) -> DataFrame:
-    """Each city's weeks that hold a new row, or a row at most `TREND_LOOKBACK` rows from one."""
-    weeks = series.groupBy(*_CITY_WEEK).agg(
-        F.count("*").alias("size"), F.bool_or("is_new").alias("touched")
-    )
-    in_reach = F.col("touched")
+def _dates_of(weeks: DataFrame) -> DataFrame:
+    """Every `date` in one of the weeks; null for the week of undated rows."""
+    first_day = F.nullif(F.col("week"), F.lit(_UNDATED_WEEK)).cast("int") * 7
+    days = F.explode_outer(F.sequence(first_day, first_day + 6)).alias("day")
+    return weeks.select("week").distinct().select(days).selectExpr("date_from_unix_date(day) date")
+
+
+def _weeks_in_reach(weeks: DataFrame, batch_no: int) -> DataFrame:
+    """Each city's weeks with a row of the batch, or one at most `TREND_LOOKBACK` rows from it."""
+    is_touched = F.col("last_batch") == batch_no
+    in_reach = is_touched
     for name, order in (("rows_up_to", F.asc("week")), ("rows_down_to", F.desc("week"))):
         so_far = Window.partitionBy(*CITY).orderBy(order)
         weeks = weeks.withColumn(name, F.sum("size").over(so_far))
-        at_last_touch = F.max(F.when(F.col("touched"), F.col(name))).over(so_far)
-        in_reach |= F.col(name) - F.col("size") - at_last_touch < TREND_LOOKBACK
+        at_last_touch = F.max(F.when(is_touched, F.col(name))).over(so_far)
+        in_reach = in_reach | (F.col(name) - F.col("size") - at_last_touch < TREND_LOOKBACK)
     return weeks.withColumn("in_reach", in_reach).where("in_reach").select(*_CITY_WEEK)
 
 
-def _figures(window: WindowSpec) -> dict[str, Column]:
-    sees_new_row = F.bool_or("is_new").over(window.rowsBetween(-TREND_LOOKBACK, 0))
-    return {**trend_column(window), **change_column(window), "affected": sees_new_row}
+def _affected(context: DataFrame, batch_no: int) -> DataFrame:
+    """The rows of `context` whose last seven include a new one, with fresh figures."""
+
+    def figures(in_order: WindowSpec) -> dict[str, Column]:
+        sees_new_row = F.bool_or("is_new").over(in_order.rowsBetween(-TREND_LOOKBACK, 0))
+        return {**series_figures(in_order), "sees_new_row": sees_new_row}
+
+    return (
+        Slices(context, CITY, time_order())
+        .with_lookback(context, TREND_LOOKBACK, figures)
+        .where("sees_new_row")
+        .select(*_INPUT, "temp_7d_avg", "temp_change", F.lit(batch_no).alias("last_batch"))
+    )
+
+
+def _upsert(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    return stored.join(rows, "id", "left_anti").unionByName(rows)
 
 
 class TemperatureSeries:
     """The trend and variation marts in one table.
 
     A new row changes itself and the six rows after it, and these depend on the six before it.
-    Counts per city and week find those rows, however sparse the series, and only their weeks are
-    sorted and recomputed.
+    A stored count of rows per city and week finds those rows, however sparse the series. Only
+    their periods are read, and only their weeks are sorted and recomputed.
     """
 
     def __init__(self, folder: Folder, grain: str = "day"):
-        self.table = PeriodTable(folder, _SCHEMA, "api_timestamp", grain)
+        self.table = PeriodTable(folder / "rows", _ROWS, "api_timestamp", grain)
+        self.weeks = SnapshotTable(folder / "weeks", _WEEKS)
 
     def apply(self, batch_no: int, pulls: DataFrame) -> None:
         """Insert the batch's rows and update the stored rows that they affect."""
         if self.table.has_merged(batch_no):
             return
-        context = _with_week(pulls, is_new=True)
-        is_first_batch = self.table.last_batch.get() is None
-        if not is_first_batch:
-            series = _with_week(self.table.read(), is_new=False).unionByName(context)
-            weeks = _weeks_in_reach(series)
-            context = checkpoint(Slices(series, _CITY_WEEK, ["id"]).join(series, weeks, "left_semi"))
-
-        changed = (
-            Slices(context, CITY, time_order())
-            .with_lookback(context, TREND_LOOKBACK, _figures)
-            .where("affected")
-            .select(*_INPUT, "temp_7d_avg", "temp_change", F.lit(batch_no).alias("last_batch"))
-        )
-        self.table.merge(
-            batch_no,
-            changed if is_first_batch else checkpoint(changed),
-            lambda stored, rows: stored.join(rows, "id", "left_anti").unionByName(rows),
-        )
+        batch = _with_week(pulls, is_new=True)
+        self._count_weeks(batch_no, batch)
+        if self.table.last_batch.get() is None:
+            changed = _affected(batch, batch_no)
+        else:
+            changed = checkpoint(_affected(self._with_surroundings(batch_no, batch), batch_no))
+        self.table.merge(batch_no, changed, _upsert)
 
     def read(self) -> DataFrame:
         """Every row with its figures, and whether the last batch refreshed them."""
         refreshed = (F.col("last_batch") == self.table.last_batch.get()).alias("refreshed")
         return self.table.read().select(*SERIES_COLUMNS, "temp_7d_avg", "temp_change", refreshed)
+
+    def _count_weeks(self, batch_no: int, batch: DataFrame) -> None:
+        if self.weeks.version() >= batch_no:
+            return
+        added = batch.select(*_CITY_WEEK).withColumns(
+            {"size": F.lit(1), "last_batch": F.lit(batch_no)}
+        )
+        counts = (
+            self.weeks.read()
+            .unionByName(added)
+            .groupBy(*_CITY_WEEK)
+            .agg(F.sum("size").alias("size"), F.max("last_batch").alias("last_batch"))
+        )
+        self.weeks.replace(counts, batch_no)
+
+    def _with_surroundings(self, batch_no: int, batch: DataFrame) -> DataFrame:
+        weeks = checkpoint(_weeks_in_reach(self.weeks.read(), batch_no))
+        periods = self.table.periods_of(_dates_of(weeks), "date")
+        stored = _with_week(self.table.read(periods), is_new=False)
+        nearby = join_lookup(stored, weeks, _CITY_WEEK, split_by=["id"], how="left_semi")
+        return checkpoint(batch.unionByName(nearby))

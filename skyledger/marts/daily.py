@@ -1,54 +1,46 @@
-"""Marts with one row per city and day. A city's undated rows form one day without a date."""
+"""Marts with one row per city and day, each finished from `totals.day_totals`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.means import rounded_mean
-from skyledger.functions.times import weather_date
-from skyledger.operators.summary import Summary
+from skyledger.observations import CITY_DAY
+from skyledger.operators.totals import mean_of
 from skyledger.schemas import FIGURE
 
 # A day is cloudy above this mean cloud cover, and hot above this mean temperature.
 CLOUDY_ABOVE_PCT = 80
 HOT_ABOVE_C = 30
 
-DAILY_SUMMARY = Summary(
-    keys={"city_name": "string", "weather_date": "date"},
-    figures={
-        "avg_temperature_c": ("mean", "temperature_c"),
-        "min_temperature_c": ("min", "temp_min_c"),
-        "max_temperature_c": ("max", "temp_max_c"),
-        "avg_humidity_pct": ("mean", "humidity_pct"),
-        "avg_pressure_hpa": ("mean", "pressure_hpa"),
-        "avg_wind_speed_ms": ("mean", "wind_speed_ms"),
-    },
-    extreme_type=FIGURE,
-)
 
-
-def daily_totals(observations: DataFrame) -> DataFrame:
-    """The sums, counts and extremes behind the daily summary, which add up across batches."""
-    return DAILY_SUMMARY.totals(observations.withColumn("weather_date", weather_date()))
-
-
-def daily_summary(staged: DataFrame) -> DataFrame:
-    """Mean temperature, humidity, pressure and wind, and the extremes of temperature."""
-    return DAILY_SUMMARY.finish(daily_totals(staged))
+def daily_summary(days: DataFrame, *extras: Column | str) -> DataFrame:
+    """Mean temperature, humidity, pressure and wind, the extremes of temperature, and `extras`."""
+    return days.select(
+        *CITY_DAY,
+        mean_of("temperature_c").alias("avg_temperature_c"),
+        F.col("temp_min_c_min").cast(FIGURE).alias("min_temperature_c"),
+        F.col("temp_max_c_max").cast(FIGURE).alias("max_temperature_c"),
+        mean_of("humidity_pct").alias("avg_humidity_pct"),
+        mean_of("pressure_hpa").alias("avg_pressure_hpa"),
+        mean_of("wind_speed_ms").alias("avg_wind_speed_ms"),
+        *extras,
+    )
 
 
-def extreme_days(staged: DataFrame) -> DataFrame:
+def extreme_days(days: DataFrame) -> DataFrame:
     """The highest and the lowest temperature reported anywhere in the city."""
-    return staged.groupBy("city_name", weather_date()).agg(
-        F.max("temp_max_c").alias("max_temp"), F.min("temp_min_c").alias("min_temp")
+    return days.select(
+        *CITY_DAY,
+        F.col("temp_max_c_max").alias("max_temp"),
+        F.col("temp_min_c_min").alias("min_temp"),
     )
 
 
-def day_types(staged: DataFrame) -> DataFrame:
+def day_types(days: DataFrame) -> DataFrame:
     """Cloudy, Rainy, Hot or Normal: the first that the day's rounded means bear out."""
     weather_type = (
-        F.when(rounded_mean("clouds_pct") > CLOUDY_ABOVE_PCT, "Cloudy")
-        .when(rounded_mean("rain_flag") == 1, "Rainy")
-        .when(rounded_mean("temperature_c") > HOT_ABOVE_C, "Hot")
+        F.when(mean_of("clouds_pct") > CLOUDY_ABOVE_PCT, "Cloudy")
+        .when(mean_of("rain_flag") == 1, "Rainy")
+        .when(mean_of("temperature_c") > HOT_ABOVE_C, "Hot")
         .otherwise("Normal")
     )
-    return staged.groupBy("city_name", weather_date()).agg(weather_type.alias("weather_type"))
+    return days.select(*CITY_DAY, weather_type.alias("weather_type"))

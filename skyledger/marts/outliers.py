@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.means import rounded_ratio
-from skyledger.functions.moments import Moments, moment_sums, moment_terms
+from skyledger.functions.moments import Moments
 from skyledger.functions.weather import is_extreme_heat
 from skyledger.observations import CITY
-from skyledger.operators.slices import Slices
+from skyledger.operators.lookups import join_lookup
+from skyledger.operators.totals import mean_of
 
 ANOMALY_SIGMAS = 2
 
@@ -17,16 +17,10 @@ def extreme_heat(staged: DataFrame) -> DataFrame:
     return staged.where(is_extreme_heat())
 
 
-def temperature_moments(observations: DataFrame) -> DataFrame:
-    """The count, sum and sum of squares of each city's temperatures."""
-    measured = observations.where("temperature_c is not null")
-    return measured.select(*CITY, *moment_terms("temperature_c")).groupBy(*CITY).agg(*moment_sums())
-
-
 def usual_temperatures() -> Column:
-    """From a city's moments: `low` and `high`, two deviations around the mean at two places."""
-    moments = Moments.from_columns()
-    low, high = moments.usual_range(ANOMALY_SIGMAS, rounded_ratio(moments.total, moments.count))
+    """From a city's totals: `low` and `high`, two deviations around the mean at two places."""
+    moments = Moments.named("temperature_c")
+    low, high = moments.usual_range(ANOMALY_SIGMAS, centre=mean_of("temperature_c"))
     return F.struct(low.alias("low"), high.alias("high"))
 
 
@@ -35,8 +29,8 @@ def is_outside(usual: str) -> Column:
     return F.expr(f"(temperature_c between {usual}.low and {usual}.high) is false")
 
 
-def temperature_anomalies(staged: DataFrame) -> DataFrame:
-    """Observations more than two standard deviations from their city's mean temperature."""
-    ranges = temperature_moments(staged).select(*CITY, usual_temperatures().alias("usual"))
-    judged = Slices(staged, CITY, ["id"]).join(staged, ranges)
+def temperature_anomalies(staged: DataFrame, cities: DataFrame) -> DataFrame:
+    """Observations more than two standard deviations from the mean in their city's totals."""
+    ranges = cities.select(*CITY, usual_temperatures().alias("usual"))
+    judged = join_lookup(staged, ranges, CITY, split_by=["id"])
     return judged.where(is_outside("usual")).select(*staged.columns)

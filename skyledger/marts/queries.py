@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.marts import current, daily, monthly, outliers, rankings, series
 from skyledger.marts.staging import stage
+from skyledger.marts.totals import city_totals, day_totals
 from skyledger.sources.inputs import city_geo, raw_observations
 
 
@@ -25,7 +26,8 @@ def cities_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_detection_temp_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations more than two standard deviations from their city's mean temperature."""
-    return outliers.temperature_anomalies(stg_weather(spark, data_dir))
+    staged = stg_weather(spark, data_dir)
+    return outliers.temperature_anomalies(staged, city_totals(staged))
 
 
 def climate_comfort_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +37,7 @@ def climate_comfort_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_temperature_variation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change in temperature since each city's previous observation."""
-    return series.temperature_variation(stg_weather(spark, data_dir))
+    return series.temperature_variation(series.temperature_series(stg_weather(spark, data_dir)))
 
 
 def days_extreme_heat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,37 +47,37 @@ def days_extreme_heat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean temperature of each city's last seven observations, at every observation."""
-    return series.temperature_trend(stg_weather(spark, data_dir))
+    return series.temperature_trend(series.temperature_series(stg_weather(spark, data_dir)))
 
 
 def weather_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature, humidity, pressure and wind per city and day."""
-    return daily.daily_summary(stg_weather(spark, data_dir))
+    return daily.daily_summary(day_totals(stg_weather(spark, data_dir)))
 
 
 def extreme_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest and lowest temperature per city and day."""
-    return daily.extreme_days(stg_weather(spark, data_dir))
+    return daily.extreme_days(day_totals(stg_weather(spark, data_dir)))
 
 
 def weather_type_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's days classed as cloudy, rainy, hot or normal."""
-    return daily.day_types(stg_weather(spark, data_dir))
+    return daily.day_types(day_totals(stg_weather(spark, data_dir)))
 
 
 def ranking_hot_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities ranked by their mean maximum temperature."""
-    return rankings.hottest_cities(stg_weather(spark, data_dir))
+    return rankings.hottest_cities(city_totals(stg_weather(spark, data_dir)))
 
 
 def windiest_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities ranked by their mean wind speed."""
-    return rankings.windiest_cities(stg_weather(spark, data_dir))
+    return rankings.windiest_cities(city_totals(stg_weather(spark, data_dir)))
 
 
 def hottest_cities_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten hottest cities of each date."""
-    return rankings.hottest_per_day(stg_weather(spark, data_dir))
+    return rankings.hottest_per_day(day_totals(stg_weather(spark, data_dir)))
 
 
 def monthly_climate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

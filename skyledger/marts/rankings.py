@@ -1,37 +1,37 @@
-"""Marts that rank cities."""
+"""Marts that rank cities, finished from the totals per city or per city and day."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.means import rounded_mean
 from skyledger.marts.daily import extreme_days
-from skyledger.observations import dated
 from skyledger.operators.numbering import numbered
+from skyledger.operators.totals import mean_of
 
 
-def _rank_by_mean(staged: DataFrame, measure: str, name: str) -> DataFrame:
-    means = staged.groupBy("city_name").agg(rounded_mean(measure).alias(name))
+def _rank_by_mean(cities: DataFrame, measure: str, name: str) -> DataFrame:
+    means = cities.select("city_name", mean_of(measure).alias(name))
     return numbered(means, [F.desc_nulls_first(name), "city_name"], "rank_no")
 
 
-def hottest_cities(staged: DataFrame) -> DataFrame:
+def hottest_cities(cities: DataFrame) -> DataFrame:
     """All cities by their mean maximum temperature, hottest first; those without one lead."""
-    return _rank_by_mean(staged, "temp_max_c", "avg_temp_max")
+    return _rank_by_mean(cities, "temp_max_c", "avg_temp_max")
 
 
-def windiest_cities(staged: DataFrame) -> DataFrame:
+def windiest_cities(cities: DataFrame) -> DataFrame:
     """All cities by their mean wind speed, windiest first; those without one lead."""
-    return _rank_by_mean(staged, "wind_speed_ms", "avg_wind")
+    return _rank_by_mean(cities, "wind_speed_ms", "avg_wind")
 
 
-def hottest_per_day(staged: DataFrame, top: int = 10) -> DataFrame:
+def hottest_per_day(days: DataFrame, top: int = 10) -> DataFrame:
     """The `top` cities of every date by their maximum temperature.
 
     Spark applies the limit in every task before the shuffle, so a date never gathers all cities.
     """
     hottest_first = Window.partitionBy("weather_date").orderBy(F.desc("max_temp"), "city_name")
     return (
-        extreme_days(dated(staged).where("temp_max_c is not null"))
+        extreme_days(days)
+        .where("weather_date is not null and max_temp is not null")
         .withColumn("rank_no", F.row_number().over(hottest_first))
         .where(F.col("rank_no") <= top)
         .select("weather_date", F.col("rank_no").cast("bigint"), "city_name", "max_temp")

@@ -14,32 +14,31 @@ SERIES_COLUMNS = ("id", "city_name", "api_timestamp", "temperature_c")
 TREND_LOOKBACK = 6
 
 
-def change_column(window: WindowSpec) -> dict[str, Column]:
-    """temp_change: the temperature minus that of the row before; null if either is missing."""
-    change = F.col("temperature_c") - F.lag("temperature_c").over(window)
-    return {"temp_change": change.cast(FIGURE)}
-
-
-def trend_column(window: WindowSpec) -> dict[str, Column]:
-    """temp_7d_avg: the mean of the temperatures present in the last seven rows."""
+def series_figures(in_order: WindowSpec) -> dict[str, Column]:
+    """The mean of the temperatures present in the last seven rows, and the last change."""
     hundredths = (F.col("temperature_c") * 100).cast("bigint")
-    return {"temp_7d_avg": F.avg(hundredths).over(window.rowsBetween(-TREND_LOOKBACK, 0)) / 100}
+    change = F.col("temperature_c") - F.lag("temperature_c").over(in_order)
+    return {
+        "temp_7d_avg": F.avg(hundredths).over(in_order.rowsBetween(-TREND_LOOKBACK, 0)) / 100,
+        "temp_change": change.cast(FIGURE),
+    }
 
 
-def _along_series(staged: DataFrame, depth: int, columns) -> DataFrame:
-    series = staged.select(*SERIES_COLUMNS, "ingestion_timestamp")
-    extended = Slices(series, CITY, time_order()).with_lookback(series, depth, columns)
-    return extended.select(*SERIES_COLUMNS, *extended.columns[len(series.columns) :])
+def temperature_series(staged: DataFrame) -> DataFrame:
+    """Every observation with its `series_figures`. One sort of the table serves two marts."""
+    rows = staged.select(*SERIES_COLUMNS, "ingestion_timestamp")
+    extended = Slices(rows, CITY, time_order()).with_lookback(rows, TREND_LOOKBACK, series_figures)
+    return extended.drop("ingestion_timestamp")
 
 
-def temperature_variation(staged: DataFrame) -> DataFrame:
-    """The change in temperature from each observation of a city to the next."""
-    return _along_series(staged, 1, change_column)
+def temperature_variation(series: DataFrame) -> DataFrame:
+    """From `temperature_series`: the change from each observation of a city to the next."""
+    return series.select(*SERIES_COLUMNS, "temp_change")
 
 
-def temperature_trend(staged: DataFrame) -> DataFrame:
-    """A trailing mean over each city's last seven observations."""
-    return _along_series(staged, TREND_LOOKBACK, trend_column)
+def temperature_trend(series: DataFrame) -> DataFrame:
+    """From `temperature_series`: a trailing mean over each city's last seven observations."""
+    return series.select(*SERIES_COLUMNS, "temp_7d_avg")
 
 
 def comfort(staged: DataFrame) -> DataFrame:

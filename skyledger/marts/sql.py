@@ -13,7 +13,8 @@ from skyledger.sql import (
     rounded_mean,
 )
 
-_COMFORT = "round(temperature_c - 0.0055 * (100::BIGINT - humidity_pct) * (temperature_c - 14.5), 2)"
+_COMFORT = """
+    round(temperature_c - 0.0055 * (100::BIGINT - humidity_pct) * (temperature_c - 14.5), 2)"""
 
 DAILY_FIGURES = f"""
     city_name, api_timestamp::DATE AS weather_date,

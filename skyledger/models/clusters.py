@@ -3,7 +3,7 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.means import float_mean
@@ -16,6 +16,7 @@ from skyledger.sources.scratch import checkpoint
 LEAST_READINGS = 30
 # k-means finds a local optimum, so the best of several starts is kept.
 STARTS = 4
+MOST_ITERATIONS = 50
 
 _MEANS = {
     "mean_temperature": "temperature_c",
@@ -25,27 +26,37 @@ _MEANS = {
 }
 
 
+def _standardised(climates: DataFrame) -> list[Column]:
+    """Each mean in standard deviations from that of all cities; 0 if it is the same in all."""
+    scales = climates.agg(
+        *(F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in _MEANS)
+    ).first()
+    return [
+        (F.col(name) - mean) / spread if varies else F.lit(0)
+        for name, (mean, spread, varies) in zip(_MEANS, scales)
+    ]
+
+
 def climate_clusters(pulls: DataFrame, types: int = 4) -> DataFrame:
     """Each well-observed city's four means, and cluster_no, its group among standardised means."""
+    means = [float_mean(measure).alias(name) for name, measure in _MEANS.items()]
     climates = checkpoint(
         readings(pulls, *_MEANS.values())
         .dropna()
         .where(is_plausible("temperature_c"))
         .groupBy(*CITY)
-        .agg(F.count("*").alias("size"), *(float_mean(of).alias(name) for name, of in _MEANS.items()))
+        .agg(F.count("*").alias("size"), *means)
         .where(F.col("size") >= LEAST_READINGS)
         .drop("size")
     )
-    scales = climates.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in _MEANS)).first()
-    if scales[0][0] is None:
+    if climates.isEmpty():
         return climates.withColumn("cluster_no", F.lit(0))
 
-    standardised = [
-        (F.col(name) - mean) / spread if spread else F.lit(0)
-        for name, (mean, spread) in zip(_MEANS, scales)
+    points = climates.withColumn("features", feature_vector(_standardised(climates)))
+    starts = [
+        KMeans(k=types, seed=seed, maxIter=MOST_ITERATIONS, predictionCol="cluster_no")
+        for seed in range(STARTS)
     ]
-    points = climates.withColumn("features", feature_vector(standardised))
-    starts = [KMeans(k=types, seed=seed, predictionCol="cluster_no") for seed in range(STARTS)]
     models = side_by_side(pulls.sparkSession, [partial(start.fit, points) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

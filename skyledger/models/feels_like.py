@@ -12,8 +12,9 @@ from skyledger.sources.scratch import checkpoint
 
 # Readings on these days of the month are held out to measure the model.
 HELD_OUT_DAYS = (5, 10, 15, 20, 25, 30)
-# Faster winds are sensor faults, and would pull the fit far off.
+# Faster winds, and felt temperatures further from the air's, are faults that would skew the fit.
 STRONGEST_WIND_MS = 60
+GREATEST_DIFFERENCE_C = 50
 
 
 def _features() -> list[Column]:
@@ -29,14 +30,14 @@ def impute_feels_like(pulls: DataFrame, folder: Folder) -> DataFrame:
     """Estimate the felt temperature of the readings that lack one, and of the held-out ones."""
     is_wanted = F.isnull("feels_like_c") | F.dayofmonth(weather_date()).isin(*HELD_OUT_DAYS)
     usable = checkpoint(
-        readings(pulls, "id", "temperature_c", "feels_like_c", "humidity_pct", "wind_speed_ms").where(
-            is_plausible("temperature_c") & is_plausible("humidity_pct") & F.expr("wind_speed_ms >= 0")
-        )
+        readings(pulls, "id", "temperature_c", "feels_like_c", "humidity_pct", "wind_speed_ms")
+        .where(is_plausible("temperature_c") & is_plausible("humidity_pct"))
+        .where("wind_speed_ms >= 0")
     )
     training = usable.where(~is_wanted).withColumn("label", F.expr("feels_like_c - temperature_c"))
     features = _features()
     estimates = (
-        fit_regression(training.where("abs(label) <= 50"), features, folder)
+        fit_regression(training.where(F.abs("label") <= GREATEST_DIFFERENCE_C), features, folder)
         .transform(usable.where(is_wanted).withColumn("features", feature_vector(features)))
         .selectExpr(
             "id",

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.observations import CITY, READING, reading_slices, readings
+from skyledger.observations import CITY, READING, readings
+from skyledger.operators.lookups import join_lookup
 
 LEAST_READINGS = 30
 LEAST_DETERMINANT = 1e-6
@@ -19,28 +20,34 @@ _ADJUGATE_FORM = (
 )
 
 
-def multivariate_anomalies(pulls: DataFrame) -> DataFrame:
-    """Readings whose squared Mahalanobis distance from their city's means exceeds the limit."""
-    series = readings(pulls, "id", *_MEASURES.values()).dropna()
+def _profiles(series: DataFrame) -> DataFrame:
+    """Per city with enough variety: each measure's mean and spread, and their correlations."""
+    # Rounding can leave a constant measure with a tiny spread, so its extremes decide.
+    varies = " and ".join(f"min({measure}) < max({measure})" for measure in _MEASURES.values())
     correlations = {p: F.expr(f"try_divide({p}, spread_{p[0]} * spread_{p[1]})") for p in _PAIRS}
-    profiles = (
+    return (
         series.groupBy(*CITY)
         .agg(
-            F.count("*").alias("size"),
+            F.expr(f"count(*) >= {LEAST_READINGS} and {varies}").alias("is_usable"),
             *(F.avg(F.col(m).cast("double")).alias(f"mean_{key}") for key, m in _MEASURES.items()),
             *(F.stddev(measure).alias(f"spread_{key}") for key, measure in _MEASURES.items()),
             *(F.covar_samp(*map(_MEASURES.get, pair)).alias(pair) for pair in _PAIRS),
         )
         .withColumns(correlations)
         .withColumn("determinant", F.expr(_DETERMINANT))
-        .where(f"size >= {LEAST_READINGS} and determinant >= {LEAST_DETERMINANT}")
+        .where(f"is_usable and determinant >= {LEAST_DETERMINANT}")
     )
+
+
+def multivariate_anomalies(pulls: DataFrame) -> DataFrame:
+    """Readings whose squared Mahalanobis distance from their city's means exceeds the limit."""
+    series = readings(pulls, "id", *_MEASURES.values()).dropna()
     standard_scores = {
-        key: F.expr(f"({measure} - mean_{key}) / spread_{key}") for key, measure in _MEASURES.items()
+        key: F.expr(f"({measure} - mean_{key}) / spread_{key}")
+        for key, measure in _MEASURES.items()
     }
     return (
-        reading_slices(pulls)
-        .join(series, profiles)
+        join_lookup(series, _profiles(series), CITY, split_by=["api_timestamp"])
         .withColumns(standard_scores)
         .withColumn("score", F.expr(f"({_ADJUGATE_FORM}) / determinant"))
         .where(F.col("score") > SCORE_LIMIT)

@@ -21,7 +21,14 @@ from skyledger.sources.files import Folder
 from skyledger.sources.scratch import checkpoint
 
 TEST_DAYS = 28
-STANDARD_PRESSURE_HPA = 1013
+
+# Measures are taken relative to ordinary weather, so that 0 can stand in for a missing one.
+USUAL_HUMIDITY_PCT = 60
+USUAL_CLOUDS_PCT = 50
+USUAL_PRESSURE_HPA = 1013
+USUAL_WIND_MS = 4
+# Faster winds are taken for sensor faults.
+STRONGEST_WIND_MS = 100
 
 
 def _recent(column: str, days: int) -> Column:
@@ -92,14 +99,15 @@ def forecast_temperature(pulls: DataFrame, folder: Folder) -> DataFrame:
 
 def _conditions(pulls: DataFrame, happens: Column) -> DataFrame:
     """Per city and day: whether the event happened, and the weather that may herald the next."""
+    wind = F.col("wind_speed_ms").cast("double")
     series = readings(
         pulls,
         happens.cast("int").alias("happened"),
         (if_plausible("temperature_c") - EXTREME_HEAT_C).cast("double").alias("heat"),
-        (if_plausible("humidity_pct") - 60).alias("humidity"),
-        (if_plausible("clouds_pct") - 50).alias("clouds"),
-        (if_plausible("pressure_hpa") - STANDARD_PRESSURE_HPA).alias("pressure"),
-        F.expr("if(wind_speed_ms between 0 and 100, double(wind_speed_ms) - 4, null)").alias("wind"),
+        (if_plausible("humidity_pct") - USUAL_HUMIDITY_PCT).alias("humidity"),
+        (if_plausible("clouds_pct") - USUAL_CLOUDS_PCT).alias("clouds"),
+        (if_plausible("pressure_hpa") - USUAL_PRESSURE_HPA).alias("pressure"),
+        F.when(wind.between(0, STRONGEST_WIND_MS), wind - USUAL_WIND_MS).alias("wind"),
     )
     closing = ("happened", "humidity", "clouds", "pressure", "wind")
     return series.groupBy(*CITY, weather_date()).agg(

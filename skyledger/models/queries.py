@@ -28,6 +28,11 @@ def forecast_week_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.week_ahead(raw_observations(spark, data_dir))
 
 
+def forecast_week_ahead_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of the week-ahead forecast on the held-out last week, for each horizon."""
+    return seasons.week_ahead_backtest(raw_observations(spark, data_dir))
+
+
 def impute_feels_like(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated felt temperatures, where they are missing and on held-out days."""
     folder = new_folder(spark, "feels-like-model")

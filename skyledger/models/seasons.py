@@ -63,18 +63,40 @@ def fit_curves(days: DataFrame, ridge: float = 0.0) -> DataFrame:
 
 
 def seasonal_baselines(pulls: DataFrame) -> DataFrame:
-    """The yearly curve of every city with enough days, as the normal to judge days against."""
+    """The yearly curve of every city with enough days, as the normal to compare days with."""
     return fit_curves(plausible_daily_means(pulls)).where(F.col("day_count") >= LEAST_BASELINE_DAYS)
 
 
 def week_ahead(pulls: DataFrame) -> DataFrame:
-    """Each city's daily mean temperature for the seven days after its last one, with an 80 % band.
+    """Each city's mean temperature on the seven days after its last one, with an 80 % band."""
+    return _forecast(checkpoint(plausible_daily_means(pulls)))
 
-    The model of a city is its yearly curve plus a first-order autoregression: the last departure
-    from the curve fades by `persistence` each day, while the band widens towards the spread of
-    all departures.
-    """
+
+def week_ahead_backtest(pulls: DataFrame) -> DataFrame:
+    """Per horizon, how the forecasts of a week ago turned out, against expecting no change."""
     days = checkpoint(plausible_daily_means(pulls))
+    a_week_ago = days.agg(F.date_sub(F.max("weather_date"), FORECAST_DAYS)).first()[0]
+    forecasts = _forecast(days.where(F.col("weather_date") <= F.lit(a_week_ago).cast("date")))
+    outcomes = days.selectExpr("city_name", "weather_date as forecast_date", "mean_c as actual_c")
+    return (
+        forecasts.join(outcomes, ["city_name", "forecast_date"])
+        .groupBy("horizon_days")
+        .agg(
+            F.count("*").alias("forecast_count"),
+            F.expr("avg(predicted_c - actual_c)").alias("bias_c"),
+            F.expr("sqrt(avg(pow(predicted_c - actual_c, 2)))").alias("rmse_c"),
+            F.expr("sqrt(avg(pow(last_mean_c - actual_c, 2)))").alias("no_change_rmse_c"),
+            F.expr("avg(int(actual_c between lower_c and upper_c))").alias("share_in_band"),
+        )
+    )
+
+
+def _forecast(days: DataFrame) -> DataFrame:
+    """Fit and apply each city's model: its yearly curve plus a first-order autoregression.
+
+    The last departure from the curve fades by `persistence` each day, while the band widens
+    towards the spread of all departures.
+    """
     yesterday = F.max("departure").over(city_calendar().rangeBetween(-1, -1))
     models = (
         days.join(fit_curves(days, CURVE_RIDGE), "city_name")
@@ -83,6 +105,7 @@ def week_ahead(pulls: DataFrame) -> DataFrame:
         .groupBy(*CITY, "day_count", "level_c", "cos_c", "sin_c")
         .agg(
             F.max("weather_date").alias("last_date"),
+            F.max_by("mean_c", "weather_date").alias("last_mean_c"),
             F.max_by("departure", "weather_date").alias("last_departure"),
             _shrunk_square("departure", PRIOR_SPREAD_C**2).alias("variance"),
             _shrunk_square("jump", 2 * (1 - PRIOR_PERSISTENCE) * PRIOR_SPREAD_C**2).alias("jumps"),
@@ -91,7 +114,7 @@ def week_ahead(pulls: DataFrame) -> DataFrame:
     )
 
     left = F.pow("persistence", "horizon_days")
-    # The curve has three fitted terms, and persistent days tell less about it than independent ones.
+    # The curve has three fitted terms; persistent days tell less about it than independent ones.
     curve_doubt = F.expr("least(1D, 3 * (1 + persistence) / (1 - persistence) / day_count)")
     margin = BAND_Z * F.sqrt(F.col("variance") * (1 - left**2) * (1 + curve_doubt))
     predicted = _curve_at("forecast_date") + left * F.col("last_departure")
@@ -105,6 +128,7 @@ def week_ahead(pulls: DataFrame) -> DataFrame:
             predicted.alias("predicted_c"),
             (predicted - margin).alias("lower_c"),
             (predicted + margin).alias("upper_c"),
+            "last_mean_c",
             "persistence",
             "day_count",
         )

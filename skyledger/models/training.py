@@ -23,13 +23,13 @@ def feature_vector(features: Sequence[Column]) -> Column:
 
 
 def fit_regression(examples: DataFrame, features: Sequence[Column], folder: Folder) -> Model:
-    """Fit a ridge regression for `label`, save it in `folder` and return it as loaded from there."""
+    """Fit a ridge regression for `label`, save it in `folder` and return it as loaded again."""
     estimator = LinearRegression(regParam=RIDGE, solver="normal")
     return _fit(estimator, examples, features, [-1.0, 1.0], folder)
 
 
 def fit_classifier(examples: DataFrame, features: Sequence[Column], folder: Folder) -> Model:
-    """Fit a logistic regression for `label`, save it and return it as loaded from there."""
+    """Fit a logistic regression for `label`, save it in `folder` and return it as loaded again."""
     estimator = LogisticRegression(regParam=RIDGE, tol=1e-4)
     return _fit(estimator, examples, features, [0.0, 1.0], folder)
 

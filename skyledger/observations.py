@@ -17,6 +17,10 @@ CITY_DAY = ("city_name", "weather_date")
 READING = ("city_name", "api_timestamp")
 ARRIVAL_ORDER = ("ingestion_timestamp", "id")
 
+# `READING` as a grouping key. Spark sorts such groups, and is much faster at it when the first
+# column seldom ties.
+READING_GROUP = ("api_timestamp", "city_name")
+
 _FIRST_MEASURE = OBSERVATION_COLUMNS.index("temperature_c")
 _IDENTITY, _MEASURES = OBSERVATION_COLUMNS[:_FIRST_MEASURE], OBSERVATION_COLUMNS[_FIRST_MEASURE:]
 DEDUPLICATED_SCHEMA = f"{raw_schema(*_IDENTITY)}, weather_date date, {raw_schema(*_MEASURES)}"
@@ -39,7 +43,7 @@ def with_weather_date(pulls: DataFrame) -> DataFrame:
 
 def deduplicate(pulls: DataFrame) -> DataFrame:
     """The last pull of each reading, with its date. A city's undated pulls count as one reading."""
-    winners = last_per_key(pulls.select(*OBSERVATION_COLUMNS), READING, ARRIVAL_ORDER)
+    winners = last_per_key(pulls.select(*OBSERVATION_COLUMNS), READING_GROUP, ARRIVAL_ORDER)
     return with_weather_date(winners)
 
 
@@ -51,7 +55,7 @@ def newest_per_city(pulls: DataFrame, *aggregates: Column) -> DataFrame:
 def readings(pulls: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per dated reading: city_name, api_timestamp and `columns` of its last pull."""
     last = F.max_by(F.struct(*columns), F.struct(*ARRIVAL_ORDER)).alias("_last")
-    return dated(pulls).groupBy(*READING).agg(last).select(*READING, "_last.*")
+    return dated(pulls).groupBy(*READING_GROUP).agg(last).select(*READING, "_last.*")
 
 
 def reading_slices(pulls: DataFrame) -> Slices:

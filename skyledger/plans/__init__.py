@@ -1 +1 @@
-"""The batch jobs that write tables: ingest, transform, marts, the daily run and raw table upkeep."""
+"""The batch jobs that write tables: ingest, transform, marts, the daily run, export and upkeep."""

@@ -6,11 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.marts.staging import staging_query
 from skyledger.plans.ingest import RAW_TABLE, RawLayer, read_landed
 from skyledger.plans.marts import (
     AT_RISK_MART,
     DAILY_MART,
     LATEST_MART,
+    STAGING_VIEW,
     rebuild_marts,
     stored_marts,
     table_sizes,
@@ -63,16 +65,29 @@ def run_daily(
 
     landing = Folder(spark, settings.landing)
     ledger.run("ingest", lambda: raw.load(read_landed(landing, settings.landing_format)))
-    raw.publish()
-    ledger.run("transform", lambda: replace_intermediate(warehouse, spark.table(RAW_TABLE)))
-    source = RAW_TABLE
-    if settings.deduplicated_marts:
-        source = INTERMEDIATE_TABLE
-        warehouse.publish(source)
+    ledger.run("transform", lambda: replace_intermediate(warehouse, raw.observations.read()))
+    source = publish_mart_source(warehouse, settings.deduplicated_marts)
     rebuild_marts(warehouse, source, city_geo, ledger)
     return warehouse
 
 
+def publish_mart_source(warehouse: Warehouse, deduplicated: bool) -> str:
+    """List the table that the marts are to be built on in the catalog, and return its name."""
+    if deduplicated:
+        warehouse.publish(INTERMEDIATE_TABLE)
+        return INTERMEDIATE_TABLE
+    RawLayer(warehouse).publish()
+    return RAW_TABLE
+
+
+def publish_all(warehouse: Warehouse) -> None:
+    """List all stored tables of a warehouse, and the staging view, in the session's catalog."""
+    RawLayer(warehouse).publish()
+    warehouse.publish_view(STAGING_VIEW, staging_query(RAW_TABLE))
+    for schema in ("intermediate", "marts", "dashboard", "quality"):
+        warehouse.publish_schema(schema)
+
+
 def layer_sizes(warehouse: Warehouse) -> DataFrame:
     """The rows and cities of each table that the daily run keeps, with the stage that writes it."""
     tables = {

@@ -6,33 +6,19 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.marts import current, daily, outliers, rankings, series
+from skyledger.marts import current, daily, outliers, rankings, series, totals
 from skyledger.marts.staging import staging_query
 from skyledger.plans.steps import Ledger, side_by_side
 from skyledger.sources.warehouse import Warehouse
 
 STAGING_VIEW = "staging.stg_weather"
+DAY_TOTALS_TABLE = "intermediate.day_totals"
+SERIES_TABLE = "intermediate.temperature_series"
 LATEST_MART = "marts.weather_latest_by_city"
 DAILY_MART = "marts.weather_daily_summary"
 AT_RISK_MART = "marts.cities_at_risk"
 
-# The marts that read the staging view, the slowest first. AT_RISK_MART reads LATEST_MART.
-STAGED_MARTS = {
-    "marts.anomaly_detection_temp_cities": outliers.temperature_anomalies,
-    "marts.temperature_trend": series.temperature_trend,
-    "marts.daily_temperature_variation": series.temperature_variation,
-    LATEST_MART: current.latest_by_city,
-    "marts.ranking_hot_cities": rankings.hottest_cities,
-    "marts.windiest_cities": rankings.windiest_cities,
-    DAILY_MART: daily.daily_summary,
-    "marts.weather_type_day": daily.day_types,
-    "marts.extreme_days": daily.extreme_days,
-    "marts.climate_comfort_index": series.comfort,
-    "marts.days_extreme_heat": outliers.extreme_heat,
-}
-MARTS = (*STAGED_MARTS, AT_RISK_MART)
-
-# One measure per mart whose sum shows at a glance whether two builds agree.
+# Every mart, with one measure whose sum shows at a glance whether two builds agree.
 CONTROL_MEASURES = {
     "anomaly_detection_temp_cities": "temperature_c",
     "cities_at_risk": "risk_level",
@@ -54,28 +40,53 @@ def rebuild_marts(
 ) -> None:
     """Rebuild every mart from the catalog table `source`, raw or deduplicated.
 
-    With a ledger, each mart is recorded when it is written, and recorded ones are skipped.
+    The observations are totalled once and sorted once, and most marts are finished from those two
+    results. With a ledger, each table is recorded once written, and recorded ones are skipped.
     """
     staged = warehouse.publish_view(STAGING_VIEW, staging_query(source))
+    from_observations = {
+        SERIES_TABLE: partial(series.temperature_series, staged),
+        DAY_TOTALS_TABLE: partial(totals.day_totals, staged),
+        LATEST_MART: partial(current.latest_by_city, staged),
+        "marts.climate_comfort_index": partial(series.comfort, staged),
+        "marts.days_extreme_heat": partial(outliers.extreme_heat, staged),
+    }
+    _replace_all(warehouse, from_observations, ledger)
+
+    in_order, days, latest = map(warehouse.read, (SERIES_TABLE, DAY_TOTALS_TABLE, LATEST_MART))
+    cities = totals.city_totals_from_days(days)
+    from_results = {
+        "marts.anomaly_detection_temp_cities": partial(
+            outliers.temperature_anomalies, staged, cities
+        ),
+        "marts.ranking_hot_cities": partial(rankings.hottest_cities, cities),
+        "marts.windiest_cities": partial(rankings.windiest_cities, cities),
+        "marts.temperature_trend": partial(series.temperature_trend, in_order),
+        "marts.daily_temperature_variation": partial(series.temperature_variation, in_order),
+        DAILY_MART: partial(daily.daily_summary, days),
+        "marts.weather_type_day": partial(daily.day_types, days),
+        "marts.extreme_days": partial(daily.extreme_days, days),
+        AT_RISK_MART: partial(current.cities_at_risk, latest, city_geo),
+    }
+    _replace_all(warehouse, from_results, ledger)
 
-    def replace(name: str, rows: Callable[[], DataFrame]) -> None:
-        if ledger:
-            ledger.run(name, lambda: warehouse.replace(name, rows()))
-        else:
-            warehouse.replace(name, rows())
 
-    def build(name: str) -> None:
-        replace(name, lambda: STAGED_MARTS[name](staged))
-        if name == LATEST_MART:
-            replace(AT_RISK_MART, lambda: current.cities_at_risk(warehouse.read(name), city_geo))
+def _replace_all(
+    warehouse: Warehouse, tables: dict[str, Callable[[], DataFrame]], ledger: Ledger | None
+) -> None:
+    def replace(name: str) -> None:
+        warehouse.replace(name, tables[name]())
+        if ledger:
+            ledger.record(name)
 
-    side_by_side(warehouse.spark, [partial(build, name) for name in STAGED_MARTS])
+    finished = ledger.finished() if ledger else set()
+    steps = [partial(warehouse.publish if name in finished else replace, name) for name in tables]
+    side_by_side(warehouse.spark, steps)
 
 
 def stored_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Every mart as stored, under its name without the schema."""
-    tables = side_by_side(warehouse.spark, [partial(warehouse.read, name) for name in MARTS])
-    return {name.removeprefix("marts."): table for name, table in zip(MARTS, tables)}
+    return {name: warehouse.read(f"marts.{name}") for name in CONTROL_MEASURES}
 
 
 def table_sizes(tables: dict[str, DataFrame], label: str, *aggregates: Column) -> DataFrame:
@@ -100,10 +111,11 @@ def table_sizes(tables: dict[str, DataFrame], label: str, *aggregates: Column) -
     )
 
 
-def control_totals(warehouse: Warehouse) -> DataFrame:
-    """Per stored mart: its rows, its cities and the sum of its control measure."""
+def control_totals(marts: dict[str, DataFrame]) -> DataFrame:
+    """Per mart: its rows, its cities and the sum of its control measure."""
+    # Decimals add up to the same total in any order, which doubles do not.
     measured = {
         name: mart.selectExpr("city_name", f"cast({CONTROL_MEASURES[name]} as decimal(32,12)) as m")
-        for name, mart in stored_marts(warehouse).items()
+        for name, mart in marts.items()
     }
     return table_sizes(measured, "mart", F.sum("m").cast("double").alias("measure_sum"))

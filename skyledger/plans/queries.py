@@ -67,7 +67,7 @@ def transform_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_database_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the raw table into the session's database and deduplicate it into a second table."""
-    database = Database.from_session(spark)
+    database = Database.configured_or_embedded(spark)
     database.overwrite(inputs.raw_observations(spark, data_dir), "skyledger_raw")
     return transform.transform_database(spark, database, "skyledger_raw", "skyledger_intermediate")
 
@@ -78,7 +78,7 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     source = Folder(spark, inputs.table_path(data_dir, "raw_observations"))
     warehouse.register(ingest.RAW_TABLE, source, inputs.raw_observations(spark, data_dir).schema)
     marts.rebuild_marts(warehouse, ingest.RAW_TABLE, inputs.city_geo(spark, data_dir))
-    return marts.control_totals(warehouse)
+    return marts.control_totals(marts.stored_marts(warehouse))
 
 
 def build_marts_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def build_marts_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(new_folder(spark, "marts"))
     transform.replace_intermediate(warehouse, inputs.raw_observations(spark, data_dir))
     marts.rebuild_marts(warehouse, transform.INTERMEDIATE_TABLE, inputs.city_geo(spark, data_dir))
-    return marts.control_totals(warehouse)
+    return marts.control_totals(marts.stored_marts(warehouse))
 
 
 def _before_the_daily_run(spark: SparkSession, data_dir: str) -> daily.DailySettings:
@@ -112,9 +112,8 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a daily run that dies at its fifth mart, restart it, and trace each city."""
     settings = _before_the_daily_run(spark, data_dir)
-    stages_before_marts = 2
     with suppress(PlannedStop):
-        daily.run_daily(spark, settings, stop_at(stages_before_marts + 5))
+        daily.run_daily(spark, settings, stop_at(5, "marts."))
     return daily.city_states(daily.run_daily(spark, settings))
 
 

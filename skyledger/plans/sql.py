@@ -1,5 +1,7 @@
 """The results of the batch jobs restated in DuckDB SQL."""
 
+from collections.abc import Collection
+
 from skyledger.functions.payload import PAYLOAD_PATHS
 from skyledger.marts import sql as marts
 from skyledger.schemas import RAW_TYPES
@@ -62,20 +64,21 @@ def _on_source(mart: str) -> str:
     return f"({mart.replace('raw_observations', 'source')})"
 
 
-def _control_totals(source: str) -> str:
-    totals = " UNION ALL ".join(
+def control_totals(names: Collection[str] = _MARTS) -> str:
+    """The control totals of some or all marts, as built on the relation `source`."""
+    return " UNION ALL ".join(
         f"""SELECT '{name}' AS mart, count(*) AS row_count, count(DISTINCT city_name) AS city_count,
                    sum({measure})::DOUBLE AS measure_sum FROM {_on_source(mart)}"""
         for name, (mart, measure) in _MARTS.items()
+        if name in names
     )
-    return f"WITH source AS MATERIALIZED (FROM {source}) {totals}"
 
 
-BUILD_MARTS = _control_totals("raw_observations")
+BUILD_MARTS = f"WITH source AS (FROM raw_observations) {control_totals()}"
 
-BUILD_MARTS_DEDUPLICATED = _control_totals(last_pulls())
+BUILD_MARTS_DEDUPLICATED = f"WITH source AS MATERIALIZED {last_pulls()} {control_totals()}"
 
-_WITH_GROWN_SOURCE = f"""
+WITH_GROWN_SOURCE = f"""
     WITH source AS MATERIALIZED (
         FROM raw_observations
         UNION ALL BY NAME
@@ -90,14 +93,14 @@ _LAYERS = [
     *((name, "marts", _on_source(mart)) for name, (mart, _) in _MARTS.items()),
 ]
 
-DAILY_RUN = _WITH_GROWN_SOURCE + " UNION ALL ".join(
+DAILY_RUN = WITH_GROWN_SOURCE + " UNION ALL ".join(
     f"""
     SELECT '{name}' AS table_name, '{stage}' AS stage, count(*) AS row_count,
            count(DISTINCT city_name) AS city_count FROM {rows}"""
     for name, stage, rows in _LAYERS
 )
 
-DAILY_RUN_RESTART = f"""{_WITH_GROWN_SOURCE}
+DAILY_RUN_RESTART = f"""{WITH_GROWN_SOURCE}
     SELECT sizes.*, latest.api_timestamp, latest.temperature_c, risk_level
     FROM (SELECT city_name, count(*) AS raw_rows,
                  count(DISTINCT [api_timestamp]) AS intermediate_rows,

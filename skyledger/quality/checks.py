@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.weather import is_plausible
-from skyledger.observations import ARRIVAL_ORDER, READING
+from skyledger.observations import ARRIVAL_ORDER, READING_GROUP
+from skyledger.operators.lookups import join_lookup
 from skyledger.operators.newest import last_per_key
-from skyledger.operators.slices import Slices
 from skyledger.sources.files import Folder
 from skyledger.sources.tables import SnapshotTable
 
@@ -36,11 +36,13 @@ def failures(raw: DataFrame, city_geo: DataFrame) -> DataFrame:
     by_row = raw.select("id", F.explode(failed).alias("check_name")).dropna()
 
     # Matching the winners by id keeps the join even, however often one reading was pulled.
-    winners = last_per_key(raw.select(*READING, *ARRIVAL_ORDER), READING, ARRIVAL_ORDER)
+    pulls = raw.select(*READING_GROUP, *ARRIVAL_ORDER)
+    winners = last_per_key(pulls, READING_GROUP, ARRIVAL_ORDER)
     repeated = raw.join(winners, "id", "left_anti").select("id", F.lit(REPEATED_READING))
 
     keyed = raw.select("id", F.lower("city_name").alias("city_key"))
-    unknown = Slices(keyed, ["city_key"], ["id"]).join(keyed, city_geo, "left_anti")
+    known = city_geo.select("city_key")
+    unknown = join_lookup(keyed, known, ["city_key"], split_by=["id"], how="left_anti")
     return by_row.union(repeated).union(unknown.select("id", F.lit(UNKNOWN_CITY)))
 
 

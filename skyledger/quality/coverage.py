@@ -17,6 +17,7 @@ def freshness(pulls: DataFrame) -> DataFrame:
     """Per city: how old its newest reading is, and how long its readings take to be loaded."""
     delayed = pulls.withColumn("delay", micros("ingestion_timestamp") - micros("api_timestamp"))
     now = pulls.agg(F.max(micros("ingestion_timestamp"))).scalar()
+    is_stale = F.coalesce(now - micros("last_reading_at") > STALE_AFTER, F.lit(True))
     return (
         delayed.groupBy(*CITY)
         .agg(
@@ -32,7 +33,7 @@ def freshness(pulls: DataFrame) -> DataFrame:
             "row_count",
             "last_ingested_at",
             "last_reading_at",
-            F.coalesce(now - micros("last_reading_at") > STALE_AFTER, F.lit(True)).alias("is_stale"),
+            is_stale.alias("is_stale"),
             (F.col("median") / SECOND).alias("median_delay_seconds"),
             (F.col("longest") / SECOND).alias("max_delay_seconds"),
             "late_rows",
@@ -79,6 +80,7 @@ def reading_gaps(pulls: DataFrame) -> DataFrame:
     """Stretches of whole days on which a city has no reading, between two on which it has."""
     # A city's window holds one row per calendar day, however often the city is polled.
     by_day = Window.partitionBy(*CITY).orderBy("weather_date")
+    days_since = F.datediff("weather_date", F.lag("weather_date").over(by_day))
     return (
         dated(pulls)
         .groupBy(*CITY, weather_date())
@@ -87,7 +89,7 @@ def reading_gaps(pulls: DataFrame) -> DataFrame:
             "city_name",
             F.lag("last_at").over(by_day).alias("gap_start"),
             "gap_end",
-            (F.datediff("weather_date", F.lag("weather_date").over(by_day)) - 1).alias("missing_days"),
+            (days_since - 1).alias("missing_days"),
         )
         .where("missing_days > 0")
     )

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.payload import member, with_document
 from skyledger.functions.text import folded
 from skyledger.operators.components import connected_components
-from skyledger.operators.slices import Slices, spread
+from skyledger.operators.lookups import join_lookup
+from skyledger.operators.slices import spread
 from skyledger.sources.scratch import checkpoint
 
 
@@ -37,7 +38,7 @@ def name_variants(pulls: DataFrame) -> DataFrame:
         F.min_by("city_name", F.struct(-F.col("row_count"), "city_name")).alias("standard_name"),
         F.count("*").alias("variant_count"),
     )
-    matched = Slices(names, ["folded_name"], ["city_name"]).join(names, standards)
+    matched = join_lookup(names, standards, ["folded_name"], split_by=["city_name"])
     return matched.select(*names.columns, "standard_name", "variant_count")
 
 
@@ -47,10 +48,14 @@ def identity_groups(pulls: DataFrame) -> DataFrame:
     Names and place numbers are the two kinds of node of one graph, so a number that many names
     share costs one edge for each, and not one for each pair.
     """
-    parsed = with_document(spread(pulls.select("id", "city_name", "raw_payload"), "id"), "raw_payload")
+    payloads = spread(pulls.select("id", "city_name", "raw_payload"), "id")
+    sightings = checkpoint(
+        with_document(payloads, "raw_payload")
+        .groupBy("city_name", member("id", "bigint").alias("place"))
+        .count()
+    )
     name_node = F.struct("city_name", F.lit(None).cast("bigint").alias("place"))
     place_node = F.struct(F.lit(None).cast("string").alias("city_name"), "place")
-    sightings = checkpoint(parsed.groupBy("city_name", member("id", "bigint").alias("place")).count())
     components = connected_components(sightings.dropna().select(name_node, place_node))
 
     sightings = checkpoint(
@@ -65,4 +70,4 @@ def identity_groups(pulls: DataFrame) -> DataFrame:
         F.sum("count").alias("row_count"),
     )
     names = sightings.select("city_name", "component").distinct()
-    return Slices(sightings, ["component"], ["city_name"]).join(names, groups).drop("component")
+    return join_lookup(names, groups, ["component"], split_by=["city_name"]).drop("component")

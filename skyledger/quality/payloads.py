@@ -22,10 +22,11 @@ def disagreements(raw: DataFrame) -> DataFrame:
         F.when(is_usable & ~F.col(name).eqNullSafe(payload_column(name)), name)
         for name in PAYLOAD_PATHS
     ]
-    findings = F.explode(F.array(*differing, F.when(~is_usable, "raw_payload")))
+    findings = F.array(*differing, F.when(~is_usable, "raw_payload"))
     return (
         with_document(spread(raw, "id"), "raw_payload")
-        .select("id", findings.alias("column_name"), "city_name")
+        .select("id", "city_name", findings.alias("findings"))
+        .select("id", F.explode_outer("findings").alias("column_name"), "city_name")
         .where("column_name is not null")
     )
 

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.means import rounded_mean, rounded_ratio
 from skyledger.functions.times import weather_date
-from skyledger.observations import ARRIVAL_ORDER, CITY, READING, dated, reading_slices, readings
+from skyledger.observations import (
+    ARRIVAL_ORDER,
+    CITY,
+    READING_GROUP,
+    dated,
+    reading_slices,
+    readings,
+)
 from skyledger.operators.runs import runs
 from skyledger.schemas import FIGURE
 
@@ -16,7 +23,8 @@ def stuck_runs(pulls: DataFrame, least_readings: int = 6) -> DataFrame:
     return (
         runs(series, reading_slices(pulls), "api_timestamp", "temperature_c", least_readings)
         .where("temperature_c is not null")
-        .selectExpr("city_name", "first_at", "last_at", "row_count as reading_count", "temperature_c")
+        .withColumnRenamed("row_count", "reading_count")
+        .select("city_name", "first_at", "last_at", "reading_count", "temperature_c")
     )
 
 
@@ -24,7 +32,7 @@ def repeated_pull_bias(pulls: DataFrame) -> DataFrame:
     """For each city and day with repeated pulls: the mean of all pulls against that of readings."""
     per_reading = (
         dated(pulls)
-        .groupBy(*READING)
+        .groupBy(*READING_GROUP)
         .agg(
             F.count("*").alias("pulls"),
             F.count("temperature_c").alias("measured"),

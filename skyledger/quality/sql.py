@@ -136,7 +136,8 @@ CITY_IDENTITY_GROUPS = f"""
         SELECT city_name, city_name AS other FROM sightings
         UNION
         SELECT reached.city_name, beyond.city_name
-        FROM reached JOIN sightings here ON here.city_name = other JOIN sightings beyond USING (place)),
+        FROM reached JOIN sightings here ON here.city_name = other
+        JOIN sightings beyond USING (place)),
     named AS (SELECT city_name, min(other) AS group_name FROM reached GROUP BY city_name)
     SELECT * FROM named JOIN (
         SELECT group_name, count(DISTINCT city_name) AS name_count,

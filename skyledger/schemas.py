@@ -3,6 +3,7 @@
 MEASURE = "decimal(10,2)"
 FIGURE = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
+SQUARES = "decimal(38,4)"
 DEGREES = "decimal(7,4)"
 TIME = "timestamp_ntz"
 

@@ -58,9 +58,8 @@ def monthly_wind_percentiles(sketches: DataFrame) -> DataFrame:
         for name, percent in WIND_PERCENTS.items()
     ]
     return (
-        sketches.select(
-            "country_code", month_start("weather_date"), F.explode("buckets").alias("bucket", "size")
-        )
+        sketches.withColumn("month_start", month_start("weather_date"))
+        .select(*month, F.explode("buckets").alias("bucket", "size"))
         .groupBy(*month, "bucket")
         .agg(F.sum("size").alias("size"))
         .withColumn("reached", F.sum("size").over(whole_month.orderBy("bucket")))

@@ -7,11 +7,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from skyledger.session import is_local
-from skyledger.settings import MissingSetting, require
+from skyledger.settings import require
 
 log = logging.getLogger(__name__)
 
 SETTING_PREFIX = "spark.skyledger.jdbc."
+POSTGRES_VARIABLES = ("PGHOST", "PGPORT", "PGDATABASE", "PGUSER", "PGPASSWORD")
 EMBEDDED_URL = "jdbc:derby:memory:skyledger;create=true"
 
 _ROWS_PER_ROUND_TRIP = 10_000
@@ -31,28 +32,33 @@ class Database:
         require(url=self.url)
 
     @classmethod
-    def postgres(cls, environment: Mapping[str, str], connections: int = 8) -> "Database":
-        """A PostgreSQL database from the standard client variables, all of which are required."""
-        names = ("PGHOST", "PGPORT", "PGDATABASE", "PGUSER", "PGPASSWORD")
-        require(**{name: environment.get(name) for name in names})
-        host, port, database, user, password = (environment[name] for name in names)
-        url = f"jdbc:postgresql://{host}:{port}/{database}?reWriteBatchedInserts=true"
-        return cls(url, user, password, connections)
-
-    @classmethod
-    def from_session(cls, spark: SparkSession) -> "Database":
+    def configured(cls, spark: SparkSession, environment: Mapping[str, str]) -> "Database":
         """The database named by the settings `spark.skyledger.jdbc.url`, `.user` and `.password`.
 
-        A local session without them gets a Derby database inside its own process. Executors
-        of a cluster could not reach that one, so there the address is required.
+        Without them, it is the PostgreSQL database that the standard client variables in
+        `environment` name. If one of those is set, all are required.
         """
+        connections = int(spark.conf.get(SETTING_PREFIX + "connections", str(cls.connections)))
         url, user, password = (
             spark.conf.get(SETTING_PREFIX + name, None) for name in ("url", "user", "password")
         )
-        if not url and not is_local(spark):
-            raise MissingSetting(f"missing setting: {SETTING_PREFIX}url")
-        connections = int(spark.conf.get(SETTING_PREFIX + "connections", str(cls.connections)))
-        return cls(url or EMBEDDED_URL, user, password, connections)
+        if not url and any(name in environment for name in POSTGRES_VARIABLES):
+            require(**{name: environment.get(name) for name in POSTGRES_VARIABLES})
+            host, port, name, user, password = map(environment.get, POSTGRES_VARIABLES)
+            url = f"jdbc:postgresql://{host}:{port}/{name}?reWriteBatchedInserts=true"
+        require(**{SETTING_PREFIX + "url": url})
+        return cls(url, user, password, connections)
+
+    @classmethod
+    def configured_or_embedded(cls, spark: SparkSession) -> "Database":
+        """The database that the settings name, or else a Derby database in a local session.
+
+        That one lives in the session's own process. Executors of a cluster could not reach it, so
+        there the address is required.
+        """
+        if is_local(spark) and not spark.conf.get(SETTING_PREFIX + "url", None):
+            return cls(EMBEDDED_URL)
+        return cls.configured(spark, {})
 
     @property
     def _options(self) -> dict[str, str]:
@@ -77,15 +83,19 @@ class Database:
             partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=self.connections
         ).load()
 
-    def overwrite(self, rows: DataFrame, table: str, key: str = "id") -> None:
+    def overwrite(self, rows: DataFrame, table: str) -> None:
         """Replace a table's rows, keeping its grants and indexes, with all connections writing.
 
         Each task commits on its own, so one that is lost just after its commit is run again and
         doubles its rows. The stored rows are therefore counted, and the write repeated if need be.
         """
         expected = rows.count()
-        writer = rows.repartition(self.connections, key).write.format("jdbc").mode("overwrite")
-        writer.options(dbtable=table, truncate=True, batchsize=_ROWS_PER_ROUND_TRIP, **self._options)
+        writer = (
+            rows.repartition(self.connections, *rows.columns)
+            .write.format("jdbc")
+            .mode("overwrite")
+            .options(dbtable=table, truncate=True, batchsize=_ROWS_PER_ROUND_TRIP, **self._options)
+        )
         for _ in range(_WRITE_ATTEMPTS):
             writer.save()
             (stored,) = self._ask(rows.sparkSession, f"select count(*) as n from {table}")

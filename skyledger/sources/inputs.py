@@ -1,5 +1,7 @@
 """The five input tables of a data folder, each `<name>.parquet`, read with declared schemas."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType
 
@@ -50,15 +52,15 @@ def daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.DAILY_RUNS).parquet(table_path(data_dir, "daily_runs"))
 
 
-def checked_observations(rows: DataFrame) -> DataFrame:
-    """The observation columns of a raw table whose schema is not known beforehand.
+def checked_raw(rows: DataFrame, columns: Collection[str] = schemas.RAW_TYPES) -> DataFrame:
+    """Some or all columns of a raw table whose schema is not known beforehand.
 
     Raises `SchemaMismatch`, naming every column that is absent or of the wrong type. Measures
     may come as any decimal, as an unconstrained NUMERIC does over JDBC, and leave with two places.
     """
     found = {field.name: field.dataType for field in rows.schema}
     faults = []
-    for name in schemas.OBSERVATION_COLUMNS:
+    for name in columns:
         expected = schemas.RAW_TYPES[name]
         if name not in found:
             faults.append(f"{name} is missing")
@@ -68,5 +70,4 @@ def checked_observations(rows: DataFrame) -> DataFrame:
             faults.append(f"{name} is {found[name].simpleString()}, not {expected}")
     if faults:
         raise SchemaMismatch(f"not a raw observation table: {'; '.join(faults)}")
-    casts = [f"cast({name} as {schemas.RAW_TYPES[name]})" for name in schemas.OBSERVATION_COLUMNS]
-    return rows.selectExpr(*casts)
+    return rows.selectExpr(*(f"cast({name} as {schemas.RAW_TYPES[name]})" for name in columns))

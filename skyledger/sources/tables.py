@@ -34,9 +34,9 @@ class SnapshotTable:
     new rows may be computed from the current ones.
     """
 
-    def __init__(self, folder: Folder, schema: str | None = None):
+    def __init__(self, folder: Folder, schema: str | StructType | None = None):
         self.folder = folder
-        self._schema = StructType.fromDDL(schema) if schema else None
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._sides = (folder / "blue", folder / "green")
 
     def _current(self) -> tuple[int, Folder | None]:

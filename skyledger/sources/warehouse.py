@@ -22,6 +22,8 @@ class Warehouse:
     def __init__(self, root: Folder):
         self.root = root
         self.spark = root.spark
+        # Knowing the schema of a table that it wrote spares a Spark job each time it is read.
+        self._written_schemas: dict[str, StructType] = {}
 
     def folder(self, name: str) -> Folder:
         """Where the table or schema `name` is stored."""
@@ -33,19 +35,25 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The stored rows of a table."""
-        return SnapshotTable(self.folder(name)).read()
+        return SnapshotTable(self.folder(name), self._written_schemas.get(name)).read()
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table in one step and return its rows as stored."""
-        location = SnapshotTable(self.folder(name)).replace(rows)
-        stored = self.spark.read.schema(rows.schema).parquet(location.path)
-        self.register(name, location, stored.schema)
+        SnapshotTable(self.folder(name)).replace(rows)
+        self._written_schemas[name] = rows.schema
+        return self.publish(name)
+
+    def publish(self, name: str) -> DataFrame:
+        """List a stored table in the catalog and return its rows."""
+        stored = self.read(name)
+        self.register(name, SnapshotTable(self.folder(name)).location(), stored.schema)
         return stored
 
-    def publish(self, name: str) -> None:
-        """List a stored table in the catalog, as a new session without a metastore must."""
-        table = SnapshotTable(self.folder(name))
-        self.register(name, table.location(), table.read().schema)
+    def publish_schema(self, schema: str) -> None:
+        """List every stored table of a schema, as a new session without a metastore must."""
+        for name in (f"{schema}.{table}" for table in self.folder(schema).names()):
+            if self.has(name):
+                self.publish(name)
 
     def register(
         self, name: str, location: Folder, schema: StructType, date_partition: str | None = None

@@ -54,7 +54,8 @@ def contradicted_temperatures(
     values = checkpoint(per_place(pulls.where("temperature_c is not null"), city_geo, [hour], own))
     nearby = Neighbourhoods(city_geo, radius_km)
 
-    histograms = nearby.groups_of(values).groupBy(*_GROUP_HOUR, F.col("own_c").alias("value")).count()
+    value = F.col("own_c").alias("value")
+    histograms = nearby.groups_of(values).groupBy(*_GROUP_HOUR, value).count()
     # Every cover holds the claim's own place once, which is no neighbour of itself.
     others = F.sum("count") - (F.col("value") == F.col("own_c")).cast("int")
     median = F.percentile("value", 0.5, F.col("others")).cast("decimal(18,4)")

@@ -39,8 +39,9 @@ def temperature_grid(pulls: DataFrame, city_geo: DataFrame, radius_km: float = 5
     return (
         sites.withColumn("row", F.expr(f"explode(sequence({rows}))"))
         .withColumn("column", F.expr(f"explode({columns})"))
+        .withColumn("column", F.expr("pmod(column + 1800, 3600) - 1800"))
         .withColumn("grid_lat", F.expr("cast(int(row) * 0.1 as decimal(4,1))"))
-        .withColumn("grid_lon", F.expr("cast(int(pmod(column + 1800, 3600)) * 0.1 - 180 as decimal(4,1))"))
+        .withColumn("grid_lon", F.expr("cast(int(column) * 0.1 as decimal(4,1))"))
         .withColumn("distance", sphere.distance_km("lat", "lon", "grid_lat", "grid_lon"))
         .where(F.col("distance") <= radius_km)
         .groupBy("grid_lat", "grid_lon")

@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import sphere
-from skyledger.operators.slices import Slices
+from skyledger.operators.lookups import join_lookup
 from skyledger.sources.scratch import checkpoint
 
 _SITE = ["lat", "lon"]
-# The radius is halved at most this often, which takes 100 km down to a few metres.
-_HALVINGS = 14
 
 
 def _first(rows: DataFrame, order: list[str], count: int, name: str) -> DataFrame:
@@ -24,14 +22,19 @@ def _first(rows: DataFrame, order: list[str], count: int, name: str) -> DataFram
 
 def _search_levels(sites: DataFrame, wanted: int, radius_km: float) -> DataFrame:
     """How often each site may halve the radius and still be sure to find `wanted` places."""
-    cube = sphere.cell("point", f"{sphere.tight_side_km(radius_km)}D / pow(2, level)")
-    in_cubes = sites.withColumn("level", F.explode(F.expr(f"sequence(0, {_HALVINGS})"))).select(
+    top_side = sphere.tight_side_km(radius_km)
+    levels = F.expr(f"sequence(0, {sphere.divisions(top_side, 2)})")
+    cube = sphere.cube("point", f"{top_side}D / pow(2, level)")
+    in_cubes = sites.withColumn("level", F.explode(levels)).select(
         *_SITE, "level", cube.alias("cube"), F.size("keys").alias("places")
     )
-    full = in_cubes.groupBy("level", "cube").agg((F.sum("places") >= wanted).alias("is_full"))
+    full = (
+        in_cubes.groupBy("cube", "level")
+        .agg(F.sum("places").alias("size"))
+        .where(f"size >= {wanted} or level = 0")
+    )
     return (
-        Slices(in_cubes, ["level", "cube"], _SITE)
-        .join(in_cubes, full.where("is_full or level = 0"))
+        join_lookup(in_cubes, full, ["cube", "level"], split_by=_SITE)
         .groupBy(*_SITE)
         .agg(F.max("level").alias("level"))
     )
@@ -55,15 +58,15 @@ def nearest_places(city_geo: DataFrame, count: int = 5, radius_km: float = 100)
     levels = sorted(row.level for row in seekers.select("level").distinct().collect())
     targets = sites.withColumn("level", F.explode(F.lit(levels or [0]))).select(
         "level",
-        sphere.cell("point", side).alias("cube"),
+        sphere.cube("point", side).alias("cube"),
         F.col("lat").alias("other_lat"),
         F.col("lon").alias("other_lon"),
         "keys",
     )
     candidates = (
         seekers.withColumn("point", sphere.point())
-        .withColumn("cube", F.explode(sphere.cells_around("point", side)))
-        .join(targets, ["level", "cube"])
+        .withColumn("cube", F.explode(sphere.cubes_around("point", side)))
+        .join(targets, ["cube", "level"])
         .withColumn("distance_km", sphere.distance_km("lat", "lon", "other_lat", "other_lon"))
         .where(f"distance_km <= {radius_km} / pow(2, level)")
         .select(*_SITE, "distance_km", F.explode("keys.city_key").alias("neighbour_key"))
@@ -72,8 +75,7 @@ def nearest_places(city_geo: DataFrame, count: int = 5, radius_km: float = 100)
 
     others = F.expr(f"slice(filter(closest, near -> near.neighbour_key != city_key), 1, {count})")
     return (
-        Slices(city_geo, _SITE, ["city_key"])
-        .join(city_geo, closest)
+        join_lookup(city_geo, closest, _SITE, split_by=["city_key"])
         .select("city_key", F.posexplode(others).alias("index", "near"))
         .selectExpr("city_key", "index + 1 as rank_no", "near.neighbour_key", "near.distance_km")
     )

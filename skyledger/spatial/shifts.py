@@ -12,8 +12,8 @@ from skyledger.functions.means import float_mean
 from skyledger.functions.times import date_of, nearest_hour, weather_date
 from skyledger.functions.weather import is_plausible
 from skyledger.marts.series import SERIES_COLUMNS
+from skyledger.operators.lookups import join_lookup
 from skyledger.operators.neighbourhoods import Neighbourhoods
-from skyledger.operators.slices import Slices
 from skyledger.schemas import FIGURE
 from skyledger.sources.scratch import checkpoint
 from skyledger.spatial.places import per_place
@@ -28,7 +28,7 @@ LEAST_T = 8
 
 
 def _against_neighbours(nearby: Neighbourhoods, hours: DataFrame) -> DataFrame:
-    """Add `excess` over the neighbours, and `habit`, the place's mean excess at that hour of day."""
+    """Add `excess` over the neighbours, and `habit`, a place's mean excess at that hour of day."""
     others = F.col("nearby_count") - 1
     excess = F.col("value") - (F.col("nearby_sum") - F.col("value")) / others
     time_of_day = Window.partitionBy("city_key", F.hour("hour_at"))
@@ -88,7 +88,7 @@ def _split_once(days: DataFrame) -> DataFrame:
 
 
 def station_shifts(pulls: DataFrame, city_geo: DataFrame) -> DataFrame:
-    """Per shift: the first day at the new level, its size, and the days at the old and new level."""
+    """Per shift: the first day at the new level, its size, and the days spent at each level."""
     days = _daily_excess(pulls, city_geo).withColumn("segment", F.lit(None).cast("date"))
     settled = None
     while settled is None or not days.isEmpty():
@@ -121,8 +121,7 @@ def corrected_history(pulls: DataFrame, shifts: DataFrame) -> DataFrame:
     )
     correction = f"aggregate(later, 0::{FIGURE}, (sum, shift) -> (sum + shift.shift_c)::{FIGURE})"
     return (
-        Slices(history, ["city_key"], ["id"])
-        .join(history, listed, "left")
+        join_lookup(history, listed, ["city_key"], split_by=["id"], how="left")
         .withColumn("later", F.expr("filter(shifts, shift -> shift.shift_date > weather_date)"))
         .withColumn("correction_c", F.zeroifnull(F.expr(correction)))
         .selectExpr(

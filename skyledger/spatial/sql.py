@@ -72,7 +72,8 @@ NEIGHBOUR_GAP_FILL = f"""
         SELECT city_key, weather_date, avg(temperature_c) AS value FROM {_OWNED} GROUP BY ALL),
     gaps AS (
         SELECT city_key,
-               unnest(range(min(weather_date), max(weather_date), INTERVAL 1 DAY))::DATE weather_date
+               unnest(range(min(weather_date), max(weather_date), INTERVAL 1 DAY))::DATE
+                   AS weather_date
         FROM days GROUP BY city_key
         EXCEPT SELECT city_key, weather_date FROM days),
     passes AS (
@@ -84,7 +85,8 @@ NEIGHBOUR_GAP_FILL = f"""
             SELECT gap.city_key, gap.weather_date, avg(value), pass + 1, pass + 1
             FROM (FROM gaps ANTI JOIN passes USING (city_key, weather_date)) gap
             JOIN {_pairs(30)} USING (city_key)
-            JOIN passes ON passes.city_key = neighbour_key AND passes.weather_date = gap.weather_date
+            JOIN passes
+              ON passes.city_key = neighbour_key AND passes.weather_date = gap.weather_date
             GROUP BY ALL)
         QUALIFY max(fill_round) OVER () = pass)
     SELECT city_key, weather_date, value AS filled_c, fill_round

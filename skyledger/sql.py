@@ -17,7 +17,8 @@ CITY_SERIES = "PARTITION BY city_name ORDER BY api_timestamp NULLS LAST, ingesti
 
 def last_pulls(source: str = "raw_observations") -> str:
     """A subquery with the last pull of each city and api_timestamp, and its weather_date."""
-    columns = OBSERVATION.replace("temperature_c", "api_timestamp::DATE weather_date, temperature_c")
+    weather_date = "api_timestamp::DATE AS weather_date"
+    columns = OBSERVATION.replace("temperature_c", f"{weather_date}, temperature_c")
     return f"""(
         SELECT DISTINCT ON (city_name, api_timestamp) {columns}
         FROM {source} ORDER BY {LAST_PULL_FIRST})"""
@@ -29,7 +30,8 @@ READINGS = f"(FROM {last_pulls()} WHERE api_timestamp IS NOT NULL)"
 def rounded_mean(column: str) -> str:
     """The exact mean at two places, halves away from zero, in integer arithmetic."""
     cents, count = f"(sum({column}) * 100)::HUGEINT", f"count({column})"
-    return f"(sign({cents}) * ((2 * abs({cents}) + {count}) // (2 * {count})) * 0.01)::DECIMAL(18,2)"
+    rounded = f"sign({cents}) * ((2 * abs({cents}) + {count}) // (2 * {count}))"
+    return f"({rounded} * 0.01)::DECIMAL(18,2)"
 
 
 def month_of(column: str) -> str:

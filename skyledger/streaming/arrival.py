@@ -1,4 +1,4 @@
-"""Jobs that judge each pull by what arrived before it for the same city.
+"""Jobs that compare each pull with what arrived before it for the same city.
 
 Batches must come in order of ingestion_timestamp and id. What a city's past amounts to is stored
 after each batch, and enters the next one as extra rows that sort before all of its pulls.
@@ -9,13 +9,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.moments import (
-    MOMENT_COLUMNS,
-    MOMENT_SCHEMA,
-    Moments,
-    moment_sums,
-    moment_terms,
-)
+from skyledger.functions.moments import Moments
 from skyledger.functions.times import micros, weather_date
 from skyledger.functions.weather import NORMAL, risk_level, risk_type
 from skyledger.marts.outliers import ANOMALY_SIGMAS
@@ -23,7 +17,7 @@ from skyledger.marts.series import SERIES_COLUMNS
 from skyledger.observations import ARRIVAL_ORDER, CITY, CITY_DAY, dated
 from skyledger.operators.slices import Running, Slices, max_before, sum_before
 from skyledger.plans.steps import side_by_side
-from skyledger.schemas import MEASURE, raw_schema
+from skyledger.schemas import MEASURE, SQUARES, TOTAL, raw_schema
 from skyledger.sources.files import Folder
 from skyledger.sources.scratch import checkpoint
 from skyledger.sources.tables import BatchLog, SnapshotTable
@@ -99,30 +93,33 @@ class RunningAnomalies(_ArrivalJob):
     COLUMNS = (*SERIES_COLUMNS, "ingestion_timestamp")
 
     def __init__(self, folder: Folder):
-        super().__init__(folder, f"city_name string, {MOMENT_SCHEMA}")
+        super().__init__(folder, f"city_name string, count bigint, sum {TOTAL}, squares {SQUARES}")
         prior = "prior_count bigint, prior_mean double, prior_stddev double"
         self.flags = BatchLog(folder / "flags", f"{raw_schema(*SERIES_COLUMNS)}, {prior}")
 
     def _advance(self, batch_no: int, state: DataFrame, pulls: DataFrame) -> DataFrame:
+        temperature = F.col("temperature_c")
+        terms = {"count": F.lit(1), "sum": temperature, "squares": temperature * temperature}
         rows = (
-            pulls.where("temperature_c is not null")
-            .select(*self.COLUMNS, *moment_terms("temperature_c"))
+            pulls.select(*self.COLUMNS)
+            .where(temperature.isNotNull())
+            .withColumns(terms)
             .unionByName(state, allowMissingColumns=True)
         )
-        prior = Moments.from_columns("prior_")
+        prior = Moments.named("prior")
         flagged = (
-            _in_arrival_order(rows, **{f"prior_{name}": sum_before(name) for name in MOMENT_COLUMNS})
+            _in_arrival_order(rows, **{f"prior_{name}": sum_before(name) for name in terms})
             .where(prior.count >= LEAST_PRIOR_VALUES)
-            .where(prior.is_beyond(F.col("temperature_c"), ANOMALY_SIGMAS))
+            .where(prior.is_beyond(temperature, ANOMALY_SIGMAS))
             .select(
                 *SERIES_COLUMNS,
-                prior.count.alias("prior_count"),
+                "prior_count",
                 prior.mean.alias("prior_mean"),
                 prior.stddev.alias("prior_stddev"),
             )
         )
         self.flags.append(batch_no, flagged)
-        return rows.groupBy(*CITY).agg(*moment_sums())
+        return rows.groupBy(*CITY).agg(*(F.sum(name).alias(name) for name in terms))
 
     def read(self) -> DataFrame:
         """All flagged pulls so far."""

@@ -8,9 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.incremental.episodes import RainEpisodes
 from skyledger.incremental.observations import DeduplicatedObservations
-from skyledger.incremental.summaries import ROLLING_CONDITIONS, DailySummary, RollingConditions
+from skyledger.incremental.summaries import DailySummary, RollingConditions
 from skyledger.marts.current import LATEST_COLUMNS, RISK_EVIDENCE, cities_at_risk, latest_by_city
-from skyledger.marts.daily import DAILY_SUMMARY
 from skyledger.observations import ARRIVAL_ORDER, READING
 from skyledger.plans.ingest import RawLayer
 from skyledger.schemas import API_RESPONSES, DEGREES, OBSERVATION_COLUMNS, raw_schema
@@ -67,7 +66,9 @@ def ingest(folder: Folder, grain: str = "day") -> StreamJob:
 
     def outcomes() -> DataFrame:
         facts = ("ingestion_timestamp", *READING, "temperature_c", "wind_speed_ms", "weather_main")
-        accepted = raw.observations.read().selectExpr("response_id", "'accepted' as outcome", *facts)
+        accepted = raw.observations.read().selectExpr(
+            "response_id", "'accepted' as outcome", *facts
+        )
         rejected = raw.quarantine.read().selectExpr(
             "response_id", "reason as outcome", "fetched_at as ingestion_timestamp"
         )
@@ -86,14 +87,14 @@ def deduplicate(folder: Folder, grain: str = "day") -> StreamJob:
 def daily_summary(folder: Folder, grain: str = "day") -> StreamJob:
     """Keep the daily summary current, taking in late rows."""
     table = DailySummary(folder / "summary", grain)
-    schema = raw_schema(*READING, *DAILY_SUMMARY.sources)
+    schema = raw_schema(*READING, *table.TOTALS.sources)
     return StreamJob(folder, schema, table.apply, lambda: table.read().drop("refreshed"))
 
 
 def rolling_conditions(folder: Folder, grain: str = "day") -> StreamJob:
     """Track heat and wind over sliding 24-hour windows."""
     table = RollingConditions(folder / "windows", grain)
-    schema = raw_schema(*READING, *ROLLING_CONDITIONS.sources)
+    schema = raw_schema(*READING, *table.TOTALS.sources)
     return StreamJob(folder, schema, table.apply, table.read)
 
 
@@ -138,3 +139,25 @@ def closed_days(folder: Folder) -> StreamJob:
     """Publish daily extremes once and for all, setting late rows aside."""
     days = ClosedDays(folder)
     return StreamJob(folder, raw_schema(*days.COLUMNS), days.apply, days.read)
+
+
+_PARTITIONED = {
+    "ingest": ingest,
+    "deduplicate": deduplicate,
+    "daily-summary": daily_summary,
+    "rolling-conditions": rolling_conditions,
+    "rain-episodes": rain_episodes,
+}
+_LOGGING = {
+    "risk-alerts": risk_alerts,
+    "running-anomalies": running_anomalies,
+    "closed-days": closed_days,
+}
+NAMES = (*_PARTITIONED, "risk-board", *_LOGGING)
+
+
+def by_name(name: str, folder: Folder, grain: str, city_geo: DataFrame) -> StreamJob:
+    """The job with one of `NAMES`, given whichever of the settings it needs."""
+    if name in _PARTITIONED:
+        return _PARTITIONED[name](folder, grain)
+    return risk_board(folder, city_geo) if name == "risk-board" else _LOGGING[name](folder)

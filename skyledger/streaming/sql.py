@@ -1,7 +1,7 @@
 """What the streaming jobs end up with, restated in DuckDB SQL over the whole table."""
 
-from skyledger.marts.sql import DAILY_FIGURES
-from skyledger.plans.sql import PARSED_RESPONSES
+from skyledger.marts.sql import CITIES_AT_RISK, DAILY_FIGURES
+from skyledger.plans.sql import PARSED_RESPONSES, TRANSFORM_OBSERVATIONS
 from skyledger.sql import IS_RAIN, RISK_LEVEL, RISK_TYPE, rounded_mean
 
 _ARRIVAL = "PARTITION BY city_name ORDER BY ingestion_timestamp, id"
@@ -16,6 +16,10 @@ STREAM_INGEST_RESPONSES = f"""
     SELECT response_id, reason AS outcome, ingestion_timestamp
     FROM parsed WHERE reason IS NOT NULL"""
 
+STREAM_DEDUPLICATE = TRANSFORM_OBSERVATIONS
+
+STREAM_CITIES_AT_RISK = CITIES_AT_RISK
+
 STREAM_DAILY_SUMMARY = f"""
     SELECT {DAILY_FIGURES}, count(*) AS row_count FROM raw_observations GROUP BY ALL"""
 
@@ -23,8 +27,8 @@ STREAM_ROLLING_CONDITIONS = f"""
     SELECT city_name, window_start, window_start + INTERVAL 24 HOUR AS window_end,
            count(*) AS row_count, {rounded_mean("temperature_c")} AS avg_temperature_c,
            max(temperature_c) AS peak_temperature_c, max(wind_speed_ms) AS peak_wind_ms
-    FROM (SELECT *, api_timestamp::DATE + to_hours(6 * (hour(api_timestamp) // 6 - unnest(range(4))))
-                        AS window_start
+    FROM (SELECT *, api_timestamp::DATE
+                    + to_hours(6 * (hour(api_timestamp) // 6 - unnest(range(4)))) AS window_start
           FROM raw_observations WHERE api_timestamp IS NOT NULL)
     GROUP BY ALL"""
 
