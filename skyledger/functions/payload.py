@@ -86,3 +86,8 @@ def member(path: str, data_type: str) -> Column:
 def payload_column(name: str) -> Column:
     """A column of the raw table, as the document states it."""
     return member(PAYLOAD_PATHS[name], RAW_TYPES[name])
+
+
+def place_number() -> Column:
+    """The number by which the provider knows the place."""
+    return member("id", "bigint")

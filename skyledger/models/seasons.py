@@ -1,5 +1,6 @@
 """Each city's yearly temperature curve, and a week's forecast built on it."""
 
+from collections.abc import Sequence
 from math import tau
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ PRIOR_SPREAD_C = 3.0
 PRIOR_DAYS = 5
 # Shrinks the curve of a short history, which cannot tell a warm spell from the turn of a season.
 CURVE_RIDGE = 2.0
+# The backtest starts a forecast every four weeks of the last year.
+BACKTEST_DAYS_BACK = range(FORECAST_DAYS, 365, 28)
 
 
 def _season(date: str) -> tuple[Column, Column]:
@@ -33,16 +36,16 @@ def _curve_at(date: str) -> Column:
     return F.col("level_c") + F.col("cos_c") * cos + F.col("sin_c") * sin
 
 
-def fit_curves(days: DataFrame, ridge: float = 0.0) -> DataFrame:
-    """The least-squares yearly sine through each city's mean_c.
+def fit_curves(days: DataFrame, keys: Sequence[str] = CITY, ridge: float = 0.0) -> DataFrame:
+    """The least-squares yearly sine through each key's mean_c.
 
     The normal equations are centred and solved from covariances, which Spark merges stably.
     """
     cos, sin = _season("weather_date")
     determinant = "(cc + ridge) * (ss + ridge) - cs * cs"
     return (
-        days.select(*CITY, F.col("mean_c").alias("y"), cos.alias("c"), sin.alias("s"))
-        .groupBy(*CITY)
+        days.select(*keys, F.col("mean_c").alias("y"), cos.alias("c"), sin.alias("s"))
+        .groupBy(*keys)
         .agg(
             F.count("*").alias("day_count"),
             (ridge / F.count("*")).alias("ridge"),
@@ -52,7 +55,7 @@ def fit_curves(days: DataFrame, ridge: float = 0.0) -> DataFrame:
         .withColumn("cos_c", F.expr(f"try_divide(yc * (ss + ridge) - ys * cs, {determinant})"))
         .withColumn("sin_c", F.expr(f"try_divide(ys * (cc + ridge) - yc * cs, {determinant})"))
         .selectExpr(
-            "city_name",
+            *keys,
             "day_count",
             "y - cos_c * c - sin_c * s as level_c",
             "cos_c",
@@ -69,17 +72,24 @@ def seasonal_baselines(pulls: DataFrame) -> DataFrame:
 
 def week_ahead(pulls: DataFrame) -> DataFrame:
     """Each city's mean temperature on the seven days after its last one, with an 80 % band."""
-    return _forecast(checkpoint(plausible_daily_means(pulls)))
+    return _forecast(checkpoint(plausible_daily_means(pulls)), CITY)
 
 
 def week_ahead_backtest(pulls: DataFrame) -> DataFrame:
-    """Per horizon, how the forecasts of a week ago turned out, against expecting no change."""
+    """Per horizon, how forecasts made over the past year turned out, against expecting no change.
+
+    Each forecast knows only the days up to its `origin`. Neighbouring cities share their weather,
+    and so their errors, which is why a single held-out week would say little.
+    """
     days = checkpoint(plausible_daily_means(pulls))
-    a_week_ago = days.agg(F.date_sub(F.max("weather_date"), FORECAST_DAYS)).first()[0]
-    forecasts = _forecast(days.where(F.col("weather_date") <= F.lit(a_week_ago).cast("date")))
+    last_date = F.lit(days.agg(F.max("weather_date")).first()[0]).cast("date")
+    origins = F.array(*(F.date_sub(last_date, days_back) for days_back in BACKTEST_DAYS_BACK))
+    known = days.withColumn("origin", F.explode(origins)).where("weather_date <= origin")
     outcomes = days.selectExpr("city_name", "weather_date as forecast_date", "mean_c as actual_c")
     return (
-        forecasts.join(outcomes, ["city_name", "forecast_date"])
+        _forecast(known, [*CITY, "origin"])
+        .where("forecast_date = date_add(origin, horizon_days)")
+        .join(outcomes, ["city_name", "forecast_date"])
         .groupBy("horizon_days")
         .agg(
             F.count("*").alias("forecast_count"),
@@ -91,18 +101,18 @@ def week_ahead_backtest(pulls: DataFrame) -> DataFrame:
     )
 
 
-def _forecast(days: DataFrame) -> DataFrame:
-    """Fit and apply each city's model: its yearly curve plus a first-order autoregression.
+def _forecast(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fit and apply each key's model: its yearly curve plus a first-order autoregression.
 
     The last departure from the curve fades by `persistence` each day, while the band widens
     towards the spread of all departures.
     """
-    yesterday = F.max("departure").over(city_calendar().rangeBetween(-1, -1))
+    yesterday = F.max("departure").over(city_calendar().partitionBy(*keys).rangeBetween(-1, -1))
     models = (
-        days.join(fit_curves(days, CURVE_RIDGE), "city_name")
+        days.join(fit_curves(days, keys, CURVE_RIDGE), list(keys))
         .withColumn("departure", F.col("mean_c") - _curve_at("weather_date"))
         .withColumn("jump", F.col("departure") - yesterday)
-        .groupBy(*CITY, "day_count", "level_c", "cos_c", "sin_c")
+        .groupBy(*keys, "day_count", "level_c", "cos_c", "sin_c")
         .agg(
             F.max("weather_date").alias("last_date"),
             F.max_by("mean_c", "weather_date").alias("last_mean_c"),
@@ -122,7 +132,7 @@ def _forecast(days: DataFrame) -> DataFrame:
         models.withColumn("horizon_days", F.expr(f"explode(sequence(1, {FORECAST_DAYS}))"))
         .withColumn("forecast_date", F.date_add("last_date", "horizon_days"))
         .select(
-            "city_name",
+            *keys,
             "forecast_date",
             "horizon_days",
             predicted.alias("predicted_c"),

@@ -8,7 +8,7 @@ takes only logarithmically many passes, and no component is ever gathered in one
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.sources.scratch import checkpoint
+from skyledger.sources.scratch import checkpoint, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _simplified(edges: DataFrame) -> DataFrame:
     ordered = edges.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b")
-    return checkpoint(ordered.distinct())
+    return stored(ordered.distinct(), "edges")
 
 
 def _leaders(edges: DataFrame, salt: int) -> DataFrame:

@@ -45,7 +45,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` as a Parquet table in the shared folder and read them back.
 
-    Unlike a checkpoint, the result is compressed, of known size, and can be read by column.
+    Loops with joins need this rather than `checkpoint`. A checkpoint inherits the estimated size
+    of its plan, which every join multiplies. After a dozen passes that number has millions of
+    digits and planning stalls, whereas the size of a table is read from its files.
     """
     path = new_folder(rows.sparkSession, label).path
     rows.write.parquet(path)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.means import float_mean
 from skyledger.functions.times import weather_date
 from skyledger.operators.neighbourhoods import Neighbourhoods
-from skyledger.sources.scratch import checkpoint
+from skyledger.sources.scratch import checkpoint, stored
 from skyledger.spatial.places import per_place
 
 _GAP = ["city_key", "weather_date"]
@@ -40,11 +40,9 @@ def fill_gaps(pulls: DataFrame, city_geo: DataFrame, radius_km: float = 30) -> D
 
     results = []
     for pass_no in count(1):
-        attempted = checkpoint(
-            nearby.sums_around(open_gaps, frontier, ["weather_date"], "value").selectExpr(
-                *_GAP, "lat", "lon", "nearby_sum / nearby_count as value"
-            )
-        )
+        sums = nearby.sums_around(open_gaps, frontier, ["weather_date"], "value")
+        means = sums.selectExpr(*_GAP, "lat", "lon", "nearby_sum / nearby_count as value")
+        attempted = stored(means, "gaps")
         frontier = attempted.where("value is not null")
         open_gaps = attempted.where("value is null")
         if frontier.isEmpty():

@@ -5,10 +5,13 @@ the station does not. That difference is split where a step fits it best, again
 segmentation), and the history is brought to the level of the present.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.means import float_mean
+from skyledger.functions.payload import place_number, with_document
 from skyledger.functions.times import date_of, nearest_hour, weather_date
 from skyledger.functions.weather import is_plausible
 from skyledger.marts.series import SERIES_COLUMNS
@@ -20,11 +23,13 @@ from skyledger.spatial.places import per_place
 
 RADIUS_KM = 60
 LEAST_NEIGHBOURS = 2
-# A shift must have this many days on each side, this size, and this t statistic. The last is
-# high because the best of many splits is taken and successive days are not independent.
+# A shift must have this many days on each side, and this size.
 LEAST_DAYS = 10
 LEAST_SHIFT_C = 1.5
-LEAST_T = 8
+# Its t statistic must be high, as the best of many days is taken and local weather can last weeks.
+# Far less will do on the day that the provider renumbered the station, which documents a move.
+LEAST_T = 12
+LEAST_T_IF_RENUMBERED = 4
 
 
 def _against_neighbours(nearby: Neighbourhoods, hours: DataFrame) -> DataFrame:
@@ -39,16 +44,21 @@ def _against_neighbours(nearby: Neighbourhoods, hours: DataFrame) -> DataFrame:
     )
 
 
-def _daily_excess(pulls: DataFrame, city_geo: DataFrame) -> DataFrame:
-    """How much warmer than usual each place was against its neighbours, per day.
+def _daily_excess(pulls: DataFrame, city_geo: DataFrame, nearby: Neighbourhoods) -> DataFrame:
+    """Per place and day: how much warmer than usual it was against its neighbours, and its number.
 
     The neighbours that report change from hour to hour, and some are always warmer than others.
     A first comparison therefore levels every place, and the second uses the levelled values.
     """
-    nearby = Neighbourhoods(city_geo, RADIUS_KM)
-    hour, value = nearest_hour("api_timestamp").alias("hour_at"), float_mean("temperature_c")
-    plausible = pulls.where(is_plausible("temperature_c"))
-    hours = checkpoint(per_place(plausible, city_geo, [hour], value.alias("value")))
+    hours = checkpoint(
+        per_place(
+            with_document(pulls.where(is_plausible("temperature_c")), "raw_payload"),
+            city_geo,
+            [nearest_hour("api_timestamp").alias("hour_at")],
+            float_mean("temperature_c").alias("value"),
+            F.max(place_number()).alias("number"),
+        )
+    )
     levelled = checkpoint(
         _against_neighbours(nearby, hours)
         .withColumn("value", F.expr("value - zeroifnull(habit)"))
@@ -57,20 +67,33 @@ def _daily_excess(pulls: DataFrame, city_geo: DataFrame) -> DataFrame:
     return (
         _against_neighbours(nearby, levelled)
         .where("excess is not null")
-        .groupBy("city_key", date_of("hour_at").alias("day"))
-        .agg(F.median(F.expr("excess - habit")).alias("excess"))
+        .groupBy("city_key", "lat", "lon", date_of("hour_at").alias("day"))
+        .agg(
+            F.median(F.expr("excess - habit")).alias("excess"),
+            F.max_by("number", "hour_at").alias("number"),
+        )
     )
 
 
-def _split_once(days: DataFrame) -> DataFrame:
-    """Give the later part of each `segment` that holds a shift its own start date as segment."""
+def _mark_renumberings(days: DataFrame) -> DataFrame:
+    """Replace `number` by `renumbered`: whether the day is the first of a number that lasted."""
+    same_number = Window.partitionBy("city_key", "number")
+    is_first = F.col("day") == F.min("day").over(same_number)
+    lasted = F.count("number").over(same_number) >= LEAST_DAYS
+    return days.withColumn("renumbered", is_first & lasted).drop("number")
+
+
+def _with_best_cut(days: DataFrame) -> DataFrame:
+    """Add `cut`: the day of the clearest shift in a row's `segment`, or null if it holds none."""
     whole = Window.partitionBy("city_key", "segment")
     before = whole.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    least_t = F.when(F.col("renumbered"), LEAST_T_IF_RENUMBERED).otherwise(LEAST_T)
     is_shift = (
-        f"least(n_before, n - n_before) >= {LEAST_DAYS} and abs(step) >= {LEAST_SHIFT_C} and "
-        f"explained * (n - 2) >= {LEAST_T**2} * (n * variance - explained)"
+        (F.expr("least(n_before, n - n_before)") >= LEAST_DAYS)
+        & (F.abs("step") >= LEAST_SHIFT_C)
+        & (F.expr("explained * (n - 2)") >= least_t**2 * F.expr("n * variance - explained"))
     )
-    best_day = F.max_by("day", F.expr(f"if({is_shift}, (explained, day), null)")).over(whole)
+    clarity = F.when(is_shift, F.struct("renumbered", "explained", "day"))
     return (
         days.select(
             "*",
@@ -82,31 +105,47 @@ def _split_once(days: DataFrame) -> DataFrame:
         )
         .withColumn("step", F.expr("(mean - mean_before) * n / (n - n_before)"))
         .withColumn("explained", F.expr("step * step * n_before * (n - n_before) / n"))
-        .withColumn("cut", best_day)
-        .selectExpr("city_key", "day", "excess", "if(day >= cut, cut, segment) as segment", "cut")
+        .select(*days.columns, F.max(clarity).over(whole)["day"].alias("cut"))
     )
 
 
-def station_shifts(pulls: DataFrame, city_geo: DataFrame) -> DataFrame:
-    """Per shift: the first day at the new level, its size, and the days spent at each level."""
-    days = _daily_excess(pulls, city_geo).withColumn("segment", F.lit(None).cast("date"))
-    settled = None
-    while settled is None or not days.isEmpty():
-        split = checkpoint(_split_once(days))
-        even = split.where("cut is null")
-        settled = even if settled is None else settled.union(even)
-        days = split.where("cut is not null").drop("cut")
+def _segments(days: DataFrame) -> DataFrame:
+    """Add `segment`, the date of the last shift so far or null, and the place's `has_shift`."""
+    days, settled = days.withColumn("segment", F.lit(None).cast("date")), []
+    while not settled or not days.isEmpty():
+        examined = checkpoint(_with_best_cut(days))
+        settled.append(examined.where("cut is null").withColumn("has_shift", F.lit(bool(settled))))
+        days = (
+            examined.where("cut is not null")
+            .withColumn("segment", F.expr("if(day >= cut, cut, segment)"))
+            .drop("cut")
+        )
+    return reduce(DataFrame.union, settled)
+
 
+def station_shifts(pulls: DataFrame, city_geo: DataFrame) -> DataFrame:
+    """Per shift: its first day, its size, the days at each level, and if the number changed too."""
+    nearby = Neighbourhoods(city_geo, RADIUS_KM)
+    days = _segments(_mark_renumberings(_daily_excess(pulls, city_geo, nearby)))
+    days = days.withColumn("level", F.avg("excess").over(Window.partitionBy("city_key", "segment")))
+    # A neighbour's own shift shows as an opposite one in the excess, so it is added back.
+    own_level = F.expr("excess + zeroifnull(try_divide(nearby_sum - level, nearby_count - 1))")
     in_order = Window.partitionBy("city_key").orderBy("segment")
     return (
-        settled.groupBy("city_key", "segment")
-        .agg(F.median("excess").alias("level"), F.count("*").alias("days_after"))
+        nearby.sums_around(days.where("has_shift"), days, ["day"], "level")
+        .groupBy("city_key", "segment")
+        .agg(
+            F.median(own_level).alias("level"),
+            F.count("*").alias("days_after"),
+            F.min_by("renumbered", "day").alias("renumbered"),
+        )
         .select(
             "city_key",
             F.col("segment").alias("shift_date"),
             (F.col("level") - F.lag("level").over(in_order)).cast(FIGURE).alias("shift_c"),
             F.lag("days_after").over(in_order).alias("days_before"),
             "days_after",
+            "renumbered",
         )
         .where("shift_c is not null")
     )

@@ -4,7 +4,9 @@ All of it is made up for the tests, and the broken payloads are broken on purpos
 """
 
 import json
+from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
+from functools import partial
 from random import Random
 
 from tests.building import at, place, pull, response
@@ -59,12 +61,12 @@ BODIES = [
 
 
 def _places(random: Random) -> list[dict]:
-    def scattered(name: str, count: int, lat: float, lon: float, spread: float) -> list[dict]:
-        def near(centre: float) -> float:
-            return centre + random.uniform(-spread, spread)
-
-        return [place(f"{name} {n}", near(lat), (near(lon) + 180) % 360 - 180) for n in range(count)]
+    def scattered(name: str, count: int, lat: float, lon: float, spread: float) -> Iterator[dict]:
+        for n in range(count):
+            north, east = (centre + random.uniform(-spread, spread) for centre in (lat, lon))
+            yield place(f"{name} {n}", north, (east + 180) % 360 - 180)
 
+    polar_latitudes = (90, 90, 89.9, 89.8, 89.55)
     return [
         place("alda", 40, 0),
         place("álda", 40, 0.2),
@@ -76,7 +78,7 @@ def _places(random: Random) -> list[dict]:
         *scattered("plain", 14, 40.2, 0, 0.7),
         *scattered("dateline", 7, -16, 180, 0.2),
         *(place(f"chain {n}", 10 + 0.25 * n, 20) for n in range(9)),
-        *(place(f"pole {n}", lat, 90 * n - 180) for n, lat in enumerate((90, 90, 89.9, 89.8, 89.55))),
+        *(place(f"pole {n}", lat, 90 * n - 180) for n, lat in enumerate(polar_latitudes)),
     ]
 
 
@@ -99,64 +101,84 @@ def _measures(random: Random) -> dict:
     }
 
 
+def _random_pull(random: Random, city: str, taken: datetime | None, **columns) -> dict:
+    delay = random.choice([0, 60, 60, 60.000001, 600, -5, 86400, 86401, 3 * 86400, 9 * 86400])
+    loaded = min((taken or at(random.randrange(40))) + timedelta(seconds=delay), at(40, 5))
+    day = taken and taken.replace(hour=0, minute=0, second=0, microsecond=0)
+    usual = {
+        **_measures(random),
+        "ingestion_timestamp": at(40, 6) if random.random() < 0.03 else loaded,
+        "sunrise_ts": day and random.choice([None, *5 * [day + timedelta(hours=6)]]),
+        "sunset_ts": day and day + timedelta(hours=18),
+        "raw_payload": random.choice(BODIES),
+    }
+    return pull(city, taken, **{**usual, **columns})
+
+
+def _busy_city(random: Random, made: Callable[..., dict]) -> Iterator[dict]:
+    """More than a third of all rows, with a burst, one much repeated reading and undated rows."""
+    yield from (made(BUSY_CITY, at(hours=random.randrange(1920) / 2)) for _ in range(700))
+    yield from (made(BUSY_CITY, at(30, 2, random.uniform(0, 3600))) for _ in range(150))
+    yield from (made(BUSY_CITY, at(9, 2.5), ingestion_timestamp=at(10)) for _ in range(200))
+    yield from (made(BUSY_CITY, None) for _ in range(150))
+
+
+def _week_of(key: str, random: Random, made: Callable[..., dict]) -> Iterator[dict]:
+    """A week with gaps. The chain is hot from end to end on one day, and silent on another."""
+    in_chain = key.startswith("chain")
+    for day in range(28, 35):
+        reports = (key == "chain 0" or day != 30) if in_chain else random.random() < 0.75
+        if reports:
+            heat = {"temperature_c": 36} if in_chain and day == 32 else {}
+            yield made(key.title(), at(day, random.choice([11.5, 12, 12, 12.5])), **heat)
+
+
+def _special_cities(made: Callable[..., dict]) -> Iterator[dict]:
+    for n in range(45):
+        yield made("Stuck", at(hours=7 * n), temperature_c=None if n == 6 else 20.1)
+    for n in range(130):
+        yield made("Wet", at(hours=7 * n, seconds=n // 9), weather_main="Rain")
+    for n in range(2):
+        yield made("Blind", at(n), temperature_c=None, temp_max_c=None, wind_speed_ms=None)
+    for n in range(20):
+        yield made("Old", datetime(1969, 12, 31) + timedelta(hours=2.75 * n))
+    for n in range(3):
+        yield made("Huge", at(n), temperature_c=(-1) ** n * 99999999.99)
+    # The last two temperatures lie exactly two deviations from the mean, so neither is an anomaly.
+    for n, temperature in enumerate([0.1] * 7 + [-0.2, 0.4]):
+        yield made("Tie", at(n), temperature_c=temperature)
+    for n in range(24):
+        yield made(f"Renamed {n // 2}", at(n // 2), raw_payload=json.dumps({"id": (n + 1) // 2}))
+    yield made("Undated", None)
+    yield made("Newcomer", at(40), ingestion_timestamp=at(40))
+    yield made("Long", at(1), weather_description="niebla " * 6000)
+
+
 def _pulls(random: Random, places: list[dict]) -> list[dict]:
-    def made(city: str, taken: datetime | None, **columns) -> dict:
-        delay = random.choice([0, 60, 60, 60.000001, 600, -5, 86400, 86401, 3 * 86400, 9 * 86400])
-        loaded = min((taken or at(random.randrange(40))) + timedelta(seconds=delay), at(40, 5))
-        day = taken and taken.replace(hour=0, minute=0, second=0, microsecond=0)
-        usual = {
-            **_measures(random),
-            "ingestion_timestamp": at(40, 6) if random.random() < 0.03 else loaded,
-            "sunrise_ts": day and random.choice([None, *5 * [day + timedelta(hours=6)]]),
-            "sunset_ts": day and day + timedelta(hours=18),
-            "raw_payload": random.choice(BODIES),
-        }
-        return pull(city, taken, **{**usual, **columns})
-
-    rows = [made(BUSY_CITY, at(hours=random.randrange(1920) / 2)) for _ in range(700)]
-    rows += [made(BUSY_CITY, at(30, 2, random.uniform(0, 3600))) for _ in range(150)]
-    rows += [made(BUSY_CITY, at(9, 2.5), ingestion_timestamp=at(10)) for _ in range(200)]
-    rows += [made(BUSY_CITY, None) for _ in range(150)]
+    made = partial(_random_pull, random)
+    rows = [*_busy_city(random, made), *_special_cities(made)]
     for name in ODD_NAMES:
-        rows += [made(name, at(hours=random.randrange(960))) for _ in range(random.choice([1, 2, 45]))]
-
-    for key in (row["city_key"] for row in places[4:]):
-        for day in range(28, 35):
-            in_outage = key.startswith("chain") and key != "chain 0" and day == 30
-            if not in_outage and (key.startswith("chain") or random.random() < 0.75):
-                heat = {"temperature_c": 36} if key.startswith("chain") and day == 32 else {}
-                rows.append(made(key.title(), at(day, random.choice([11.5, 12, 12, 12.5])), **heat))
-
-    rows += [made("Stuck", at(hours=7 * n), temperature_c=None if n == 6 else 20) for n in range(45)]
-    rows += [made("Wet", at(hours=7 * n, seconds=n // 9), weather_main="Rain") for n in range(130)]
-    rows += [made("Blind", at(n), temperature_c=None, temp_max_c=None, wind_speed_ms=None) for n in (1, 2)]
-    rows += [made("Undated", None), made("Newcomer", at(40), ingestion_timestamp=at(40))]
-    rows += [made("Old", datetime(1969, 12, 31) + timedelta(hours=2.75 * n)) for n in range(20)]
-    rows += [made("Huge", at(n), temperature_c=(-1) ** n * 99999999.99) for n in range(3)]
-    rows += [made("Long", at(1), weather_description="niebla " * 6000)]
-    # The last temperature lies exactly two deviations from the mean, so it is no anomaly.
-    rows += [made("Tie", at(n), temperature_c=t) for n, t in enumerate([0.1] * 7 + [-0.2, 0.4])]
-    for n in range(12):
-        rows += [made(f"Renamed {n}", at(n), raw_payload=json.dumps({"id": 100 + n + i})) for i in (0, 1)]
-
+        size = random.choice([1, 2, 45])
+        rows += [made(name, at(hours=random.randrange(960))) for _ in range(size)]
+    for row in places[4:]:
+        rows += _week_of(row["city_key"], random, made)
     ids = random.sample(range(-1000, 10 * len(rows)), len(rows))
     return [{**row, "id": row_id} for row, row_id in zip(rows, ids)]
 
 
 def _responses(random: Random) -> list[dict]:
+    outcomes = [(body, 200) for body in BODIES]
+    outcomes += [('{"name": "Dorn"}', status) for status in (None, None, 399, 400, 404, 500, 502)]
     rows = [
         response(
             n,
             body,
             run_id=random.choice([38, 39, 40, 41, 999]),
-            requested_city=random.choice(["Alda", "Bree", "Cael"] if status == 200 else ["Dorn", "Cael"]),
+            requested_city=random.choice(["Alda", "Cael"] if status == 200 else ["Dorn", "Cael"]),
             fetched_at=at(random.choice([30, 31, 41]), 7),
             http_status=status,
         )
-        for n, (body, status) in enumerate(
-            [(body, 200) for body in BODIES]
-            + [('{"name": "Dorn"}', status) for status in (None, None, 399, 400, 404, 500, 502)]
-        )
+        for n, (body, status) in enumerate(outcomes)
     ]
     return rows + random.sample(rows, 10)
 

@@ -41,7 +41,7 @@ def at(days: float = 0, hours: float = 0, seconds: float = 0) -> datetime:
 
 
 def pull(city: str, taken: datetime | None, temperature: float | None = None, **columns) -> dict:
-    """A raw row. Unless told otherwise it gets the next id and is loaded a minute after it is taken."""
+    """A raw row. By default it gets the next id and is loaded a minute after it is taken."""
     return {
         "id": next(_ids),
         "city_name": city,
@@ -87,6 +87,12 @@ def frame(spark: SparkSession, rows: Iterable[dict], table: str = "raw_observati
     return spark.createDataFrame(arrow_table(table, rows), SCHEMAS[table])
 
 
+def table_of(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Tuples as a DataFrame with any schema."""
+    names = [column.split()[0] for column in schema.split(", ")]
+    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=names), schema)
+
+
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     """Write a data folder; tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)

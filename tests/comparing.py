@@ -1,6 +1,8 @@
 """Comparing Spark results with those of DuckDB or of plain Python."""
 
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from math import isclose
 from pathlib import Path
 
@@ -52,3 +54,20 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
         expected = connection.sql(sql)
         assert actual.columns == expected.columns
         assert_same_rows(actual, expected.fetchall())
+
+
+def by_key(rows: DataFrame, key: str, value: str) -> dict:
+    """One column of a result, looked up by another."""
+    return {row[key]: row[value] for row in rows.collect()}
+
+
+def in_order(rows: DataFrame, order: str, value: str) -> list:
+    """One column of a result, sorted by another."""
+    return [row[value] for row in sorted(rows.collect(), key=lambda row: row[order])]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()

@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -21,7 +22,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the zone, so the tests use one with an odd, changing offset.
@@ -35,6 +36,13 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def cluster():
+    """Stands in for a session on a cluster on which nothing has been configured."""
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    return SimpleNamespace(sparkContext=context, conf={})
+
+
 @pytest.fixture
 def configure(spark):
     """Changes settings of the session for one test."""
@@ -72,11 +80,6 @@ def empty_data(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["small_data", "awkward_data"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path / "work"))
