@@ -4,9 +4,11 @@ Both work on histograms. Temperatures come in hundredths of a degree, so a city
 of distinct ones, however many readings it has.
 """
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger.functions.times import date_of
 from skyledger.marts.series import SERIES_COLUMNS
@@ -17,9 +19,15 @@ LEAST_SEASON_READINGS = 10
 SEASONAL_DEVIATIONS = 3
 CLIPPING_SIGMAS = 3
 
-_BASELINE_SCHEMA = (
-    "city_name string, kept_count bigint, removed_count bigint, round_count int, "
-    "mean_c double, stddev_c double"
+_BASELINE = pa.schema(
+    {
+        "city_name": pa.string(),
+        "kept_count": pa.int64(),
+        "removed_count": pa.int64(),
+        "round_count": pa.int32(),
+        "mean_c": pa.float64(),
+        "stddev_c": pa.float64(),
+    }
 )
 
 
@@ -54,9 +62,9 @@ def clipped_baseline(pulls: DataFrame) -> DataFrame:
     """Each city's mean and deviation after removing outliers again and again until none is left."""
 
     # Defined here so that it travels with the task and executors need not import this package.
-    def clip(key: tuple, histogram: pd.DataFrame) -> pd.DataFrame:
+    def clip(histogram: pa.Table) -> pa.Table:
         # Python's integers never overflow, so a value exactly on the limit is judged exactly.
-        values, counts = (histogram[name].to_numpy(object) for name in ("hundredths", "count"))
+        values, counts = (np.array(histogram[name], object) for name in ("hundredths", "count"))
         size, rounds = counts.sum(), 0
         while True:
             n, total = counts.sum(), counts @ values
@@ -66,7 +74,8 @@ def clipped_baseline(pulls: DataFrame) -> DataFrame:
                 break
             values, counts, rounds = values[stays], counts[stays], rounds + 1
         stddev = (scatter / (n * (n - 1))) ** 0.5 / 100 if n > 1 else None
-        return pd.DataFrame([(*key, n, size - n, rounds, total / n / 100, stddev)])
+        row = (histogram["city_name"][0].as_py(), n, size - n, rounds, total / n / 100, stddev)
+        return pa.table([[value] for value in row], schema=_BASELINE)
 
     return (
         readings(pulls, (F.col("temperature_c") * 100).cast("bigint").alias("hundredths"))
@@ -74,5 +83,5 @@ def clipped_baseline(pulls: DataFrame) -> DataFrame:
         .groupBy(*CITY, "hundredths")
         .count()
         .groupBy(*CITY)
-        .applyInPandas(clip, _BASELINE_SCHEMA)
+        .applyInArrow(clip, from_arrow_schema(_BASELINE))
     )

@@ -22,8 +22,10 @@ MARKERS = {
     3: (220, 60, 60, 50000),
 }
 
+# What cities can be ranked by, and its column in the daily summary.
+RANKED_METRICS = {"temperature": "avg_temperature_c", "wind": "avg_wind_speed_ms"}
+
 _MEASURES = ("temperature_c", "feels_like_c", "humidity_pct", "pressure_hpa", "wind_speed_ms")
-_RANKS = {"avg_temperature_c": "temperature_rank", "avg_wind_speed_ms": "wind_rank"}
 
 
 def _figures(*measures: str) -> list[Column]:
@@ -67,19 +69,24 @@ def daily_temp_long(summary: DataFrame) -> DataFrame:
     return summary.unpivot(["city_name", "weather_date"], bars, "metric", "temperature_c")
 
 
-def city_ranking(summary: DataFrame) -> DataFrame:
-    """Cities ranked by temperature and by wind, each day weighing the same.
+def city_ranking(summary: DataFrame, sort_by: str = "temperature") -> DataFrame:
+    """Cities ranked by each of `RANKED_METRICS` and sorted by one, each day weighing the same.
 
     The means of the daily means are rounded with halves to even; cities without one come last.
     """
+    if sort_by not in RANKED_METRICS:
+        raise ValueError(f"cities are ranked by {' or '.join(RANKED_METRICS)}, not by {sort_by}")
     means = [
         F.bround(exact_ratio(F.sum(name), F.count(name)), 2).cast(FIGURE).alias(name)
-        for name in _RANKS
+        for name in RANKED_METRICS.values()
     ]
     ranked = summary.groupBy("city_name").agg(*means)
-    for measure, rank in _RANKS.items():
-        ranked = numbered(ranked, [F.desc_nulls_last(measure), "city_name"], rank)
-    return ranked
+    # Numbering sorts, so the chosen metric goes last.
+    for metric in [*(RANKED_METRICS.keys() - {sort_by}), sort_by]:
+        highest_first = [F.desc_nulls_last(RANKED_METRICS[metric]), "city_name"]
+        ranked = numbered(ranked, highest_first, f"{metric}_rank")
+    ranks = (f"{metric}_rank" for metric in RANKED_METRICS)
+    return ranked.select("city_name", *RANKED_METRICS.values(), *ranks)
 
 
 def current_comparison(latest: DataFrame) -> DataFrame:

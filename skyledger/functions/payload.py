@@ -40,6 +40,7 @@ def with_document(rows: DataFrame, text_column: str) -> DataFrame:
 
     Spark's parser ignores whatever follows the first value. The text is therefore parsed inside
     a list that ends in the text's own hash, which comes second only if nothing else intervenes.
+    The document stays in that list, since taking it out would copy it; `member` reaches inside.
     """
     # Repeated member names are legal JSON; with this setting the last one counts.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -49,13 +50,13 @@ def with_document(rows: DataFrame, text_column: str) -> DataFrame:
     is_object = text.rlike(r"^\s*\{") & (F.try_variant_get("_sealed", "$[1]", "bigint") == seal)
     return (
         rows.withColumn("_sealed", sealed)
-        .withColumn(DOCUMENT, F.when(is_object, F.try_variant_get("_sealed", "$[0]", "variant")))
+        .withColumn(DOCUMENT, F.when(is_object, F.col("_sealed")))
         .drop("_sealed")
     )
 
 
 def _json_text(path: str) -> Column:
-    return F.expr(f"to_json(try_variant_get({DOCUMENT}, '$.{path}'))")
+    return F.expr(f"to_json(try_variant_get({DOCUMENT}, '$[0].{path}'))")
 
 
 def has_value(path: str) -> Column:
@@ -69,7 +70,7 @@ def member(path: str, data_type: str) -> Column:
     Decimals are rounded, integers must be whole, and timestamps are read as epoch seconds.
     """
     if data_type == "string":
-        return F.try_variant_get(DOCUMENT, f"$.{path}", data_type)
+        return F.try_variant_get(DOCUMENT, f"$[0].{path}", data_type)
     text = _json_text(path)
     if data_type.startswith("decimal"):
         return text.try_cast(data_type)
@@ -86,8 +87,3 @@ def member(path: str, data_type: str) -> Column:
 def payload_column(name: str) -> Column:
     """A column of the raw table, as the document states it."""
     return member(PAYLOAD_PATHS[name], RAW_TYPES[name])
-
-
-def place_number() -> Column:
-    """The number by which the provider knows the place."""
-    return member("id", "bigint")

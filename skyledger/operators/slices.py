@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from skyledger.operators.parallelism import task_count
+
 SLICE = "_slice"
 MIN_ROWS_SETTING = "spark.skyledger.minSliceRows"
 
@@ -58,18 +60,9 @@ def max_after(value: Column | str) -> Running:
     return Running(value, F.max, F.greatest, looks_ahead=True)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits for costly work on each row."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
-
-
 def _rows_per_slice(spark: SparkSession, row_count: int) -> int:
-    tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
     least = int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
-    return max(least, row_count // min(_SLICES_PER_TASK * tasks, _MAX_SLICES) + 1)
+    return max(least, row_count // min(_SLICES_PER_TASK * task_count(spark), _MAX_SLICES) + 1)
 
 
 class Slices:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.payload import member, with_document
 from skyledger.functions.times import SECOND, month_start
-from skyledger.operators.slices import spread
+from skyledger.operators.parallelism import spread
 from skyledger.schemas import DEGREES, MEASURE, RAW_OBSERVATIONS
 from skyledger.sources.files import Folder
 from skyledger.sources.tables import PeriodTable

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.payload import place_number, with_document
+from skyledger.functions.payload import member, with_document
 from skyledger.functions.text import folded
 from skyledger.operators.components import connected_components
 from skyledger.operators.lookups import join_lookup
-from skyledger.operators.slices import spread
+from skyledger.operators.parallelism import spread
 from skyledger.sources.scratch import checkpoint
 
 
@@ -51,7 +51,7 @@ def identity_groups(pulls: DataFrame) -> DataFrame:
     payloads = spread(pulls.select("id", "city_name", "raw_payload"), "id")
     sightings = checkpoint(
         with_document(payloads, "raw_payload")
-        .groupBy("city_name", place_number().alias("place"))
+        .groupBy("city_name", member("id", "bigint").alias("place"))
         .count()
     )
     name_node = F.struct("city_name", F.lit(None).cast("bigint").alias("place"))

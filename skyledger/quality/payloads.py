@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.payload import DOCUMENT, PAYLOAD_PATHS, payload_column, with_document
 from skyledger.functions.times import month_start
-from skyledger.operators.slices import spread
+from skyledger.operators.parallelism import spread
 from skyledger.sources.scratch import checkpoint
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'

@@ -1,10 +1,17 @@
 """Folders and marker files on whatever file system Spark is configured to reach."""
 
 from dataclasses import dataclass
+from functools import cache, cached_property
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@cache
+def _hadoop_path_class(context: SparkContext):
+    return context._jvm.org.apache.hadoop.fs.Path
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder on a local disk, HDFS or an object store. It need not exist yet."""
@@ -15,51 +22,51 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def _locate(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    @cached_property
+    def _hadoop_path(self):
+        return _hadoop_path_class(self.spark.sparkContext)(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def absolute_path(self) -> str:
         """The path in full, with the scheme of its file system."""
-        file_system, path = self._locate()
-        return file_system.makeQualified(path).toString()
+        return self._file_system.makeQualified(self._hadoop_path).toString()
 
     def names(self) -> list[str]:
         """The names of the files and folders directly inside."""
-        file_system, path = self._locate()
-        if not file_system.exists(path):
+        if not self._file_system.exists(self._hadoop_path):
             return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        entries = self._file_system.listStatus(self._hadoop_path)
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def size(self) -> int:
         """The bytes stored below this path."""
-        file_system, path = self._locate()
-        return file_system.getContentSummary(path).getLength()
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
     def mark(self, name: str) -> None:
         """Create an empty file. It appears at once or not at all, so it can record progress."""
-        file_system, path = (self / name)._locate()
-        file_system.create(path, True).close()
+        self._file_system.create((self / name)._hadoop_path, True).close()
 
     def rename(self, name: str, new_name: str) -> None:
         """Rename an entry of this folder."""
-        file_system, path = (self / name)._locate()
-        if not file_system.rename(path, (self / new_name)._locate()[1]):
+        if not self._file_system.rename((self / name)._hadoop_path, (self / new_name)._hadoop_path):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
 
-@dataclass(frozen=True)
 class StoredNumber:
-    """A rising number that outlasts the application, kept in the name of one marker file."""
+    """A rising number that outlasts the application, kept as the name of one marker file.
+
+    The marker has a hidden subfolder to itself, so reading it never lists a table's data files.
+    """
 
-    folder: Folder
-    label: str
+    def __init__(self, folder: Folder, label: str):
+        self._folder = folder / f"_{label}"
 
     def get(self) -> int | None:
         """The number, or None if none has been stored."""
-        prefix = f"_{self.label}_"
-        marks = [name for name in self.folder.names() if name.startswith(prefix)]
-        return max((int(name.removeprefix(prefix)) for name in marks), default=None)
+        return max(map(int, self._folder.names()), default=None)
 
     def has_reached(self, number: int) -> bool:
         """Whether `number`, or a greater one, has been stored."""
@@ -70,6 +77,6 @@ class StoredNumber:
         """Store `number`, unless it has been reached already."""
         current = self.get()
         if current is None:
-            self.folder.mark(f"_{self.label}_{number}")
+            self._folder.mark(str(number))
         elif current < number:
-            self.folder.rename(f"_{self.label}_{current}", f"_{self.label}_{number}")
+            self._folder.rename(str(current), str(number))

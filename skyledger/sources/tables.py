@@ -23,7 +23,8 @@ def _read(spark: SparkSession, schema: StructType, folders: Iterable[Folder]) ->
     paths = [folder.path for folder in folders]
     if not paths:
         return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(*paths).select(*schema.names)
+    # Subfolders only arrange the files; looking them up recursively makes no columns of them.
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
 class SnapshotTable:
@@ -108,9 +109,9 @@ class PeriodTable:
         folders = map(self._partition, sorted(stored.intersection(periods)))
         return _read(self.folder.spark, self.schema, folders)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Add `rows`, leaving all stored rows as they are."""
-        self._writer(rows).mode("append").parquet(self.folder.path)
+        self._writer(rows, rebalance).mode("append").parquet(self.folder.path)
 
     def overwrite(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace the periods that `rows` fall in, leaving the others as they are."""

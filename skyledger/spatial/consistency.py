@@ -21,14 +21,11 @@ def _suspects(nearby: Neighbourhoods, values: DataFrame) -> DataFrame:
 
     A median lies more than the tolerance above a value only if half of the neighbours do.
     """
-    degrees = (
-        nearby.groups_of(values)
-        .groupBy(*_GROUP_HOUR, F.floor("own_c").cast("int").alias("degree"))
-        .count()
-    )
-    offset = F.col("degree") - F.floor("own_c").cast("int")
+    degree = F.floor("own_c").cast("int")
+    degrees = nearby.groups_of(values).groupBy(*_GROUP_HOUR, degree.alias("degree")).count()
+    offset = F.col("degree") - F.col("own_degree")
     return (
-        nearby.cover_of(values.select(*_CLAIM).distinct())
+        nearby.cover_of(values.select(*_CLAIM, degree.alias("own_degree")).distinct())
         .join(degrees, _GROUP_HOUR)
         .groupBy(*_CLAIM)
         .agg(

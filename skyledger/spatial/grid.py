@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import sphere
 from skyledger.observations import ARRIVAL_ORDER
+from skyledger.operators.parallelism import task_count
 from skyledger.spatial.places import per_place
 
 # Places nearer than this weigh as if they were this far away.
@@ -20,8 +21,10 @@ def temperature_grid(pulls: DataFrame, city_geo: DataFrame, radius_km: float = 5
     nothing is joined.
     """
     newest = F.max_by("temperature_c", F.struct("api_timestamp", *ARRIVAL_ORDER)).alias("value")
+    # A site becomes a hundred rows, so Spark must not merge partitions for being small.
     sites = (
         per_place(pulls.where("temperature_c is not null"), city_geo, [], newest)
+        .repartition(task_count(pulls.sparkSession), "lat", "lon")
         .groupBy("lat", "lon")
         .agg(F.count("*").alias("places"), F.sum("value").cast("double").alias("total"))
     )

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.means import float_mean
-from skyledger.functions.payload import place_number, with_document
 from skyledger.functions.times import date_of, nearest_hour, weather_date
 from skyledger.functions.weather import is_plausible
 from skyledger.marts.series import SERIES_COLUMNS
@@ -52,11 +51,11 @@ def _daily_excess(pulls: DataFrame, city_geo: DataFrame, nearby: Neighbourhoods)
     """
     hours = checkpoint(
         per_place(
-            with_document(pulls.where(is_plausible("temperature_c")), "raw_payload"),
+            pulls.where(is_plausible("temperature_c")),
             city_geo,
             [nearest_hour("api_timestamp").alias("hour_at")],
             float_mean("temperature_c").alias("value"),
-            F.max(place_number()).alias("number"),
+            F.max(F.get_json_object("raw_payload", "$.id").try_cast("bigint")).alias("number"),
         )
     )
     levelled = checkpoint(

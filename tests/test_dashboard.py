@@ -3,6 +3,7 @@
 from datetime import date
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from skyledger.dashboard import queries, views
@@ -39,6 +40,13 @@ def test_the_ranking_weighs_days_alike_and_rounds_halves_to_even(spark):
     )
 
 
+@pytest.mark.parametrize("metric", views.RANKED_METRICS)
+def test_the_ranking_is_sorted_by_the_chosen_metric(spark, awkward_data, metric):
+    ranking = views.city_ranking(marts.weather_daily_summary(spark, awkward_data), metric)
+    ranks = [row[f"{metric}_rank"] for row in ranking.collect()]
+    assert ranks == list(range(1, len(ranks) + 1))
+
+
 def test_a_marker_without_a_level_gets_the_lowest(spark, awkward_data):
     at_risk = marts.cities_at_risk(spark, awkward_data).withColumn("risk_level", F.lit(None))
     markers = views.risk_map(at_risk).select("risk_level", *views.MARKER_FIELDS).distinct()
