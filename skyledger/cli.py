@@ -7,13 +7,14 @@ import os
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import catalogue
 from skyledger.dashboard.refresh import refresh_dashboard
 from skyledger.incremental.job import IncrementalMarts
-from skyledger.plans import daily, export, ingest, marts, transform
+from skyledger.plans import daily, export, ingest, marts, transform, upkeep
 from skyledger.quality.checks import run_checks
 from skyledger.session import build_session
 from skyledger.settings import MissingSetting
@@ -21,6 +22,7 @@ from skyledger.sources.cities import read_city_geo
 from skyledger.sources.database import Database
 from skyledger.sources.files import Folder
 from skyledger.sources.inputs import SchemaMismatch, checked_raw
+from skyledger.sources.scratch import shared_folder
 from skyledger.sources.tables import GRAINS
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import jobs
@@ -113,6 +115,12 @@ def check(spark: SparkSession, args: Namespace) -> int:
     return 0 if report.where("not passed").isEmpty() else CHECKS_FAILED
 
 
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Copy the raw table, or one month of it, into compact monthly folders."""
+    stored = upkeep.RawArchive(Folder(spark, args.target), ingest.RAW_TABLE_SCHEMA)
+    stored.store(_loaded(spark, args).observations.read(), args.month)
+
+
 def export_marts(spark: SparkSession, args: Namespace) -> None:
     """Copy the marts into a schema of the database."""
     database = Database.configured(spark, os.environ)
@@ -164,6 +172,7 @@ _ARGUMENTS = {
     "--grain": {"choices": tuple(GRAINS), "default": "day", "help": "partitions of new tables"},
     "--city-geo": {"help": "the coordinate lookup; by default, nineteen Spanish cities"},
     "--deduplicated": {"action": "store_true", "help": "count a repeated pull only once"},
+    "--month": {"type": date.fromisoformat, "help": "any date in the month, as YYYY-MM-DD"},
     "--schema": {"default": "marts", "help": "the schema in the database"},
     "--interval": {"help": 'keep running and look for files this often, such as "5 minutes"'},
     "--files-per-batch": {"type": int, "help": "take a backlog in batches of this many files"},
@@ -181,6 +190,7 @@ _COMMANDS = {
     "catch-up": (catch_up, "--warehouse"),
     "dashboard": (refresh, "--warehouse"),
     "check": (check, "--warehouse --city-geo"),
+    "archive": (archive, "--warehouse --target --month"),
     "export": (export_marts, "--warehouse --schema"),
     "stream": (stream, "job --folder --landing --interval --files-per-batch --grain --city-geo"),
     "sql": (run_sql, "statement --warehouse --output --show"),
@@ -214,6 +224,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("skyledger").setLevel(logging.INFO)
     session = spark or build_session()
     try:
+        shared_folder(session)
         return args.handler(session, args) or 0
     except (MissingSetting, SchemaMismatch, FileNotFoundError) as error:
         print(f"skyledger: {error}", file=sys.stderr)

@@ -13,6 +13,7 @@ from skyledger.observations import (
     readings,
     time_order,
 )
+from skyledger.operators.lookups import join_lookup
 from skyledger.operators.runs import runs
 
 
@@ -42,10 +43,10 @@ def risk_as_of_runs(pulls: DataFrame, daily_runs: DataFrame) -> DataFrame:
     runs_passed = F.expr("array_size(filter(run_times, at -> at <= ingestion_timestamp))")
     newest = F.max(F.struct(*time_order(), "temperature_c", "wind_speed_ms"))
     as_loaded = Window.partitionBy(*CITY).orderBy("known_from")
+    loaded_on = date_of("ingestion_timestamp").alias("day")
+    loaded = pulls.select(*READING, *ARRIVAL_ORDER, "temperature_c", "wind_speed_ms", loaded_on)
     risky_states = (
-        pulls.select(*READING, *ARRIVAL_ORDER, "temperature_c", "wind_speed_ms")
-        .withColumn("day", date_of("ingestion_timestamp"))
-        .join(timetable, "day", "left")
+        join_lookup(loaded, timetable, ["day"], split_by=["id"], how="left")
         .groupBy(*CITY, "day", runs_passed)
         .agg(newest.alias("newest"), F.min("ingestion_timestamp").alias("known_from"))
         .withColumn("newest", F.max("newest").over(as_loaded))

@@ -1,27 +1,33 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node joins the neighbour with the least hash, and the graph of the groups so
-formed replaces the old one. It shrinks by a constant share on average, so even a long chain
-takes only logarithmically many passes, and no component is ever gathered in one task.
+In each pass every node joins the node of least hash that it is seen to be connected with, and the
+graph of the groups so formed replaces the old one. It shrinks by at least a constant share on
+average, so even a long chain takes few passes. A task looks at one Arrow batch of edges at a time,
+so no component is ever gathered in one place.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.sources.scratch import checkpoint, stored
 
+_ENDS = ("a", "b")
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges in the two columns of `edges`: each `node` with its `component`.
 
     A component is named after one of its nodes. Nodes that are linked to no other do not appear.
     """
-    edges = _simplified(edges.toDF("a", "b"))
+    edges = _simplified(edges.toDF(*_ENDS))
     passes = []
     while not edges.isEmpty():
         leaders = checkpoint(_leaders(edges, salt=len(passes)))
         passes.append(leaders)
-        for end in ("a", "b"):
+        for end in _ENDS:
             renamed = edges.join(leaders.withColumnRenamed("node", end), end).drop(end)
             edges = renamed.withColumnRenamed("component", end)
         edges = _simplified(edges)
@@ -38,16 +44,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
+    """Each edge once and no loops, sorted so that related edges tend to share a batch."""
     ordered = edges.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b")
-    return stored(ordered.distinct(), "edges")
+    return stored(ordered.distinct().orderBy(*_ENDS), "edges")
 
 
 def _leaders(edges: DataFrame, salt: int) -> DataFrame:
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(salt), end).alias("rank"), F.col(end).alias("node"))
+    """Each `node` with `component`: the node of least hash that the edges of one batch lead to."""
+
+    # Defined here so that it travels with the task and executors need not import this package.
+    def to_least_ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def root(parents: dict[int, int], node: int) -> int:
+            while parents[node] != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
 
+        for batch in batches:
+            # A node goes by the position at which it first occurs among the ends.
+            ends, positions = pa.concat_arrays(batch.columns), {}
+            nodes = [positions.setdefault(repr(end), n) for n, end in enumerate(ends.to_pylist())]
+            ranks, parents = ends.field("rank").to_pylist(), {node: node for node in nodes}
+            for edge in zip(nodes, nodes[batch.num_rows :]):
+                low, high = sorted((root(parents, node) for node in edge), key=ranks.__getitem__)
+                parents[high] = low
+            roots = [root(parents, node) for node in parents]
+            yield pa.record_batch([ends.take(list(parents)), ends.take(roots)], batch.schema)
+
+    ranked = edges.selectExpr(
+        *(f"named_struct('rank', xxhash64({salt}, {end}), 'node', {end}) as {end}" for end in _ENDS)
+    )
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        .groupBy("node")
-        .agg(F.min(F.least(ranked("a"), ranked("b")))["node"].alias("component"))
+        ranked.mapInArrow(to_least_ranked, ranked.schema)
+        .groupBy(F.col("a.node").alias("node"))
+        .agg(F.min("b")["node"].alias("component"))
     )

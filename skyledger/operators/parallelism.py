@@ -9,6 +9,11 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def over_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are few but about to multiply, so that Spark does not merge them."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits for costly work on each row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

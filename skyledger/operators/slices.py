@@ -21,7 +21,8 @@ SLICE = "_slice"
 MIN_ROWS_SETTING = "spark.skyledger.minSliceRows"
 
 _DEFAULT_MIN_ROWS = 5_000
-_SLICES_PER_TASK = 2
+# Slices are hashed to tasks, so it takes several per task for the loads to even out.
+_SLICES_PER_TASK = 8
 _MAX_SLICES = 65_536
 _SAMPLES_PER_SLICE = 20
 

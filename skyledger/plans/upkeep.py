@@ -31,8 +31,8 @@ class ArchiveMismatch(RuntimeError):
 class RawArchive:
     """The raw table in one folder per month of ingestion, each a few files of bounded size."""
 
-    def __init__(self, folder: Folder):
-        self.table = PeriodTable(folder, RAW_OBSERVATIONS, "ingestion_timestamp", "month")
+    def __init__(self, folder: Folder, schema: str = RAW_OBSERVATIONS):
+        self.table = PeriodTable(folder, schema, "ingestion_timestamp", "month")
 
     def store(self, raw: DataFrame, month: date | None = None) -> None:
         """Rewrite all months of `raw`, or just one, and check the stored counts against it."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import sphere
 from skyledger.observations import ARRIVAL_ORDER
-from skyledger.operators.parallelism import task_count
+from skyledger.operators.parallelism import over_all_tasks
 from skyledger.spatial.places import per_place
 
 # Places nearer than this weigh as if they were this far away.
@@ -21,12 +21,9 @@ def temperature_grid(pulls: DataFrame, city_geo: DataFrame, radius_km: float = 5
     nothing is joined.
     """
     newest = F.max_by("temperature_c", F.struct("api_timestamp", *ARRIVAL_ORDER)).alias("value")
-    # A site becomes a hundred rows, so Spark must not merge partitions for being small.
-    sites = (
-        per_place(pulls.where("temperature_c is not null"), city_geo, [], newest)
-        .repartition(task_count(pulls.sparkSession), "lat", "lon")
-        .groupBy("lat", "lon")
-        .agg(F.count("*").alias("places"), F.sum("value").cast("double").alias("total"))
+    places = per_place(pulls.where("temperature_c is not null"), city_geo, [], newest)
+    sites = places.groupBy("lat", "lon").agg(
+        F.count("*").alias("places"), F.sum("value").cast("double").alias("total")
     )
 
     # Rows and columns count tenths of a degree. A circle that holds a pole spans all columns.
@@ -40,7 +37,8 @@ def temperature_grid(pulls: DataFrame, city_geo: DataFrame, radius_km: float = 5
     )
     weight = F.pow(F.greatest("distance", F.lit(NEAREST_KM)), -2)
     return (
-        sites.withColumn("row", F.expr(f"explode(sequence({rows}))"))
+        over_all_tasks(sites, "lat", "lon")
+        .withColumn("row", F.expr(f"explode(sequence({rows}))"))
         .withColumn("column", F.expr(f"explode({columns})"))
         .withColumn("column", F.expr("pmod(column + 1800, 3600) - 1800"))
         .withColumn("grid_lat", F.expr("cast(int(row) * 0.1 as decimal(4,1))"))

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import sphere
 from skyledger.operators.lookups import join_lookup
+from skyledger.operators.parallelism import over_all_tasks
+from skyledger.operators.slices import Slices
 from skyledger.sources.scratch import checkpoint
 
 _SITE = ["lat", "lon"]
@@ -20,62 +22,76 @@ def _first(rows: DataFrame, order: list[str], count: int, name: str) -> DataFram
     )
 
 
-def _search_levels(sites: DataFrame, wanted: int, radius_km: float) -> DataFrame:
-    """How often each site may halve the radius and still be sure to find `wanted` places."""
+def _search_ranges(sites: DataFrame, wanted: int, radius_km: float) -> DataFrame:
+    """Per site, the `reach` in a straight line within which it is sure to find `wanted` places.
+
+    If one of its own nested cubes holds that many, it need not look beyond the box around them.
+    """
     top_side = sphere.tight_side_km(radius_km)
-    levels = F.expr(f"sequence(0, {sphere.divisions(top_side, 2)})")
-    cube = sphere.cube("point", f"{top_side}D / pow(2, level)")
-    in_cubes = sites.withColumn("level", F.explode(levels)).select(
-        *_SITE, "level", cube.alias("cube"), F.size("keys").alias("places")
+    depths = F.expr(f"sequence(0, {sphere.divisions(top_side, 2)})")
+    cube = sphere.cube("point", f"{top_side}D / pow(2, depth)")
+    in_cubes = sites.withColumn("depth", F.explode(depths)).select(
+        *_SITE, "point", "depth", cube.alias("cube"), F.size("keys").alias("places")
+    )
+    boxes = (
+        in_cubes.groupBy("cube", "depth")
+        .agg((F.sum("places") >= wanted).alias("is_full"), *sphere.bounding_box("point"))
+        .where("is_full or depth = 0")
     )
-    full = (
-        in_cubes.groupBy("cube", "level")
-        .agg(F.sum("places").alias("size"))
-        .where(f"size >= {wanted} or level = 0")
+    far_corner = sphere.per_axis(
+        "if(2 * point.{axis} < low.{axis} + high.{axis}, high.{axis}, low.{axis})"
     )
+    enough = F.min(F.when(F.col("is_full"), sphere.straight_km("point", "corner")))
+    reach = F.least(enough, F.lit(sphere.chord_km(radius_km))) + sphere.ROUNDING_KM
     return (
-        join_lookup(in_cubes, full, ["cube", "level"], split_by=_SITE)
+        join_lookup(in_cubes, boxes, ["cube", "depth"], split_by=_SITE)
+        .withColumn("corner", far_corner)
         .groupBy(*_SITE)
-        .agg(F.max("level").alias("level"))
+        .agg(reach.alias("reach"))
+    )
+
+
+def _candidates(sites: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The places within each site's reach, found in a grid whose cubes suit that reach."""
+    narrowest = F.greatest(2 * F.col("reach"), F.lit(sphere.SMALLEST_SIDE_KM))
+    side = F.pow(2, F.ceil(F.log2(narrowest)))
+    seekers = checkpoint(over_all_tasks(ranges, *_SITE).withColumn("side", side))
+    sides = [row.side for row in seekers.select("side").distinct().collect()]
+    probes = seekers.withColumn("point", sphere.point()).withColumn(
+        "cube", F.explode(sphere.cubes_around("point", "side"))
+    )
+    targets = (
+        sites.selectExpr("lat as other_lat", "lon as other_lon", "point as target", "keys")
+        .withColumn("side", F.explode(F.lit(sides).cast("array<double>")))
+        .withColumn("cube", sphere.cube("target", "side"))
+    )
+    # A lone site beside a crowd has to look at all of it, so crowded cubes are split over tasks.
+    return (
+        Slices(targets, ["cube", "side"], ["other_lat", "other_lon"])
+        .join(targets, probes)
+        .where(sphere.straight_km("point", "target") <= F.col("reach"))
+        .withColumn("distance_km", sphere.distance_km("lat", "lon", "other_lat", "other_lon"))
+        .select(*_SITE, "distance_km", F.explode("keys.city_key").alias("neighbour_key"))
     )
 
 
 def nearest_places(city_geo: DataFrame, count: int = 5, radius_km: float = 100) -> DataFrame:
     """Each place's `count` nearest others within the radius, ties going by key.
 
-    A site whose own small cube already holds enough places need not look further than across that
-    cube. Every site searches at the smallest such radius, so it meets a bounded number of others
-    even in a crowd, and none that could be among its nearest is missed.
+    Every site searches only as far as it must to be sure of enough places. The work thus grows in
+    step with the number of sites even in a crowd, and no neighbour is missed.
     """
     wanted = count + 1
     # Of the places on one site, only the first few by key can be anybody's nearest.
-    sites = checkpoint(
-        _first(city_geo, ["city_key"], wanted, "keys").withColumn("point", sphere.point())
-    )
-    seekers = checkpoint(_search_levels(sites, wanted, radius_km))
-
-    side = f"{2.001 * sphere.chord_km(radius_km)}D / pow(2, level)"
-    levels = sorted(row.level for row in seekers.select("level").distinct().collect())
-    targets = sites.withColumn("level", F.explode(F.lit(levels or [0]))).select(
-        "level",
-        sphere.cube("point", side).alias("cube"),
-        F.col("lat").alias("other_lat"),
-        F.col("lon").alias("other_lon"),
-        "keys",
-    )
-    candidates = (
-        seekers.withColumn("point", sphere.point())
-        .withColumn("cube", F.explode(sphere.cubes_around("point", side)))
-        .join(targets, ["cube", "level"])
-        .withColumn("distance_km", sphere.distance_km("lat", "lon", "other_lat", "other_lon"))
-        .where(f"distance_km <= {radius_km} / pow(2, level)")
-        .select(*_SITE, "distance_km", F.explode("keys.city_key").alias("neighbour_key"))
-    )
+    sites = over_all_tasks(_first(city_geo, ["city_key"], wanted, "keys"), *_SITE)
+    sites = checkpoint(sites.withColumn("point", sphere.point()))
+    candidates = _candidates(sites, _search_ranges(sites, wanted, radius_km))
     closest = _first(candidates, ["distance_km", "neighbour_key"], wanted, "closest")
 
-    others = F.expr(f"slice(filter(closest, near -> near.neighbour_key != city_key), 1, {count})")
+    is_neighbour = f"near.neighbour_key != city_key and near.distance_km <= {radius_km}"
+    neighbours = F.expr(f"slice(filter(closest, near -> {is_neighbour}), 1, {count})")
     return (
         join_lookup(city_geo, closest, _SITE, split_by=["city_key"])
-        .select("city_key", F.posexplode(others).alias("index", "near"))
+        .select("city_key", F.posexplode(neighbours).alias("index", "near"))
         .selectExpr("city_key", "index + 1 as rank_no", "near.neighbour_key", "near.distance_km")
     )

@@ -56,9 +56,11 @@ def test_from_history_and_responses_to_the_database(spark, run, data, tmp_path,
         f"daily --run monday --landing {data}/api_responses.parquet --deduplicated",
         "dashboard",
         "export --schema exported",
+        f"archive --target {tmp_path}/archive --month 2024-03-15",
     ):
         assert run(f"{command} {warehouse}") == 0
     assert Database(EMBEDDED_URL).read(spark, "exported.temperature_trend").count() == 3
+    assert spark.read.parquet(f"{tmp_path}/archive").count() == 4
 
     assert run(f"check {warehouse}") == CHECKS_FAILED
     assert "repeated_reading" in capsys.readouterr().out

@@ -1,7 +1,7 @@
 """The general operators against brute force, on rows in which one key holds most."""
 
 from collections import Counter, defaultdict
-from itertools import groupby
+from itertools import groupby, pairwise
 from math import asin, cos, radians, sin, sqrt
 from random import Random
 from statistics import median
@@ -119,8 +119,10 @@ def test_numbering_continues_across_partitions(spark, configure):
     assert in_order(result, "id", "number") == list(range(1000, 0, -1))
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
-    chain = [(n, n + 1) for n in range(1000, 31_000)]
+@pytest.mark.parametrize("batch_rows", [7, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, configure, batch_rows):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    chain = pairwise(Random(4).sample(range(1000, 31_001), 30_001))
     star = [(0, n) for n in range(300)]
     edges = table_of(spark, [*chain, *star, (-1, -2), (-2, -1), (-9, -9)], "a int, b int")
     members = defaultdict(set)
