@@ -24,7 +24,11 @@ def predict_next_day_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_week_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's next seven daily mean temperatures, with an 80 % band."""
+    """Each city's next seven daily mean temperatures, with an 80 % band.
+
+    One row per city and horizon_days, counted from the city's last day with a temperature.
+    lower_c and upper_c enclose predicted_c; day_count says how many days the model learned from.
+    """
     return seasons.week_ahead(raw_observations(spark, data_dir))
 
 

@@ -36,7 +36,12 @@ def neighbour_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def storm_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Areas of rain or high wind every six hours, with heading, speed and the cities ahead."""
+    """Areas of rain or high wind every six hours, with heading, speed and the cities ahead.
+
+    One row per track_id and observed_at. heading_deg is the direction of travel, clockwise from
+    north; it and speed_kmh are null at a track's first step. cities_ahead counts the calm cities
+    that the storm would reach within twelve hours, and next_city is the first of them.
+    """
     return storms.find_storms(*_tables(spark, data_dir)).tracks()
 
 
@@ -51,6 +56,10 @@ def station_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_shift_correction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every observed temperature, brought to the present level of its station."""
+    """Every observed temperature, brought to the present level of its station.
+
+    One row per raw row. correction_c is the sum of the shifts found after the row's date, 0 if
+    there are none, and corrected_c is the temperature plus that correction.
+    """
     found = station_shifts(spark, data_dir)
     return shifts.corrected_history(raw_observations(spark, data_dir), found)
