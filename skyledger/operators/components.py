@@ -2,80 +2,89 @@
 
 In each pass every node joins the node of least hash that it is seen to be connected with, and the
 graph of the groups so formed replaces the old one. It shrinks by at least a constant share on
-average, so even a long chain takes few passes. A task looks at one Arrow batch of edges at a time,
-so no component is ever gathered in one place.
+average, so even a long chain takes few passes. A task sees a bounded share of the edges, as
+integer codes in NumPy, so no large component is ever gathered in one place.
 """
 
 from collections.abc import Iterator
+from math import ceil
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.sources.scratch import checkpoint, stored
+from skyledger.sources.scratch import stored
 
 _ENDS = ("a", "b")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
     """For undirected edges in the two columns of `edges`: each `node` with its `component`.
 
-    A component is named after one of its nodes. Nodes that are linked to no other do not appear.
+    A component is named after its least node. Nodes that are linked to no other do not appear.
     """
     edges = _simplified(edges.toDF(*_ENDS))
     passes = []
-    while not edges.isEmpty():
-        leaders = checkpoint(_leaders(edges, salt=len(passes)))
-        passes.append(leaders)
+    while (tasks := ceil(edges.count() / edges_per_task)) > 1:
+        groups = _groups(edges.repartitionByRange(tasks, *_ENDS), salt=len(passes))
+        passes.append(groups)
         for end in _ENDS:
-            renamed = edges.join(leaders.withColumnRenamed("node", end), end).drop(end)
+            renamed = edges.join(groups.withColumnRenamed("node", end), end).drop(end)
             edges = renamed.withColumnRenamed("component", end)
         edges = _simplified(edges)
-    if not passes:
-        return edges.toDF("node", "component")
 
-    components = passes.pop()
-    for leaders in reversed(passes):
+    components = _to_least(edges.coalesce(1)).toDF("node", "component")
+    for groups in reversed(passes):
         later = components.toDF("component", "final")
-        components = leaders.join(later, "component", "left").select(
+        components = groups.join(later, "component", "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
-    return components
+    return stored(components, "components")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    """Each edge once and no loops, sorted so that related edges tend to share a batch."""
+    """Each edge once, and no loops."""
     ordered = edges.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b")
-    return stored(ordered.distinct().orderBy(*_ENDS), "edges")
-
-
-def _leaders(edges: DataFrame, salt: int) -> DataFrame:
-    """Each `node` with `component`: the node of least hash that the edges of one batch lead to."""
-
-    # Defined here so that it travels with the task and executors need not import this package.
-    def to_least_ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def root(parents: dict[int, int], node: int) -> int:
-            while parents[node] != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            # A node goes by the position at which it first occurs among the ends.
-            ends, positions = pa.concat_arrays(batch.columns), {}
-            nodes = [positions.setdefault(repr(end), n) for n, end in enumerate(ends.to_pylist())]
-            ranks, parents = ends.field("rank").to_pylist(), {node: node for node in nodes}
-            for edge in zip(nodes, nodes[batch.num_rows :]):
-                low, high = sorted((root(parents, node) for node in edge), key=ranks.__getitem__)
-                parents[high] = low
-            roots = [root(parents, node) for node in parents]
-            yield pa.record_batch([ends.take(list(parents)), ends.take(roots)], batch.schema)
+    return stored(ordered.distinct(), "edges")
 
+
+def _groups(edges: DataFrame, salt: int) -> DataFrame:
+    """Each `node` with `component`: the least of the nodes that chose the same one to join."""
     ranked = edges.selectExpr(
         *(f"named_struct('rank', xxhash64({salt}, {end}), 'node', {end}) as {end}" for end in _ENDS)
     )
-    return (
-        ranked.mapInArrow(to_least_ranked, ranked.schema)
-        .groupBy(F.col("a.node").alias("node"))
-        .agg(F.min("b")["node"].alias("component"))
-    )
+    choices = _to_least(ranked).groupBy(F.col("a.node").alias("node")).agg(F.min("b").alias("b"))
+    choices = stored(choices, "choices")
+    names = stored(choices.groupBy("b").agg(F.min("node").alias("component")), "names")
+    return stored(choices.join(names, "b").drop("b"), "groups")
+
+
+def _to_least(edges: DataFrame) -> DataFrame:
+    """For each node of a partition, an edge to the least node that the partition connects it to."""
+
+    # Defined here so that they travel with the task and executors need not import this package.
+    def ranks(values: pa.Array) -> np.ndarray:
+        if not pa.types.is_struct(values.type):
+            return pc.rank(values, null_placement="at_start", tiebreaker="dense").to_numpy()
+        so_far = np.zeros(len(values), np.uint64)
+        for field in values.flatten():
+            so_far = ranks(pa.array(so_far * np.uint64(len(values) + 1) + ranks(field)))
+        return so_far
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        ends = pa.concat_arrays([batch[end] for end in range(2) for batch in batches])
+        _, places, codes = np.unique(ranks(ends), return_index=True, return_inverse=True)
+        pairs, parents = codes.reshape(2, -1), np.arange(len(places))
+        while pairs.size:
+            np.minimum.at(parents, pairs.max(0), pairs.min(0))
+            while (parents != (grandparents := parents[parents])).any():
+                parents = grandparents
+            pairs = parents[pairs]
+            pairs = pairs[:, pairs[0] != pairs[1]]
+        yield pa.record_batch([ends.take(places), ends.take(places[parents])], batches[0].schema)
+
+    return edges.mapInArrow(contract, edges.schema)
