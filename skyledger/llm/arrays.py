@@ -99,6 +99,12 @@ def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def flattened(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in a column of lists, end to end, and the offsets of the lists in them."""
+    values = column.combine_chunks()
+    return values.flatten().to_numpy(), offsets_of(values.value_lengths().to_numpy())
+
+
 class Words(NamedTuple):
     """The words of several texts, end to end, with A to Z in lower case."""
 

@@ -11,11 +11,11 @@ escaped, more thoroughly at each attempt, so ordinary text stays untouched and n
 a turn. Everything here is built-in Spark functions.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.llm.frames import once
+
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
 
@@ -103,12 +103,7 @@ def loss_texts(formatted: Column, loss_spans: Column) -> Column:
             lambda span: unescape(data.substr(span["start"] + 1, span["size"]).cast("string")),
         )
 
-    return _once(formatted.cast("binary"), cut)
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` computed once even if `use` reads it inside a loop."""
-    return F.transform(F.array(value), use)[0]
+    return once(formatted.cast("binary"), cut)
 
 
 def _framed(role: Column, text: Column) -> Column:

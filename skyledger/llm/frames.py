@@ -28,6 +28,11 @@ def text_key(text: Column | str) -> Column:
     return F.unhex(F.substring(F.sha2(utf8(text), 256), 1, 32))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` fetched once even if `use` reads it for each element of a list."""
+    return F.transform(F.array(value), use)[0]
+
+
 def whole_row() -> Column:
     """All columns as one struct named `row`, where no working column can clash with them."""
     return F.struct("*").alias("row")
@@ -35,11 +40,9 @@ def whole_row() -> Column:
 
 def row_with(rows: DataFrame, **columns: Column) -> DataFrame:
     """The columns that `whole_row` put aside, and `columns`, which replace any of their name."""
-    kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in columns]
-    return rows.select(
-        *(F.col("row")[name].alias(name) for name in kept),
-        *(column.alias(name) for name, column in columns.items()),
-    )
+    names = rows.schema["row"].dataType.names
+    kept = {name.lower() if name.lower() in columns else name: F.col("row")[name] for name in names}
+    return rows.select(*(column.alias(name) for name, column in (kept | columns).items()))
 
 
 def with_computed(

@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 from skyledger.llm import bpe, warc, warc_records
 from skyledger.llm.decontamination import find_contamination
 from skyledger.llm.frames import staged, text_key, utf8
+from skyledger.llm.jaccard import jaccard_groups
 from skyledger.llm.licenses import scan_licenses
 from skyledger.llm.notices import FAMILIES
+from skyledger.llm.repeats import bytes_outside, find_repeats
 from skyledger.llm.sharding import assign_shards, text_size
+from skyledger.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from skyledger.sources.inputs import table_path
 from skyledger.sources.scratch import new_folder
 
 SHARDS = 16
+TOXIC_FROM = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,6 +69,11 @@ def token_report(docs: DataFrame) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and links at a Jaccard similarity of 0.8 over five-word shingles."""
+    return jaccard_groups(_texts(spark, data_dir))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of benchmark items, and of which."""
     benchmark = read_table(spark, data_dir, "benchmark")
@@ -92,6 +101,35 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out of training."""
+    return score_toxicity(_texts(spark, data_dir), toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model trained on three quarters of the labels; the others are left to measure it by."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return train_toxicity(_texts(spark, data_dir), labels)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that repeat, and a digest of the rest."""
+    spans = F.col("repeated_spans")
+    removed = F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return find_repeats(_texts(spark, data_dir)).select(
+        "doc_id",
+        F.octet_length(utf8("text")).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size(spans).cast("long").alias("n_spans"),
+        F.sha2(bytes_outside("text", spans), 256).alias("kept_sha256"),
+    )
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document names one of the four licence families, and all licences it carries."""
 
@@ -115,5 +153,9 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
 def _digest_of_list(strings: Column, separator: str) -> Column:
     return F.sha2(F.array_join(strings, separator), 256)
