@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger import catalogue
 from skyledger.dashboard.refresh import refresh_dashboard
 from skyledger.incremental.job import IncrementalMarts
-from skyledger.plans import daily, export, ingest, marts, transform, upkeep
+from skyledger.plans import daily, database_ingest, export, ingest, marts, transform, upkeep
+from skyledger.quality import repair
 from skyledger.quality.checks import run_checks
 from skyledger.session import build_session
 from skyledger.settings import MissingSetting
@@ -23,15 +24,22 @@ from skyledger.sources.database import Database
 from skyledger.sources.files import Folder
 from skyledger.sources.inputs import SchemaMismatch, checked_raw
 from skyledger.sources.scratch import shared_folder
-from skyledger.sources.tables import GRAINS
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.tables import DEFAULT_GRAIN, GRAINS
+from skyledger.sources.warehouse import NameTaken, Schemas, Warehouse
 from skyledger.streaming import jobs
 
 CHECKS_FAILED, BAD_INPUT = 1, 2
 
 
+def _schemas(args: Namespace) -> Schemas | None:
+    """The catalog schemas of a command that lists tables there."""
+    if "target_schema" not in args:
+        return None
+    return Schemas(args.target_schema, args.staging_schema, args.mart_schema)
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse(Folder(spark, args.warehouse))
+    return Warehouse(Folder(spark, args.warehouse), _schemas(args))
 
 
 def _loaded(spark: SparkSession, args: Namespace) -> ingest.RawLayer:
@@ -64,6 +72,14 @@ def load_responses(spark: SparkSession, args: Namespace) -> None:
     ingest.RawLayer(_warehouse(spark, args), args.grain).load(responses)
 
 
+def load_responses_into_database(spark: SparkSession, args: Namespace) -> None:
+    """Ingest landed API responses and append the accepted ones to a database table."""
+    database = Database.configured(spark, os.environ)
+    responses = ingest.read_landed(Folder(spark, args.landing), args.format)
+    raw = ingest.RawLayer(_warehouse(spark, args), args.grain)
+    database_ingest.ingest_into_database(raw, responses, database, args.table)
+
+
 def deduplicate(spark: SparkSession, args: Namespace) -> None:
     """Replace the intermediate table by the deduplicated raw table."""
     raw = _loaded(spark, args)
@@ -77,13 +93,13 @@ def deduplicate_in_database(spark: SparkSession, args: Namespace) -> None:
 
 
 def build_marts(spark: SparkSession, args: Namespace) -> None:
-    """Replace the twelve marts."""
-    warehouse = _loaded(spark, args).warehouse
-    source = daily.publish_mart_source(warehouse, args.deduplicated)
+    """Replace the twelve marts, built on the warehouse's own rows or on any catalog table."""
+    warehouse = _warehouse(spark, args) if args.source_table else _loaded(spark, args).warehouse
+    source = args.source_table or daily.publish_mart_source(warehouse, args.deduplicated)
     marts.rebuild_marts(warehouse, source, read_city_geo(spark, args.city_geo))
 
 
-def run_daily(spark: SparkSession, args: Namespace) -> None:
+def run_daily(spark: SparkSession, args: Namespace) -> int:
     """Ingest, transform and build the marts. The same run name resumes a failed run."""
     settings = daily.DailySettings(
         run=args.run,
@@ -93,8 +109,11 @@ def run_daily(spark: SparkSession, args: Namespace) -> None:
         city_geo=args.city_geo,
         grain=args.grain,
         deduplicated_marts=args.deduplicated,
+        checks=args.checks,
+        schemas=_schemas(args),
     )
-    daily.run_daily(spark, settings)
+    warehouse = daily.run_daily(spark, settings)
+    return CHECKS_FAILED if daily.has_failed_checks(warehouse, args.run) else 0
 
 
 def catch_up(spark: SparkSession, args: Namespace) -> None:
@@ -102,6 +121,11 @@ def catch_up(spark: SparkSession, args: Namespace) -> None:
     IncrementalMarts(_loaded(spark, args)).catch_up()
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold the logged changes of the incremental marts into their partitions."""
+    IncrementalMarts(_loaded(spark, args)).compact()
+
+
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Replace the dashboard's data sets from the stored marts."""
     refresh_dashboard(_warehouse(spark, args))
@@ -115,6 +139,14 @@ def check(spark: SparkSession, args: Namespace) -> int:
     return 0 if report.where("not passed").isEmpty() else CHECKS_FAILED
 
 
+def clean(spark: SparkSession, args: Namespace) -> None:
+    """Replace the cleaned observations, and the coordinate lookup extended from the payloads."""
+    raw, city_geo = _loaded(spark, args), read_city_geo(spark, args.city_geo)
+    rows = raw.observations.read()
+    repair.replace_cleaned(raw.warehouse, rows)
+    raw.warehouse.replace(repair.LOOKUP_TABLE, repair.extended_lookup(rows, city_geo))
+
+
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Copy the raw table, or one month of it, into compact monthly folders."""
     stored = upkeep.RawArchive(Folder(spark, args.target), ingest.RAW_TABLE_SCHEMA)
@@ -167,9 +199,15 @@ _ARGUMENTS = {
     "--run": {"required": True, "help": "a name for this run, such as its date"},
     "--source": {"required": True, "help": "the raw table"},
     "--target": {"required": True, "help": "the table to replace"},
+    "--table": {"required": True, "help": "the raw table in the database; created if absent"},
+    "--source-table": {"help": "a catalog table to build on instead of the warehouse's own"},
+    "--target-schema": {"help": "the catalog schema for all layers; by default each has its own"},
+    "--staging-schema": {"help": "the catalog schema for the staging view"},
+    "--mart-schema": {"help": "the catalog schema for the marts"},
+    "--checks": {"action": "store_true", "help": "test all layers; exit with 1 if a test fails"},
     "--from-database": {"action": "store_true", "help": "the source names a database table"},
     "--format": {"choices": ("parquet", "json"), "default": "parquet", "help": "of landed files"},
-    "--grain": {"choices": tuple(GRAINS), "default": "day", "help": "partitions of new tables"},
+    "--grain": {"choices": tuple(GRAINS), "default": DEFAULT_GRAIN, "help": "of new tables"},
     "--city-geo": {"help": "the coordinate lookup; by default, nineteen Spanish cities"},
     "--deduplicated": {"action": "store_true", "help": "count a repeated pull only once"},
     "--month": {"type": date.fromisoformat, "help": "any date in the month, as YYYY-MM-DD"},
@@ -180,20 +218,25 @@ _ARGUMENTS = {
     "--show": {"type": int, "default": 20, "help": "how many rows to show"},
 }
 
+_SCHEMAS = "--target-schema --staging-schema --mart-schema"
+_LOAD = "--warehouse --landing --format --grain"
 _COMMANDS = {
     "import-history": (import_history, "--warehouse --source --from-database --grain"),
-    "ingest": (load_responses, "--warehouse --landing --format --grain"),
-    "transform": (deduplicate, "--warehouse"),
+    "ingest": (load_responses, _LOAD),
+    "ingest-database": (load_responses_into_database, f"{_LOAD} --table"),
+    "transform": (deduplicate, f"--warehouse {_SCHEMAS}"),
     "transform-database": (deduplicate_in_database, "--source --target"),
-    "marts": (build_marts, "--warehouse --city-geo --deduplicated"),
-    "daily": (run_daily, "--run --warehouse --landing --format --grain --city-geo --deduplicated"),
+    "marts": (build_marts, f"--warehouse --city-geo --deduplicated --source-table {_SCHEMAS}"),
+    "daily": (run_daily, f"--run {_LOAD} --city-geo --deduplicated --checks {_SCHEMAS}"),
     "catch-up": (catch_up, "--warehouse"),
-    "dashboard": (refresh, "--warehouse"),
+    "compact": (compact, "--warehouse"),
+    "dashboard": (refresh, f"--warehouse {_SCHEMAS}"),
     "check": (check, "--warehouse --city-geo"),
+    "clean": (clean, f"--warehouse --city-geo {_SCHEMAS}"),
     "archive": (archive, "--warehouse --target --month"),
     "export": (export_marts, "--warehouse --schema"),
     "stream": (stream, "job --folder --landing --interval --files-per-batch --grain --city-geo"),
-    "sql": (run_sql, "statement --warehouse --output --show"),
+    "sql": (run_sql, f"statement --warehouse --output --show {_SCHEMAS}"),
     "query": (run_query, "name --data --output --show"),
     "list": (list_queries, ""),
 }
@@ -226,7 +269,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         shared_folder(session)
         return args.handler(session, args) or 0
-    except (MissingSetting, SchemaMismatch, FileNotFoundError) as error:
+    except (MissingSetting, SchemaMismatch, NameTaken, FileNotFoundError) as error:
         print(f"skyledger: {error}", file=sys.stderr)
         return BAD_INPUT
     finally:

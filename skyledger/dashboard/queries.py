@@ -11,7 +11,6 @@ from skyledger.marts.current import cities_at_risk
 from skyledger.plans.marts import AT_RISK_MART, DAILY_MART, LATEST_MART
 from skyledger.plans.steps import side_by_side
 from skyledger.sources.inputs import city_geo, raw_observations
-from skyledger.sources.scratch import new_folder
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -22,7 +21,7 @@ def latest_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily summary mart, sorted by date and city."""
-    warehouse = Warehouse(new_folder(spark, "daily-view"))
+    warehouse = Warehouse.scratch(spark, "daily-view")
     stored = warehouse.replace(DAILY_MART, marts.weather_daily_summary(spark, data_dir))
     return views.daily_view(stored)
 
@@ -70,7 +69,7 @@ def risk_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three marts that the dashboard reads, refresh it, and sum it up per city."""
-    warehouse = Warehouse(new_folder(spark, "dashboard"))
+    warehouse = Warehouse.scratch(spark, "dashboard")
     writes = [
         partial(warehouse.replace, LATEST_MART, marts.weather_latest_by_city(spark, data_dir)),
         partial(warehouse.replace, DAILY_MART, marts.weather_daily_summary(spark, data_dir)),

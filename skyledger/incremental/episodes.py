@@ -8,7 +8,8 @@ from skyledger.functions.weather import rain_flag
 from skyledger.observations import CITY, dated
 from skyledger.schemas import MEASURE, TIME
 from skyledger.sources.files import Folder
-from skyledger.sources.tables import PeriodTable
+from skyledger.sources.scratch import checkpoint
+from skyledger.sources.tables import DEFAULT_GRAIN, KeyedTable
 
 # Rainy observations at most this far apart belong to one episode.
 LONGEST_PAUSE = 7 * HOUR
@@ -17,6 +18,7 @@ _SCHEMA = (
     f"city_name string, first_at {TIME}, last_at {TIME}, row_count bigint, "
     f"peak_wind_ms {MEASURE}, had_thunder boolean"
 )
+_EPISODE = ["city_name", "first_at", "last_at"]
 
 
 def _showers(pulls: DataFrame) -> DataFrame:
@@ -53,6 +55,7 @@ def _joined_up(episodes: DataFrame, showers: DataFrame) -> DataFrame:
             F.max("peak_wind_ms").alias("peak_wind_ms"),
             F.bool_or("had_thunder").alias("had_thunder"),
         )
+        .drop("episode")
     )
 
 
@@ -60,21 +63,30 @@ class RainEpisodes:
     """Each city's episodes of rain, partitioned by when they end.
 
     An episode that ended well before the earliest row of a batch cannot change, so its period is
-    neither read nor written.
+    not read. Only new and changed episodes are written.
     """
 
-    def __init__(self, folder: Folder, grain: str = "day"):
-        self.table = PeriodTable(folder, _SCHEMA, "last_at", grain)
+    def __init__(self, folder: Folder, grain: str = DEFAULT_GRAIN):
+        self.table = KeyedTable(folder, _SCHEMA, _EPISODE, "last_at", grain)
 
     def apply(self, batch_no: int, pulls: DataFrame) -> None:
         """Start, extend and merge episodes with the batch's rainy rows."""
-        showers = _showers(pulls)
-        reach = showers.agg(from_micros(F.min(micros("first_at")) - LONGEST_PAUSE).alias("start"))
-        earliest = reach.dropna().select(self.table.period("start")).first()
-        if earliest:
-            periods = {period for period in self.table.periods() if period >= earliest[0]}
-            self.table.merge(batch_no, showers, _joined_up, periods)
+        if self.table.has_merged(batch_no):
+            return
+        showers, settled = checkpoint(_showers(pulls)), self.table.settled
+        start = from_micros(F.min(micros("first_at")) - LONGEST_PAUSE).alias("start")
+        earliest = showers.agg(start).dropna().select(settled.period("start")).first()
+        if not earliest:
+            return
+        before = checkpoint(
+            self.table.read(period for period in settled.periods() if period >= earliest[0])
+            .join(showers.groupBy(*CITY).agg(start), list(CITY))
+            .where("last_at >= start")
+            .select(*showers.columns)
+        )
+        after = _joined_up(before, showers)
+        self.table.upsert(batch_no, after.subtract(before), before.join(after, _EPISODE, "anti"))
 
     def read(self) -> DataFrame:
         """One row per episode."""
-        return self.table.read()
+        return self.table.read().drop("last_batch")

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.incremental.anomalies import AnomalyMart
 from skyledger.incremental.observations import DeduplicatedObservations, LatestObservations
@@ -12,6 +11,9 @@ from skyledger.incremental.trend import TemperatureSeries
 from skyledger.marts.series import temperature_trend, temperature_variation
 from skyledger.plans.ingest import RawLayer
 from skyledger.plans.steps import side_by_side
+from skyledger.schemas import OBSERVATION_COLUMNS
+from skyledger.sources.files import StoredNumber
+from skyledger.sources.scratch import stored
 
 
 class IncrementalMarts:
@@ -25,6 +27,7 @@ class IncrementalMarts:
         folder, grain = raw.warehouse.folder("incremental"), raw.observations.grain
         self._raw = raw
         self._batch_ends = folder / "_batch_ends"
+        self._finished_end = StoredNumber(folder, "finished_end")
         self.observations = DeduplicatedObservations(folder / "observations", grain)
         self.latest = LatestObservations(folder / "latest")
         self.summary = DailySummary(folder / "daily_summary", grain)
@@ -34,12 +37,17 @@ class IncrementalMarts:
     def catch_up(self) -> None:
         """Finish the last batch if it was cut short, then take in all rows loaded since."""
         ends = sorted(map(int, self._batch_ends.names()))
-        if ends:
+        if ends and not self._finished_end.has_reached(ends[-1]):
             self._apply_last(ends)
-        last_id = self._raw.last_id.get()
-        if last_id is not None and last_id not in ends:
-            self._batch_ends.mark(str(last_id))
-            self._apply_last([*ends, last_id])
+        loaded_id = self._raw.loaded_id.get()
+        if loaded_id is not None and loaded_id not in ends:
+            self._batch_ends.mark(str(loaded_id))
+            self._apply_last([*ends, loaded_id])
+
+    def compact(self) -> None:
+        """Fold the changes of all batches so far into the tables' periods, for faster reading."""
+        tables = (self.series, self.observations, self.summary)
+        side_by_side(self._raw.warehouse.spark, [table.table.compact for table in tables])
 
     def marts(self) -> dict[str, DataFrame]:
         """The stored marts, under the names that they have in a full build."""
@@ -54,12 +62,16 @@ class IncrementalMarts:
 
     def _apply_last(self, ends: list[int]) -> None:
         batch_no = len(ends) - 1
-        loaded = self._raw.observations.read().where(F.col("id") <= ends[-1])
-        is_earlier = F.col("id") <= ends[-2] if batch_no else F.lit(False)
-        pulls, earlier_pulls = loaded.where(~is_earlier), loaded.where(is_earlier)
+        if batch_no:
+            pulls = self._raw.loaded_between(*ends[-2:]).select(*OBSERVATION_COLUMNS)
+            pulls, earlier_pulls = stored(pulls, "batch"), self._raw.loaded_between(None, ends[-2])
+        else:
+            pulls = self._raw.loaded_between(None, ends[0])
+            earlier_pulls = pulls.limit(0)
         steps = [
             partial(table.apply, batch_no, pulls)
             for table in (self.series, self.observations, self.summary, self.latest)
         ]
         anomalies = partial(self.anomalies.apply, batch_no, pulls, earlier_pulls)
-        side_by_side(loaded.sparkSession, [anomalies, *steps])
+        side_by_side(pulls.sparkSession, [anomalies, *steps])
+        self._finished_end.advance(ends[-1])

@@ -14,13 +14,7 @@ from skyledger.observations import (
 from skyledger.operators.newest import last_per_key
 from skyledger.schemas import raw_schema
 from skyledger.sources.files import Folder
-from skyledger.sources.tables import PeriodTable, SnapshotTable
-
-_BATCH_SCHEMA = "first_batch bigint, last_batch bigint"
-
-
-def _stamped(rows: DataFrame, batch_no: int) -> DataFrame:
-    return rows.withColumns({"first_batch": F.lit(batch_no), "last_batch": F.lit(batch_no)})
+from skyledger.sources.tables import DEFAULT_GRAIN, KeyedTable, SnapshotTable
 
 
 def _with_merge_action(stored: DataFrame, batch_no: int | None) -> DataFrame:
@@ -34,42 +28,41 @@ def _with_merge_action(stored: DataFrame, batch_no: int | None) -> DataFrame:
 
 
 class DeduplicatedObservations:
-    """The last pull of every reading. A batch rewrites only the periods its readings fall in."""
+    """The last pull of every reading. A batch writes only the readings that it has pulls of."""
 
-    def __init__(self, folder: Folder, grain: str = "day"):
-        schema = f"{DEDUPLICATED_SCHEMA}, {_BATCH_SCHEMA}"
-        self.table = PeriodTable(folder, schema, "weather_date", grain)
+    def __init__(self, folder: Folder, grain: str = DEFAULT_GRAIN):
+        schema = f"{DEDUPLICATED_SCHEMA}, first_batch bigint"
+        self.table = KeyedTable(folder, schema, READING_GROUP, "weather_date", grain)
 
     def apply(self, batch_no: int, pulls: DataFrame) -> None:
         """Insert new readings, and replace stored ones that were pulled again later."""
-        self.table.merge(batch_no, _stamped(with_weather_date(pulls), batch_no), self._combine)
+        stamped = with_weather_date(pulls).withColumn("first_batch", F.lit(batch_no))
+        self.table.merge(batch_no, stamped, self._last_pulls)
 
     def read(self) -> DataFrame:
         """The stored rows; merge_action says whether the last batch added or repeated each."""
-        return _with_merge_action(self.table.read(), self.table.last_batch.get())
+        return _with_merge_action(self.table.read(), self.table.last_batch())
 
     @staticmethod
-    def _combine(stored: DataFrame, pulls: DataFrame) -> DataFrame:
-        span = F.struct(
-            F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch")
-        )
-        both = stored.unionByName(pulls)
-        winners = last_per_key(both, READING_GROUP, ARRIVAL_ORDER, span.alias("span"))
-        return winners.drop("first_batch", "last_batch").select("*", "span.*")
+    def _last_pulls(pulls: DataFrame) -> DataFrame:
+        first_seen = F.min("first_batch").alias("first_seen")
+        winners = last_per_key(pulls, READING_GROUP, ARRIVAL_ORDER, first_seen)
+        return winners.withColumn("first_batch", F.col("first_seen"))
 
 
 class LatestObservations:
     """The newest observation of every city. A late row never replaces a newer one."""
 
     def __init__(self, folder: Folder):
-        schema = f"{raw_schema(*LATEST_COLUMNS, *ARRIVAL_ORDER)}, {_BATCH_SCHEMA}"
-        self.table = SnapshotTable(folder, schema)
+        pull = raw_schema(*LATEST_COLUMNS, *ARRIVAL_ORDER)
+        self.table = SnapshotTable(folder, f"{pull}, first_batch bigint, last_batch bigint")
 
     def apply(self, batch_no: int, pulls: DataFrame) -> None:
         """Let the batch compete with each city's stored row; the history is not read."""
         if self.table.version() >= batch_no:
             return
-        batch = _stamped(pulls.select(*LATEST_COLUMNS, *ARRIVAL_ORDER), batch_no)
+        stamps = {"first_batch": F.lit(batch_no), "last_batch": F.lit(batch_no)}
+        batch = pulls.select(*LATEST_COLUMNS, *ARRIVAL_ORDER).withColumns(stamps)
         first_seen = F.min("first_batch").alias("first_seen")
         newest = newest_per_city(self.table.read().unionByName(batch), first_seen)
         self.table.replace(newest.withColumn("first_batch", F.col("first_seen")), batch_no)

@@ -11,7 +11,7 @@ from skyledger.incremental.trend import TemperatureSeries
 from skyledger.plans.ingest import RawLayer
 from skyledger.plans.marts import control_totals
 from skyledger.schemas import TIME
-from skyledger.sources.inputs import api_responses, grain_for, raw_observations
+from skyledger.sources.inputs import api_responses, raw_observations
 from skyledger.sources.scratch import new_folder
 from skyledger.sources.warehouse import Warehouse
 
@@ -33,13 +33,13 @@ def _after_last_day(table, spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_observation_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated table, with what the newest day did to each reading."""
-    table = DeduplicatedObservations(new_folder(spark, "merge"), grain_for(spark, data_dir))
+    table = DeduplicatedObservations(new_folder(spark, "merge"))
     return _after_last_day(table, spark, data_dir)
 
 
 def incremental_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary, marking the days that the newest day's rows refreshed."""
-    table = DailySummary(new_folder(spark, "summary"), grain_for(spark, data_dir))
+    table = DailySummary(new_folder(spark, "summary"))
     return _after_last_day(table, spark, data_dir).drop("row_count")
 
 
@@ -50,7 +50,7 @@ def incremental_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing means and changes, marking the rows that the newest day's rows refreshed."""
-    table = TemperatureSeries(new_folder(spark, "series"), grain_for(spark, data_dir))
+    table = TemperatureSeries(new_folder(spark, "series"))
     return _after_last_day(table, spark, data_dir)
 
 
@@ -65,7 +65,7 @@ def incremental_anomaly_changes(spark: SparkSession, data_dir: str) -> DataFrame
 
 def incremental_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest new responses, merge only them into the marts, and return their control totals."""
-    raw = RawLayer(Warehouse(new_folder(spark, "incremental")), grain_for(spark, data_dir))
+    raw = RawLayer(Warehouse.scratch(spark, "incremental"))
     raw.import_history(raw_observations(spark, data_dir))
     tables = IncrementalMarts(raw)
     tables.catch_up()

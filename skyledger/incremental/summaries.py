@@ -1,6 +1,6 @@
 """Summaries that absorb each batch into stored totals, without reading earlier rows again."""
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,24 +11,12 @@ from skyledger.observations import CITY, CITY_DAY, dated
 from skyledger.operators.totals import Totals, mean_of
 from skyledger.schemas import TIME
 from skyledger.sources.files import Folder
-from skyledger.sources.tables import PeriodTable
+from skyledger.sources.tables import DEFAULT_GRAIN, KeyedTable
 
 WINDOW_LENGTH = "24 hours"
 WINDOW_SLIDE = "6 hours"
 
 
-def _add_totals(
-    table: PeriodTable, batch_no: int, added: DataFrame, totals: Totals, keys: Sequence[str]
-) -> None:
-    """Merge a batch's totals into the stored ones, noting the last batch that changed each row."""
-
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        last_batch = F.max("last_batch").alias("last_batch")
-        return totals.merge(stored.unionByName(changes), keys, last_batch)
-
-    table.merge(batch_no, added.withColumn("last_batch", F.lit(batch_no)), combine)
-
-
 class DailySummary:
     """The daily summary mart. A batch changes only the days it has rows for, however old."""
 
@@ -38,18 +26,18 @@ class DailySummary:
         highs=("temp_max_c",),
     )
 
-    def __init__(self, folder: Folder, grain: str = "day"):
-        schema = f"city_name string, weather_date date, {self.TOTALS.schema}, last_batch bigint"
-        self.table = PeriodTable(folder, schema, "weather_date", grain)
+    def __init__(self, folder: Folder, grain: str = DEFAULT_GRAIN):
+        schema = f"city_name string, weather_date date, {self.TOTALS.schema}"
+        self.table = KeyedTable(folder, schema, CITY_DAY, "weather_date", grain)
 
     def apply(self, batch_no: int, pulls: DataFrame) -> None:
         """Add the batch to the totals of its days."""
         added = self.TOTALS.of(pulls, [*CITY, weather_date()])
-        _add_totals(self.table, batch_no, added, self.TOTALS, CITY_DAY)
+        self.table.merge(batch_no, added, partial(self.TOTALS.merge, keys=CITY_DAY))
 
     def read(self) -> DataFrame:
         """The figures of each city and day, its row_count, and if the last batch refreshed it."""
-        refreshed = (F.col("last_batch") == self.table.last_batch.get()).alias("refreshed")
+        refreshed = (F.col("last_batch") == self.table.last_batch()).alias("refreshed")
         return daily_summary(self.table.read(), "row_count", refreshed)
 
 
@@ -59,17 +47,17 @@ class RollingConditions:
     KEYS = ("city_name", "window_start", "window_end")
     TOTALS = Totals(means=("temperature_c",), highs=("temperature_c", "wind_speed_ms"))
 
-    def __init__(self, folder: Folder, grain: str = "day"):
+    def __init__(self, folder: Folder, grain: str = DEFAULT_GRAIN):
         keys = f"city_name string, window_start {TIME}, window_end {TIME}"
-        schema = f"{keys}, {self.TOTALS.schema}, last_batch bigint"
-        self.table = PeriodTable(folder, schema, "window_start", grain)
+        schema = f"{keys}, {self.TOTALS.schema}"
+        self.table = KeyedTable(folder, schema, self.KEYS, "window_start", grain)
 
     def apply(self, batch_no: int, pulls: DataFrame) -> None:
         """Add the batch to the totals of the four windows that each of its rows lies in."""
         windowed = dated(pulls).select("*", F.window("api_timestamp", WINDOW_LENGTH, WINDOW_SLIDE))
         bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
         added = self.TOTALS.of(windowed.withColumns(bounds), self.KEYS)
-        _add_totals(self.table, batch_no, added, self.TOTALS, self.KEYS)
+        self.table.merge(batch_no, added, partial(self.TOTALS.merge, keys=self.KEYS))
 
     def read(self) -> DataFrame:
         """The figures of each city and window; a window includes its start but not its end."""

@@ -11,10 +11,10 @@ from skyledger.operators.slices import Slices
 from skyledger.schemas import FIGURE, raw_schema
 from skyledger.sources.files import Folder
 from skyledger.sources.scratch import checkpoint
-from skyledger.sources.tables import PeriodTable, SnapshotTable
+from skyledger.sources.tables import DEFAULT_GRAIN, KeyedTable, SnapshotTable
 
 _INPUT = (*SERIES_COLUMNS, "ingestion_timestamp")
-_ROWS = f"{raw_schema(*_INPUT)}, temp_7d_avg double, temp_change {FIGURE}, last_batch bigint"
+_ROWS = f"{raw_schema(*_INPUT)}, temp_7d_avg double, temp_change {FIGURE}"
 _WEEKS = "city_name string, week bigint, size bigint, last_batch bigint"
 _CITY_WEEK = ("city_name", "week")
 # Undated rows come last in a series, so their week lies beyond every real one.
@@ -45,7 +45,7 @@ def _weeks_in_reach(weeks: DataFrame, batch_no: int) -> DataFrame:
     return weeks.withColumn("in_reach", in_reach).where("in_reach").select(*_CITY_WEEK)
 
 
-def _affected(context: DataFrame, batch_no: int) -> DataFrame:
+def _affected(context: DataFrame) -> DataFrame:
     """The rows of `context` whose last seven include a new one, with fresh figures."""
 
     def figures(in_order: WindowSpec) -> dict[str, Column]:
@@ -56,14 +56,10 @@ def _affected(context: DataFrame, batch_no: int) -> DataFrame:
         Slices(context, CITY, time_order())
         .with_lookback(context, TREND_LOOKBACK, figures)
         .where("sees_new_row")
-        .select(*_INPUT, "temp_7d_avg", "temp_change", F.lit(batch_no).alias("last_batch"))
+        .select(*_INPUT, "temp_7d_avg", "temp_change")
     )
 
 
-def _upsert(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    return stored.join(rows, "id", "left_anti").unionByName(rows)
-
-
 class TemperatureSeries:
     """The trend and variation marts in one table.
 
@@ -72,8 +68,8 @@ class TemperatureSeries:
     their periods are read, and only their weeks are sorted and recomputed.
     """
 
-    def __init__(self, folder: Folder, grain: str = "day"):
-        self.table = PeriodTable(folder / "rows", _ROWS, "api_timestamp", grain)
+    def __init__(self, folder: Folder, grain: str = DEFAULT_GRAIN):
+        self.table = KeyedTable(folder / "rows", _ROWS, ["id"], "api_timestamp", grain)
         self.weeks = SnapshotTable(folder / "weeks", _WEEKS)
 
     def apply(self, batch_no: int, pulls: DataFrame) -> None:
@@ -82,15 +78,13 @@ class TemperatureSeries:
             return
         batch = _with_week(pulls, is_new=True)
         self._count_weeks(batch_no, batch)
-        if self.table.last_batch.get() is None:
-            changed = _affected(batch, batch_no)
-        else:
-            changed = checkpoint(_affected(self._with_surroundings(batch_no, batch), batch_no))
-        self.table.merge(batch_no, changed, _upsert)
+        if self.table.last_batch() is not None:
+            batch = self._with_surroundings(batch_no, batch)
+        self.table.upsert(batch_no, _affected(batch))
 
     def read(self) -> DataFrame:
         """Every row with its figures, and whether the last batch refreshed them."""
-        refreshed = (F.col("last_batch") == self.table.last_batch.get()).alias("refreshed")
+        refreshed = (F.col("last_batch") == self.table.last_batch()).alias("refreshed")
         return self.table.read().select(*SERIES_COLUMNS, "temp_7d_avg", "temp_change", refreshed)
 
     def _count_weeks(self, batch_no: int, batch: DataFrame) -> None:
@@ -109,7 +103,7 @@ class TemperatureSeries:
 
     def _with_surroundings(self, batch_no: int, batch: DataFrame) -> DataFrame:
         weeks = checkpoint(_weeks_in_reach(self.weeks.read(), batch_no))
-        periods = self.table.periods_of(_dates_of(weeks), "date")
+        periods = self.table.settled.periods_of(_dates_of(weeks), "date")
         stored = _with_week(self.table.read(periods), is_new=False)
         nearby = join_lookup(stored, weeks, _CITY_WEEK, split_by=["id"], how="left_semi")
         return checkpoint(batch.unionByName(nearby))

@@ -19,11 +19,15 @@ from skyledger.plans.marts import (
 )
 from skyledger.plans.steps import Ledger
 from skyledger.plans.transform import INTERMEDIATE_TABLE, replace_intermediate
+from skyledger.quality.checks import check_layers
 from skyledger.settings import require
 from skyledger.sources.cities import read_city_geo
 from skyledger.sources.files import Folder
 from skyledger.sources.scratch import shared_folder
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.tables import DEFAULT_GRAIN
+from skyledger.sources.warehouse import Schemas, Warehouse
+
+REPORT_TABLE = "quality.report"
 
 
 @dataclass(frozen=True)
@@ -38,6 +42,9 @@ class DailySettings:
         city_geo: The coordinate lookup; without one, the built-in list of cities is used.
         grain: Whether a new raw table is partitioned by "day" or "month".
         deduplicated_marts: Build the marts on the intermediate table instead of the raw one.
+        checks: End with a stage that tests every stored layer and writes `REPORT_TABLE`.
+        schemas: Where the tables are listed in the catalog.
+        is_scratch: The warehouse is for one use, so others may take over its catalog names.
     """
 
     run: str
@@ -45,8 +52,11 @@ class DailySettings:
     landing: str
     landing_format: str = "parquet"
     city_geo: str | None = None
-    grain: str = "day"
+    grain: str = DEFAULT_GRAIN
     deduplicated_marts: bool = False
+    checks: bool = False
+    schemas: Schemas = Schemas()
+    is_scratch: bool = False
 
 
 def run_daily(
@@ -54,13 +64,14 @@ def run_daily(
 ) -> Warehouse:
     """Run the stages in order, skipping what an earlier attempt of the same run has finished.
 
-    A failing stage raises, so later ones never see its input half done.
+    A failing stage raises, so later ones never see its input half done. Failed checks raise
+    nothing; they are reported, and `has_failed_checks` tells the outcome.
     """
     require(run=settings.run, warehouse=settings.warehouse, landing=settings.landing)
     shared_folder(spark)
     city_geo = read_city_geo(spark, settings.city_geo)
-    warehouse = Warehouse(Folder(spark, settings.warehouse))
-    ledger = Ledger(warehouse.root / "_runs" / settings.run, on_written)
+    warehouse = Warehouse(Folder(spark, settings.warehouse), settings.schemas, settings.is_scratch)
+    ledger = Ledger(_run_folder(warehouse, settings.run), on_written)
     raw = RawLayer(warehouse, settings.grain)
 
     landing = Folder(spark, settings.landing)
@@ -68,33 +79,53 @@ def run_daily(
     ledger.run("transform", lambda: replace_intermediate(warehouse, raw.observations.read()))
     source = publish_mart_source(warehouse, settings.deduplicated_marts)
     rebuild_marts(warehouse, source, city_geo, ledger)
+    if settings.checks:
+        ledger.run("checks", lambda: _check(warehouse, city_geo, settings.run))
     return warehouse
 
 
+def has_failed_checks(warehouse: Warehouse, run: str) -> bool:
+    """Whether a run ended with a check that failed."""
+    return "failed" in (_run_folder(warehouse, run) / "_outcome").names()
+
+
+def _run_folder(warehouse: Warehouse, run: str) -> Folder:
+    return warehouse.root / "_runs" / run
+
+
+def _check(warehouse: Warehouse, city_geo: DataFrame, run: str) -> None:
+    report = check_layers(_observations(warehouse), stored_marts(warehouse), city_geo, warehouse)
+    has_passed = warehouse.replace(REPORT_TABLE, report).first().run_passed
+    (_run_folder(warehouse, run) / "_outcome").mark("passed" if has_passed else "failed")
+
+
+def _observations(warehouse: Warehouse) -> dict[str, DataFrame]:
+    return {
+        "raw": RawLayer(warehouse).observations.read(),
+        "intermediate": warehouse.read(INTERMEDIATE_TABLE),
+    }
+
+
 def publish_mart_source(warehouse: Warehouse, deduplicated: bool) -> str:
     """List the table that the marts are to be built on in the catalog, and return its name."""
     if deduplicated:
         warehouse.publish(INTERMEDIATE_TABLE)
-        return INTERMEDIATE_TABLE
+        return warehouse.catalog_name(INTERMEDIATE_TABLE)
     RawLayer(warehouse).publish()
-    return RAW_TABLE
+    return warehouse.catalog_name(RAW_TABLE)
 
 
 def publish_all(warehouse: Warehouse) -> None:
     """List all stored tables of a warehouse, and the staging view, in the session's catalog."""
     RawLayer(warehouse).publish()
-    warehouse.publish_view(STAGING_VIEW, staging_query(RAW_TABLE))
-    for schema in ("intermediate", "marts", "dashboard", "quality"):
-        warehouse.publish_schema(schema)
+    warehouse.publish_view(STAGING_VIEW, staging_query(warehouse.catalog_name(RAW_TABLE)))
+    for layer in ("intermediate", "marts", "dashboard", "quality", "clean"):
+        warehouse.publish_layer(layer)
 
 
 def layer_sizes(warehouse: Warehouse) -> DataFrame:
     """The rows and cities of each table that the daily run keeps, with the stage that writes it."""
-    tables = {
-        "raw": RawLayer(warehouse).observations.read(),
-        "intermediate": warehouse.read(INTERMEDIATE_TABLE),
-        **stored_marts(warehouse),
-    }
+    tables = _observations(warehouse) | stored_marts(warehouse)
     cities = {name: table.select("city_name") for name, table in tables.items()}
     name = F.col("table_name")
     stage = F.when(name == "raw", "ingest").when(name == "intermediate", "transform")

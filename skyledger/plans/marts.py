@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.marts import current, daily, outliers, rankings, series, totals
 from skyledger.marts.staging import staging_query
+from skyledger.observations import CITY, CITY_DAY
 from skyledger.plans.steps import Ledger, side_by_side
 from skyledger.sources.warehouse import Warehouse
 
@@ -34,11 +35,27 @@ CONTROL_MEASURES = {
     "windiest_cities": "avg_wind",
 }
 
+# The columns that identify a row of each mart.
+MART_KEYS = {
+    "anomaly_detection_temp_cities": ("id",),
+    "cities_at_risk": CITY,
+    "climate_comfort_index": ("id",),
+    "daily_temperature_variation": ("id",),
+    "days_extreme_heat": ("id",),
+    "extreme_days": CITY_DAY,
+    "ranking_hot_cities": CITY,
+    "temperature_trend": ("id",),
+    "weather_daily_summary": CITY_DAY,
+    "weather_latest_by_city": CITY,
+    "weather_type_day": CITY_DAY,
+    "windiest_cities": CITY,
+}
+
 
 def rebuild_marts(
     warehouse: Warehouse, source: str, city_geo: DataFrame, ledger: Ledger | None = None
 ) -> None:
-    """Rebuild every mart from the catalog table `source`, raw or deduplicated.
+    """Rebuild every mart from the catalog table `source` into the warehouse's schemas.
 
     The observations are totalled once and sorted once, and most marts are finished from those two
     results. With a ledger, each table is recorded once written, and recorded ones are skipped.

@@ -1,17 +1,20 @@
 """Each batch job run on the tables of a data folder, writing into a new shared working folder."""
 
+import os
+import uuid
 from contextlib import suppress
+from dataclasses import replace
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans import daily, ingest, marts, transform, upkeep
+from skyledger.plans import compare, daily, database_ingest, ingest, marts, transform, upkeep
 from skyledger.plans.steps import Ledger, PlannedStop, side_by_side, stop_at
 from skyledger.sources import inputs
-from skyledger.sources.database import Database
+from skyledger.sources.database import SETTING_PREFIX, Database
 from skyledger.sources.files import Folder
 from skyledger.sources.scratch import new_folder, stored
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.warehouse import Schemas, Warehouse
 
 
 def _land_responses(spark: SparkSession, data_dir: str) -> Folder:
@@ -21,8 +24,7 @@ def _land_responses(spark: SparkSession, data_dir: str) -> Folder:
 
 
 def _ingested(spark: SparkSession, data_dir: str) -> ingest.RawLayer:
-    grain = inputs.grain_for(spark, data_dir, "api_responses")
-    raw = ingest.RawLayer(Warehouse(new_folder(spark, "ingest")), grain)
+    raw = ingest.RawLayer(Warehouse.scratch(spark, "ingest"))
     raw.load(ingest.read_landed(_land_responses(spark, data_dir)))
     return raw
 
@@ -44,21 +46,35 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     written but not recorded.
     """
     responses, schedule = inputs.api_responses(spark, data_dir), inputs.daily_runs(spark, data_dir)
-    warehouse = Warehouse(new_folder(spark, "backlog"))
-    grain = inputs.grain_for(spark, data_dir, "api_responses")
+    warehouse = Warehouse.scratch(spark, "backlog")
     record = warehouse.root / "_loaded_runs"
     runs = ingest.backlog(responses, schedule)
 
     third = max(1, ceil(len(runs) / 3))
     with suppress(PlannedStop):
         failing = Ledger(record, stop_at(min(third + 1, len(runs))))
-        ingest.load_backlog(ingest.RawLayer(warehouse, grain), responses, runs, failing, third)
+        ingest.load_backlog(ingest.RawLayer(warehouse), responses, runs, failing, third)
 
-    raw = ingest.RawLayer(warehouse, grain)
+    raw = ingest.RawLayer(warehouse)
     ingest.load_backlog(raw, responses, runs, Ledger(record))
     return ingest.load_report(raw, responses, schedule)
 
 
+def ingest_database_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the raw table into the session's database, append the responses, and return it.
+
+    The table is the one that `spark.skyledger.jdbc.rawTable` names, or else a new one.
+    """
+    database = Database.configured_or_embedded(spark, os.environ)
+    table = spark.conf.get(SETTING_PREFIX + "rawTable", f"skyledger_raw_{uuid.uuid4().hex}")
+    database_ingest.create_raw_table(spark, database, table)
+    database.append(inputs.raw_observations(spark, data_dir), table)
+    raw = ingest.RawLayer(Warehouse.scratch(spark, "ingest"))
+    responses = ingest.read_landed(_land_responses(spark, data_dir))
+    database_ingest.ingest_into_database(raw, responses, database, table)
+    return database.read(spark, table)
+
+
 def transform_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate the raw table into the intermediate table and return that."""
     source = inputs.table_path(data_dir, "raw_observations")
@@ -67,32 +83,52 @@ def transform_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_database_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the raw table into the session's database and deduplicate it into a second table."""
-    database = Database.configured_or_embedded(spark)
+    database = Database.configured_or_embedded(spark, os.environ)
     database.overwrite(inputs.raw_observations(spark, data_dir), "skyledger_raw")
     return transform.transform_database(spark, database, "skyledger_raw", "skyledger_intermediate")
 
 
+def _built(spark: SparkSession, data_dir: str, schemas: Schemas, deduplicated: bool) -> Warehouse:
+    """A warehouse whose marts are built on the raw table, or on its deduplicated copy."""
+    warehouse = Warehouse.scratch(spark, "marts", schemas)
+    raw = inputs.raw_observations(spark, data_dir)
+    source = transform.INTERMEDIATE_TABLE if deduplicated else ingest.RAW_TABLE
+    if deduplicated:
+        transform.replace_intermediate(warehouse, raw)
+    else:
+        files = Folder(spark, inputs.table_path(data_dir, "raw_observations"))
+        warehouse.register(source, files, raw.schema)
+    marts.rebuild_marts(warehouse, warehouse.catalog_name(source), inputs.city_geo(spark, data_dir))
+    return warehouse
+
+
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all marts on the raw table and return their control totals."""
-    warehouse = Warehouse(new_folder(spark, "marts"))
-    source = Folder(spark, inputs.table_path(data_dir, "raw_observations"))
-    warehouse.register(ingest.RAW_TABLE, source, inputs.raw_observations(spark, data_dir).schema)
-    marts.rebuild_marts(warehouse, ingest.RAW_TABLE, inputs.city_geo(spark, data_dir))
+    warehouse = _built(spark, data_dir, Schemas(), deduplicated=False)
     return marts.control_totals(marts.stored_marts(warehouse))
 
 
 def build_marts_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all marts on the intermediate table and return their control totals."""
-    warehouse = Warehouse(new_folder(spark, "marts"))
-    transform.replace_intermediate(warehouse, inputs.raw_observations(spark, data_dir))
-    marts.rebuild_marts(warehouse, transform.INTERMEDIATE_TABLE, inputs.city_geo(spark, data_dir))
+    warehouse = _built(spark, data_dir, Schemas(), deduplicated=True)
     return marts.control_totals(marts.stored_marts(warehouse))
 
 
+def compare_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the marts of a trial warehouse, on deduplicated rows, differ from the live ones."""
+    live = Schemas("live", staging="live_staging", marts="live_marts")
+    return compare.compare_marts(
+        {
+            "live": _built(spark, data_dir, live, deduplicated=False),
+            "trial": _built(spark, data_dir, Schemas("trial"), deduplicated=True),
+        }
+    )
+
+
 def _before_the_daily_run(spark: SparkSession, data_dir: str) -> daily.DailySettings:
     """A warehouse whose raw table holds the history, and a landing folder of new responses."""
-    warehouse = Warehouse(new_folder(spark, "daily"))
-    raw = ingest.RawLayer(warehouse, inputs.grain_for(spark, data_dir))
+    warehouse = Warehouse.scratch(spark, "daily")
+    raw = ingest.RawLayer(warehouse)
     _, landing = side_by_side(
         spark,
         [
@@ -101,7 +137,9 @@ def _before_the_daily_run(spark: SparkSession, data_dir: str) -> daily.DailySett
         ],
     )
     city_geo = inputs.table_path(data_dir, "city_geo")
-    return daily.DailySettings("first", warehouse.root.path, landing.path, city_geo=city_geo)
+    return daily.DailySettings(
+        "first", warehouse.root.path, landing.path, city_geo=city_geo, is_scratch=True
+    )
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +155,12 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.city_states(daily.run_daily(spark, settings))
 
 
+def daily_run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily flow with its test stage and return the report on all fourteen tables."""
+    settings = replace(_before_the_daily_run(spark, data_dir), checks=True)
+    return daily.run_daily(spark, settings).read(daily.REPORT_TABLE)
+
+
 def archive_raw_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the raw table into monthly folders and return what each of them holds."""
     archive = upkeep.RawArchive(new_folder(spark, "archive"))

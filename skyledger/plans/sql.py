@@ -4,6 +4,8 @@ from collections.abc import Collection
 
 from skyledger.functions.payload import PAYLOAD_PATHS
 from skyledger.marts import sql as marts
+from skyledger.plans.marts import MART_KEYS
+from skyledger.quality.sql import DATA_QUALITY_CHECKS
 from skyledger.schemas import RAW_TYPES
 from skyledger.sql import json_member, json_object, last_pulls, month_of
 
@@ -109,6 +111,57 @@ DAILY_RUN_RESTART = f"""{WITH_GROWN_SOURCE}
     JOIN {_on_source(marts.WEATHER_LATEST_BY_CITY)} latest USING (city_name)
     LEFT JOIN {_on_source(marts.CITIES_AT_RISK)} USING (city_name)"""
 
+
+def _mart_checks(name: str) -> str:
+    return f"""(
+        SELECT check_name, checked_rows, failed_rows, failed_rows = 0 AS passed
+        FROM (SELECT count(*) AS checked_rows,
+                     count(*) - count(DISTINCT row({", ".join(MART_KEYS[name])})) AS repeated_key,
+                     count(*) FILTER (is_incomplete) AS missing_value,
+                     count(*) FILTER (lower(city_name) NOT IN (SELECT city_key FROM city_geo))
+                         AS unknown_city
+              FROM (SELECT *, list_bool_or([UNPACK(COLUMNS(*) IS NULL)]) AS is_incomplete
+                    FROM {_on_source(_MARTS[name][0])}))
+        UNPIVOT (failed_rows FOR check_name IN (repeated_key, missing_value, unknown_city)))"""
+
+
+_REPORTS = {
+    name: _mart_checks(name)
+    if stage == "marts"
+    else f"({DATA_QUALITY_CHECKS.replace('raw_observations', rows)})"
+    for name, stage, rows in _LAYERS
+}
+_ALL_REPORTS = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, * FROM {report}" for name, report in _REPORTS.items()
+)
+
+DAILY_RUN_CHECKS = f"""{WITH_GROWN_SOURCE}
+    SELECT *, bool_and(passed) OVER () AS run_passed FROM ({_ALL_REPORTS})"""
+
+
+def _compared(name: str, warehouse: str, schema: str, own: str, other: str) -> str:
+    """A mart built on the relation `own`, against the same on `other`."""
+    key, mart = ", ".join(MART_KEYS[name]), _MARTS[name][0]
+    if name == "temperature_trend":
+        mart = f"SELECT * REPLACE (round(temp_7d_avg, 6) AS temp_7d_avg) FROM ({mart})"
+    return f"""(
+        WITH own AS ({mart.replace("raw_observations", own)}),
+             other AS ({mart.replace("raw_observations", other)})
+        SELECT '{warehouse}' AS warehouse, '{name}' AS mart, '{schema}' AS schema_name,
+               (SELECT count(*) FROM own) AS row_count, count(*) AS unmatched_rows,
+               (SELECT count(*) FROM (FROM own EXCEPT FROM other)) - count(*) AS differing_rows
+        FROM (SELECT {key} FROM own EXCEPT SELECT {key} FROM other))"""
+
+
+COMPARE_WAREHOUSES = f"WITH source AS MATERIALIZED {last_pulls()} " + " UNION ALL ".join(
+    _compared(name, *side)
+    for name in _MARTS
+    for side in (
+        ("live", "live_marts", "raw_observations", "source"),
+        ("trial", "trial", "source", "raw_observations"),
+    )
+)
+
 ARCHIVE_RAW_BY_MONTH = f"""
     SELECT {month_of("ingestion_timestamp")} AS month_start, count(*) AS row_count,
            min(id) AS min_id, max(id) AS max_id, count(DISTINCT city_name) AS city_count,

@@ -1,14 +1,20 @@
-"""Row-level tests of the raw table, to be run before marts are built on it."""
+"""Tests of the stored tables: of observations before marts are built on them, and of the marts."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.weather import is_plausible
 from skyledger.observations import ARRIVAL_ORDER, READING_GROUP
 from skyledger.operators.lookups import join_lookup
-from skyledger.operators.newest import last_per_key
+from skyledger.plans.marts import MART_KEYS
+from skyledger.plans.steps import side_by_side
 from skyledger.sources.files import Folder
 from skyledger.sources.tables import SnapshotTable
+from skyledger.sources.warehouse import Warehouse
 
 REPEATED_READING = "repeated_reading"
 UNKNOWN_CITY = "unknown_city"
@@ -31,19 +37,30 @@ def row_checks() -> dict[str, Column]:
 
 
 def failures(raw: DataFrame, city_geo: DataFrame) -> DataFrame:
-    """One row per id and check_name that it fails."""
-    failed = F.array(*(F.when(fails, name) for name, fails in row_checks().items()))
-    by_row = raw.select("id", F.explode(failed).alias("check_name")).dropna()
+    """One row per id and check_name that it fails.
 
-    # Matching the winners by id keeps the join even, however often one reading was pulled.
-    pulls = raw.select(*READING_GROUP, *ARRIVAL_ORDER)
-    winners = last_per_key(pulls, READING_GROUP, ARRIVAL_ORDER)
-    repeated = raw.join(winners, "id", "left_anti").select("id", F.lit(REPEATED_READING))
-
-    keyed = raw.select("id", F.lower("city_name").alias("city_key"))
-    known = city_geo.select("city_key")
-    unknown = join_lookup(keyed, known, ["city_key"], split_by=["id"], how="left_anti")
-    return by_row.union(repeated).union(unknown.select("id", F.lit(UNKNOWN_CITY)))
+    A first pass finds the readings with several pulls, and a second decides all checks at once.
+    """
+    # Inside a struct, a missing time equals a missing time.
+    reading = F.struct(*READING_GROUP).alias("reading")
+    repeated = (
+        raw.groupBy(*READING_GROUP)
+        .agg(F.max(F.struct(*ARRIVAL_ORDER))["id"].alias("winner"), F.count("*").alias("pulls"))
+        .where("pulls > 1")
+        .select(reading, "winner")
+    )
+    failed = F.array(*(F.when(fails, name) for name, fails in row_checks().items()))
+    rows = raw.select(
+        "id", reading, F.lower("city_name").alias("city_key"), F.array_compact(failed).alias("own")
+    )
+    known = city_geo.select("city_key", F.lit(True).alias("is_known"))
+    judged = join_lookup(rows, repeated, ["reading"], split_by=["id"], how="left")
+    judged = join_lookup(judged, known, ["city_key"], split_by=["id"], how="left", like=rows)
+    shared = F.array(
+        F.when(F.col("id") != F.col("winner"), REPEATED_READING),
+        F.when(F.isnull("is_known"), UNKNOWN_CITY),
+    )
+    return judged.select("id", F.explode(F.concat("own", shared)).alias("check_name")).dropna()
 
 
 def run_checks(raw: DataFrame, city_geo: DataFrame, folder: Folder) -> DataFrame:
@@ -62,3 +79,42 @@ def run_checks(raw: DataFrame, city_geo: DataFrame, folder: Folder) -> DataFrame
             (F.count("id") == 0).alias("passed"),
         )
     )
+
+
+def check_mart(mart: DataFrame, key: Sequence[str], city_geo: DataFrame) -> DataFrame:
+    """Report, like `run_checks`, on repeated keys, missing values and unknown cities."""
+    is_incomplete = reduce(or_, map(F.isnull, mart.columns))
+    cities = (
+        mart.groupBy(F.lower("city_name").alias("city_key"))
+        .agg(F.count("*").alias("rows"), F.count_if(is_incomplete).alias("incomplete"))
+        .join(city_geo.select("city_key", F.lit(True).alias("is_known")), "city_key", "left")
+        .selectExpr("rows", "incomplete", "if(is_known, 0, rows) as unknown")
+    )
+    keys = mart.select(*key).distinct().agg(F.count("*").alias("keys"))
+    both = cities.unionByName(keys, allowMissingColumns=True)
+    totals = both.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in both.columns))
+    failed = f"'repeated_key', rows - keys, 'missing_value', incomplete, '{UNKNOWN_CITY}', unknown"
+    return totals.selectExpr("rows", f"stack(3, {failed}) as (check_name, failed)").selectExpr(
+        "check_name", "rows as checked_rows", "failed as failed_rows", "failed = 0 as passed"
+    )
+
+
+def check_layers(
+    observations: Mapping[str, DataFrame],
+    marts: Mapping[str, DataFrame],
+    city_geo: DataFrame,
+    warehouse: Warehouse,
+) -> DataFrame:
+    """One row per table_name and check, with `run_passed`: whether every one of them passed.
+
+    The failing ids of each table of observations are stored as `quality.<name>_failures`.
+    """
+    steps = [
+        partial(run_checks, rows, city_geo, warehouse.folder(f"quality.{name}_failures"))
+        for name, rows in observations.items()
+    ]
+    reports = dict(zip(observations, side_by_side(warehouse.spark, steps)))
+    reports |= {name: check_mart(mart, MART_KEYS[name], city_geo) for name, mart in marts.items()}
+    named = (report.select(F.lit(name).alias("table_name"), "*") for name, report in reports.items())
+    run_passed = F.bool_and("passed").over(Window.partitionBy())
+    return reduce(DataFrame.union, named).withColumn("run_passed", run_passed)

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.quality import checks, coverage, names, payloads, sensors
+from skyledger.quality import checks, coverage, names, payloads, repair, sensors
 from skyledger.sources import inputs
 from skyledger.sources.inputs import city_geo, raw_observations
 from skyledger.sources.scratch import new_folder
+from skyledger.sources.warehouse import Warehouse
 
 
 def data_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +67,15 @@ def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names grouped through the provider's place numbers, so that renamed cities stay one."""
     return names.identity_groups(raw_observations(spark, data_dir))
+
+
+def repair_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per reading, under standard names, with Kelvin converted and faults blanked."""
+    warehouse = Warehouse.scratch(spark, "clean")
+    return repair.replace_cleaned(warehouse, raw_observations(spark, data_dir))
+
+
+def city_geo_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coordinate lookup, extended by the positions that unlisted cities report."""
+    lookup = repair.extended_lookup(raw_observations(spark, data_dir), city_geo(spark, data_dir))
+    return Warehouse.scratch(spark, "lookup").replace(repair.LOOKUP_TABLE, lookup)

@@ -143,3 +143,45 @@ CITY_IDENTITY_GROUPS = f"""
         SELECT group_name, count(DISTINCT city_name) AS name_count,
                count(DISTINCT place) AS place_count, sum(n)::BIGINT AS row_count
         FROM named JOIN sightings USING (city_name) GROUP BY group_name) USING (group_name)"""
+
+
+def _celsius(column: str) -> str:
+    value = f"if({column} BETWEEN 183.15 AND 333.15, {column} - 273.15, {column})"
+    return f"if({value} BETWEEN -90 AND 60, {value}, NULL)::DECIMAL(10,2)"
+
+
+_LOW, _HIGH = _celsius("temp_min_c"), _celsius("temp_max_c")
+_REPAIRED = {
+    "temperature_c": _celsius("temperature_c"),
+    "feels_like_c": _celsius("feels_like_c"),
+    "temp_min_c": f"if({_LOW} > {_HIGH}, {_HIGH}, {_LOW})",
+    "temp_max_c": f"if({_LOW} > {_HIGH}, {_LOW}, {_HIGH})",
+    "pressure_hpa": "if(pressure_hpa BETWEEN 850 AND 1100, pressure_hpa, NULL)",
+    "humidity_pct": "if(humidity_pct BETWEEN 0 AND 100, humidity_pct, NULL)",
+    "wind_speed_ms": "if(wind_speed_ms >= 0, wind_speed_ms, NULL)",
+    "clouds_pct": "if(clouds_pct BETWEEN 0 AND 100, clouds_pct, NULL)",
+}
+_REPLACED = ", ".join(f"{value} AS {name}" for name, value in _REPAIRED.items())
+_CHANGES = " + ".join(f"({new} IS DISTINCT FROM {old})::INTEGER" for old, new in _REPAIRED.items())
+
+REPAIR_OBSERVATIONS = f"""
+    SELECT pull.* EXCLUDE (raw_payload) REPLACE (standard_name AS city_name, {_REPLACED}),
+           pull.city_name AS source_name, {_CHANGES} AS repaired_values
+    FROM raw_observations pull JOIN ({CITY_NAME_VARIANTS}) USING (city_name)
+    WHERE api_timestamp IS NOT NULL
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY standard_name, api_timestamp ORDER BY {LAST_PULL_FIRST})"""
+
+CITY_GEO_BACKFILL = f"""
+    WITH votes AS (
+        SELECT lower(city_name) AS city_key, {json_member("coord.lat", "decimal(7,4)")} AS lat,
+               {json_member("coord.lon", "decimal(7,4)")} AS lon, country_code
+        FROM {_DOCUMENTS} WHERE abs(lat) <= 90 AND abs(lon) <= 180),
+    counted AS (
+        SELECT *, count(*) OVER (PARTITION BY city_key, lat, lon) AS for_position,
+               count(country_code) OVER (PARTITION BY city_key, lat, lon, country_code) for_country
+        FROM votes ANTI JOIN city_geo USING (city_key))
+    SELECT *, 'lookup' AS origin FROM city_geo
+    UNION ALL
+    (SELECT DISTINCT ON (city_key) city_key, lat, lon, country_code, 'payload' FROM counted
+     ORDER BY for_position DESC, lat, lon, for_country DESC, country_code)"""

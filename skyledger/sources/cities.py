@@ -5,6 +5,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.schemas import CITY_GEO
+from skyledger.sources.files import Folder
+from skyledger.sources.tables import SnapshotTable
 
 # Nineteen large Spanish cities: name, degrees north, degrees east.
 SPANISH_CITIES = (
@@ -37,5 +39,8 @@ def spanish_cities(spark: SparkSession) -> DataFrame:
 
 
 def read_city_geo(spark: SparkSession, path: str | None) -> DataFrame:
-    """The lookup stored at `path`, or the built-in one if there is no path."""
-    return spark.read.schema(CITY_GEO).parquet(path) if path else spanish_cities(spark)
+    """The lookup at `path`, as Parquet or as a warehouse's table; without one, the built-in one."""
+    if not path:
+        return spanish_cities(spark)
+    current = SnapshotTable(Folder(spark, path)).location()
+    return spark.read.schema(CITY_GEO).parquet(current.path if current else path)

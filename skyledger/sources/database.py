@@ -2,12 +2,18 @@
 
 import logging
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.session import is_local
 from skyledger.settings import require
+from skyledger.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -17,6 +23,7 @@ EMBEDDED_URL = "jdbc:derby:memory:skyledger;create=true"
 
 _ROWS_PER_ROUND_TRIP = 10_000
 _WRITE_ATTEMPTS = 3
+_DATABASE_ERRORS = (Py4JJavaError, PySparkException)
 
 
 @dataclass(frozen=True)
@@ -50,15 +57,18 @@ class Database:
         return cls(url, user, password, connections)
 
     @classmethod
-    def configured_or_embedded(cls, spark: SparkSession) -> "Database":
-        """The database that the settings name, or else a Derby database in a local session.
+    def configured_or_embedded(
+        cls, spark: SparkSession, environment: Mapping[str, str]
+    ) -> "Database":
+        """The database that is `configured`, or else a Derby database in a local session.
 
         That one lives in the session's own process. Executors of a cluster could not reach it, so
         there the address is required.
         """
-        if is_local(spark) and not spark.conf.get(SETTING_PREFIX + "url", None):
+        url = spark.conf.get(SETTING_PREFIX + "url", None)
+        if is_local(spark) and not url and environment.keys().isdisjoint(POSTGRES_VARIABLES):
             return cls(EMBEDDED_URL)
-        return cls.configured(spark, {})
+        return cls.configured(spark, environment)
 
     @property
     def _options(self) -> dict[str, str]:
@@ -70,6 +80,11 @@ class Database:
             preferTimestampNTZ=True, fetchsize=_ROWS_PER_ROUND_TRIP, **self._options
         )
 
+    def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
+        return rows.write.format("jdbc").options(
+            dbtable=table, truncate=True, batchsize=_ROWS_PER_ROUND_TRIP, **self._options
+        )
+
     def _ask(self, spark: SparkSession, query: str) -> tuple:
         return self._reader(spark).option("query", query).load().first()
 
@@ -90,16 +105,51 @@ class Database:
         doubles its rows. The stored rows are therefore counted, and the write repeated if need be.
         """
         expected = rows.count()
-        writer = (
-            rows.repartition(self.connections, *rows.columns)
-            .write.format("jdbc")
-            .mode("overwrite")
-            .options(dbtable=table, truncate=True, batchsize=_ROWS_PER_ROUND_TRIP, **self._options)
-        )
+        writer = self._writer(rows.repartition(self.connections, *rows.columns), table)
         for _ in range(_WRITE_ATTEMPTS):
-            writer.save()
+            writer.save(mode="overwrite")
             (stored,) = self._ask(rows.sparkSession, f"select count(*) as n from {table}")
             if stored == expected:
                 return
             log.warning("%s holds %d rows instead of %d", table, stored, expected)
         raise RuntimeError(f"could not store exactly {expected} rows in {table}")
+
+    def create_if_absent(
+        self, spark: SparkSession, table: str, schema: StructType, key: str = "id"
+    ) -> None:
+        """Create a table with `key` as its primary key. An existing one is left as it is."""
+        try:
+            self._ask(spark, f"select count(*) as n from {table} where 1 = 0")
+            return
+        except _DATABASE_ERRORS:
+            log.info("creating %s", table)
+        self._writer(spark.createDataFrame([], schema).limit(0), table).save(mode="errorifexists")
+        # Spark picks the database's column types, but has no way to declare a key.
+        connect = spark._jvm.java.sql.DriverManager.getConnection
+        with closing(connect(self.url, self.user, self.password)) as connection:
+            connection.createStatement().execute(f'alter table {table} add primary key ("{key}")')
+
+    def highest(self, spark: SparkSession, table: str, key: str = "id") -> int | None:
+        """The highest key in a table; None if it is empty."""
+        return self._ask(spark, f'select max("{key}") as hi from {table}')[0]
+
+    def append(self, rows: DataFrame, table: str, key: str = "id") -> None:
+        """Add those `rows` whose integer primary `key` the table lacks; safe to repeat.
+
+        A task that is lost just after its commit runs into its own keys when it is run again. The
+        write then starts over with the rows that are still missing.
+        """
+        low, high = rows.agg(F.min(key), F.max(key)).first()
+        if low is None:
+            return
+        for attempt in range(1, _WRITE_ATTEMPTS + 1):
+            present = self.read(rows.sparkSession, table, key).where(F.col(key).between(low, high))
+            missing = checkpoint(rows.join(present, key, "left_anti"))
+            try:
+                spread = missing.repartitionByRange(self.connections, key)
+                self._writer(spread.sortWithinPartitions(key), table).save(mode="append")
+                return
+            except _DATABASE_ERRORS:
+                if attempt == _WRITE_ATTEMPTS:
+                    raise
+                log.warning("appending to %s failed; trying again with what is missing", table)

@@ -6,9 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType
 
 from skyledger import schemas
-from skyledger.sources.files import Folder
-
-_DAILY_GRAIN_FROM_BYTES = 16 * 2**30
 
 
 class SchemaMismatch(ValueError):
@@ -20,12 +17,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def grain_for(spark: SparkSession, data_dir: str, name: str = "raw_observations") -> str:
-    """Daily partitions for tables made from this one if it can fill them, else monthly ones."""
-    size = Folder(spark, table_path(data_dir, name)).size()
-    return "day" if size >= _DAILY_GRAIN_FROM_BYTES else "month"
-
-
 def raw_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append-only history: one row per successful pull, with its whole payload."""
     path = table_path(data_dir, "raw_observations")

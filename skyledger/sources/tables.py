@@ -1,20 +1,24 @@
-"""Three ways to keep a Parquet table so that a job can be stopped and run again at any point.
+"""Ways to keep a Parquet table so that a job can be stopped and run again at any point.
 
 All data goes through Spark's own Parquet writer; marker files record which writes finished.
 Each table expects one writer at a time.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.times import date_of, month_start
+from skyledger.operators.newest import last_per_key
 from skyledger.sources.files import Folder, StoredNumber
 
 GRAINS = {"day": date_of, "month": month_start}
+DEFAULT_GRAIN = "month"
 MAX_ROWS_PER_FILE = 4_000_000
+# A keyed table folds its log into its periods once this many batches wait there.
+COMPACT_AFTER_BATCHES = 30
 
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
@@ -78,7 +82,7 @@ class PeriodTable:
     `grain` applies to a new table; an existing one keeps the grain that its folders show.
     """
 
-    def __init__(self, folder: Folder, schema: str, time_column: str, grain: str = "day"):
+    def __init__(self, folder: Folder, schema: str, time_column: str, grain: str = DEFAULT_GRAIN):
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
         self._time_column = time_column
@@ -186,7 +190,101 @@ class BatchLog:
         target = self.folder / f"batch={batch_no}"
         rows.to(self._schema).write.mode("overwrite").parquet(target.path)
 
-    def read(self, batch_no: int | None = None) -> DataFrame:
-        """The rows of all batches, or of one."""
-        folder = self.folder if batch_no is None else self.folder / f"batch={batch_no}"
-        return _read(folder.spark, self._schema, [folder] if folder.names() else [])
+    def batch_numbers(self) -> list[int]:
+        """The batches that have a folder, in order."""
+        return sorted(int(name.removeprefix("batch=")) for name in self.folder.names())
+
+    def read(self, *batch_numbers: int) -> DataFrame:
+        """The rows of all batches, or of the given ones."""
+        folders = [self.folder / f"batch={number}" for number in batch_numbers] or [self.folder]
+        return _read(self.folder.spark, self._schema, filter(Folder.names, folders))
+
+
+class KeyedTable:
+    """One row per key, kept so that a batch writes only the rows that it changes, and those once.
+
+    The first batch fills a `PeriodTable`. Later ones go to a log, whose newest row for a key hides
+    the stored one on reading. Rewriting the periods is left to `compact`, so that one rewrite
+    serves many batches. Every row carries `last_batch`, the batch that wrote it.
+    """
+
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        keys: Sequence[str],
+        time_column: str,
+        grain: str = DEFAULT_GRAIN,
+    ):
+        schema = f"{schema}, last_batch bigint"
+        self.settled = PeriodTable(folder, schema, time_column, grain)
+        self.log = BatchLog(folder / "_changes" / "log", f"{schema}, is_removed boolean")
+        self._logged_batch = StoredNumber(folder, "logged_batch")
+        self._keys = keys
+
+    def last_batch(self) -> int | None:
+        """The last batch that was taken in; None before the first."""
+        numbers = {self.settled.last_batch.get(), self._logged_batch.get()} - {None}
+        return max(numbers, default=None)
+
+    def has_merged(self, batch_no: int) -> bool:
+        """Whether a batch has been taken in, after finishing a compaction that was cut short."""
+        return self.settled.has_merged(batch_no) or self._logged_batch.has_reached(batch_no)
+
+    def read(self, periods: Iterable[str] | None = None) -> DataFrame:
+        """The current rows; with `periods`, at least those of these periods."""
+        settled, waiting = self.settled.read(periods), self._waiting()
+        return self._updated(settled, self._newest(waiting)) if waiting else settled
+
+    def upsert(self, batch_no: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Put `rows` in place of those with their keys and drop `removed`, once per batch number.
+
+        The time column of a key must never change.
+        """
+        if self.has_merged(batch_no):
+            return
+        batch = F.lit(batch_no)
+        if self.last_batch() is None:
+            self.settled.merge(batch_no, rows.withColumn("last_batch", batch), lambda _, new: new)
+            return
+        rows = rows.withColumn("is_removed", F.lit(False))
+        if removed is not None:
+            rows = rows.unionByName(removed.withColumn("is_removed", F.lit(True)))
+        self.log.append(batch_no, rows.withColumn("last_batch", batch))
+        self._logged_batch.advance(batch_no)
+        if len(self._waiting()) >= COMPACT_AFTER_BATCHES:
+            self.compact()
+
+    def merge(
+        self, batch_no: int, changes: DataFrame, fold: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Upsert `fold` of the `changes` together with the current rows that have their keys."""
+        if self.has_merged(batch_no):
+            return
+        if self.last_batch() is not None:
+            nearby = self.read(self.settled.periods_of(changes)).drop("last_batch")
+            changes = changes.unionByName(self._by_key(nearby, changes, "semi"))
+        self.upsert(batch_no, fold(changes))
+
+    def compact(self) -> None:
+        """Rewrite the periods that the log has rows for, after which reading needs no log."""
+        if (waiting := self._waiting()) and not self.settled.has_merged(waiting[-1]):
+            self.settled.merge(waiting[-1], self._newest(waiting), self._updated)
+
+    def _waiting(self) -> list[int]:
+        settled, logged = self.settled.last_batch.get(), self._logged_batch.get()
+        numbers = [] if logged is None else self.log.batch_numbers()
+        return [number for number in numbers if settled < number <= logged]
+
+    def _newest(self, batch_numbers: list[int]) -> DataFrame:
+        rows = self.log.read(*batch_numbers)
+        return last_per_key(rows, self._keys, ["last_batch"]) if batch_numbers[1:] else rows
+
+    def _updated(self, settled: DataFrame, changes: DataFrame) -> DataFrame:
+        current = changes.where("not is_removed").drop("is_removed")
+        return self._by_key(settled, changes, "anti").unionByName(current)
+
+    def _by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        # Inside a struct, a null key equals a null key.
+        key = F.struct(*self._keys)
+        return rows.join(others.select(key.alias("_key")).distinct(), key == F.col("_key"), how)

@@ -1,32 +1,79 @@
 """Tables and views under names such as `marts.extreme_days`, for jobs and SQL users alike."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger.sources.files import Folder
+from skyledger.sources.scratch import new_folder
 from skyledger.sources.tables import SnapshotTable
 
+_OWNER_PROPERTY = "skyledger.warehouse"
+_ANY_SCRATCH_WAREHOUSE = "scratch"
+
+
+class NameTaken(ValueError):
+    """A catalog name belongs to another warehouse, or to none."""
+
+
+@dataclass(frozen=True)
+class Schemas:
+    """The catalog schemas under which a warehouse lists its layers.
+
+    A layer goes into the schema set for it, else into `target`, else into one of its own name.
+    """
+
+    target: str | None = None
+    staging: str | None = None
+    marts: str | None = None
 
-def _quoted(folder: Folder) -> str:
-    escaped = folder.absolute_path().replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+    def of(self, layer: str) -> str:
+        """The schema of a layer, such as "marts"."""
+        return {"staging": self.staging, "marts": self.marts}.get(layer) or self.target or layer
+
+    def catalog_name(self, name: str) -> str:
+        """The quoted catalog name of `layer.table`.
+
+        Tables of the other layers may have equal names, so in a common schema they are prefixed.
+        """
+        layer, _, table = name.partition(".")
+        schema = self.of(layer)
+        table = table if layer in (schema, "staging", "marts") else f"{layer}_{table}"
+        return f"{_identifier(schema)}.{_identifier(table)}"
+
+
+def _identifier(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 class Warehouse:
-    """Stores the table `schema.name` in `<root>/schema/name` and lists it in the session's catalog.
+    """Stores the table `layer.name` in `<root>/layer/name` and, given `schemas`, lists it there.
 
     The files are the lasting state: a new session with an empty catalog finds every table again.
-    Catalog entries are external, so replacing one never deletes data.
+    Catalog entries are external, so replacing one never deletes data. Each names the warehouse
+    that made it, and no other will change it, unless that one was only `scratch`.
     """
 
-    def __init__(self, root: Folder):
+    def __init__(self, root: Folder, schemas: Schemas | None = None, is_scratch: bool = False):
         self.root = root
         self.spark = root.spark
+        self.schemas = schemas
+        self._owner = _ANY_SCRATCH_WAREHOUSE if is_scratch else root.absolute_path()
         # Knowing the schema of a table that it wrote spares a Spark job each time it is read.
         self._written_schemas: dict[str, StructType] = {}
 
+    @classmethod
+    def scratch(cls, spark: SparkSession, label: str, schemas: Schemas | None = None):
+        """A warehouse for one use, in the shared working folder."""
+        return cls(new_folder(spark, label), schemas, is_scratch=True)
+
     def folder(self, name: str) -> Folder:
-        """Where the table or schema `name` is stored."""
+        """Where the table or layer `name` is stored."""
         return self.root / name.replace(".", "/")
 
     def has(self, name: str) -> bool:
@@ -49,40 +96,62 @@ class Warehouse:
         self.register(name, SnapshotTable(self.folder(name)).location(), stored.schema)
         return stored
 
-    def publish_schema(self, schema: str) -> None:
-        """List every stored table of a schema, as a new session without a metastore must."""
-        for name in (f"{schema}.{table}" for table in self.folder(schema).names()):
+    def publish_layer(self, layer: str) -> None:
+        """List every stored table of a layer, as a new session without a metastore must."""
+        for name in (f"{layer}.{table}" for table in self.folder(layer).names()):
             if self.has(name):
                 self.publish(name)
 
     def register(
         self, name: str, location: Folder, schema: StructType, date_partition: str | None = None
     ) -> None:
-        """Point the catalog name at the Parquet files in `location`."""
-        self._create_schema(name)
-        catalog = self.spark.catalog
-        if catalog.tableExists(name):
-            if catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} is taken by a view or a managed table")
-            if not date_partition and self.spark.table(name).schema == schema:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
+        """Point the table's catalog name at the Parquet files in `location`, or raise `NameTaken`.
+
+        A warehouse without `schemas` stays out of the catalog.
+        """
+        if not self.schemas:
+            return
+        listed, path = self.catalog_name(name), _literal(location.absolute_path())
+        if owner := self._claim(name):
+            can_move = owner == self._owner and not date_partition
+            if can_move and self.spark.table(listed).schema == schema:
+                self.spark.sql(f"ALTER TABLE {listed} SET LOCATION {path}")
                 return
-            self.spark.sql(f"DROP TABLE {name}")
+            self.spark.sql(f"DROP TABLE {listed}")
         partitioning = f"PARTITIONED BY ({date_partition} date)" if date_partition else ""
         self.spark.sql(
-            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitioning} "
-            f"LOCATION {_quoted(location)}"
+            f"CREATE TABLE {listed} ({schema.toDDL()}) USING parquet {partitioning} "
+            f"LOCATION {path} {self._properties()}"
         )
         if date_partition and location.names():
-            catalog.recoverPartitions(name)
+            self.spark.catalog.recoverPartitions(listed)
 
     def publish_view(self, name: str, query: str) -> DataFrame:
-        """Create or replace a view and return its rows."""
-        self._create_schema(name)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
-        return self.spark.table(name)
-
-    def _create_schema(self, name: str) -> None:
-        schema = name.partition(".")[0]
-        location = _quoted(self.folder(schema))
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
+        """Create or replace a view and return its rows, or raise `NameTaken`."""
+        listed = self.catalog_name(name)
+        self._claim(name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {listed} {self._properties()} AS {query}")
+        return self.spark.table(listed)
+
+    def catalog_name(self, name: str) -> str:
+        """What SQL calls the table `name`."""
+        if not self.schemas:
+            raise ValueError("this warehouse was given no schemas, so it has no catalog names")
+        return self.schemas.catalog_name(name)
+
+    def _properties(self) -> str:
+        return f"TBLPROPERTIES ('{_OWNER_PROPERTY}' = {_literal(self._owner)})"
+
+    def _claim(self, name: str) -> str | None:
+        """Make sure that `name` may be listed, and return the owner of its present entry."""
+        listed = self.catalog_name(name)
+        if not self.spark.catalog.tableExists(listed):
+            schema = self.schemas.of(name.partition(".")[0])
+            # Dropping a schema deletes its folder, so that folder holds none of the tables.
+            path = _literal((self.root / "_schemas" / schema).absolute_path())
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(schema)} LOCATION {path}")
+            return None
+        owner = dict(self.spark.sql(f"SHOW TBLPROPERTIES {listed}").collect()).get(_OWNER_PROPERTY)
+        if owner not in (self._owner, _ANY_SCRATCH_WAREHOUSE):
+            raise NameTaken(f"{listed} belongs to {owner or 'someone else'}; choose other schemas")
+        return owner

@@ -32,17 +32,38 @@ def _in_arrival_order(rows: DataFrame, **columns: Running) -> DataFrame:
     return Slices(rows, CITY, ARRIVAL_ORDER).with_running(rows, **columns)
 
 
+class OutOfOrder(ValueError):
+    """A batch holds a pull that arrived no later than one of an earlier batch."""
+
+
 class _ArrivalJob(ABC):
     """Logs a batch's findings first and stores the new state last, so a replay is harmless."""
 
     def __init__(self, folder: Folder, state_schema: str):
         self.state = SnapshotTable(folder / "state", state_schema)
+        self._last_arrival = SnapshotTable(folder / "last_arrival", raw_schema(*ARRIVAL_ORDER))
 
     def apply(self, batch_no: int, pulls: DataFrame) -> None:
-        """Take in the next batch, unless the state already includes it."""
+        """Take in the next batch, unless the state already includes it.
+
+        Raises `OutOfOrder`, before anything is written, if the batch does not follow the last.
+        """
+        if self._last_arrival.version() < batch_no:
+            self._last_arrival.replace(self._checked_last_arrival(batch_no, pulls), batch_no)
         if self.state.version() < batch_no:
             self.state.replace(self._advance(batch_no, self.state.read(), pulls), batch_no)
 
+    def _checked_last_arrival(self, batch_no: int, pulls: DataFrame) -> DataFrame:
+        arrivals, before = pulls.select(*ARRIVAL_ORDER), self._last_arrival.read()
+        last = before.first()
+        first = last and arrivals.orderBy(*ARRIVAL_ORDER).first()
+        if first and first <= last:
+            raise OutOfOrder(
+                f"batch {batch_no} holds id {first.id}, loaded {first.ingestion_timestamp}, but id "
+                f"{last.id}, loaded {last.ingestion_timestamp}, has been processed already"
+            )
+        return arrivals.union(before).orderBy(*map(F.desc, ARRIVAL_ORDER)).limit(1)
+
     @abstractmethod
     def _advance(self, batch_no: int, state: DataFrame, pulls: DataFrame) -> DataFrame:
         """Write the batch's findings and return the state after it."""

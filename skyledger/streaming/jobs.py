@@ -15,7 +15,7 @@ from skyledger.plans.ingest import RawLayer
 from skyledger.schemas import API_RESPONSES, DEGREES, OBSERVATION_COLUMNS, raw_schema
 from skyledger.sources.files import Folder
 from skyledger.sources.scratch import checkpoint
-from skyledger.sources.tables import SnapshotTable
+from skyledger.sources.tables import DEFAULT_GRAIN, SnapshotTable
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.arrival import ClosedDays, RiskAlerts, RunningAnomalies
 
@@ -44,6 +44,7 @@ class StreamJob:
         """Process what has landed and stop; or, with an interval such as "5 minutes", keep going.
 
         `files_per_batch` bounds the batches of a backlog, which is then taken oldest file first.
+        Jobs that depend on the order of arrival fail if that puts older rows after newer ones.
         """
         reader = landing.spark.readStream.schema(self.schema)
         if files_per_batch:
@@ -60,7 +61,7 @@ class StreamJob:
         )
 
 
-def ingest(folder: Folder, grain: str = "day") -> StreamJob:
+def ingest(folder: Folder, grain: str = DEFAULT_GRAIN) -> StreamJob:
     """Load landed API responses into the raw table and quarantine of the warehouse at `folder`."""
     raw = RawLayer(Warehouse(folder), grain)
 
@@ -77,28 +78,28 @@ def ingest(folder: Folder, grain: str = "day") -> StreamJob:
     return StreamJob(folder, API_RESPONSES, lambda _, responses: raw.load(responses), outcomes)
 
 
-def deduplicate(folder: Folder, grain: str = "day") -> StreamJob:
+def deduplicate(folder: Folder, grain: str = DEFAULT_GRAIN) -> StreamJob:
     """Keep the deduplicated table current, later pulls replacing earlier ones."""
     table = DeduplicatedObservations(folder / "observations", grain)
     schema = raw_schema(*OBSERVATION_COLUMNS)
     return StreamJob(folder, schema, table.apply, lambda: table.read().drop("merge_action"))
 
 
-def daily_summary(folder: Folder, grain: str = "day") -> StreamJob:
+def daily_summary(folder: Folder, grain: str = DEFAULT_GRAIN) -> StreamJob:
     """Keep the daily summary current, taking in late rows."""
     table = DailySummary(folder / "summary", grain)
     schema = raw_schema(*READING, *table.TOTALS.sources)
     return StreamJob(folder, schema, table.apply, lambda: table.read().drop("refreshed"))
 
 
-def rolling_conditions(folder: Folder, grain: str = "day") -> StreamJob:
+def rolling_conditions(folder: Folder, grain: str = DEFAULT_GRAIN) -> StreamJob:
     """Track heat and wind over sliding 24-hour windows."""
     table = RollingConditions(folder / "windows", grain)
     schema = raw_schema(*READING, *table.TOTALS.sources)
     return StreamJob(folder, schema, table.apply, table.read)
 
 
-def rain_episodes(folder: Folder, grain: str = "day") -> StreamJob:
+def rain_episodes(folder: Folder, grain: str = DEFAULT_GRAIN) -> StreamJob:
     """Group rainy observations into episodes, merging those that late rows bridge."""
     table = RainEpisodes(folder / "episodes", grain)
     schema = raw_schema(*READING, "weather_main", "wind_speed_ms")

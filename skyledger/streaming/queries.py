@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.sources.inputs import api_responses, city_geo, grain_for, raw_observations
+from skyledger.sources.inputs import api_responses, city_geo, raw_observations
 from skyledger.sources.scratch import new_folder
 from skyledger.streaming import jobs
 from skyledger.streaming.replay import replay
@@ -10,31 +10,31 @@ from skyledger.streaming.replay import replay
 
 def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each API response after streaming them into the raw layer."""
-    job = jobs.ingest(new_folder(spark, "ingest"), grain_for(spark, data_dir, "api_responses"))
+    job = jobs.ingest(new_folder(spark, "ingest"))
     return replay(job, api_responses(spark, data_dir), arrival="fetched_at")
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated table at the end of the stream."""
-    job = jobs.deduplicate(new_folder(spark, "deduplicate"), grain_for(spark, data_dir))
+    job = jobs.deduplicate(new_folder(spark, "deduplicate"))
     return replay(job, raw_observations(spark, data_dir))
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary at the end of the stream."""
-    job = jobs.daily_summary(new_folder(spark, "summary"), grain_for(spark, data_dir))
+    job = jobs.daily_summary(new_folder(spark, "summary"))
     return replay(job, raw_observations(spark, data_dir))
 
 
 def stream_rolling_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heat and wind per city and sliding 24-hour window at the end of the stream."""
-    job = jobs.rolling_conditions(new_folder(spark, "rolling"), grain_for(spark, data_dir))
+    job = jobs.rolling_conditions(new_folder(spark, "rolling"))
     return replay(job, raw_observations(spark, data_dir))
 
 
 def stream_rain_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's rain episodes at the end of the stream."""
-    job = jobs.rain_episodes(new_folder(spark, "episodes"), grain_for(spark, data_dir))
+    job = jobs.rain_episodes(new_folder(spark, "episodes"))
     return replay(job, raw_observations(spark, data_dir))
 
 

@@ -9,7 +9,7 @@ import pytest
 from skyledger.operators.slices import MIN_ROWS_SETTING
 from skyledger.session import build_session
 from skyledger.sources.files import Folder
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.warehouse import Schemas, Warehouse
 from tests.awkward import awkward_tables
 from tests.building import write_tables
 
@@ -86,5 +86,14 @@ def folder(spark, tmp_path) -> Folder:
 
 
 @pytest.fixture
-def warehouse(folder) -> Warehouse:
-    return Warehouse(folder / "warehouse")
+def catalog(spark):
+    """Empties the catalog after a test, so that the next one's warehouse finds its names free."""
+    yield spark.catalog
+    for (schema,) in spark.sql("show schemas").collect():
+        if schema != "default":
+            spark.sql(f"drop schema {schema} cascade")
+
+
+@pytest.fixture
+def warehouse(folder, catalog) -> Warehouse:
+    return Warehouse(folder / "warehouse", Schemas())

@@ -26,7 +26,7 @@ def data(tmp_path) -> str:
 
 
 @pytest.fixture
-def run(spark):
+def run(spark, catalog):
     return lambda command: main(shlex.split(command), spark)
 
 
@@ -70,6 +70,28 @@ def test_from_history_and_responses_to_the_database(spark, run, data, tmp_path,
     assert "Elche" in shown and "bad_json" in shown and "Vigo" not in shown
 
 
+def test_marts_on_the_cleaned_table_and_lookup_go_into_chosen_schemas(spark, run, data, tmp_path):
+    first, second = (f"--warehouse {tmp_path}/{name}" for name in ("first", "second"))
+    assert run(f"import-history {first} --source {data}/raw_observations.parquet") == 0
+    assert run(f"clean {first} --target-schema tidy") == 0
+    inputs = f"--source-table tidy.clean_observations --city-geo {tmp_path}/first/clean/city_geo"
+    assert run(f"marts {second} {inputs} --target-schema trial --mart-schema shown") == 0
+    assert spark.table("trial.stg_weather").count() == 2
+    latest = by_key(spark.table("shown.weather_latest_by_city"), "city_name", "temperature_c")
+    assert latest == {"Vigo": 14, "Elche": 20}
+
+
+def test_ingested_responses_can_be_deduplicated_in_the_database(
+    spark, run, data, tmp_path, configure
+):
+    configure(SETTING_PREFIX + "url", EMBEDDED_URL)
+    landing = f"--landing {data}/api_responses.parquet"
+    assert run(f"ingest-database --warehouse {tmp_path}/warehouse {landing} --table fed") == 0
+    assert run("transform-database --source fed --target fed_once") == 0
+    stored = Database(EMBEDDED_URL).read(spark, "fed_once")
+    assert by_key(stored, "city_name", "temperature_c") == {"Elche": 38}
+
+
 def test_a_stream_takes_what_has_landed_and_stops(spark, run, data, tmp_path):
     spark.read.parquet(f"{data}/raw_observations.parquet").write.parquet(f"{tmp_path}/landing")
     assert run(f"stream deduplicate --folder {tmp_path}/job --landing {tmp_path}/landing") == 0

@@ -8,7 +8,7 @@ from skyledger.plans import daily
 from skyledger.plans.marts import AT_RISK_MART, CONTROL_MEASURES
 from skyledger.plans.steps import Ledger, PlannedStop, side_by_side, stop_at
 from skyledger.settings import MissingSetting
-from tests.building import response, write_tables
+from tests.building import at, response, write_tables
 from tests.comparing import assert_same_rows
 from tests.failing import PowerCut, cut_power
 
@@ -45,6 +45,28 @@ def test_each_restart_does_only_what_is_left(spark, settings, warehouse):
     assert spark.table(AT_RISK_MART).where("lat is not null").count() == 1
 
 
+@pytest.mark.parametrize("pulls", [0, 2])
+def test_the_last_stage_tests_every_layer_and_stores_the_outcome(spark, settings, tmp_path, pulls):
+    body = {"name": "Atlantis", "dt": 0, "main": {"temp": 20}}
+    landed = [response(n, body, fetched_at=at()) for n in range(pulls)]
+    landing = write_tables(tmp_path / "landed", api_responses=landed) + "/api_responses.parquet"
+    warehouse = daily.run_daily(spark, replace(settings, landing=landing, checks=True))
+
+    report = {row[:2]: row for row in spark.table(daily.REPORT_TABLE).collect()}
+    assert len(report) == 58
+    assert {row.run_passed for row in report.values()} == {not pulls}
+    assert daily.has_failed_checks(warehouse, settings.run) == bool(pulls)
+    expected = {
+        ("raw", "repeated_reading"): (2, 1),
+        ("intermediate", "repeated_reading"): (1, 0),
+        ("temperature_trend", "missing_value"): (2, 0),
+        ("daily_temperature_variation", "missing_value"): (2, 1),
+        ("windiest_cities", "unknown_city"): (1, 1),
+        ("cities_at_risk", "repeated_key"): (0, 0),
+    }
+    assert not pulls or {check: report[check][2:4] for check in expected} == expected
+
+
 def test_steps_side_by_side_keep_their_order_and_pass_on_a_failure(spark):
     assert side_by_side(spark, [spark.range(n).count for n in range(6)]) == list(range(6))
     with pytest.raises(ZeroDivisionError):

@@ -1,5 +1,8 @@
 """Incremental tables equal a full rebuild, whatever the order of the rows and despite failures."""
 
+from pathlib import Path
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,13 +59,54 @@ def test_stored_anomalies_follow_the_statistics(folder, shuffled, awkward_data):
 
 
 def test_a_late_row_refreshes_the_six_after_it_however_far_away(spark, folder):
-    table = TemperatureSeries(folder, "month")
+    table = TemperatureSeries(folder, "day")
     table.apply(0, frame(spark, [pull("Alda", at(40 * n), 7, id=n) for n in range(16)]))
     table.apply(1, frame(spark, [pull("Alda", at(40 * 7 + 20), 14, id=99)]))
     refreshed = by_key(table.read().where("refreshed"), "id", "temp_7d_avg")
     assert refreshed == dict.fromkeys([99, *range(8, 14)], 8.0)
 
 
+@pytest.mark.parametrize(
+    ("kind", "rows_written"),
+    [
+        (DeduplicatedObservations, 1),
+        (DailySummary, 1),
+        (RollingConditions, 4),
+        (RainEpisodes, 1),
+        (TemperatureSeries, 7),
+    ],
+)
+def test_a_row_that_is_months_late_writes_only_what_it_changes(spark, folder, kind, rows_written):
+    def rain(city: str, day: int, loaded: int) -> dict:
+        return pull(city, at(day), 10, weather_main="Rain", ingestion_timestamp=at(loaded))
+
+    mart = kind(folder)
+    mart.apply(0, frame(spark, [rain(city, n, n) for city in ("Alda", "Bree") for n in range(120)]))
+    files = set(Path(folder.path).rglob("month=*/*.parquet"))
+    mart.apply(1, frame(spark, [rain("Alda", 5, loaded=120)]))
+    assert mart.table.log.read().count() == rows_written
+    assert files and files == set(Path(folder.path).rglob("month=*/*.parquet"))
+
+
+def test_catching_up_in_the_middle_of_a_load_loses_no_row(spark, warehouse):
+    raw = RawLayer(warehouse)
+    raw.import_history(frame(spark, [pull("Alda", None, 10)]))
+    tables, append = IncrementalMarts(RawLayer(warehouse)), raw.observations.append
+
+    def catch_up_and_append(*args, **kwargs):
+        tables.catch_up()
+        append(*args, **kwargs)
+
+    newer = response(1, {"name": "Alda", "main": {"temp": 20}}, fetched_at=at(50))
+    with patch.object(raw.observations, "append", catch_up_and_append):
+        raw.load(frame(spark, [newer], "api_responses"))
+    assert by_key(tables.summary.read(), "row_count", "avg_temperature_c") == {1: 10}
+    tables.catch_up()
+    tables.compact()
+    assert by_key(tables.summary.read(), "row_count", "avg_temperature_c") == {2: 15}
+    assert_same_rows(tables.marts()["temperature_trend"].select("temp_7d_avg"), [(10.0,), (15.0,)])
+
+
 def test_a_late_shower_joins_two_episodes(spark, folder):
     def rain(*hours):
         return frame(spark, [pull("Alda", at(hours=hour), weather_main="Rain") for hour in hours])
@@ -78,7 +122,7 @@ def test_an_interrupted_batch_is_finished_before_newer_rows_are_taken(spark, war
     raw = RawLayer(warehouse)
     raw.import_history(frame(spark, [pull("Alda", None, 10)]))
     tables = IncrementalMarts(raw)
-    with cut_power(tables.series.table, "merge"), pytest.raises(PowerCut):
+    with cut_power(tables.series.table, "upsert"), pytest.raises(PowerCut):
         tables.catch_up()
 
     newer = response(1, {"name": "Alda", "main": {"temp": 20}}, fetched_at=at(1))

@@ -34,8 +34,10 @@ SQL = {
     plans.transform_database_table: plans_sql.TRANSFORM_OBSERVATIONS,
     plans.build_marts: plans_sql.BUILD_MARTS,
     plans.build_marts_deduplicated: plans_sql.BUILD_MARTS_DEDUPLICATED,
+    plans.compare_warehouses: plans_sql.COMPARE_WAREHOUSES,
     plans.daily_run: plans_sql.DAILY_RUN,
     plans.daily_run_restart: plans_sql.DAILY_RUN_RESTART,
+    plans.daily_run_checks: plans_sql.DAILY_RUN_CHECKS,
     plans.archive_raw_by_month: plans_sql.ARCHIVE_RAW_BY_MONTH,
     plans.payload_field_backfill: plans_sql.PAYLOAD_FIELD_BACKFILL,
     marts.stg_weather: marts_sql.STG_WEATHER,
@@ -81,6 +83,8 @@ SQL = {
     quality.city_geo_coverage: quality_sql.CITY_GEO_COVERAGE,
     quality.city_name_variants: quality_sql.CITY_NAME_VARIANTS,
     quality.city_identity_groups: quality_sql.CITY_IDENTITY_GROUPS,
+    quality.repair_observations: quality_sql.REPAIR_OBSERVATIONS,
+    quality.city_geo_backfill: quality_sql.CITY_GEO_BACKFILL,
     climate.calendar_temperature_trend: climate_sql.CALENDAR_TEMPERATURE_TREND,
     climate.heat_waves: climate_sql.HEAT_WAVES,
     climate.record_highs: climate_sql.RECORD_HIGHS,
@@ -133,9 +137,7 @@ def results(request, spark, small_data, awkward_data, empty_data):
     for test in request.session.items:
         if test.module is request.module:
             query, tables = test.callspec.params["query"], test.callspec.params["tables"]
-            # These two packages publish under the same catalog names, so they take turns.
-            lane = lanes[query.__module__.replace("dashboard", "plans")]
-            futures[query, tables] = lane.submit(compute, query, tables)
+            futures[query, tables] = lanes[query.__module__].submit(compute, query, tables)
     yield futures
     for lane in lanes.values():
         lane.shutdown(cancel_futures=True)

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from skyledger.sources.cities import spanish_cities
 from skyledger.sources.inputs import api_responses, city_geo, raw_observations
 from skyledger.streaming import jobs, sql
+from skyledger.streaming.arrival import OutOfOrder, RiskAlerts
 from skyledger.streaming.replay import deliveries
 from tests.building import at, frame, pull
 from tests.comparing import assert_matches_sql, by_key
@@ -45,6 +46,16 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(spark, folder, a
     assert_matches_sql(job.read(), FINAL_TABLES[name], awkward_data)
 
 
+def test_a_batch_out_of_order_fails_before_it_logs_anything(spark, folder):
+    log = RiskAlerts(folder)
+    log.apply(0, frame(spark, [pull("Alda", at(1), 40, id=5)]))
+    log.apply(1, frame(spark, []))
+    with pytest.raises(OutOfOrder, match="batch 2 holds id 4.* but id 5"):
+        log.apply(2, frame(spark, [pull("Bree", at(1), 40, id=4), pull("Bree", at(2), 40)]))
+    log.apply(2, frame(spark, [pull("Bree", at(1), 40, id=6)]))
+    assert by_key(log.read(), "id", "city_name") == {5: "Alda", 6: "Bree"}
+
+
 def test_a_running_board_adds_and_removes_cities_and_ignores_late_rows(spark, folder):
     job, landing = jobs.risk_board(folder / "job", spanish_cities(spark)), folder / "landing"
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 
 from skyledger.schemas import RAW_OBSERVATIONS
 from skyledger.settings import MissingSetting
-from skyledger.sources import scratch
+from skyledger.sources import scratch, tables
 from skyledger.sources.files import StoredNumber
-from skyledger.sources.tables import BatchLog, PeriodTable, SnapshotTable
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.tables import BatchLog, KeyedTable, PeriodTable, SnapshotTable
+from skyledger.sources.warehouse import Schemas, Warehouse
 from tests.building import at, frame, pull
+from tests.comparing import by_key
 from tests.failing import PowerCut, cut_power
 
 
@@ -26,7 +27,7 @@ def files_in(path: str) -> set[Path]:
 
 @pytest.fixture
 def periods(spark, folder) -> PeriodTable:
-    table = PeriodTable(folder, RAW_OBSERVATIONS, "api_timestamp")
+    table = PeriodTable(folder, RAW_OBSERVATIONS, "api_timestamp", "day")
     rows = [pull("Alda", at(0), id=1), pull("Alda", at(1), id=2), pull("Alda", None, id=3)]
     table.merge(0, frame(spark, rows), DataFrame.union)
     return table
@@ -85,6 +86,40 @@ def test_an_existing_table_keeps_its_grain(periods):
     assert PeriodTable(periods.folder, RAW_OBSERVATIONS, "api_timestamp", "month").grain == "day"
 
 
+@pytest.fixture
+def keyed(spark, folder) -> KeyedTable:
+    table = KeyedTable(folder, RAW_OBSERVATIONS, ["api_timestamp"], "api_timestamp")
+    table.upsert(0, frame(spark, [pull("Alda", taken, 0) for taken in (at(0), at(40), None)]))
+    table.upsert(1, frame(spark, [pull("Alda", None, 1), pull("Alda", at(80), 1)]))
+    table.upsert(3, frame(spark, [pull("Alda", None, 3)]), frame(spark, [pull("Alda", at(40))]))
+    return table
+
+
+def temperatures(rows: DataFrame) -> dict:
+    assert rows.count() == rows.select("api_timestamp").distinct().count()
+    return by_key(rows, "api_timestamp", "temperature_c")
+
+
+def test_compaction_changes_no_row_and_leaves_other_periods_alone(keyed, folder):
+    untouched = files_in(f"{folder.path}/month=2024-03-01")
+    assert temperatures(keyed.read()) == {at(0): 0, at(80): 1, None: 3}
+    keyed.compact()
+    assert temperatures(keyed.settled.read()) == {at(0): 0, at(80): 1, None: 3}
+    assert untouched and untouched < files_in(folder.path)
+
+
+@pytest.mark.parametrize("part, step", [("log", "append"), ("settled", "overwrite")])
+def test_a_batch_that_dies_while_logging_or_compacting_counts_once(
+    spark, keyed, monkeypatch, part, step
+):
+    monkeypatch.setattr(tables, "COMPACT_AFTER_BATCHES", 3)
+    batch = frame(spark, [pull("Alda", at(0), 4)])
+    with cut_power(getattr(keyed, part), step, after_the_work=True), pytest.raises(PowerCut):
+        keyed.upsert(4, batch)
+    keyed.upsert(4, batch)
+    assert temperatures(keyed.settled.read()) == {at(0): 4, at(80): 1, None: 3}
+
+
 def test_a_replayed_batch_replaces_its_own_log_entries(spark, folder):
     log = BatchLog(folder, "id bigint")
     for batch_no in (0, 1, 1):
@@ -97,7 +132,7 @@ def test_the_catalog_follows_a_replaced_table_and_can_be_rebuilt(spark, warehous
         warehouse.replace("reports.sizes", spark.range(size))
         assert spark.table("reports.sizes").count() == size
     spark.sql("drop table reports.sizes")
-    Warehouse(warehouse.root).publish_schema("reports")
+    Warehouse(warehouse.root, Schemas()).publish_layer("reports")
     assert ids(spark.table("reports.sizes")) == [0, 1]
 
 

@@ -57,11 +57,12 @@ def test_missing_settings_are_named_before_any_work(spark):
 
 def test_a_cluster_gets_no_embedded_database(cluster):
     with pytest.raises(MissingSetting, match="jdbc.url"):
-        Database.configured_or_embedded(cluster)
+        Database.configured_or_embedded(cluster, {})
 
 
 def test_client_variables_name_a_database_without_showing_its_password(spark):
     database = Database.configured(spark, POSTGRES)
+    assert Database.configured_or_embedded(spark, POSTGRES) == database
     assert database.url.startswith("jdbc:postgresql://db.example:5432/climate")
     assert database.password == "made-up" and "made-up" not in repr(database)
 
