@@ -58,10 +58,10 @@ def write_archives(
 
     A file is closed once it has `file_bytes`. Files stay hidden until all are complete, and those
     of failed or repeated tasks stay hidden for good. Raises `FileExistsError` if `folder` already
-    holds visible files.
+    holds visible files or a finished archive.
     """
     target = Folder(pages.sparkSession, folder)
-    if any(name[0] not in "._" for name in target.names()):
+    if any(name[0] not in "._" or name == "_SUCCESS" for name in target.names()):
         raise FileExistsError(f"{folder} is not empty")
     target.mark("_STARTED")
 

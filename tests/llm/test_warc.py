@@ -96,7 +96,7 @@ def test_a_broken_chain_is_reported_where_it_breaks(spark, tmp_path):
 def test_no_pages_give_no_records_and_archives_are_never_overwritten(spark, folder):
     write_archives(table(spark, [], PAGES), folder.path)
     assert read_archives(spark, folder.path).collect() == []
-    pages = table(spark, [(1, "http://example.org", "x")], PAGES)
-    write_archives(pages, folder.path)
-    with pytest.raises(FileExistsError):
-        write_archives(pages, folder.path)
+    (folder / "used").mark("notes.txt")
+    for taken in (folder, folder / "used"):
+        with pytest.raises(FileExistsError):
+            write_archives(table(spark, [(1, "http://example.org", "x")], PAGES), taken.path)
