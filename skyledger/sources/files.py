@@ -41,14 +41,14 @@ class Folder:
         entries = self._file_system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def size(self) -> int:
-        """The bytes stored below this path."""
-        return self._file_system.getContentSummary(self._hadoop_path).getLength()
-
     def mark(self, name: str) -> None:
         """Create an empty file. It appears at once or not at all, so it can record progress."""
         self._file_system.create((self / name)._hadoop_path, True).close()
 
+    def delete(self) -> None:
+        """Delete the folder and all that is in it."""
+        self._file_system.delete(self._hadoop_path, True)
+
     def rename(self, name: str, new_name: str) -> None:
         """Rename an entry of this folder."""
         if not self._file_system.rename((self / name)._hadoop_path, (self / new_name)._hadoop_path):

@@ -3,6 +3,9 @@
 import atexit
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,8 @@ from skyledger.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary_folders: ContextVar[list[Folder]] = ContextVar("temporary_folders")
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by `spark.checkpoint.dir`.
@@ -33,7 +38,22 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 def new_folder(spark: SparkSession, label: str) -> Folder:
     """A folder in the shared working space that nothing else uses."""
-    return shared_folder(spark) / f"{label}-{uuid.uuid4().hex}"
+    folder = shared_folder(spark) / f"{label}-{uuid.uuid4().hex}"
+    _temporary_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_folders() -> Iterator[None]:
+    """On leaving the block, delete the folders that `new_folder` made in it, and no others."""
+    made: list[Folder] = []
+    token = _temporary_folders.set(made)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+        for folder in made:
+            folder.delete()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

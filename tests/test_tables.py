@@ -142,6 +142,17 @@ def test_working_space_is_the_folder_that_the_session_names(spark):
     assert scratch.new_folder(spark, "a").path != scratch.new_folder(spark, "a").path
 
 
+def test_only_tables_made_inside_a_temporary_block_are_deleted(spark):
+    def files(table: DataFrame) -> list[Path]:
+        return [Path(name.removeprefix("file:")) for name in table.inputFiles()]
+
+    kept = files(scratch.stored(spark.range(1), "kept"))
+    with scratch.temporary_folders():
+        dropped = files(scratch.stored(spark.range(1), "dropped"))
+    assert {file.exists() for file in kept} == {True}
+    assert {file.exists() for file in dropped} == {False}
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(cluster):
     with pytest.raises(MissingSetting, match=scratch.CHECKPOINT_SETTING):
         scratch.shared_folder(cluster)
