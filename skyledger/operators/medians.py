@@ -1,23 +1,31 @@
 """Exact medians of values that hardly ever repeat, for groups of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.slices import Slices, sum_after, sum_before
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The keys and `median`, a double, for each key that has a non-null `value`.
+def exact_medians(
+    rows: DataFrame, keys: Sequence[str], value: str, **totals: tuple[Callable, Column | str]
+) -> DataFrame:
+    """The keys and `median`, a double that is null for a key without any `value`.
 
     Spark's own median holds all distinct values of a group in one task's memory. Here they are
     ranked in slices, and a value is in the middle if no more than half lie on either side of it.
+    `totals`, each a sum, minimum or maximum with its column, are computed in the same pass.
     """
-    rows = rows.select(*keys, value).dropna()
-    counted = rows.groupBy(*keys, value).agg(F.count("*").alias("_times"))
+    counted = rows.groupBy(*keys, value).agg(
+        F.count(value).alias("_times"),
+        *(total(column).alias(name) for name, (total, column) in totals.items()),
+    )
     ranked = Slices(rows, keys, [value]).with_running(
         counted, _below=sum_before("_times"), _above=sum_after("_times")
     )
-    middle = ranked.where("abs(zeroifnull(_below) - zeroifnull(_above)) <= _times")
-    return middle.groupBy(*keys).agg(F.avg(value).cast("double").alias("median"))
+    is_middle = F.expr("abs(zeroifnull(_below) - zeroifnull(_above)) <= _times")
+    return ranked.groupBy(*keys).agg(
+        F.avg(F.when(is_middle, F.col(value))).cast("double").alias("median"),
+        *(total(name).alias(name) for name, (total, _) in totals.items()),
+    )

@@ -5,17 +5,19 @@ stretches of its order and lets the window run per stretch. What a stretch needs
 a few rows or one total, is worked out on the side and is bounded by the number of slices. Keys
 of ordinary size stay whole, and if there is no large key the plain plan is used.
 
-The cut points come from a sample, as in a range partitioning. They decide only how the work is
+The cut points come from a sample, drawn in a single pass. They decide only how the work is
 spread: every row is processed, and results are the same wherever the cuts fall.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.operators.parallelism import task_count
+from skyledger.sources.scratch import checkpoint
 
 SLICE = "_slice"
 MIN_ROWS_SETTING = "spark.skyledger.minSliceRows"
@@ -25,6 +27,9 @@ _DEFAULT_MIN_ROWS = 5_000
 _SLICES_PER_TASK = 8
 _MAX_SLICES = 65_536
 _SAMPLES_PER_SLICE = 20
+# The first rows of a partition are all sampled, and this many more each time their number triples.
+_SAMPLES_PER_PARTITION = 1000
+_MOST_LISTED_KEYS = 100
 
 
 @dataclass(frozen=True)
@@ -61,9 +66,13 @@ def max_after(value: Column | str) -> Running:
     return Running(value, F.max, F.greatest, looks_ahead=True)
 
 
-def _rows_per_slice(spark: SparkSession, row_count: int) -> int:
-    least = int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
-    return max(least, row_count // min(_SLICES_PER_TASK * task_count(spark), _MAX_SLICES) + 1)
+def _weighted_sample(rows: DataFrame) -> DataFrame:
+    """A sample in which each row stands for `_weight` rows, drawn without counting them first."""
+    # The lower 33 bits of this number count the rows of a partition.
+    seen = F.monotonically_increasing_id() % 2**33
+    weight = F.greatest(seen / _SAMPLES_PER_PARTITION, F.lit(1))
+    drawn = rows.withColumns({"_weight": weight, "_lot": F.rand(0)})
+    return checkpoint(drawn.where("_lot * _weight < 1"))
 
 
 class Slices:
@@ -71,36 +80,54 @@ class Slices:
 
     Keys must not be null. The methods accept any frame with the key and order columns, so the
     cuts can be taken from a cheap scan and applied to something costlier that derives from it.
-    For the windows, `order` must have no ties within a key of that frame.
+    For the windows, `order` must have no ties within a key of that frame. `least_rows` overrides
+    the session's smallest slice, for rows that each stand for much work.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[Column | str],
+        least_rows: int | None = None,
+    ):
         self.keys = list(keys)
         self._order = [F.col(part) if isinstance(part, str) else part for part in order]
         self._position = F.struct(*(part.alias(f"p{i}") for i, part in enumerate(self._order)))
-        self._cuts, self._most_cuts = self._find_cuts(rows)
-
-    def _find_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
-        """Each large key with its sorted cuts, some `_MAX_SLICES` in all at the very most."""
-        row_count = rows.count()
-        slice_rows = _rows_per_slice(rows.sparkSession, row_count)
-        if row_count <= slice_rows:
-            return None, 0
-        stride = min(_SAMPLES_PER_SLICE, slice_rows)
+        self._cuts, self._most_cuts, self._may_be_split = None, 0, F.lit(True)
+        setting = rows.sparkSession.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS))
+        self._find_cuts(rows, least_rows or int(setting))
+
+    def _find_cuts(self, rows: DataFrame, least_rows: int) -> None:
+        """Note each large key with its sorted cuts, some `_MAX_SLICES` in all at the very most."""
+        spark, weight = rows.sparkSession, F.col("_weight")
+        sample = _weighted_sample(rows.select(*self.keys, self._position.alias("_cut")))
+        row_count = sample.agg(F.sum(weight)).first()[0] or 0
+        if row_count <= least_rows:
+            return
+        most_slices = min(_SLICES_PER_TASK * task_count(spark), _MAX_SLICES)
+        slice_rows = max(least_rows, row_count / most_slices)
+
+        thinned = F.greatest(weight, F.lit(slice_rows / _SAMPLES_PER_SLICE))
+        in_order = Window.partitionBy(*self.keys).orderBy("_cut")
+        so_far = F.sum(thinned).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
         cuts = (
-            rows.select(*self.keys, self._position.alias("_cut"))
-            .sample(stride / slice_rows, seed=0)
-            .withColumn("_nth", F.row_number().over(Window.partitionBy(*self.keys).orderBy("_cut")))
-            .where(F.col("_nth") % stride == 0)
+            sample.where(F.col("_lot") * thinned < 1)
+            .withColumn("_rows", so_far)
+            .where((F.col("_rows") >= slice_rows) & (F.col("_rows") % slice_rows < thinned))
             .groupBy(*self.keys)
             .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
         )
         # Fixed once, so that every branch of a plan and every retried task sees the same cuts.
         fixed = cuts.toArrow()
         if not fixed.num_rows:
-            return None, 0
-        most_cuts = max(map(len, fixed["_cuts"]))
-        return F.broadcast(rows.sparkSession.createDataFrame(fixed, cuts.schema)), most_cuts
+            return
+        self._cuts = F.broadcast(spark.createDataFrame(fixed, cuts.schema))
+        self._most_cuts = max(map(len, fixed["_cuts"]))
+        # Unlike a join, a list of names reaches the scan, which can then skip other keys' rows.
+        for key in self.keys:
+            if pa.types.is_string(fixed[key].type) and fixed.num_rows <= _MOST_LISTED_KEYS:
+                self._may_be_split &= F.col(key).isin(fixed[key].to_pylist())
 
     @property
     def any_split(self) -> bool:
@@ -117,6 +144,7 @@ class Slices:
         rows = rows.withColumn(SLICE, F.lit(0))
         if not self.any_split:
             return rows
+        rows = rows.where(self._may_be_split) if split_only else rows
         rows = rows.join(self._cuts, self.keys, "inner" if split_only else "left")
         # A binary search, unrolled so that it runs as generated code.
         for bit in reversed(range(self._most_cuts.bit_length())):

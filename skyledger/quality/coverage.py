@@ -16,29 +16,29 @@ LATE_AFTER = DAY
 def freshness(pulls: DataFrame) -> DataFrame:
     """Per city: how old its newest reading is, and how long its readings take to be loaded."""
     delayed = pulls.withColumn("delay", micros("ingestion_timestamp") - micros("api_timestamp"))
-    now = pulls.agg(F.max(micros("ingestion_timestamp"))).scalar()
-    is_stale = F.coalesce(now - micros("last_reading_at") > STALE_AFTER, F.lit(True))
-    return (
-        delayed.groupBy(*CITY)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.max("ingestion_timestamp").alias("last_ingested_at"),
-            F.max("api_timestamp").alias("last_reading_at"),
-            F.max("delay").alias("longest"),
-            F.count_if(F.col("delay") > LATE_AFTER).alias("late_rows"),
-        )
-        .join(exact_medians(dated(delayed), CITY, "delay"), "city_name", "left")
-        .select(
-            "city_name",
-            "row_count",
-            "last_ingested_at",
-            "last_reading_at",
-            is_stale.alias("is_stale"),
-            (F.col("median") / SECOND).alias("median_delay_seconds"),
-            (F.col("longest") / SECOND).alias("max_delay_seconds"),
-            "late_rows",
+    cities = checkpoint(
+        exact_medians(
+            delayed,
+            CITY,
+            "delay",
+            row_count=(F.sum, F.lit(1)),
+            last_ingested_at=(F.max, "ingestion_timestamp"),
+            last_reading_at=(F.max, "api_timestamp"),
+            longest=(F.max, "delay"),
+            late_rows=(F.sum, F.when(F.col("delay") > LATE_AFTER, 1).otherwise(0)),
         )
     )
+    now = cities.agg(F.max(micros("last_ingested_at"))).scalar()
+    return cities.select(
+        "city_name",
+        "row_count",
+        "last_ingested_at",
+        "last_reading_at",
+        F.coalesce(now - micros("last_reading_at") > STALE_AFTER, F.lit(True)).alias("is_stale"),
+        (F.col("median") / SECOND).alias("median_delay_seconds"),
+        (F.col("longest") / SECOND).alias("max_delay_seconds"),
+        "late_rows",
+    )
 
 
 def missed_fetches(responses: DataFrame, tracked: DataFrame, daily_runs: DataFrame) -> DataFrame:

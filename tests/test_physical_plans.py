@@ -57,6 +57,12 @@ def test_rows_are_thinned_out_before_they_are_shuffled(spark, small_data):
     assert "10, Partial" in plan_of(marts.hottest_cities_per_day(spark, small_data))
 
 
+def test_a_sliced_window_scans_the_table_once_and_its_busy_cities_again(spark, awkward_data):
+    scans = re.findall(r"PushedFilters: (.*)", plan_of(marts.temperature_trend(spark, awkward_data)))
+    is_narrowed = [bool(re.search(r"(In|EqualTo)\(city_name", filters)) for filters in scans]
+    assert is_narrowed == [False, True]
+
+
 def test_a_busy_city_is_sorted_in_slices(spark, awkward_data):
     last_shuffle = shuffles(plan_of(marts.temperature_trend(spark, awkward_data)))[-1]
     assert re.match(r"hashpartitioning\(city_name#\d+, _slice#\d+", last_shuffle)
