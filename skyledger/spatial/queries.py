@@ -39,27 +39,29 @@ def storm_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas of rain or high wind every six hours, with heading, speed and the cities ahead.
 
     One row per track_id and observed_at. heading_deg is the direction of travel, clockwise from
-    north; it and speed_kmh are null at a track's first step. cities_ahead counts the calm cities
-    that the storm would reach within twelve hours, and next_city is the first of them.
+    north; it is null, and speed_kmh 0, until enough cities have turned stormy in a clear order.
+    cities_ahead counts those not yet stormy that the storm would reach within twelve hours,
+    calm_cities_ahead those of them known to be calm, and next_city is the first in its path.
     """
     return storms.find_storms(*_tables(spark, data_dir)).tracks()
 
 
 def storm_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every calm city that a tracked storm was heading for, with the hours left."""
+    """Every city that a storm was heading for, with the hours left and if it was seen calm."""
     return storms.find_storms(*_tables(spark, data_dir)).warnings()
 
 
 def station_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and by how much each city's temperatures shifted against its neighbours."""
-    return shifts.station_shifts(*_tables(spark, data_dir))
+    return shifts.find_shifts(*_tables(spark, data_dir)).shifts
 
 
 def station_shift_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observed temperature, brought to the present level of its station.
 
     One row per raw row. correction_c is the sum of the shifts found after the row's date, 0 if
-    there are none, and corrected_c is the temperature plus that correction.
+    there are none, and corrected_c is the temperature plus that correction. is_checked is false
+    where a city lacks the coordinates, neighbours or days for any shift to be found.
     """
-    found = station_shifts(spark, data_dir)
+    found = shifts.find_shifts(*_tables(spark, data_dir))
     return shifts.corrected_history(raw_observations(spark, data_dir), found)

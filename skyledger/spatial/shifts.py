@@ -6,6 +6,7 @@ segmentation), and the history is brought to the level of the present.
 """
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,18 @@ LEAST_T = 12
 LEAST_T_IF_RENUMBERED = 4
 
 
+class Findings(NamedTuple):
+    """The result of a search for shifts.
+
+    Attributes:
+        shifts: Per shift, its first day, size, days at each level, and if the number changed too.
+        checked: The city_key of each place with enough days beside neighbours to show a shift.
+    """
+
+    shifts: DataFrame
+    checked: DataFrame
+
+
 def _against_neighbours(nearby: Neighbourhoods, hours: DataFrame) -> DataFrame:
     """Add `excess` over the neighbours, and `habit`, a place's mean excess at that hour of day."""
     others = F.col("nearby_count") - 1
@@ -122,15 +135,15 @@ def _segments(days: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, settled)
 
 
-def station_shifts(pulls: DataFrame, city_geo: DataFrame) -> DataFrame:
-    """Per shift: its first day, its size, the days at each level, and if the number changed too."""
+def find_shifts(pulls: DataFrame, city_geo: DataFrame) -> Findings:
+    """Search the history of every place that has neighbours for lasting shifts."""
     nearby = Neighbourhoods(city_geo, RADIUS_KM)
     days = _segments(_mark_renumberings(_daily_excess(pulls, city_geo, nearby)))
     days = days.withColumn("level", F.avg("excess").over(Window.partitionBy("city_key", "segment")))
     # A neighbour's own shift shows as an opposite one in the excess, so it is added back.
     own_level = F.expr("excess + zeroifnull(try_divide(nearby_sum - level, nearby_count - 1))")
     in_order = Window.partitionBy("city_key").orderBy("segment")
-    return (
+    shifts = (
         nearby.sums_around(days.where("has_shift"), days, ["day"], "level")
         .groupBy("city_key", "segment")
         .agg(
@@ -148,15 +161,21 @@ def station_shifts(pulls: DataFrame, city_geo: DataFrame) -> DataFrame:
         )
         .where("shift_c is not null")
     )
+    checked = days.groupBy("city_key").count().where(F.col("count") >= 2 * LEAST_DAYS)
+    return Findings(shifts, checked.select("city_key"))
 
 
-def corrected_history(pulls: DataFrame, shifts: DataFrame) -> DataFrame:
-    """Every pull with the sum of its place's later shifts added, and the date of the next one."""
+def corrected_history(pulls: DataFrame, found: Findings) -> DataFrame:
+    """Every pull with the sum of its place's later shifts added, and the date of the next one.
+
+    `is_checked` tells a place without shifts from one where none could have been found.
+    """
     history = pulls.select(*SERIES_COLUMNS, F.lower("city_name").alias("city_key"), weather_date())
     # A place has at most one shift in `LEAST_DAYS` days.
-    listed = shifts.groupBy("city_key").agg(
+    listed = found.shifts.groupBy("city_key").agg(
         F.collect_list(F.struct("shift_date", "shift_c")).alias("shifts")
     )
+    listed = found.checked.withColumn("is_checked", F.lit(True)).join(listed, "city_key", "left")
     correction = f"aggregate(later, 0::{FIGURE}, (sum, shift) -> (sum + shift.shift_c)::{FIGURE})"
     return (
         join_lookup(history, listed, ["city_key"], split_by=["id"], how="left")
@@ -167,5 +186,6 @@ def corrected_history(pulls: DataFrame, shifts: DataFrame) -> DataFrame:
             "array_min(later.shift_date) as next_shift_date",
             "correction_c",
             f"cast(temperature_c + correction_c as {FIGURE}) as corrected_c",
+            "is_checked is true as is_checked",
         )
     )

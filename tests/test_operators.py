@@ -90,8 +90,9 @@ def test_medians_are_exact(rows, column):
     values = defaultdict(list)
     for row in rows.dropna(subset=[column]).collect():
         values[row.key].append(row[column])
-    expected = [(key, float(median(found))) for key, found in values.items()]
-    assert_same_rows(exact_medians(rows, ["key"], column), expected)
+    sizes = Counter(key for key, _, _ in ROWS)
+    expected = [(k, float(median(values[k])) if values[k] else None, n) for k, n in sizes.items()]
+    assert_same_rows(exact_medians(rows, ["key"], column, size=(F.sum, F.lit(1))), expected)
 
 
 def test_a_hot_key_is_spread_and_the_others_stay_whole(spark):
@@ -119,17 +120,16 @@ def test_numbering_continues_across_partitions(spark, configure):
     assert in_order(result, "id", "number") == list(range(1000, 0, -1))
 
 
-@pytest.mark.parametrize("batch_rows", [7, 10_000])
-def test_components_of_a_long_chain_a_star_and_a_loop(spark, configure, batch_rows):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+@pytest.mark.parametrize("edges_per_task", [1000, 100_000])
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, edges_per_task):
     chain = pairwise(Random(4).sample(range(1000, 31_001), 30_001))
     star = [(0, n) for n in range(300)]
     edges = table_of(spark, [*chain, *star, (-1, -2), (-2, -1), (-9, -9)], "a int, b int")
     members = defaultdict(set)
-    for node, component in connected_components(edges).collect():
+    for node, component in connected_components(edges, edges_per_task).collect():
         members[component].add(node)
     expected = [{-1, -2}, set(range(300)), set(range(1000, 31_001))]
-    assert sorted(members.values(), key=min) == expected
+    assert members == {min(nodes): nodes for nodes in expected}
 
 
 def _km(one, other) -> float:
@@ -145,6 +145,7 @@ def test_neighbourhoods_count_like_all_pairs_but_list_far_fewer(spark):
         return [[degrees + random.gauss(0, spread) for degrees in (lat, lon)] for _ in range(count)]
 
     positions = around(50, 8, 0.01, 500) + around(50, 8, 0.4, 100) + [(0, 179.99), (0, -179.99)]
+    positions += [(50.27, 8)] * 250
     places = frame(spark, (place(str(n), *at) for n, at in enumerate(positions)), "city_geo")
     nearby = Neighbourhoods(places, 30)
 

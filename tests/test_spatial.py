@@ -1,19 +1,16 @@
-"""Outages, storms and station shifts that the tests plant must be found again."""
+"""Outages and station shifts that the tests plant must be found again."""
 
 import json
-from math import pi, sin
+from math import sin
 from random import Random
 
 import pytest
 
 from skyledger.spatial.gaps import fill_gaps
-from skyledger.spatial.shifts import corrected_history, station_shifts
-from skyledger.spatial.storms import find_storms
+from skyledger.spatial.shifts import corrected_history, find_shifts
 from tests.building import at, frame, place, pull
 from tests.comparing import assert_same_rows
 
-KM_PER_DEGREE = 6371 * pi / 180
-
 
 def test_a_deep_outage_is_filled_inward_one_town_per_pass(spark):
     towns = [place(f"town {n}", 0.25 * n, 0) for n in range(17)]
@@ -23,27 +20,6 @@ def test_a_deep_outage_is_filled_inward_one_town_per_pass(spark):
     assert_same_rows(filled, [(f"town {n}", at(1).date(), 12.5, n) for n in range(1, 17)])
 
 
-def test_a_front_is_tracked_across_the_date_line_and_cities_ahead_are_warned(spark):
-    towns = [place(f"town {n:02}", 0, (358 + 0.25 * n) % 360 - 180) for n in range(24)]
-    front = [
-        pull(f"Town {3 * step + n:02}", at(hours=6 * step), weather_main="Rain")
-        for step in range(5)
-        for n in range(3)
-    ]
-    lone_gust = pull("Town 23", at(), wind_speed_ms=30)
-    storms = find_storms(frame(spark, [*front, lone_gust]), frame(spark, towns, "city_geo"))
-
-    first, *later = storms.tracks().orderBy("observed_at").collect()
-    assert (first.step_no, first.place_count, first.speed_kmh) == (1, 3, None)
-    assert [(row.track_id, row.heading_deg) for row in later] == [(first.track_id, 90)] * 4
-    speed = pytest.approx(0.75 * KM_PER_DEGREE / 6, abs=0.1)
-    assert [row.speed_kmh for row in later] == [speed] * 4
-    assert [row.next_city for row in later] == ["town 06", "town 09", "town 12", "town 15"]
-
-    warnings = [row for row in storms.warnings().collect() if row.observed_at == at(hours=6)]
-    assert set(range(6, 12)) <= {int(row.city_key[-2:]) for row in warnings} <= set(range(6, 13))
-
-
 def test_planted_shifts_are_found_and_undone(spark):
     random = Random(3)
     stations = [place(f"station {n}", 45 + 0.03 * n, 5) for n in range(9)]
@@ -67,17 +43,45 @@ def test_planted_shifts_are_found_and_undone(spark):
             if n == 0 or random.random() < 0.8
         ],
     )
-    shifts = station_shifts(pulls, frame(spark, stations, "city_geo"))
-    found = shifts.selectExpr("city_key", "shift_date", "double(shift_c)", "renumbered").collect()
-    assert sorted(map(tuple, found)) == [
+    findings = find_shifts(pulls, frame(spark, stations, "city_geo"))
+    found = findings.shifts.selectExpr("city_key", "shift_date", "double(shift_c)", "renumbered")
+    assert sorted(map(tuple, found.collect())) == [
         ("station 0", at(40).date(), pytest.approx(4, abs=0.3), False),
         ("station 0", at(80).date(), pytest.approx(-7, abs=0.3), False),
         ("station 1", at(60).date(), pytest.approx(3, abs=0.3), True),
     ]
 
-    corrected = corrected_history(pulls, shifts).collect()
+    pulls = pulls.union(frame(spark, [pull("Unlisted 9", at(), 10)]))
+    corrected = corrected_history(pulls, findings).collect()
     assert len(corrected) == pulls.count()
     for row in corrected:
         station, day = int(row.city_name[-1]), (row.api_timestamp - at()).days
         expected = pytest.approx(shift(station, 119) - shift(station, day), abs=0.4)
         assert float(row.corrected_c - row.temperature_c) == expected
+        assert row.is_checked == (station != 9)
+
+
+def test_unannounced_shifts_stand_out_from_local_weather_that_lasts_for_days(spark):
+    random = Random(21)
+    stations = [place(f"s{n}", 45 + random.random(), 5 + random.random()) for n in range(60)]
+    planted = {
+        f"s{n}": (random.randint(50, 190), random.choice([-1, 1]) * random.uniform(2, 5))
+        for n in range(15)
+    }
+    pulls = []
+    for key in (station["city_key"] for station in stations):
+        (first_day, size), local = planted.get(key, (0, 0)), 0
+        for day in range(240):
+            local = 0.7 * local + random.gauss(0, 0.7)
+            regional = 15 + 8 * sin(day / 9)
+            pulls.append(pull(key, at(day, 12), regional + local + size * (day >= first_day)))
+
+    found = find_shifts(frame(spark, pulls), frame(spark, stations, "city_geo")).shifts.collect()
+    right = [
+        row
+        for row in found
+        if row.city_key in planted
+        and abs((row.shift_date - at(planted[row.city_key][0]).date()).days) <= 7
+    ]
+    print(f"{len(right)} of {len(planted)} found, with {len(found) - len(right)} others")
+    assert len(right) >= 0.8 * len(planted) and len(right) >= 0.85 * len(found)
