@@ -11,6 +11,7 @@ from skyledger.functions.times import SECOND, from_micros
 from skyledger.schemas import RAW_TYPES, TIME
 
 DOCUMENT = "_document"
+REPEATED_NAMES_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 # Where each column of the raw table lies in the provider's document.
 PAYLOAD_PATHS = {
@@ -41,9 +42,13 @@ def with_document(rows: DataFrame, text_column: str) -> DataFrame:
     Spark's parser ignores whatever follows the first value. The text is therefore parsed inside
     a list that ends in the text's own hash, which comes second only if nothing else intervenes.
     The document stays in that list, since taking it out would copy it; `member` reaches inside.
+
+    Repeated member names are legal JSON, but Spark takes them only under a session setting. It is
+    turned on unless the caller has chosen a value; the last member of a name then counts.
     """
-    # Repeated member names are legal JSON; with this setting the last one counts.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    conf = rows.sparkSession.conf
+    if conf.get(REPEATED_NAMES_SETTING, None) is None:
+        conf.set(REPEATED_NAMES_SETTING, "true")
     text = F.col(text_column)
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
@@ -84,6 +89,28 @@ def member(path: str, data_type: str) -> Column:
     return F.coalesce(text.try_cast(data_type), F.when(number == whole, whole))
 
 
+def with_whole_number(rows: DataFrame, text_column: str, path: str, name: str) -> DataFrame:
+    """Add the member at `path`, if it is a whole number of any size, as text such as "-12e3".
+
+    Equal numbers give equal text however they are written. `rows` must have their `DOCUMENT`.
+    """
+    parsed = F.col(name)
+    # The parser keeps 38 digits and makes a double of longer integers, so those are read again.
+    digits = F.get_json_object(text_column, f"$.{path}")
+    is_rounded = parsed.contains("E") & digits.rlike(r"^-?\d+$")
+    sign, whole, fraction, power = (
+        F.regexp_extract(parsed, r"^(-?)(\d+)\.?(\d*)E?(-?\d*)$", part) for part in range(1, 5)
+    )
+    significant = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    zeros = F.length(whole) - F.length(significant) + F.zeroifnull(power.try_cast("int"))
+    normal = F.when(zeros >= 0, F.concat(sign, F.ltrim(significant, F.lit("0")), F.lit("e"), zeros))
+    return (
+        rows.withColumn(name, _json_text(path))
+        .withColumn(name, F.when(is_rounded, digits).otherwise(parsed))
+        .withColumn(name, F.when(significant != "", normal).when(whole != "", "0"))
+    )
+
+
 def payload_column(name: str) -> Column:
     """A column of the raw table, as the document states it."""
     return member(PAYLOAD_PATHS[name], RAW_TYPES[name])

@@ -5,25 +5,29 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import weather_date
 from skyledger.functions.weather import is_plausible
-from skyledger.models.training import feature_vector, fit_regression, report_quality
+from skyledger.models.training import feature_vector, fit_robust_regression, report_quality
 from skyledger.observations import readings
 from skyledger.sources.files import Folder
 from skyledger.sources.scratch import checkpoint
 
 # Readings on these days of the month are held out to measure the model.
 HELD_OUT_DAYS = (5, 10, 15, 20, 25, 30)
-# Faster winds, and felt temperatures further from the air's, are faults that would skew the fit.
-STRONGEST_WIND_MS = 60
-GREATEST_DIFFERENCE_C = 50
+# The chill of wind levels off smoothly towards this speed, so no reading can dominate the fit.
+SATURATING_WIND_MS = 100
+# A reading that is this far off the fit weighs half as much as one on it.
+USUAL_ERROR_C = 2
 
 
 def _features() -> list[Column]:
     """What makes air feel other than it is: the vapour in it (by Magnus' formula) and the wind."""
     temperature = F.col("temperature_c").cast("double")
-    wind = F.least(F.col("wind_speed_ms").cast("double"), F.lit(STRONGEST_WIND_MS))
+    wind = SATURATING_WIND_MS * F.tanh(F.col("wind_speed_ms") / SATURATING_WIND_MS)
     saturation_hpa = 6.105 * F.exp(17.27 * temperature / (237.7 + temperature))
     vapour_hpa = saturation_hpa * F.col("humidity_pct") / 100
-    return [temperature, vapour_hpa, wind, F.sqrt(wind), temperature * F.sqrt(wind)]
+    # Terms of their own keep absurd speeds from bending the curve for real ones.
+    absurd = (wind / SATURATING_WIND_MS) ** 8
+    winds = [F.sqrt(wind), absurd]
+    return [temperature, vapour_hpa, wind, *winds, *(temperature * term for term in winds)]
 
 
 def impute_feels_like(pulls: DataFrame, folder: Folder) -> DataFrame:
@@ -37,7 +41,7 @@ def impute_feels_like(pulls: DataFrame, folder: Folder) -> DataFrame:
     training = usable.where(~is_wanted).withColumn("label", F.expr("feels_like_c - temperature_c"))
     features = _features()
     estimates = (
-        fit_regression(training.where(F.abs("label") <= GREATEST_DIFFERENCE_C), features, folder)
+        fit_robust_regression(training, features, USUAL_ERROR_C, folder)
         .transform(usable.where(is_wanted).withColumn("features", feature_vector(features)))
         .selectExpr(
             "id",

@@ -33,7 +33,7 @@ def forecast_week_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_week_ahead_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error of the week-ahead forecast on the held-out last week, for each horizon."""
+    """The error of the week-ahead forecast for each horizon, from thirteen starting dates."""
     return seasons.week_ahead_backtest(raw_observations(spark, data_dir))
 
 

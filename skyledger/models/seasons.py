@@ -79,7 +79,9 @@ def week_ahead_backtest(pulls: DataFrame) -> DataFrame:
     """Per horizon, how forecasts made over the past year turned out, against expecting no change.
 
     Each forecast knows only the days up to its `origin`. Neighbouring cities share their weather,
-    and so their errors, which is why a single held-out week would say little.
+    and so their errors, which is why a single held-out week would say little. Every city
+    known by then takes part, from its own last day; `unscored_count` counts the forecasts for days
+    on which it then reported nothing.
     """
     days = checkpoint(plausible_daily_means(pulls))
     last_date = F.lit(days.agg(F.max("weather_date")).first()[0]).cast("date")
@@ -88,11 +90,11 @@ def week_ahead_backtest(pulls: DataFrame) -> DataFrame:
     outcomes = days.selectExpr("city_name", "weather_date as forecast_date", "mean_c as actual_c")
     return (
         _forecast(known, [*CITY, "origin"])
-        .where("forecast_date = date_add(origin, horizon_days)")
-        .join(outcomes, ["city_name", "forecast_date"])
+        .join(outcomes, ["city_name", "forecast_date"], "left")
         .groupBy("horizon_days")
         .agg(
-            F.count("*").alias("forecast_count"),
+            F.count("actual_c").alias("forecast_count"),
+            F.count_if(F.isnull("actual_c")).alias("unscored_count"),
             F.expr("avg(predicted_c - actual_c)").alias("bias_c"),
             F.expr("sqrt(avg(pow(predicted_c - actual_c, 2)))").alias("rmse_c"),
             F.expr("sqrt(avg(pow(last_mean_c - actual_c, 2)))").alias("no_change_rmse_c"),

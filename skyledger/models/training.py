@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -15,6 +15,7 @@ from skyledger.sources.files import Folder
 log = logging.getLogger(__name__)
 
 RIDGE = 1e-3
+REWEIGHTINGS = 3
 
 
 def feature_vector(features: Sequence[Column]) -> Column:
@@ -25,22 +26,35 @@ def feature_vector(features: Sequence[Column]) -> Column:
 def fit_regression(examples: DataFrame, features: Sequence[Column], folder: Folder) -> Model:
     """Fit a ridge regression for `label`, save it in `folder` and return it as loaded again."""
     estimator = LinearRegression(regParam=RIDGE, solver="normal")
-    return _fit(estimator, examples, features, [-1.0, 1.0], folder)
+    return _saved(estimator.fit(_training_rows(examples, features, [-1.0, 1.0])), folder)
+
+
+def fit_robust_regression(
+    examples: DataFrame, features: Sequence[Column], usual_error: float, folder: Folder
+) -> Model:
+    """Like `fit_regression`, but under the Cauchy loss, by iteratively reweighted least squares.
+
+    Every example counts, and the less the further it lies from the fit, starting from a fit of 0.
+    """
+    rows = _training_rows(examples, features, [-1.0, 1.0])
+    estimator = LinearRegression(regParam=RIDGE, solver="normal", weightCol="weight")
+    weight = F.expr(f"1 / (1 + pow((label - prediction) / {usual_error}, 2))").alias("weight")
+    predicted = rows.withColumn("prediction", F.lit(0.0))
+    for _ in range(REWEIGHTINGS):
+        fitted = estimator.fit(predicted.select(*rows.columns, weight))
+        predicted = fitted.transform(rows)
+    return _saved(fitted, folder)
 
 
 def fit_classifier(examples: DataFrame, features: Sequence[Column], folder: Folder) -> Model:
     """Fit a logistic regression for `label`, save it in `folder` and return it as loaded again."""
     estimator = LogisticRegression(regParam=RIDGE, tol=1e-4)
-    return _fit(estimator, examples, features, [0.0, 1.0], folder)
+    return _saved(estimator.fit(_training_rows(examples, features, [0.0, 1.0])), folder)
 
 
-def _fit(
-    estimator: Estimator,
-    examples: DataFrame,
-    features: Sequence[Column],
-    neutral_labels: list[float],
-    folder: Folder,
-) -> Model:
+def _training_rows(
+    examples: DataFrame, features: Sequence[Column], neutral_labels: list[float]
+) -> DataFrame:
     # Two featureless examples that cancel out act as a weak prior. With them a history that is
     # empty, or shows only one outcome, still gives a model.
     prior = examples.sparkSession.tvf.explode(F.lit(neutral_labels)).select(
@@ -49,7 +63,10 @@ def _fit(
     training = examples.select(
         feature_vector(features).alias("features"), F.col("label").cast("double")
     )
-    fitted = estimator.fit(training.union(prior))
+    return training.union(prior)
+
+
+def _saved(fitted: Model, folder: Folder) -> Model:
     path = (folder / "model").path
     fitted.save(path)
     return type(fitted).load(path)

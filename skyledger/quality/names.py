@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.payload import member, with_document
+from skyledger.functions.payload import with_document, with_whole_number
 from skyledger.functions.text import folded
 from skyledger.operators.components import connected_components
 from skyledger.operators.lookups import join_lookup
@@ -51,10 +51,11 @@ def identity_groups(pulls: DataFrame) -> DataFrame:
     payloads = spread(pulls.select("id", "city_name", "raw_payload"), "id")
     sightings = checkpoint(
         with_document(payloads, "raw_payload")
-        .groupBy("city_name", member("id", "bigint").alias("place"))
+        .transform(with_whole_number, "raw_payload", "id", "place")
+        .groupBy("city_name", "place")
         .count()
     )
-    name_node = F.struct("city_name", F.lit(None).cast("bigint").alias("place"))
+    name_node = F.struct("city_name", F.lit(None).cast("string").alias("place"))
     place_node = F.struct(F.lit(None).cast("string").alias("city_name"), "place")
     components = connected_components(sightings.dropna().select(name_node, place_node))
 

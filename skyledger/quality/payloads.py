@@ -1,14 +1,14 @@
 """Audits of the stored payloads: do the columns still agree with them, and has their form moved?"""
 
-from functools import reduce
+import json
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.payload import DOCUMENT, PAYLOAD_PATHS, payload_column, with_document
 from skyledger.functions.times import month_start
 from skyledger.operators.parallelism import spread
-from skyledger.sources.scratch import checkpoint
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NAME_OR_STRING = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")'
@@ -37,26 +37,28 @@ def _outline(payload: str) -> Column:
     return F.regexp_replace(without_text, _UP_TO_NEXT_NUMBER, r"$1\0")
 
 
-def _leaves(nodes: DataFrame) -> DataFrame:
-    """Unfold the variant `value` level by level into leaves with their json_path and json_type."""
-    children = nodes.sparkSession.tvf.variant_explode(F.col("parent").outer())
-    step = F.coalesce(F.concat(F.lit("."), "key"), F.lit("[]"))
-    leaf_type = F.expr(
-        "case schema_of_variant(value) when 'STRING' then 'string' when 'BIGINT' then 'number' "
-        "when 'BOOLEAN' then 'boolean' when 'VOID' then 'null' end"
-    )
-    nodes, levels = nodes.withColumn("json_path", F.lit(None).cast("string")), []
-    while not levels or not nodes.isEmpty():
-        level = checkpoint(
-            nodes.withColumnRenamed("value", "parent")
-            .lateralJoin(children)
-            .withColumn("json_path", F.coalesce(F.concat("json_path", step), "key"))
-            .withColumn("json_type", leaf_type)
-            .drop("parent", "pos", "key")
-        )
-        levels.append(level.where("json_type is not null").drop("value"))
-        nodes = level.where("json_type is null")
-    return reduce(DataFrame.unionByName, levels)
+def _leaves(outline: str) -> Column:
+    """The distinct leaves of an outline, at any depth, as an array of (json_path, json_type)."""
+
+    # Defined here so that they travel with the task and executors need not import this package.
+    def walk(text: str) -> list[tuple[bytes, str]]:
+        types = {str: "string", int: "number", bool: "boolean", type(None): "null"}
+        leaves, pending = set(), list(json.loads(text).items())
+        while pending:
+            path, value = pending.pop()
+            if isinstance(value, dict):
+                pending += ((f"{path}.{name}", member) for name, member in value.items())
+            elif isinstance(value, list):
+                pending += ((f"{path}[]", element) for element in value)
+            else:
+                leaves.add((path.encode(errors="replace"), types[type(value)]))
+        return sorted(leaves)
+
+    def leaves_of(outlines: pa.Array) -> pa.Array:
+        leaf = pa.struct({"json_path": pa.string(), "json_type": pa.string()})
+        return pa.array([walk(text or "{}") for text in outlines.to_pylist()], pa.list_(leaf))
+
+    return F.arrow_udf(leaves_of, "array<struct<json_path: string, json_type: string>>")(outline)
 
 
 def schema_drift(raw: DataFrame) -> DataFrame:
@@ -71,11 +73,9 @@ def schema_drift(raw: DataFrame) -> DataFrame:
         with_document(payloads, "raw_payload")
         .groupBy(month_start("ingestion_timestamp"), outline)
         .agg(F.count("*").alias("rows"), F.min("ingestion_timestamp").alias("first_seen_at"))
-        .withColumns({"value": F.parse_json("outline"), "outline": F.sha2("outline", 256)})
     )
     return (
-        _leaves(outlines)
-        .distinct()
+        outlines.select("*", F.inline(_leaves("outline")))
         .groupBy("month_start", "json_path", "json_type")
         .agg(F.sum("rows").alias("row_count"), F.min("first_seen_at").alias("first_seen_at"))
     )

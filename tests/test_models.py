@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.models import next_day, queries
+from skyledger.models import feels_like, next_day, queries, seasons
 from skyledger.models.multivariate import multivariate_anomalies
 from skyledger.sources.inputs import raw_observations
 from skyledger.sql import IS_RAIN, READINGS, RISK_LEVEL
@@ -103,6 +103,21 @@ def test_the_felt_temperature_is_estimated_far_better_than_by_the_air(spark, sma
     assert error <= plain_error / 2
 
 
+def test_wild_readings_do_not_bend_the_felt_temperature(spark, folder):
+    random, pulls = np.random.default_rng(0), []
+    for hour in range(2000):
+        air, humidity, wind = random.uniform((-10, 10, 0), (40, 100, 20))
+        felt = air + 0.03 * humidity - 0.7 * wind
+        if at(hours=hour).day % 5 and hour % 10 == 0:
+            felt, wind = [(felt + 273.15, wind), (9e6, wind), (felt, 5e5)][hour % 3]
+        measures = {"feels_like_c": felt, "humidity_pct": int(humidity), "wind_speed_ms": wind}
+        pulls.append(pull("Alda", at(hours=hour), air, **measures))
+    estimates = feels_like.impute_feels_like(frame(spark, pulls), folder)
+    rows = estimates.drop("city_name").toPandas().astype(float)
+    plain_error = (rows.temperature_c - rows.feels_like_c).abs().mean()
+    assert (rows.predicted_c - rows.feels_like_c).abs().mean() <= plain_error / 5
+
+
 def test_climate_types_are_compact_and_each_city_is_in_its_nearest(spark, large_data):
     result = queries.climate_clusters(spark, large_data)
     climates = f"""
@@ -179,3 +194,11 @@ def test_the_week_ahead_beats_expecting_no_change_and_its_band_holds(spark, larg
     assert sorted(horizons.horizon_days) == list(range(1, 8))
     assert horizons.rmse_c.mean() < horizons.no_change_rmse_c.mean()
     assert horizons.share_in_band.mean() == pytest.approx(0.8, abs=0.1)
+
+
+def test_the_backtest_accounts_for_a_city_that_is_silent_on_the_starting_date(spark):
+    days = {"Steady": range(11), "Patchy": [0, 1, 5]}
+    pulls = [pull(city, at(day), 10) for city, listed in days.items() for day in listed]
+    horizons = seasons.week_ahead_backtest(frame(spark, pulls)).orderBy("horizon_days").collect()
+    counts = [(row.forecast_count, row.unscored_count) for row in horizons]
+    assert counts == [(1, 1)] * 3 + [(2, 0)] + [(1, 1)] * 3

@@ -1,8 +1,9 @@
 """Quality reports on faults that the tests plant. All payloads are made up, some broken."""
 
 import json
+from decimal import Decimal
 
-from skyledger.quality import checks, names, payloads
+from skyledger.quality import checks, names, payloads, repair
 from skyledger.sources.tables import SnapshotTable
 from tests.building import at, frame, place, pull
 from tests.comparing import assert_same_rows, by_key
@@ -42,6 +43,20 @@ def test_names_are_linked_through_chains_of_whole_place_numbers(spark):
     assert groups == dict(Alda="Alda", Bree="Alda", Cael="Alda", Dorn="Dorn", Erle="Erle")
 
 
+def test_place_numbers_of_any_size_and_spelling_link_names(spark):
+    long = "1234567890" * 5
+    same = [(2**63, 2**63), (long, long), (1200, "1.2e3"), (7, "7.00"), (0, "-0.0")]
+    different = [(2**64, 2**64 + 1), (f"9{long}", f"9{long[:-1]}1"), (5, -5), ("1e-1", "1e-1")]
+    pulls = [
+        pull(f"{pair} {side}", at(), raw_payload=f'{{"id": {number}}}')
+        for pair, numbers in enumerate(same + different)
+        for side, number in enumerate(numbers)
+    ]
+    groups = names.identity_groups(frame(spark, pulls)).orderBy("city_name").collect()
+    counts = [(row.name_count, row.place_count) for row in groups[::2]]
+    assert counts == [(2, 1)] * 5 + [(1, 1)] * 3 + [(1, 0)]
+
+
 def test_the_audit_names_the_columns_that_differ(spark):
     payload = json.dumps({"name": "Alda", "main": {"temp": 20.004, "humidity": "high"}})
     pulls = [
@@ -62,3 +77,56 @@ def test_drift_counts_each_path_and_type_once_per_row(spark):
         payloads.schema_drift(frame(spark, pulls)).select("json_path", "json_type", "row_count"),
         [("a[].b", "number", 2), ("a[].b", "string", 1), ("a[]", "null", 1)],
     )
+
+
+def test_drift_takes_as_many_jobs_at_any_depth(spark):
+    def jobs_at(depth: int) -> int:
+        spark.sparkContext.setJobGroup(f"depth {depth}", "counting jobs")
+        deep = pull("Alda", at(), raw_payload='{"a": [' * depth + "true" + "]}" * depth)
+        (leaf,) = payloads.schema_drift(frame(spark, [deep])).collect()
+        assert (leaf.json_path, leaf.json_type) == (".".join(["a[]"] * depth), "boolean")
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"depth {depth}"))
+
+    assert jobs_at(2) == jobs_at(200)
+
+
+def test_repairs_hold_on_their_limits_and_are_final(spark):
+    columns = ["temperature_c", "temp_min_c", "temp_max_c", "wind_speed_ms", "humidity_pct"]
+    cases = [
+        ((183.15, -90, 333.15, 0, 100), (-90, -90, 60, 0, 100, 2)),
+        ((183.14, 60.01, 333.16, -0.01, 101), (None, None, None, None, None, 5)),
+        ((None, 293.15, 5, None, 0), (None, 5, 20, None, 0, 2)),
+        ((1, 9, None, 1, -1), (1, 9, None, 1, None, 1)),
+    ]
+    pulls = [pull("Alda", at(), **dict(zip(columns, values))) for values, _ in cases]
+    repaired = repair.repair_measures(frame(spark, pulls))
+    assert repaired.select(*columns, "repaired_values").collect() == [after for _, after in cases]
+    assert repair.repair_measures(repaired).where("repaired_values > 0").isEmpty()
+
+
+def test_cleaning_joins_spellings_and_sets_undated_rows_aside(spark, warehouse):
+    pulls = [pull("Alda", at(), 10, id=1), pull("ALDA ", at(), None, id=2), pull("Alda", None, id=3)]
+    stored = repair.replace_cleaned(warehouse, frame(spark, pulls))
+    kept = stored.select("id", "city_name", "source_name", "temperature_c")
+    assert_same_rows(kept, [(2, "Alda", "ALDA ", None)])
+    assert_same_rows(warehouse.read(repair.UNDATED_TABLE).select("id"), [(3,)])
+
+
+def test_unlisted_cities_get_the_position_that_most_payloads_state(spark):
+    votes = [
+        *[("Alda", 9, 9, "XB")] * 2,
+        *[("Bree", 90.0001, 0, "XA")] * 4,
+        *[("BREE", 90, -180, country) for country in ("XC", "XB", None)],
+        *[("Bree", 1, 1, "XA")] * 2,
+        *[("Cael", lat, lon, None) for lat, lon in ((2, 0), (1, 5), (1, 4))],
+    ]
+    pulls = [
+        pull(name, None, country_code=code, raw_payload=json.dumps({"coord": {"lat": y, "lon": x}}))
+        for name, y, x, code in votes
+    ]
+    listed = frame(spark, [place("alda", 0.5, 0)], "city_geo")
+    assert sorted(repair.extended_lookup(frame(spark, pulls), listed).collect()) == [
+        ("alda", Decimal("0.5"), 0, "XA", "lookup"),
+        ("bree", 90, -180, "XB", "payload"),
+        ("cael", 1, 4, None, "payload"),
+    ]
