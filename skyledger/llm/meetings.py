@@ -32,7 +32,8 @@ _SMALLEST_CROWD = 64
 def member(doc_id: str, text: str) -> Column:
     """What tells documents apart even if ids repeat. It sorts by id, with missing ids last."""
     rank = F.coalesce(F.col(doc_id).cast("long"), F.lit(_NO_ID))
-    return F.struct(rank.alias("id"), text_key(text).alias("text_key")).alias("member")
+    # With the very type that it has when read from Parquet, a join on it reuses a partitioning.
+    return F.struct(rank, text_key(text)).cast(MEMBER).alias("member")
 
 
 def id_of(member: str) -> Column:
