@@ -59,8 +59,10 @@ def unescape(escaped: Column) -> Column:
     return _replaced(escaped, ("<\\n", "\n"), ("<\\|", "<|"), ("<\\\\", "<\\"))
 
 
-def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> DataFrame:
-    """One row for each `conv_id` of rows (conv_id, turn, role, text).
+def format_conversations(
+    turns: DataFrame, learned_role: str = "assistant", turns_per_part: int | None = None
+) -> DataFrame:
+    """One row for each `conv_id` and `part` of rows (conv_id, turn, role, text).
 
     `formatted` is the rendered conversation. `loss_spans` are the (start, size), in its UTF-8
     bytes from 0, of the texts that `learned_role` says.
@@ -68,13 +70,17 @@ def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> D
     A null role or text is empty. Rows without a turn number come last; tied ones are ordered by
     role and text, and repeated ones are all kept. Rows without `conv_id` form one conversation.
     Other columns are ignored, and no rows give no rows. Turns are rendered and checked where they
-    are read; only joining them, in linear time, needs a conversation in one place.
+    are read; only joining them, in linear time, needs a conversation in one place. It is a single
+    part 0 unless `turns_per_part` cuts it by turn number, which spreads one too long for a row
+    over many tasks; turns without a number then form part null.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    rendered = turns.select("conv_id", "turn", role, text).select(
-        "conv_id", "turn", "role", render_turn(F.col("role"), F.col("text")).alias("rendered")
+    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
+    keys = ["conv_id", "part"]
+    rendered = turns.select("conv_id", part.alias("part"), "turn", role, text).select(
+        *keys, "turn", "role", render_turn(F.col("role"), F.col("text")).alias("rendered")
     )
-    in_order = Window.partitionBy("conv_id").orderBy(
+    in_order = Window.partitionBy(*keys).orderBy(
         F.asc_nulls_last("turn"), "role", parse(F.col("rendered"))[0]["text"]
     )
     size = F.octet_length("rendered")
@@ -86,11 +92,11 @@ def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> D
         (F.col("role") == learned_role).alias("is_learned"),
         "rendered",
     )
-    gathered = rendered.select("conv_id", placed.alias("turn")).groupBy("conv_id")
+    gathered = rendered.select(*keys, placed.alias("turn")).groupBy(*keys)
     learned = F.filter("turns", lambda turn: turn["is_learned"])
     spans = F.transform(learned, lambda turn: turn.dropFields("is_learned", "rendered"))
     return gathered.agg(F.sort_array(F.collect_list("turn")).alias("turns")).select(
-        "conv_id", F.array_join("turns.rendered", "").alias("formatted"), spans.alias("loss_spans")
+        *keys, F.array_join("turns.rendered", "").alias("formatted"), spans.alias("loss_spans")
     )
 
 

@@ -36,7 +36,7 @@ _WINDOWS_AT_ONCE = 512
 _TELLING_ODDS = 100
 _MOST_EVIDENCE = 16
 _ROUNDS, _STEPS_PER_ROUND, _DOCS_PER_CLASS = 5, 50, 16
-_RATE, _EMBEDDING_RATE = 0.03, 0.5
+_RATE, _EMBEDDING_RATE = 0.03, 0.05
 
 
 class _Text(NamedTuple):

@@ -5,6 +5,7 @@ from random import Random
 from pyspark.sql import functions as F
 
 from skyledger.llm import chat
+from tests.comparing import plan_of
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashes
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -32,7 +33,7 @@ def test_text_is_escaped_only_as_far_as_it_must_be(spark):
 
 def test_any_roles_and_texts_come_back_exactly(spark):
     random = Random(10)
-    pieces = ["<|im_start|>", "<|im_end|>", "<", "|", "\\", "n", "\n", "im_end|>", "é😀", "assistant"]
+    pieces = [chat.TURN_START, chat.TURN_END, *"<|\\n\n", "im_end|>", "é😀", "assistant"]
 
     def hostile() -> str:
         return "".join(random.choices(pieces, k=random.randrange(7)))
@@ -52,15 +53,28 @@ def test_any_roles_and_texts_come_back_exactly(spark):
 
 
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
-    rows = [(None, "user", "z"), (1, "user", "b"), (1, "user", "a"), (1, "user", "a"), (0, None, None)]
+    rows = [(None, "user", "z"), *((1, "user", text) for text in "baa"), (0, None, None)]
     (found,) = read_back(table(spark, [(None, *row) for row in rows], TURNS)).values()
     assert list(map(tuple, found.turns)) == [("", ""), *(("user", text) for text in "aabz")]
     assert read_back(table(spark, [], TURNS)) == {}
 
 
+def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark):
+    turns = table(spark, [(1, n, "assistant", f"turn {n}") for n in range(25)], TURNS)
+    parts = sorted(chat.format_conversations(turns, turns_per_part=10).collect())
+    assert [(row.part, len(row.loss_spans)) for row in parts] == [(0, 10), (1, 10), (2, 5)]
+    assert "".join(row.formatted for row in parts) == read_back(turns)[1].formatted
+
+
+def test_formatting_takes_one_shuffle_and_no_python(spark, small_data):
+    turns = spark.read.parquet(f"{small_data}/conversations.parquet")
+    plan = plan_of(chat.format_conversations(turns))
+    assert plan.count("hashpartitioning") == 1 and "Python" not in plan
+
+
 def test_the_parser_marks_what_breaks_the_grammar(spark):
     good = "<|im_start|>user\nhi<|im_end|>\n"
-    texts = ["", f"noise{good}", f"{good}noise", "<|im_start|>user<|im_end|>\n", f"{good}<|im_start|>"]
+    texts = ["", f"noise{good}", f"{good}noise", good.replace("\nhi", ""), f"{good}<|im_start|>"]
     parsed = table(spark, enumerate(texts)).select(chat.parse(F.col("text"))).collect()
     turn = ("user", "hi")
     assert [row[0] for row in parsed] == [[], [None, turn], [None], [None], [turn, None]]

@@ -23,13 +23,13 @@ def brute_force(text: str | None, items) -> tuple[int, list[int], list[str]]:
 
 def leaky_corpus() -> tuple[list, list]:
     random = Random(9)
-    items = [(n, prose(random, size)) for n, size in enumerate([40, 25, 11, 10, 9, 4, 2, 30, 30, 3])]
-    items += [(10, items[0][1]), items[1], (None, prose(random, 12)), (11, None), (12, "?!"), (13, "X")]
+    items = list(enumerate(prose(random, size) for size in (40, 25, 11, 10, 9, 4, 2, 30, 30, 3)))
+    items += [items[1], (None, prose(random, 12)), *enumerate([items[0][1], None, "?!", "X"], 10)]
     texts = [*ODD_TEXTS, prose(random, 40_000) + " " + items[0][1].upper()]
     for _, item in items[:13] * 6:
         words = item.split()
         start = random.randrange(max(len(words) - 8, 1))
-        passage = random.choice([" ", ", ", "-\n"]).join(words[start : start + random.randint(8, 14)])
+        passage = random.choice([" ", ", ", "-\n"]).join(words[start:][: random.randint(8, 14)])
         texts.append(f"{prose(random, random.randrange(3))} {passage} {prose(random, 1)} {passage}")
     # A window must not run from one document into the next.
     halves = items[3][1].split()
@@ -55,7 +55,8 @@ def test_only_contaminated_rows_go(spark):
     docs = with_clashes(table(spark, rows), "n_hit")
     kept = without_contaminated(docs, table(spark, items, ITEMS))
     assert kept.columns == docs.columns
-    assert [row[:2] for row in kept.collect()] == [r for r in rows if not brute_force(r[1], items)[1]]
+    clean = [(doc_id, text) for doc_id, text in rows if not brute_force(text, items)[1]]
+    assert [row[:2] for row in kept.collect()] == clean
 
 
 def test_empty_tables(spark):

@@ -28,7 +28,7 @@ def plain_distance(left: str, right: str) -> int:
     return row[-1]
 
 
-PIECES = st.lists(st.sampled_from(["a", "b", "é", "the same long piece "]), max_size=14).map("".join)
+PIECES = st.lists(st.sampled_from(["a", "b", "é", "one long piece "]), max_size=14).map("".join)
 
 
 @settings(deadline=None, database=None)
@@ -61,7 +61,7 @@ def test_a_fingerprint_depends_on_the_whole_text_and_on_nothing_else(spark):
 def test_nearness_falls_as_edits_add_up(spark):
     random = Random(7)
     texts = [prose(random, 300) for _ in range(80)]
-    rows = [(t, t, mistyped(random, t, 1), mistyped(random, t, 25), prose(random, 300)) for t in texts]
+    rows = [(t, *(mistyped(random, t, n) for n in (0, 1, 25)), prose(random, 300)) for t in texts]
     names = ["same", "few", "many", "other"]
     pairs = table(spark, rows, ", ".join(f"{name} string" for name in ["text", *names]))
     found = compare_texts(pairs, F.col("text"), **{name: F.col(name) for name in names}).collect()

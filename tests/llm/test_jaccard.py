@@ -42,7 +42,7 @@ def brute_force(rows, percent: int = 80) -> Counter:
 def families() -> list[tuple]:
     random = Random(3)
     banner = prose(random, 30)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "One two", "one\n TWO", "one two three", "a a a a a a a", "a a"]
+    texts = [*ODD_TEXTS * 2, "One two", "one\n TWO", "one two three", "a a a a a a a", "a a"]
     for size in (20, 60, 150, 400, 30_000):
         original = prose(random, size)
         texts += [original, original, *(reworded(random, original, n) for n in (1, 1, 2, 4, 9))]

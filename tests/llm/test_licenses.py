@@ -31,7 +31,7 @@ def scanned(spark, texts, *options) -> list:
 
 def test_every_mention_of_a_family_is_found(spark):
     random = Random(18)
-    words = "GNU general-public License cc BY mit apache license, é".split() + ["gnu general public"]
+    words = "GNU/general-public/License/cc/BY/mit/apache/license,/é/gnu general public".split("/")
     texts = [" ".join(random.choices(words, k=random.randrange(30))) for _ in range(300)]
     texts += [*ODD_TEXTS, "under the MIT", "license", prose(random, 200_000) + " CC\nby", "cc by"]
     found = scanned(spark, texts + texts[:5])

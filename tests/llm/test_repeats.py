@@ -30,7 +30,8 @@ def brute_force(texts, length: int = 200) -> list[tuple[list, bytes]]:
 def assert_equals_brute_force(spark, texts, length: int = 200, **options):
     docs = with_clashes(table(spark, enumerate(texts)), "repeated_spans")
     spans = F.col("repeated_spans")
-    found = find_repeats(docs, length, **options).select("doc_id", spans, bytes_outside("text", spans))
+    found = find_repeats(docs, length, **options)
+    found = found.select("doc_id", spans, bytes_outside("text", spans))
     results = [(list(map(tuple, spans)), bytes(kept)) for _, spans, kept in sorted(found.collect())]
     assert results == brute_force(texts, length)
 
@@ -70,7 +71,8 @@ def test_dense_repeats_in_small_pieces_and_ranges_equal_brute_force(spark, lengt
 def test_cut_texts_stay_valid_and_only_emptied_rows_go(spark):
     passage = prose(Random(17), 60)
     # é and © end in the same byte, and é and è begin with the same one.
-    rows = [(1, f"aé{passage}éb"), (None, f"c©{passage}èd"), (3, f" {passage}"), (4, None), (5, " ")]
+    rows = [(1, f"aé{passage}éb"), (None, f"c©{passage}èd"), (3, f" {passage}")]
+    rows += [(4, None), (5, " ")]
     docs = with_clashes(table(spark, rows), "rest", "repeated_spans")
     kept = without_repeats(docs)
     assert kept.columns == docs.columns

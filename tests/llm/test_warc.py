@@ -17,7 +17,8 @@ PAGES = "page_id bigint, url string, html string"
 
 def record(block: bytes, declared: int | None = None) -> bytes:
     size = len(block) if declared is None else declared
-    return b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (size, block)
+    head = b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n" % size
+    return head + block + b"\r\n\r\n"
 
 
 def brute_force(pages, least_bytes: int = 0) -> Counter:
@@ -54,15 +55,16 @@ def test_pages_come_back_from_many_files_and_ranges(spark, tmp_path, compress, l
     nested = (record(b"inner") * 3).decode()
     htmls = [*ODD_TEXTS, *ODD_TEXTS, nested, prose(random, 30_000), *["<p>busy</p>"] * 250]
     pages = [(900 - n, f"http://example.org/{n}", html) for n, html in enumerate(htmls)]
-    pages += [(None, None, "x"), (None, "a b\r\nWARC-Type: é", "only"), *[(1, "u" * 9000, "twice")] * 2]
+    pages += [(None, None, "x"), (None, "a b\r\nWARC-Type: é", "only")]
+    pages += [(1, "u" * 9000, "twice")] * 2
     path = str(tmp_path / "a 100% archive")
     rows = with_clashes(table(spark, pages, PAGES), "payload", "original")
     write_archives(rows, path, compress, least_bytes, file_bytes=40_000)
 
     records = read_archives(spark, path, range_bytes=20_000).collect()
     assert summary(records) == brute_force(pages, least_bytes)
-    responses = {row.headers["warc-record-id"]: row for row in records if row.record_type == "response"}
-    assert {bytes(row.payload).decode() for row in responses.values()} == {p[2] or "" for p in pages}
+    responses = {r.headers["warc-record-id"]: r for r in records if r.record_type == "response"}
+    assert {row.payload.decode() for row in responses.values()} == {p[2] or "" for p in pages}
     for row in records:
         if row.record_type == "revisit":
             assert responses[row.headers["warc-refers-to"]].payload_digest == row.payload_digest
