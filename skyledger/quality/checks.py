@@ -115,6 +115,6 @@ def check_layers(
     ]
     reports = dict(zip(observations, side_by_side(warehouse.spark, steps)))
     reports |= {name: check_mart(mart, MART_KEYS[name], city_geo) for name, mart in marts.items()}
-    named = (report.select(F.lit(name).alias("table_name"), "*") for name, report in reports.items())
+    named = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in reports.items())
     run_passed = F.bool_and("passed").over(Window.partitionBy())
     return reduce(DataFrame.union, named).withColumn("run_passed", run_passed)

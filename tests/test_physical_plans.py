@@ -58,7 +58,8 @@ def test_rows_are_thinned_out_before_they_are_shuffled(spark, small_data):
 
 
 def test_a_sliced_window_scans_the_table_once_and_its_busy_cities_again(spark, awkward_data):
-    scans = re.findall(r"PushedFilters: (.*)", plan_of(marts.temperature_trend(spark, awkward_data)))
+    plan = plan_of(marts.temperature_trend(spark, awkward_data))
+    scans = re.findall(r"PushedFilters: (.*)", plan)
     is_narrowed = [bool(re.search(r"(In|EqualTo)\(city_name", filters)) for filters in scans]
     assert is_narrowed == [False, True]
 

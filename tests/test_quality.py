@@ -105,7 +105,7 @@ def test_repairs_hold_on_their_limits_and_are_final(spark):
 
 
 def test_cleaning_joins_spellings_and_sets_undated_rows_aside(spark, warehouse):
-    pulls = [pull("Alda", at(), 10, id=1), pull("ALDA ", at(), None, id=2), pull("Alda", None, id=3)]
+    pulls = [pull("Alda", at(), 10, id=1), pull("ALDA ", at(), id=2), pull("Alda", None, id=3)]
     stored = repair.replace_cleaned(warehouse, frame(spark, pulls))
     kept = stored.select("id", "city_name", "source_name", "temperature_c")
     assert_same_rows(kept, [(2, "Alda", "ALDA ", None)])

@@ -173,9 +173,9 @@ def test_the_lookup_ignores_case_but_not_blanks_or_accents(run):
 
 
 def test_a_bad_payload_field_leaves_the_others_intact(run):
-    document = {"id": 7, "coord": {"lat": -1.00005, "lon": 1000}, "wind": {"deg": 1.5, "gust": 2.005}}
-    payload = json.dumps(document | {"rain": {"1h": 3}, "visibility": "9", "timezone": -3600})
-    pulls = [pull("A", at(), id=n, raw_payload=text) for n, text in enumerate([payload, payload[:-1]])]
+    nested = {"coord": {"lat": -1.00005, "lon": 1000}, "wind": {"deg": 1.5, "gust": 2.005}}
+    text = json.dumps(nested | {"id": 7, "rain": {"1h": 3}, "visibility": "9", "timezone": -3600})
+    pulls = [pull("A", at(), id=0, raw_payload=text), pull("A", at(), id=1, raw_payload=text[:-1])]
     expected = [(0, "A", 7, -1.0001, None, None, 2.01, 3.0, None, at(0, -1)), (1, "A", *[None] * 8)]
     assert_same_rows(run("payload_field_backfill", pulls), expected)
 
