@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import arrays, meetings
 from skyledger.llm.edits import within_edits
-from skyledger.llm.frames import staged, utf8, with_computed
+from skyledger.llm.frames import concluded, staged, utf8, with_computed
 from skyledger.llm.meetings import MEMBER, Meeting
 
 _SAMPLES_PER_DOUBLING = 32
@@ -84,6 +84,14 @@ def edited_copies(
     Null texts are empty and so equal. Repeated rows are all returned, other columns are ignored,
     and no rows give no rows. A task holds two blocks of about `block_bytes` of text at a time.
     """
+    sample = partial(_bands, bands, band_digits, seed)
+    build = partial(_grouped, docs, percent, sample, seed, block_bytes)
+    return concluded(docs.sparkSession, build, "edited-copies")
+
+
+def _grouped(
+    docs: DataFrame, percent: int, sample: partial, seed: int, block_bytes: int
+) -> DataFrame:
     texts = docs.select("doc_id", meetings.member("doc_id", "text"), "text")
     members = with_fingerprints(texts, seed=seed).withColumn("class", F.col("member.text_key"))
     members = staged(members.drop("text"), "fingerprints")
@@ -92,7 +100,6 @@ def edited_copies(
     )
     classes = staged(classes.withColumn("node", F.monotonically_increasing_id()), "classes")
 
-    sample = partial(_bands, bands, band_digits, seed)
     prints = members.select("class", "fingerprint").dropDuplicates(["class"]).join(classes, "class")
     prints = prints.select("node", "member", "fingerprint")
     banded = with_computed(prints, [F.col("fingerprint")], sample, "bands array<bigint>")

@@ -5,13 +5,14 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from skyledger.llm.arrays import portions
-from skyledger.sources.scratch import stored
+from skyledger.sources.files import Folder
+from skyledger.sources.scratch import new_folder, temporary_folders
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MOST_HOT_KEYS = 10_000
@@ -87,13 +88,25 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
 
     A job of many steps then needs the disk of its largest step, not of all steps together.
     """
+    return _written(rows, new_folder(rows.sparkSession, label))
+
+
+def concluded(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """What `build` returns, `staged`. The tables that it staged on its way are then deleted."""
+    folder = new_folder(spark, label)
+    with temporary_folders():
+        return _written(build(), folder)
+
+
+def _written(rows: DataFrame, folder: Folder) -> DataFrame:
     conf = rows.sparkSession.conf
     before = conf.get(_SHUFFLE_CLEANUP_SETTING)
     conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        return stored(rows, label)
+        rows.write.parquet(folder.path)
     finally:
         conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def join_counted(rows: DataFrame, counted: DataFrame, key: str, how: str = "inner") -> DataFrame:

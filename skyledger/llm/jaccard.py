@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import arrays, meetings
 from skyledger.llm.divide_skip import InvertedIndex, excess
-from skyledger.llm.frames import join_counted, staged, utf8, whole_row, with_computed
+from skyledger.llm.frames import concluded, join_counted, staged, utf8, whole_row, with_computed
 from skyledger.llm.meetings import MEMBER, Meeting
 from skyledger.llm.shingles import private_counts, set_hashes, shingle_sets
 
+_BLOCK_SHINGLES = 2**19
 _MOST_SETS_IN_BLOCK = 1024
 
 
@@ -33,7 +34,7 @@ def jaccard_groups(
     shingle_words: int = 5,
     doc_id: str = "doc_id",
     text: str = "text",
-    block_shingles: int = 2**19,
+    block_shingles: int = _BLOCK_SHINGLES,
 ) -> DataFrame:
     """For each row of `docs`: doc_id, n_shingles, component_id and n_links.
 
@@ -47,24 +48,28 @@ def jaccard_groups(
     has an id; the name is then null. Other columns are ignored, and no rows give no rows. A task
     searches two blocks of about `block_shingles` shingles at a time.
     """
-    grouped = _grouped(docs, percent, shingle_words, doc_id, text, block_shingles)
+    build = partial(_grouped, docs, percent, shingle_words, doc_id, text, block_shingles)
+    grouped = concluded(docs.sparkSession, build, "groups")
     component_id = meetings.id_of("component").alias("component_id")
     return grouped.select("doc_id", "n_shingles", component_id, "n_links")
 
 
-def without_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
+def without_near_duplicates(
+    docs: DataFrame, percent: int = 80, shingle_words: int = 5
+) -> DataFrame:
     """One row of `docs` (doc_id, text, ...), unchanged, from each group of `jaccard_groups`.
 
     It is the one with the smallest id. Of rows with equal id and text, any one stays.
     """
-    grouped = _grouped(docs, percent, shingle_words, "doc_id", "text")
+    build = partial(_grouped, docs, percent, shingle_words, "doc_id", "text", _BLOCK_SHINGLES)
+    grouped = concluded(docs.sparkSession, build, "groups")
     dropped = grouped.where("member != component").select("member").distinct()
     rows = docs.select(whole_row(), meetings.member("doc_id", "text")).dropDuplicates(["member"])
     return rows.join(dropped, "member", "anti").select("row.*")
 
 
 def _grouped(
-    docs: DataFrame, percent: int, size: int, doc_id: str, text: str, block_shingles: int = 2**19
+    docs: DataFrame, percent: int, size: int, doc_id: str, text: str, block_shingles: int
 ) -> DataFrame:
     if not 0 < percent <= 100 or size < 1:
         raise ValueError("percent must be 1 to 100, and a shingle needs at least one word")

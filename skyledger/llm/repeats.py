@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import suffixes
 from skyledger.llm.frames import (
+    concluded,
     join_counted,
     once,
     row_with,
@@ -52,12 +53,14 @@ def find_repeats(
     """
     if length < 8:
         raise ValueError("a repeat must be at least 8 bytes long")
-    pieces = _pieces(docs.select(utf8(text).alias("data")), length, piece_bytes)
-    spans = _copied_pieces(pieces).unionByName(
-        _matched(pieces, length, range_suffixes).withColumn("count", F.lit(1))
-    )
+
+    def spans() -> DataFrame:
+        pieces = _pieces(docs.select(utf8(text).alias("data")), length, piece_bytes)
+        matched = _matched(pieces, length, range_suffixes).withColumn("count", F.lit(1))
+        return _merged(_copied_pieces(pieces).unionByName(matched))
+
     rows = docs.select(whole_row(), text_key(text).alias("text_key"))
-    found = join_counted(rows, staged(_merged(spans), "spans"), "text_key", "left")
+    found = join_counted(rows, concluded(docs.sparkSession, spans, "spans"), "text_key", "left")
     return row_with(found, repeated_spans=F.coalesce("spans", F.array().cast(_SPANS)))
 
 
