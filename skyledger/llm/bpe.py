@@ -39,7 +39,9 @@ _FEWEST_WORDS_IN_STEP = 16
 class Vocabulary:
     """A byte-level BPE tokenizer: how it cuts a text into words, its merges and its tokens.
 
-    Raises `ValueError` for a file that asks for a step which is not supported.
+    Letters, cases and accents follow the Unicode tables of Python and `regex`, so characters of
+    the last few Unicode versions may be split otherwise than by another implementation. Raises
+    `ValueError` for a file that asks for a step which is not supported.
     """
 
     def __init__(self, spec: dict):

@@ -110,11 +110,11 @@ def _written(rows: DataFrame, folder: Folder) -> DataFrame:
 
 
 def join_counted(rows: DataFrame, counted: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join `rows` with a staged table that has one row per key and the key's `count` in `rows`.
+    """Join `rows` with a table that has one row per key, with the key's `count` in `rows`.
 
     A fixed number of the most frequent keys are broadcast, so their rows stay where they are.
-    Each key that is shuffled has few rows, or at most a ten-thousandth of all. `rows` are read
-    twice, and should be cheap to compute.
+    Each key that is shuffled has few rows, or at most a ten-thousandth of all. So `counted` may
+    leave out only rare keys. Both sides are read twice, and should be cheap to compute.
     """
     hot = counted.where(F.col("count") >= _LEAST_HOT_ROWS)
     hot = F.broadcast(hot.orderBy(F.desc("count"), key).limit(_MOST_HOT_KEYS))

@@ -59,8 +59,11 @@ def find_repeats(
         matched = _matched(pieces, length, range_suffixes).withColumn("count", F.lit(1))
         return _merged(_copied_pieces(pieces).unionByName(matched))
 
-    rows = docs.select(whole_row(), text_key(text).alias("text_key"))
+    # Short texts were not counted, and one of them may be very frequent, so they skip the join.
+    is_long = F.octet_length(utf8(text)) >= length
+    rows = docs.where(is_long).select(whole_row(), text_key(text).alias("text_key"))
     found = join_counted(rows, concluded(docs.sparkSession, spans, "spans"), "text_key", "left")
+    found = found.unionByName(docs.where(~is_long).select(whole_row()), allowMissingColumns=True)
     return row_with(found, repeated_spans=F.coalesce("spans", F.array().cast(_SPANS)))
 
 

@@ -71,10 +71,9 @@ def write_archives(
         utf8("html").alias("payload"),
         text_key("html").alias("key"),
     )
-    has_id = F.col("page_id").isNotNull()
+    can_be_revisited = F.isnotnull("page_id") & (F.octet_length("payload") >= least_revisit_bytes)
     originals = (
-        pages.where(F.octet_length("payload") >= least_revisit_bytes)
-        .select("key", F.when(has_id, F.struct("page_id", "url")).alias("page"))
+        pages.select("key", F.when(can_be_revisited, F.struct("page_id", "url")).alias("page"))
         .groupBy("key")
         .agg(F.min("page").alias("original"), F.count("*").alias("count"))
         .where("count > 1")
