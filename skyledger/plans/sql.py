@@ -114,14 +114,15 @@ DAILY_RUN_RESTART = f"""{WITH_GROWN_SOURCE}
 
 def _mart_checks(name: str) -> str:
     return f"""(
+        WITH mart AS {_on_source(_MARTS[name][0])}
         SELECT check_name, checked_rows, failed_rows, failed_rows = 0 AS passed
         FROM (SELECT count(*) AS checked_rows,
                      count(*) - count(DISTINCT row({", ".join(MART_KEYS[name])})) AS repeated_key,
-                     count(*) FILTER (is_incomplete) AS missing_value,
+                     count(*) - (SELECT count(*) FROM mart WHERE COLUMNS(*) IS NOT NULL)
+                         AS missing_value,
                      count(*) FILTER (lower(city_name) NOT IN (SELECT city_key FROM city_geo))
                          AS unknown_city
-              FROM (SELECT *, list_bool_or([UNPACK(COLUMNS(*) IS NULL)]) AS is_incomplete
-                    FROM {_on_source(_MARTS[name][0])}))
+              FROM mart)
         UNPIVOT (failed_rows FOR check_name IN (repeated_key, missing_value, unknown_city)))"""
 
 
