@@ -1,9 +1,9 @@
 """Bringing together the rows that share a token, without forming pairs.
 
-The least row that has a token leads it, and each row goes to the leaders of its tokens. Similar
-rows share most tokens, so a row travels to only a few *meetings*, and any two rows with a common
-token attend the same one. A meeting too large for a task is cut into blocks, and each pair of
-blocks is a task of its own.
+The least row that has a token leads it, and hands it on to the least leader of its own tokens.
+Each row goes to the leaders of its tokens. Similar rows share most tokens, so a row mostly travels
+to a single *meeting*, and any two rows with a common token attend the same one. A meeting too
+large for a task is cut into blocks, and each pair of blocks is a task of its own.
 
 That would be quadratic for a *crowd* of near copies. So crowds are found first, in linear work,
 and blocks of one crowd, whose rows are known to belong together, do not meet each other.
@@ -45,7 +45,14 @@ def with_leaders(rows: DataFrame, tokens: DataFrame) -> DataFrame:
     """Those `rows` that share one of their `tokens` (node, token), with their sorted `leaders`."""
     leaders = tokens.groupBy("token").agg(F.min("node").alias("leader"), _count())
     led = join_counted(tokens, staged(leaders.where("count > 1"), "leaders"), "token")
-    per_node = led.groupBy("node").agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
+    led = staged(led.select("node", "leader").distinct(), "followers")
+
+    followed = led.selectExpr("leader", "leader as least", "1 as followers")
+    following = led.selectExpr("node", "leader", "0")
+    handed = followed.union(following).groupBy("leader")
+    handed = handed.agg(F.min("least").alias("least"), F.sum("followers").alias("count"))
+    led = join_counted(led, staged(handed.where("count > 0"), "leaders"), "leader")
+    per_node = led.groupBy("node").agg(F.sort_array(F.collect_set("least")).alias("leaders"))
     return staged(rows.join(per_node, "node"), "led")
 
 
