@@ -20,19 +20,21 @@ def join_lookup(
     split_by: Sequence[str],
     how: str = "inner",
     like: DataFrame | None = None,
+    least_rows: int | None = None,
 ) -> DataFrame:
     """Join `rows` with a `lookup` that has at most one row per key.
 
     The lookup grows with the number of keys, so it is computed once and measured. A small one is
     broadcast, and `rows` are not shuffled at all. Otherwise both sides are shuffled, and the rows
-    of each large key are split along `split_by` over many tasks. Where `rows` are costly, the
-    large keys can be found in a cheaper frame `like` them.
+    of each large key are split along `split_by` over many tasks, as by `Slices`. Where `rows` are
+    costly, the large keys can be found in a cheaper frame `like` them.
     """
     lookup = checkpoint(lookup)
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     if _bytes_as_json(lookup) <= limit:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return Slices(rows if like is None else like, keys, split_by).join(rows, lookup, how)
+    slices = Slices(rows if like is None else like, keys, split_by, least_rows)
+    return slices.join(rows, lookup, how)
 
 
 def _bytes_as_json(rows: DataFrame) -> int:
