@@ -93,15 +93,16 @@ def _grouped(
     docs: DataFrame, percent: int, sample: partial, seed: int, block_bytes: int
 ) -> DataFrame:
     texts = docs.select("doc_id", meetings.member("doc_id", "text"), "text")
-    members = with_fingerprints(texts, seed=seed).withColumn("class", F.col("member.text_key"))
-    members = staged(members.drop("text"), "fingerprints")
-    classes = members.groupBy("class").agg(
-        F.min("member").alias("member"), F.count("*").alias("count")
+    texts = texts.withColumn("class", F.col("member.text_key"))
+    classes = with_fingerprints(texts, seed=seed).groupBy("class")
+    classes = classes.agg(
+        F.min("member").alias("member"),
+        F.count("*").alias("count"),
+        F.first("fingerprint").alias("fingerprint"),
     )
     classes = staged(classes.withColumn("node", F.monotonically_increasing_id()), "classes")
 
-    prints = members.select("class", "fingerprint").dropDuplicates(["class"]).join(classes, "class")
-    prints = prints.select("node", "member", "fingerprint")
+    prints = classes.select("node", "member", "fingerprint")
     banded = with_computed(prints, [F.col("fingerprint")], sample, "bands array<bigint>")
     led = meetings.with_leaders(prints, banded.select("node", F.explode("bands").alias("token")))
 
@@ -112,7 +113,8 @@ def _grouped(
     schema = f"member {MEMBER}, root {MEMBER}"
     forest = meetings.meet(candidates, partial(_verify, percent, sample), schema)
     forest = forest.unionByName(meetings.crowd_forest(candidates).select("member", "root"))
-    return meetings.with_components(members, classes.drop("node"), forest).select(
+    classes = classes.drop("node", "fingerprint")
+    return meetings.with_components(texts.drop("text"), classes, forest).select(
         "doc_id", "member.text_key", meetings.id_of("component").alias("group_id")
     )
 
