@@ -115,7 +115,8 @@ def _hopeful_sets(texts: DataFrame, classes: DataFrame, percent: int, size: int)
         hashes, offsets = shingle_sets(portion, size)
         return [arrays.lists(offsets, hashes.view(np.int64))]
 
-    private = private_counts(texts, size, classes.agg(F.sum("n_shingles")).first()[0] or 0)
+    total = classes.agg(F.sum("n_shingles")).first()[0] or 0
+    private = private_counts(texts, size, percent, total)
     shared = F.col("n_shingles") - F.zeroifnull("n_private")
     hopeful = (
         classes.select("member", "n_shingles", "class.set_hash", F.col("count").alias("copies"))

@@ -50,12 +50,17 @@ def set_hashes(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])[offsets])
 
 
-def private_counts(texts: DataFrame, size: int, total: int) -> DataFrame:
-    """For each `set_hash` among `texts` (text): `n_private`, its shingles that no other set has.
+def private_counts(texts: DataFrame, size: int, percent: int, total: int) -> DataFrame:
+    """For each `set_hash` among `texts` (text): `n_private`, shingles that it alone puts forward.
+
+    A set needs an overlap of T, `percent` of its size, with a similar one. The lowest fifth of the
+    hashes that they share lies, in either set, among all but the highest four fifths of T, so only
+    those are put forward. A set with more than its size less T private ones is similar to none.
 
     `total` is the number of shingles in all distinct sets. Within a bucket shingles go by 32 bits
     of their hash, so a count may be slightly too low, but never too high.
     """
+    total = _put_forward(total, percent)
     buckets = max(task_count(texts.sparkSession), -(-total // _ENTRIES_PER_BUCKET))
 
     def count_per_owner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,23 +75,31 @@ def private_counts(texts: DataFrame, size: int, total: int) -> DataFrame:
     def by_bucket(rows: DataFrame, work: Callable, schema: str) -> DataFrame:
         return rows.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(work, schema)
 
-    claims = texts.select("text").mapInArrow(partial(_claims, size, buckets), _PACKED)
+    claims = texts.select("text").mapInArrow(partial(_claims, size, percent, buckets), _PACKED)
     counts = by_bucket(claims, count_per_owner, _PACKED)
     return by_bucket(counts, add_up, "set_hash bigint, n_private bigint")
 
 
-def _claims(size: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _put_forward(sizes: int | np.ndarray, percent: int) -> int | np.ndarray:
+    return sizes - (sizes * percent + 99) // 100 * 4 // 5
+
+
+def _claims(
+    size: int, percent: int, buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Each shingle of a few megabytes of text once, with the one set that has it there, if any."""
     for batch in batches:
         texts = batch["text"]
         for portion in arrays.portions(pc.binary_length(texts).to_numpy(), _PORTION_BYTES):
             hashes, offsets = shingle_sets(texts[portion], size)
-            owners = np.repeat(set_hashes(hashes, offsets), np.diff(offsets))
-            yield _dealt(*_sole_owners(hashes, owners), np.uint32, buckets)
+            counts = _put_forward(np.diff(offsets), percent)
+            owners = np.repeat(set_hashes(hashes, offsets), counts)
+            lowest = arrays.mix(hashes[arrays.ranges(offsets[:-1], counts)])
+            yield _dealt(*_sole_owners(lowest, owners), np.uint32, buckets)
 
 
 def _sole_owners(keys: np.ndarray, owners: np.ndarray) -> _Entries:
-    """Each key once, with its owner or `_SHARED`. The order stays, as runs of one owner compress."""
+    """Each key once, with its owner or `_SHARED`. The order stays, as runs of owners compress."""
     order = np.argsort(keys)
     runs, sorted_owners = arrays.run_offsets(keys[order])[:-1], owners[order]
     is_sole = np.minimum.reduceat(sorted_owners, runs) == np.maximum.reduceat(sorted_owners, runs)
