@@ -34,6 +34,7 @@ _NO_MERGE = 2**62
 _POSITION_BITS = 32
 _POSITION_MASK = 2**_POSITION_BITS - 1
 _FEWEST_WORDS_IN_STEP = 16
+_PORTION_BYTES = 2**21
 
 
 class Vocabulary:
@@ -102,7 +103,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
     bytes that are not UTF-8 read as U+FFFD. Every row, repeated or not, gives one row.
     """
     compute = partial(_encode_texts, vocabulary)
-    return with_computed(docs, [utf8(text)], compute, "token_ids array<int>", 2**21)
+    return with_computed(docs, [utf8(text)], compute, "token_ids array<int>", _PORTION_BYTES)
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
@@ -115,6 +116,17 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids"
     return with_computed(docs, [ids], partial(_decode_lists, vocabulary), "decoded string", 2**18)
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """`encode` and then `decode`, in one Python worker per task instead of two."""
+
+    def both(texts: pa.Array) -> list:
+        (ids,) = _encode_texts(vocabulary, texts)
+        return [ids, *_decode_lists(vocabulary, ids)]
+
+    schema = "token_ids array<int>, decoded string"
+    return with_computed(docs, [utf8(text)], both, schema, _PORTION_BYTES)
+
+
 def _steps(section: dict | None) -> list[dict]:
     if section and section["type"] == "Sequence":
         return section.get("normalizers") or section.get("pretokenizers") or []

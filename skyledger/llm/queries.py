@@ -58,9 +58,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_report(docs: DataFrame) -> DataFrame:
     """Encode and decode `docs`: doc_id, n_tokens, ids_sha256, decoded_sha256 and token_ids."""
-    vocabulary = bpe.Vocabulary.load()
-    encoded = bpe.encode(docs, vocabulary).select("doc_id", "token_ids")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(docs, bpe.Vocabulary.load()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _digest_of_list(F.col("token_ids").cast("array<string>"), " ").alias("ids_sha256"),

@@ -39,7 +39,7 @@ def find_repeats(
     length: int = 200,
     text: str = "text",
     piece_bytes: int = 2**16,
-    range_suffixes: int = 100_000,
+    range_suffixes: int = 50_000,
 ) -> DataFrame:
     """`docs` with `repeated_spans`, which replaces any column of that name.
 
