@@ -5,8 +5,8 @@ have equal fingerprints, and neighbouring windows mostly share theirs, so a text
 and yet no shared window can be missed. The documents' fingerprints are joined with the
 benchmark's, and each hit is extended to the windows that chose it and compared word by word.
 
-The benchmark travels to the documents, which are not shuffled. It is measured first; one too
-large for a task is split into blocks, and the documents pass each block in turn.
+The benchmark is measured first. A small one travels to the documents, which are not shuffled. A
+larger one is joined with them by shuffles in `winnowing`, with the same result.
 """
 
 from functools import partial
@@ -20,13 +20,22 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import arrays
 from skyledger.llm.arrays import NOT_ALPHANUMERIC, Words, split_words
-from skyledger.llm.frames import staged, utf8, whole_row, with_computed
+from skyledger.llm.frames import (
+    concluded,
+    join_salted,
+    row_with,
+    text_key,
+    utf8,
+    whole_row,
+    with_computed,
+)
+from skyledger.llm.winnowing import shared_windows, windows_of, winnow
 
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _RESULT = f"n_words bigint, n_hit bigint, hit_spans {_SPANS}, item_ids array<string>"
 
 
-class _Windows(NamedTuple):
+class _Postings(NamedTuple):
     """The benchmark's distinct windows of one length, in the order of their hashes."""
 
     length: int
@@ -37,12 +46,12 @@ class _Windows(NamedTuple):
     items: np.ndarray
 
 
-class _Block(NamedTuple):
-    """What a task knows of a block of benchmark items."""
+class _Index(NamedTuple):
+    """A whole benchmark in the memory of a task."""
 
     item_ids: list[str | None]
     words: np.ndarray
-    windows: list[_Windows]
+    windows: list[_Postings]
 
 
 def find_contamination(
@@ -50,7 +59,7 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = 10,
     text: str = "text",
-    block_bytes: int = 16 * 2**20,
+    broadcast_bytes: int = 16 * 2**20,
 ) -> DataFrame:
     """`docs` with what they share with the `benchmark` items (item_id, text).
 
@@ -65,22 +74,16 @@ def find_contamination(
 
     A null text has no words. An item without an id hits words but is not listed, and items with
     one id count once. Every row of `docs`, repeated or not, gives one row; an empty benchmark
-    hits nothing. About `block_bytes` of benchmark text are held in memory at a time.
+    hits nothing. A benchmark of more than `broadcast_bytes` is never gathered in one place.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
     items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text")).distinct()
-    size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
-    block_count = -(-size // block_bytes)
-    block_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(block_count))
-
-    so_far = [F.array().cast(_SPANS), F.array().cast("array<string>")]
-    for number in range(block_count):
-        block = _index(items.where(block_of_item == number).toArrow(), window)
-        docs = staged(docs, "contamination") if number else docs
-        docs = with_computed(docs, [utf8(text), *so_far], partial(_scan, block), _RESULT)
-        so_far = [F.col("hit_spans"), F.col("item_ids")]
-    return docs
+    size = items.agg(F.sum(F.octet_length(F.concat_ws("", "item_id", "text")) + 16)).first()[0]
+    if (size or 0) > broadcast_bytes:
+        return _by_shuffles(docs, items, window, text)
+    index = _index(items.toArrow(), window)
+    return with_computed(docs, [utf8(text)], partial(_scan, index), _RESULT)
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -89,39 +92,37 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10
     return found.where("n_hit = 0").select("row.*")
 
 
-def _winnow(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The fingerprints of a word sequence, and the offsets of the windows that chose each."""
-    gram = (length + 1) // 2
-    least = arrays.sliding_minimum(arrays.gram_hashes(words, gram), length - gram + 1)
-    offsets = arrays.run_offsets(least)
-    return least[offsets[:-1]], offsets
+def _by_shuffles(docs: DataFrame, items: DataFrame, window: int, text: str) -> DataFrame:
+    key = text_key(text).alias("text_key")
+    texts = docs.select(key, utf8(text).alias("text"))
+    search = partial(shared_windows, texts.dropDuplicates(["text_key"]), items, window)
+    found, copies = concluded(docs.sparkSession, search, "hits"), texts.groupBy("text_key").count()
+    rows = join_salted(docs.select(whole_row(), key), found, copies, "text_key", "left")
+    hits = (F.coalesce(name, F.array()) for name in ("spans", "item_ids"))
+    rows = with_computed(rows, [utf8(F.col("row")[text]), *hits], _merge, _RESULT)
+    added = ("n_words", "n_hit", "hit_spans", "item_ids")
+    return row_with(rows, **{name: F.col(name) for name in added})
 
 
-def _index(items: pa.Table, window: int) -> _Block:
+def _index(items: pa.Table, window: int) -> _Index:
     words = split_words(items["text"].combine_chunks(), NOT_ALPHANUMERIC)
-    counts = np.diff(words.offsets)
-    lengths = np.minimum(counts, window)
+    lengths = np.minimum(np.diff(words.offsets), window)
     windows = []
     for length in np.unique(lengths[lengths > 0]).tolist():
-        chosen = np.flatnonzero(lengths == length)
-        starts = arrays.ranges(words.offsets[chosen], counts[chosen] - length + 1)
-        owners = np.repeat(chosen, counts[chosen] - length + 1)
-        fingerprints, offsets = _winnow(words.hashes, length)
-        fingerprints = pd.Index(np.unique(np.repeat(fingerprints, np.diff(offsets))[starts]))
-
-        hashes = arrays.gram_hashes(words.hashes, length)[starts]
+        owners, starts, _, fingerprints, hashes = windows_of(words, length, lengths == length)
         order = np.argsort(hashes, kind="stable")
         order = order[arrays.run_offsets(hashes[order], owners[order])[:-1]]
         offsets = arrays.run_offsets(hashes[order])
         firsts = order[offsets[:-1]]
         places = (array.astype(np.int32) for array in (starts[firsts], offsets, owners[order]))
-        windows.append(_Windows(length, fingerprints, hashes[firsts], *places))
-    return _Block(items["item_id"].to_pylist(), words.hashes, windows)
+        fingerprints = pd.Index(np.unique(fingerprints))
+        windows.append(_Postings(length, fingerprints, hashes[firsts], *places))
+    return _Index(items["item_id"].to_pylist(), words.hashes, windows)
 
 
-def _occurrences(block: _Block, windows: _Windows, words: Words) -> tuple[np.ndarray, ...]:
+def _occurrences(index: _Index, windows: _Postings, words: Words) -> tuple[np.ndarray, ...]:
     """For each occurrence of one of `windows`: its first word, its document and the window."""
-    fingerprints, offsets = _winnow(words.hashes, windows.length)
+    fingerprints, offsets = winnow(words.hashes, windows.length)
     hits = np.flatnonzero(windows.fingerprints.get_indexer(fingerprints) >= 0)
     starts = arrays.ranges(offsets[hits], np.diff(offsets)[hits])
 
@@ -129,7 +130,7 @@ def _occurrences(block: _Block, windows: _Windows, words: Words) -> tuple[np.nda
     docs = np.searchsorted(words.offsets, starts, "right") - 1
     is_equal = (found >= 0) & (starts + windows.length <= words.offsets[docs + 1])
     for shift in range(windows.length):
-        is_equal &= words.hashes[starts + shift] == block.words[windows.starts[found] + shift]
+        is_equal &= words.hashes[starts + shift] == index.words[windows.starts[found] + shift]
     return starts[is_equal], docs[is_equal], found[is_equal]
 
 
@@ -137,25 +138,33 @@ def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
     return np.divmod(np.unique(left * 2**32 + right), 2**32)
 
 
-def _scan(block: _Block, texts: pa.Array, spans: pa.Array, item_ids: pa.Array) -> list:
-    """Add the hits of one block to the `spans` and `item_ids` that earlier blocks found."""
+def _scan(index: _Index, texts: pa.Array) -> list:
+    """The `_RESULT` of looking texts up in a benchmark."""
     words = split_words(texts, NOT_ALPHANUMERIC)
-    is_hit = np.zeros(len(words.hashes), bool)
-    begins, ends = (field.to_numpy() for field in spans.flatten().flatten())
-    firsts = np.repeat(words.offsets[:-1], spans.value_lengths().to_numpy())
-    is_hit[arrays.ranges(firsts + begins, ends - begins)] = True
-    listed = [set(ids) for ids in item_ids.to_pylist()]
-
-    for windows in block.windows:
-        starts, docs, found = _occurrences(block, windows, words)
+    is_hit, listed = np.zeros(len(words.hashes), bool), [set() for _ in range(len(texts))]
+    for windows in index.windows:
+        starts, docs, found = _occurrences(index, windows, words)
         for shift in range(windows.length):
             is_hit[starts + shift] = True
         docs, found = _distinct_pairs(docs, found)
         counts = windows.item_offsets[found + 1] - windows.item_offsets[found]
         items = windows.items[arrays.ranges(windows.item_offsets[found], counts)]
         for doc, item in zip(*_distinct_pairs(np.repeat(docs, counts), items)):
-            listed[doc].add(block.item_ids[item])
+            listed[doc].add(index.item_ids[item])
+    return _result(words, is_hit, listed)
+
+
+def _merge(texts: pa.Array, spans: pa.Array, item_ids: pa.Array) -> list:
+    """The `_RESULT` of texts whose hits are known."""
+    words = split_words(texts, NOT_ALPHANUMERIC)
+    is_hit = np.zeros(len(words.hashes), bool)
+    begins, ends = (field.to_numpy() for field in spans.flatten().flatten())
+    firsts = np.repeat(words.offsets[:-1], spans.value_lengths().to_numpy())
+    is_hit[arrays.ranges(firsts + begins, ends - begins)] = True
+    return _result(words, is_hit, [set(ids) for ids in item_ids.to_pylist()])
+
 
+def _result(words: Words, is_hit: np.ndarray, listed: list[set]) -> list:
     hit = np.flatnonzero(is_hit)
     docs = np.searchsorted(words.offsets, hit, "right") - 1
     runs = arrays.run_offsets(docs, hit - np.arange(len(hit)))
@@ -164,7 +173,7 @@ def _scan(block: _Block, texts: pa.Array, spans: pa.Array, item_ids: pa.Array) -
     spans = pa.StructArray.from_arrays([begins, begins + np.diff(runs)], ["start", "end"])
     return [
         np.diff(words.offsets),
-        np.bincount(docs, minlength=len(texts)),
-        arrays.lists(np.searchsorted(owners, np.arange(len(texts) + 1)), spans),
+        np.bincount(docs, minlength=len(listed)),
+        arrays.lists(np.searchsorted(owners, np.arange(len(listed) + 1)), spans),
         [sorted(ids - {None}) for ids in listed],
     ]

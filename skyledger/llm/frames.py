@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from skyledger.llm.arrays import portions
+from skyledger.operators.parallelism import task_count
 from skyledger.sources.files import Folder
 from skyledger.sources.scratch import new_folder, temporary_folders
 
@@ -116,6 +117,30 @@ def join_counted(rows: DataFrame, counted: DataFrame, key: str, how: str = "inne
     Each key that is shuffled has few rows, or at most a ten-thousandth of all. So `counted` may
     leave out only rare keys. Both sides are read twice, and should be cheap to compute.
     """
-    hot = counted.where(F.col("count") >= _LEAST_HOT_ROWS)
-    hot = F.broadcast(hot.orderBy(F.desc("count"), key).limit(_MOST_HOT_KEYS))
+    hot = F.broadcast(_hot_keys(counted, key))
     return rows.join(hot, key, "anti").join(counted, key, how).unionByName(rows.join(hot, key))
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, counted: DataFrame, key: str, how: str = "inner"
+) -> DataFrame:
+    """Join `rows` with a `lookup` whose rows, one per key, may be too wide to broadcast.
+
+    `counted` has each key's `count` in `rows`. The rows of a frequent key are dealt over many
+    tasks by the partition that they come from, and each of those tasks gets its `lookup` row.
+    """
+    shares = F.least(F.ceil(F.col("count") / _LEAST_HOT_ROWS), F.lit(task_count(rows.sparkSession)))
+    hot = F.broadcast(staged(_hot_keys(counted, key).select(key, shares.alias("salts")), "salts"))
+    salts = F.coalesce("salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, key, "left").withColumn("salt", salt).drop("salts")
+
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    dealt = salted(rows, F.spark_partition_id() % salts)
+    return dealt.join(repeated, [key, "salt"], how).drop("salt")
+
+
+def _hot_keys(counted: DataFrame, key: str) -> DataFrame:
+    hot = counted.where(F.col("count") >= _LEAST_HOT_ROWS)
+    return hot.orderBy(F.desc("count"), key).limit(_MOST_HOT_KEYS)

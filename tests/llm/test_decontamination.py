@@ -37,11 +37,12 @@ def leaky_corpus() -> tuple[list, list]:
     return [*enumerate(texts), (None, items[2][1]), (None, items[2][1])], items
 
 
-@pytest.mark.parametrize("block_bytes", [2**20, 700])
-def test_hits_equal_brute_force(spark, block_bytes):
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 700])
+def test_hits_equal_brute_force(spark, broadcast_bytes):
     rows, items = leaky_corpus()
     docs = with_clashes(table(spark, rows), "hit_spans", "item_ids").coalesce(1)
-    found = find_contamination(docs, table(spark, items, ITEMS), block_bytes=block_bytes).collect()
+    benchmark = table(spark, items, ITEMS)
+    found = find_contamination(docs, benchmark, broadcast_bytes=broadcast_bytes).collect()
     assert len(found) == len(rows)
     for row in found:
         hit = [word for span in row.hit_spans for word in range(*span)]
@@ -63,3 +64,26 @@ def test_empty_tables(spark):
     docs, items = table(spark, [(1, "a b")]), table(spark, [(1, "a")], ITEMS)
     assert find_contamination(docs, items.limit(0)).first()[2:] == (2, 0, [], [])
     assert find_contamination(docs.limit(0), items).collect() == []
+
+
+def test_frequent_texts_and_passages_give_the_same_hits_when_shuffled(spark):
+    random = Random(21)
+    passage = prose(random, 14)
+    items = [(n, f"{passage} {prose(random, n % 7)}") for n in range(40)]
+    benchmark = table(spark, [*items, (None, "no id"), (40, None)], ITEMS)
+    texts = [f"{prose(random, 9)} {passage} {prose(random, 9)}" for _ in range(450)]
+    rows = [*enumerate(texts + ODD_TEXTS), *[(None, f"No id, {items[6][1]}")] * 450]
+    docs = with_clashes(table(spark, rows).repartition(5), "salt", "hash", "item_ids")
+    broadcast, shuffled = (
+        find_contamination(docs, benchmark, broadcast_bytes=limit) for limit in (2**20, 0)
+    )
+    assert shuffled.dtypes == broadcast.dtypes
+    assert sorted(map(repr, shuffled.collect())) == sorted(map(repr, broadcast.collect()))
+    assert broadcast.where("size(item_ids) = 40").count() == 900
+
+
+@pytest.mark.parametrize("rows, item", [([], "some words"), ([(1, "some words")], "...")])
+def test_a_side_without_words_has_no_hits_when_shuffled(spark, rows, item):
+    benchmark = table(spark, [(1, item)], ITEMS)
+    found = find_contamination(table(spark, rows), benchmark, broadcast_bytes=0)
+    assert [row[2:] for row in found.collect()] == [(2, 0, [], [])] * len(rows)
