@@ -1,14 +1,16 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder with
-the `documents`, `labels` and `benchmark` tables. All but the last return documents again.
+the `documents`, `labels` and `benchmark` tables. All but the last return documents again, with
+any extra columns as they came, whatever their names. Texts of any length are read whole, no row
+goes for having a null, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.decontamination import without_contaminated
-from skyledger.llm.frames import staged
+from skyledger.llm.frames import concluded, staged
 from skyledger.llm.jaccard import without_near_duplicates
 from skyledger.llm.queries import TOXIC_FROM, read_table, token_report, toxicity_model
 from skyledger.llm.repeats import without_repeats
@@ -16,28 +18,45 @@ from skyledger.llm.toxicity import without_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model trained on the folder's labels finds toxic. Empty texts stay."""
+    """Drop what a model trained on the folder's labels finds toxic.
+
+    Null and empty texts stay. Only the text decides, so repeated rows stay or go together.
+    """
     return without_toxic(docs, toxicity_model(spark, sf_dir), TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of copies and near copies, and repeated rows once."""
+    """Keep the smallest id of each group of copies and near copies, and repeated rows once.
+
+    Null and empty texts are copies of nothing. Rows without an id rank last, and a tie of ids goes
+    to the text with the smaller SHA-256.
+    """
     return without_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all passages of 200 bytes that occur twice, and drop texts that held nothing else."""
+    """Cut out all passages of 200 bytes that occur twice, and drop texts that held nothing else.
+
+    Null, empty and shorter texts stay as they are, and repeated rows repeat each other. `n_chars`
+    becomes the length of what is left, unless the text is null.
+    """
     n_chars = F.coalesce(F.length("text").cast("long"), "n_chars")
     return without_repeats(docs).withColumn("n_chars", n_chars)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share ten words in a row with a benchmark item, or a shorter item."""
+    """Drop documents that share ten words in a row with a benchmark item, or a shorter item.
+
+    Null and empty texts stay, as all do if there are no items. Repeated rows stay or go together.
+    """
     return without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with digests of them and of what they decode to."""
+    """Each document's token ids, with digests of them and of what they decode to.
+
+    Null and empty texts have no ids. Each row, repeated or not, gives one; extra columns go.
+    """
     return token_report(docs)
 
 
@@ -51,8 +70,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, storing each one's result as Parquet for the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to `documents`, storing each one's result as Parquet for the next.
+
+    Only the last result is left in the shared folder.
+    """
+    *filters, (last_name, last_stage) = STAGES
+
+    def all_stages() -> DataFrame:
+        docs = read_table(spark, sf_dir, "documents")
+        for name, stage in filters:
+            docs = staged(stage(spark, docs, sf_dir), name)
+        return last_stage(spark, docs, sf_dir)
+
+    return concluded(spark, all_stages, last_name)

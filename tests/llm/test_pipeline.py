@@ -1,12 +1,14 @@
 """The pipeline on a made-up corpus with one planted case for each stage."""
 
+from collections import Counter
 from random import Random
 
 import pytest
 
 import corpus_pipeline
 from skyledger.llm import bpe
-from tests.llm.corpus import prose, reworded, table
+from skyledger.sources.scratch import shared_folder
+from tests.llm.corpus import ODD_TEXTS, prose, reworded, table, with_clashes
 from tests.llm.test_decontamination import ITEMS
 from tests.llm.test_toxicity import LABELS, insulting
 
@@ -58,7 +60,24 @@ def test_each_stage_removes_its_own_case_and_leaves_the_rest(spark, folder):
     assert dict(tokens.collect()) == dict(expected) and tokens.count() == len(texts)
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_keeps_clean_odd_rows_and_clashing_columns(spark, folder, name, stage):
+    texts = [*enumerate([*ODD_TEXTS, prose(Random(20), 60_000)]), (None, None), (3, "x")]
+    data = write_corpus(spark, folder, texts, [(None, None)], [(None, None), (1, "not there")])
+    docs = spark.read.parquet(f"{data}/documents.parquet")
+    docs = with_clashes(docs, "score", "n_hit", "rest", "repeated_spans", "token_ids", "decoded")
+    result = stage(spark, docs, data)
+    if name == "tokenization":
+        docs, result = docs.select("doc_id"), result.select("doc_id")
+    expected = docs.distinct() if name == "near_duplicates" else docs
+    assert result.columns == docs.columns
+    assert Counter(result.collect()) == Counter(expected.collect())
+
+
 @pytest.mark.parametrize("texts", [[], [(None, None)]])
-def test_a_run_on_empty_tables_ends_well(spark, folder, texts):
+def test_a_run_on_empty_tables_ends_well_and_leaves_only_its_result(spark, folder, texts):
+    before = set(shared_folder(spark).names())
     tokens = corpus_pipeline.run(spark, write_corpus(spark, folder, texts, [], []))
     assert [row.n_tokens for row in tokens.collect()] == [0] * len(texts)
+    left = set(shared_folder(spark).names()) - before
+    assert [name.split("-")[0] for name in left] == ["tokenization"]
