@@ -9,8 +9,11 @@ windows, so no amount of harmless text can hide a toxic passage.
 Training takes a bounded sample to the application. Scoring works row by row and shuffles nothing.
 """
 
+import ctypes
+import platform
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +35,7 @@ _FEATURES = len(_PREFIX_BYTES) + 2
 _EMBEDDING_SHAPE = (2**15, 4)
 _HIDDEN_UNITS = 8
 _WINDOWS_AT_ONCE = 512
+_WORDS_AT_ONCE = 2**17
 # How many times likelier a telling feature is taken to be in toxic text than in clean text.
 _TELLING_ODDS = 100
 _MOST_EVIDENCE = 16
@@ -94,7 +98,10 @@ def train_toxicity(
     marked = staged(marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")
     prior = marked.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
     sample = _sample(docs, marked, max_rows // 2, max_bytes // 2)
-    return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), prior, seed)
+    model = fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), prior, seed)
+    del sample
+    _release_memory()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -112,6 +119,13 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> Da
     return scored.where(F.col("score") < threshold).select("row.*")
 
 
+def _release_memory() -> None:
+    """Hand freed memory back, which the allocators would keep for the rest of the application."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _sample(docs: DataFrame, marked: DataFrame, class_rows: int, class_bytes: int) -> pa.Table:
     def first_of_each_class(rows: DataFrame) -> DataFrame:
         toxic, clean = (rows.where(kind).orderBy("rank") for kind in ("toxic", "not toxic"))
@@ -159,7 +173,8 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, prior: float, seed: int = 0) -> T
         if lap:
             suspicion = _logits(weights, _vectors(evidence, slots, embeddings), windows)
         else:
-            suspicion = np.append((evidence**2).sum(0), np.float32(0))[windows].max(0)
+            strength = np.append((evidence**2).sum(0), np.float32(0))
+            suspicion = reduce(np.maximum, (strength[row] for row in windows))
         worst = _worst(suspicion, owners)
         firsts = np.searchsorted(owners[worst], np.arange(len(texts) + 1))
         for _ in range(_STEPS_PER_ROUND):
@@ -182,21 +197,21 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, prior: float, seed: int = 0) -> T
 
 
 def _read(texts: pa.Array) -> _Text:
-    hashes, counts, features = [np.empty(0, np.uint64)], [np.empty(0, int)], []
+    codes, counts = [np.empty(0, np.int32)], [np.empty(0, int)]
+    features = np.empty((_FEATURES, 0), np.uint64)
     for portion in arrays.portions(np.diff(arrays.packed(texts)[1]), 2**20):
         words = arrays.split_words(texts[portion], arrays.NOT_ALPHANUMERIC)
-        firsts = np.flatnonzero(~pd.Index(words.hashes).duplicated())
+        known = features.shape[1]
+        numbers = pd.factorize(np.append(features[0], words.hashes))[0][known:]
+        firsts = np.flatnonzero((numbers >= known) & ~pd.Index(numbers).duplicated())
         starts, sizes, eight = words.starts[firsts], words.sizes[firsts], arrays.octets(words.data)
         grams = [eight[starts] & arrays.LOW_BYTES[np.minimum(sizes, n)] for n in _PREFIX_BYTES]
         last = np.minimum(sizes, _SUFFIX_BYTES)
         grams.append(eight[starts + sizes - last] & arrays.LOW_BYTES[last])
-        features.append(np.array([words.hashes[firsts], *map(arrays.mix, grams)]))
-        hashes.append(words.hashes)
+        features = np.hstack([features, [words.hashes[firsts], *map(arrays.mix, grams)]])
+        codes.append(numbers.astype(np.int32))
         counts.append(np.diff(words.offsets))
-    features = np.hstack([np.empty((_FEATURES, 0), np.uint64), *features])
-    features = features[:, ~pd.Index(features[0]).duplicated()]
-    codes = pd.Index(features[0]).get_indexer(np.concatenate(hashes)).astype(np.int32)
-    return _Text(codes, arrays.offsets_of(np.concatenate(counts)), features)
+    return _Text(np.concatenate(codes), arrays.offsets_of(np.concatenate(counts)), features)
 
 
 def _evidence(text: _Text, is_toxic: np.ndarray) -> Iterator[tuple]:
@@ -205,20 +220,23 @@ def _evidence(text: _Text, is_toxic: np.ndarray) -> Iterator[tuple]:
     Evidence is the log of how much better "telling" than "neutral" explains the numbers of toxic
     and of clean texts that hold a feature.
     """
-    owners = np.repeat(np.arange(len(is_toxic), dtype=np.int32), np.diff(text.offsets))
-    share = is_toxic[owners].mean()
+    sizes = np.diff(text.offsets)
+    share = sizes[is_toxic].sum() / sizes.sum()
     per_clean = -np.log(1 + share * (_TELLING_ODDS - 1))
     per_toxic = per_clean + np.log(_TELLING_ODDS)
+    per_text = np.where(is_toxic, per_toxic, per_clean)
 
     def scaled(log_ratios: np.ndarray) -> np.ndarray:
         return (2 * np.clip(log_ratios / _MOST_EVIDENCE, 0, 1)).astype(np.float32)
 
     for features in text.features:
         numbers, hashes = pd.factorize(features)
-        pairs = numbers[text.codes] * len(is_toxic) + owners
-        pairs.sort()
-        held, holders = np.divmod(pairs[np.append(True, pairs[1:] != pairs[:-1])], len(is_toxic))
-        total = np.bincount(held, np.where(is_toxic, per_toxic, per_clean)[holders])
+        total = np.zeros(len(hashes))
+        for some in arrays.portions(sizes, _WORDS_AT_ONCE):
+            codes = text.codes[text.offsets[some.start] : text.offsets[some.stop]]
+            owners = np.repeat(np.arange(some.start, some.stop), sizes[some])
+            held, holders = np.divmod(pd.unique(numbers[codes] * len(sizes) + owners), len(sizes))
+            np.add.at(total, held, per_text[holders])
         known = pd.Series(scaled(total[total > 0]), hashes[total > 0])
         yield known, scaled(total - per_clean)[numbers], scaled(total - per_toxic)[numbers]
 
@@ -244,11 +262,11 @@ def _windows(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     # The first and last windows jut out by half, so that every word is in exactly two.
     starts = offsets[owners] + _STRIDE * arrays.ranges(np.full(len(sizes), -1), counts)
     low, high, padded = offsets[owners], offsets[owners + 1], np.append(codes, np.int32(-1))
-    rows = [
-        padded[np.where((low <= places) & (places < high), places, -1)]
-        for places in (starts + shift for shift in range(WINDOW_WORDS))
-    ]
-    return np.array(rows), owners
+    windows = np.empty((WINDOW_WORDS, len(starts)), np.int32)
+    for shift in range(WINDOW_WORDS):
+        places = starts + shift
+        windows[shift] = padded[np.where((low <= places) & (places < high), places, -1)]
+    return windows, owners
 
 
 def _logits(weights: gru.Weights, vectors: np.ndarray, windows: np.ndarray) -> np.ndarray:
