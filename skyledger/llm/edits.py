@@ -1,7 +1,18 @@
 """Deciding exactly whether two texts are within some edit distance."""
 
+from collections import defaultdict
+
+import numpy as np
+
+from skyledger.llm import arrays
+
 _ANCHOR = 12
 _REACH = 512
+_END_PIECE = 32
+# For fewer or longer texts, greedy alignments are cheaper than one pass over them all.
+_FEWEST_AT_ONCE = 4
+_LONGEST_AT_ONCE = 2048
+_BITS_AT_ONCE = 2**17
 
 
 def within_edits(left: str, right: str, limit: int) -> bool:
@@ -15,6 +26,27 @@ def within_edits(left: str, right: str, limit: int) -> bool:
     return _greedy_cost(left, right) <= limit or edit_distance(left, right) <= limit
 
 
+def each_within_edits(text: str, others: list[str], limits: np.ndarray) -> np.ndarray:
+    """`within_edits` of `text` and each of `others`, which has its own limit.
+
+    Texts with a long common passage are all doubtful pairs. Equal beginnings and endings do not
+    change the distance and are skipped, and what is left of many texts is compared in one pass.
+    """
+    found, by_ends = np.zeros(len(others), bool), defaultdict(list)
+    for number, other in enumerate(others):
+        if abs(len(text) - len(other)) <= limits[number]:
+            by_ends[_common_ends(text, other)].append(number)
+    for (head, tail), numbers in by_ends.items():
+        own = text[head : len(text) - tail]
+        rests = [others[number][head : len(others[number]) - tail] for number in numbers]
+        if len(rests) < _FEWEST_AT_ONCE or len(own) > _LONGEST_AT_ONCE:
+            found[numbers] = [within_edits(own, *pair) for pair in zip(rests, limits[numbers])]
+            continue
+        for part in arrays.portions(np.array([len(rest) for rest in rests]), _BITS_AT_ONCE):
+            found[numbers[part]] = _edit_distances(own, rests[part]) <= limits[numbers[part]]
+    return found
+
+
 def edit_distance(left: str, right: str) -> int:
     """The Levenshtein distance, a column of the table at a time in bit vectors (Myers, 1999)."""
     places: dict[str, int] = {}
@@ -31,6 +63,47 @@ def edit_distance(left: str, right: str) -> int:
     return len(right) + rises.bit_count() - falls.bit_count()
 
 
+def _edit_distances(text: str, others: list[str]) -> np.ndarray:
+    """`edit_distance` to each of `others`, side by side with a spare bit that stops carries."""
+    offsets = arrays.offsets_of(np.array([len(other) + 1 for other in others]))
+    codes = np.frombuffer(" ".join([*others, ""]).encode("utf-32-le"), "<u4")
+    is_used = np.ones(len(codes), bool)
+    is_used[offsets[1:] - 1] = False
+    every, firsts = _as_number(is_used), _as_number(np.roll(~is_used, 1))
+    places = {character: _as_number(codes == ord(character)) & every for character in set(text)}
+    rises, falls = every, 0
+    for character in text:
+        equal = places[character] | falls
+        level = ((equal & rises) + rises ^ rises) | equal
+        grows = (falls | every ^ (level | rises)) << 1 | firsts
+        shrinks = (level & rises) << 1
+        rises, falls = (shrinks | every ^ (level | grows)) & every, level & grows & every
+    changes = _as_bits(rises, len(codes)) - _as_bits(falls, len(codes))
+    return len(text) + np.add.reduceat(changes, offsets[:-1], dtype=np.int64)
+
+
+def _as_number(bits: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+
+def _as_bits(number: int, count: int) -> np.ndarray:
+    data = np.frombuffer(number.to_bytes(count // 8 + 1, "little"), np.uint8)
+    return np.unpackbits(data, count=count, bitorder="little").view(np.int8)
+
+
+def _common_ends(left: str, right: str) -> tuple[int, int]:
+    """How far two texts begin and end alike, in whole pieces so that similar pairs agree."""
+    head, tail, room = 0, 0, min(len(left), len(right)) - _END_PIECE
+    while head <= room and right.startswith(left[head : head + _END_PIECE], head):
+        head += _END_PIECE
+    while head + tail <= room:
+        piece = slice(-tail - _END_PIECE, -tail or None)
+        if left[piece] != right[piece]:
+            break
+        tail += _END_PIECE
+    return head, tail
+
+
 def _greedy_cost(left: str, right: str) -> int:
     """The cost of one alignment, found by looking for each short piece of `left` close ahead."""
     cost = done = matched = 0

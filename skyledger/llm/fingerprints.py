@@ -6,8 +6,12 @@ edit has put out of step drift until they meet again, and then stay together, so
 few differing places: edit distance becomes Hamming distance.
 
 A fingerprint samples four bits of the output at fixed steps, 32 for each doubling of the length,
-so it spans a whole text of any size in a few hundred hex digits. Bands of sampled digits then
-bring likely copies together, and their true edit distance is verified.
+so it spans a whole text of any size in a few hundred hex digits.
+
+One walk may never make up for a new header or a few new words. So copies are sought with many
+short walks, each with coins of its own, that start at anchors which the content chooses all over
+the text. Bands of their samples bring likely copies together, and their true edit distance is
+verified.
 """
 
 from collections.abc import Iterator
@@ -20,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm import arrays, meetings
-from skyledger.llm.edits import within_edits
+from skyledger.llm.edits import each_within_edits
 from skyledger.llm.frames import concluded, staged, utf8, with_computed
 from skyledger.llm.meetings import MEMBER, Meeting
 
@@ -31,7 +35,10 @@ _HEX_DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 _FEWEST_WALKS_IN_STEP = 24
 # All texts of a portion walk together, so a step is cheaper the more there are.
 _PORTION_BYTES = 2**25
-_SCALE_STEP = 8
+_QUARTERS = 4
+# Characters in an anchor, steps between two samples, and the length below which a text uses them.
+# A short text has few long stretches without an edit, so it gets finer bands as well.
+_SCALES = ((8, 3, np.inf), (4, 1, 200), (2, 0, 25))
 _MOST_TEXTS_IN_BLOCK = 1024
 
 
@@ -69,56 +76,65 @@ def compare_texts(rows: DataFrame, text: Column, seed: int = 0, **others: Column
 def edited_copies(
     docs: DataFrame,
     percent: int = 80,
-    bands: int = 12,
+    bands: int = 64,
     band_digits: int = 14,
     seed: int = 0,
     block_bytes: int = 2**22,
 ) -> DataFrame:
     """For each row of `docs` (doc_id, text): its doc_id, text_key and `group_id`.
 
-    Two texts link if they are equal, or if their fingerprints agree on one of `bands` samples of
-    `band_digits` digits and their edit distance leaves `percent` of the longer text untouched.
+    Two texts link if they are equal, or if their anchored walks agree on one of `bands` samples of
+    `band_digits` places and their edit distance leaves `percent` of the longer text untouched.
     `group_id` is the smallest id that links lead to, or null if none of those rows has an id.
-    No link is false, but a copy is the likelier to be missed the more edits it has.
+    No link is false, but a copy is the likelier to be missed the fewer unedited stretches it has.
 
     Null texts are empty and so equal. Repeated rows are all returned, other columns are ignored,
     and no rows give no rows. A task holds two blocks of about `block_bytes` of text at a time.
     """
     sample = partial(_bands, bands, band_digits, seed)
-    build = partial(_grouped, docs, percent, sample, seed, block_bytes)
+    build = partial(_grouped, docs, percent, sample, block_bytes)
     return concluded(docs.sparkSession, build, "edited-copies")
 
 
-def _grouped(
-    docs: DataFrame, percent: int, sample: partial, seed: int, block_bytes: int
-) -> DataFrame:
+def _grouped(docs: DataFrame, percent: int, sample: partial, block_bytes: int) -> DataFrame:
     texts = docs.select("doc_id", meetings.member("doc_id", "text"), "text")
     texts = texts.withColumn("class", F.col("member.text_key"))
-    classes = with_fingerprints(texts, seed=seed).groupBy("class")
-    classes = classes.agg(
-        F.min("member").alias("member"),
-        F.count("*").alias("count"),
-        F.first("fingerprint").alias("fingerprint"),
-    )
-    classes = staged(classes.withColumn("node", F.monotonically_increasing_id()), "classes")
-
-    prints = classes.select("node", "member", "fingerprint")
-    banded = with_computed(prints, [F.col("fingerprint")], sample, "bands array<bigint>")
-    led = meetings.with_leaders(prints, banded.select("node", F.explode("bands").alias("token")))
+    # The bands of all texts leave the disk before the texts themselves are shuffled.
+    classes = concluded(docs.sparkSession, partial(_classes, texts, sample), "classes")
+    led = classes.where("leaders is not null").select("node", "member", "leaders")
 
     load = F.greatest(F.octet_length("text") / block_bytes, F.lit(1 / _MOST_TEXTS_IN_BLOCK))
     candidates = texts.select("member", utf8("text").alias("text")).dropDuplicates(["member"])
-    candidates = staged(candidates.join(led, "member").withColumn("load", load), "candidates")
-    candidates = meetings.with_crowds(candidates, partial(_crowd, percent, sample))
+    candidates = _with_bands(candidates.join(led, "member"), sample)
+    candidates = staged(candidates.withColumn("load", load), "candidates")
+    candidates = meetings.with_crowds(candidates, partial(_crowd, percent))
     schema = f"member {MEMBER}, root {MEMBER}"
-    forest = meetings.meet(candidates, partial(_verify, percent, sample), schema)
+    forest = meetings.meet(candidates, partial(_verify, percent), schema)
     forest = forest.unionByName(meetings.crowd_forest(candidates).select("member", "root"))
-    classes = classes.drop("node", "fingerprint")
+    classes = classes.drop("node", "leaders")
     return meetings.with_components(texts.drop("text"), classes, forest).select(
         "doc_id", "member.text_key", meetings.id_of("component").alias("group_id")
     )
 
 
+def _classes(texts: DataFrame, sample: partial) -> DataFrame:
+    """A row for each class of equal texts, with its `leaders` if it shares a band."""
+    classes = _with_bands(texts.withColumn("text", utf8("text")), sample).groupBy("class")
+    classes = classes.agg(
+        F.min("member").alias("member"),
+        F.count("*").alias("count"),
+        F.first("bands").alias("bands"),
+    )
+    classes = staged(classes.withColumn("node", F.monotonically_increasing_id()), "bands")
+    tokens = classes.select("node", F.explode("bands").alias("token"))
+    led = meetings.with_leaders(classes.select("node"), tokens)
+    return classes.drop("bands").join(led, "node", "left")
+
+
+def _with_bands(rows: DataFrame, sample: partial) -> DataFrame:
+    return with_computed(rows, [F.col("text")], sample, "bands array<bigint>")
+
+
 def _random(seed: int, purpose: int, *shape: int) -> np.ndarray:
     """Random 64-bit numbers that are the same on every machine and with every NumPy."""
     origin = arrays.gram_hashes(np.array([seed + 1, purpose], np.uint64), 2)
@@ -187,61 +203,111 @@ def _likeness(left: pa.Array, right: pa.Array) -> np.ndarray:
     return np.where(longer > 0, np.clip(steps / np.maximum(totals, 1), 0, 1), 1.0)
 
 
-def _bands(bands: int, band_digits: int, seed: int, prints: pa.Array) -> list[pa.Array]:
-    """Hashes of digits drawn from the last two doublings of each fingerprint.
+def _anchors(grams: np.ndarray, sizes: np.ndarray, walks: int, seed: int) -> np.ndarray:
+    """For consecutive stretches of `sizes` grams, none empty, the gram where each walk starts.
 
-    These are three quarters of the text, so a common first or last line makes no candidates. The
-    end is rounded down to two scales, of which texts of similar length have one in common.
+    The range of hashes is cut into an arc for each walk, which takes the least hash in its arc, or
+    else in the next arc that has one. An edit thus moves no anchor but those that it touches.
     """
-    digits, offsets = arrays.packed(prints)
-    scales = np.diff(offsets) // _SCALE_STEP
-    rows = np.repeat(np.arange(len(prints)), np.minimum(scales, 2))
-    ends = _SCALE_STEP * (scales[rows] - arrays.ranges(0 * scales, np.minimum(scales, 2)))
-    reach = np.minimum(ends, 2 * _SAMPLES_PER_DOUBLING)[:, None]
-
-    hashes = arrays.mix((ends[:, None] * bands + np.arange(bands)).astype(np.uint64))
-    for stratum, draws in enumerate(_random(seed, 1, band_digits, bands) % np.uint64(1024)):
-        back = (stratum * 1024 + draws.astype(np.int64)) * reach // (band_digits * 1024)
-        hashes = arrays.mix(hashes + digits[(offsets[rows] + ends - 1)[:, None] - back])
-    sizes = np.minimum(scales, 2) * bands
-    return [arrays.lists(arrays.offsets_of(sizes), hashes.ravel().view(np.int64))]
+    hashes = arrays.mix(grams + _random(seed, 1, 1))
+    cells = np.repeat(np.arange(len(sizes)) * walks, sizes)
+    cells += ((hashes >> np.uint64(32)) * np.uint64(walks) >> np.uint64(32)).view(np.int64)
+    ranks = hashes << np.uint64(32) | np.arange(len(grams), dtype=np.uint64)
+    least = np.full((len(sizes), walks), arrays.LOW_BYTES[8])
+    np.minimum.at(least.ravel(), cells, ranks)
+
+    arcs = np.where(np.tile(least < arrays.LOW_BYTES[8], 2), np.arange(2 * walks), 2 * walks)
+    arcs = np.minimum.accumulate(arcs[:, ::-1], axis=1)[:, ::-1][:, :walks] % walks
+    return (np.take_along_axis(least, arcs, 1) & arrays.LOW_BYTES[4]).astype(np.int64)
+
+
+def _anchored_walks(
+    texts: pa.Array, walks: int, samples: int, width: int, spacing: int, seed: int
+) -> np.ndarray:
+    """By text, quarter and walk: a hash of an anchor and of the samples on the way from there."""
+    characters = _characters(texts)
+    ends = np.flatnonzero(characters == _END)
+    lengths = np.diff(ends, prepend=-1) - 1
+    # Walks from the very end would see next to nothing, and so agree for unrelated texts.
+    room = np.maximum(lengths - width - samples * spacing // 2, 0) + 1
+    cuts = (ends - lengths)[:, None] + room[:, None] * np.arange(_QUARTERS + 1) // _QUARTERS
+    sizes = np.maximum(np.diff(cuts), 1)
+    starts = arrays.ranges(cuts[:, :-1].ravel(), sizes.ravel())
+    grams = arrays.octets(characters.tobytes())[starts]
+    grams &= np.repeat(arrays.LOW_BYTES[np.minimum(lengths, width)], sizes.sum(axis=1))
+    anchors = _anchors(grams, sizes.ravel(), walks, seed).reshape(-1, _QUARTERS, walks)
+
+    hashes, own = arrays.mix(grams[anchors]), np.arange(walks)
+    places = np.minimum(starts[anchors] + width - 1, ends[:, None, None])
+    coins = (_random(seed, 0, samples, spacing, walks, 256) & np.uint64(1)).astype(np.uint8)
+    coins[..., _END] = 0
+    for steps in coins:
+        for step in steps:
+            places += step[own, characters[places]]
+        hashes = arrays.mix(hashes + characters[places])
+    return hashes
+
+
+def _bands(bands: int, band_digits: int, seed: int, texts: pa.Array) -> list[pa.Array]:
+    """For each text and each of its scales, `bands` hashes of two anchored walks each.
+
+    The two start in quarters that do not touch, so a common line alone makes no candidates.
+    """
+    lengths = np.diff(np.flatnonzero(_characters(texts) == _END), prepend=-1) - 1
+    walks, samples = (bands + 1) // 2, (band_digits + 1) // 2
+    in_scale = lengths[:, None] < [below for _, _, below in _SCALES]
+    hashes = np.tile(_random(seed, 1, len(_SCALES), bands), (len(texts), 1, 1))
+    for scale in np.flatnonzero(in_scale.any(axis=0)):
+        rows, (width, spacing, _) = in_scale[:, scale], _SCALES[scale]
+        walked = _anchored_walks(texts.filter(rows), walks, samples, width, spacing, seed)
+        for half in np.split(walked.reshape(len(walked), -1), 2, axis=1):
+            hashes[rows, scale] = arrays.mix(hashes[rows, scale] + half[:, :bands])
+    offsets = arrays.offsets_of(in_scale.sum(axis=1) * bands)
+    return [arrays.lists(offsets, hashes[in_scale].ravel().view(np.int64))]
 
 
 class _Texts:
     """The candidates in one task: which share a band, and which are really copies."""
 
-    def __init__(self, table: pa.Table, percent: int, sample: partial):
+    def __init__(self, table: pa.Table, percent: int):
         self._texts = [data.decode(errors="replace") for data in table["text"].to_pylist()]
+        self._sizes = np.array([len(text) for text in self._texts])
         self._percent = percent
-        (bands,) = sample(table["fingerprint"].combine_chunks())
-        self._bands, self._offsets = bands.values.to_numpy(), bands.offsets.to_numpy()
-        self._owners = arrays.owners_of(self._offsets)
+        self._bands, self._offsets = arrays.flattened(table["bands"])
+        order = np.argsort(self._bands)
+        self._sorted, self._owners = self._bands[order], arrays.owners_of(self._offsets)[order]
 
     def sharing_a_band(self, row: int) -> np.ndarray:
-        own = np.sort(self._bands[self._offsets[row] : self._offsets[row + 1]])
-        return np.unique(self._owners[arrays.find(own, self._bands) >= 0])
+        own = self._bands[self._offsets[row] : self._offsets[row + 1]]
+        starts, ends = (np.searchsorted(self._sorted, own, side) for side in ("left", "right"))
+        return np.flatnonzero(np.bincount(self._owners[arrays.ranges(starts, ends - starts)]))
 
-    def are_copies(self, row: int, other: int) -> bool:
-        left, right = self._texts[row], self._texts[other]
-        return within_edits(left, right, max(len(left), len(right)) * (100 - self._percent) // 100)
+    def copies_among(self, row: int, others: np.ndarray) -> np.ndarray:
+        limits = np.maximum(self._sizes[row], self._sizes[others]) * (100 - self._percent) // 100
+        texts = [self._texts[other] for other in others]
+        return others[each_within_edits(self._texts[row], texts, limits)]
 
 
-def _crowd(percent: int, sample: partial, block: pa.Table) -> tuple[int, np.ndarray]:
+def _crowd(percent: int, block: pa.Table) -> tuple[int, np.ndarray]:
     """The texts that link with the block's leader."""
-    texts, leader = _Texts(block, percent, sample), block["leader"][0].as_py()
+    texts, leader = _Texts(block, percent), block["leader"][0].as_py()
     belongs = np.zeros(len(block), bool)
     for row in np.flatnonzero(block["node"].to_numpy() == leader):
-        for other in texts.sharing_a_band(row):
-            belongs[other] = texts.are_copies(row, other)
+        belongs[texts.copies_among(row, texts.sharing_a_band(row))] = True
     return leader, belongs
 
 
-def _verify(percent: int, sample: partial, table: pa.Table) -> pa.Table:
-    meeting, texts = Meeting(table), _Texts(table, percent, sample)
+def _verify(percent: int, table: pa.Table) -> pa.Table:
+    meeting, texts = Meeting(table), _Texts(table, percent)
     for seeker in meeting.seekers:
         is_wanted = meeting.partners(seeker) & (meeting.roots != meeting.roots[seeker])
-        others = texts.sharing_a_band(seeker) if is_wanted.any() else ()
-        for other in filter(is_wanted.__getitem__, others):
-            if meeting.roots[other] != meeting.roots[seeker] and texts.are_copies(seeker, other):
-                meeting.link(seeker, np.array([other]))
+        if not is_wanted.any():
+            continue
+        others = texts.sharing_a_band(seeker)
+        others, batch = others[is_wanted[others]], 1
+        # One link settles a whole group, so the batches start small.
+        while len(others):
+            meeting.link(seeker, texts.copies_among(seeker, others[:batch]))
+            others, batch = others[batch:], 8 * batch
+            others = others[meeting.roots[others] != meeting.roots[seeker]]
     return meeting.forest()

@@ -1,14 +1,16 @@
 from collections import Counter
+from itertools import combinations
 from random import Random
 from statistics import mean
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from skyledger.llm.edits import edit_distance, within_edits
+from skyledger.llm.edits import each_within_edits, edit_distance, within_edits
 from skyledger.llm.fingerprints import compare_texts, edited_copies, with_fingerprints
-from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashes
+from tests.llm.corpus import ODD_TEXTS, prose, reworded, table, with_clashes
 
 
 def mistyped(random: Random, text: str, edits: int) -> str:
@@ -40,6 +42,15 @@ def test_verification_is_exact_at_the_limit(left, right):
     assert not within_edits(left, right, distance - 1)
 
 
+@settings(deadline=None, database=None)
+@given(PIECES, st.lists(PIECES, max_size=9), st.sampled_from(["", "ab" * 35]))
+def test_verification_of_many_texts_at_once_is_exact_at_the_limit(text, others, frame):
+    distances = np.array([plain_distance(text, other) for other in others])
+    text, *others = (frame + middle + frame for middle in (text, *others))
+    assert each_within_edits(text, others, distances).all()
+    assert not each_within_edits(text, others, distances - 1).any()
+
+
 def test_a_fingerprint_depends_on_the_whole_text_and_on_nothing_else(spark):
     random = Random(6)
     long = prose(random, 60_000)
@@ -93,5 +104,45 @@ def test_edited_copies_are_grouped_and_nothing_else_is(spark):
     assert rest == {(500, 500): 1, (501, 500): 1, (502, 502): 2, (None, 502): 1, (None, None): 1}
 
 
+def test_reworded_and_shifted_copies_are_found_up_to_the_limit(spark):
+    random = Random(9)
+    # The texts and their edits are made up for the test.
+    # Each kind has so many words, of which so many are changed, under a new header of so many.
+    kinds = [(200, 8, 0), (200, 34, 0), (200, 0, 8), (200, 0, 42), (200, 16, 20), (12, 1, 1)]
+    pairs = []
+    for kind in kinds * 40:
+        words, changes, header = kind
+        text = prose(random, words)
+        copy = f"{prose(random, header)}\n{reworded(random, text, changes)}".lstrip()
+        pairs.append((kind, text, copy))
+    rows = enumerate(text for _, *texts in pairs for text in texts)
+    groups = {row.doc_id: row.group_id for row in edited_copies(table(spark, rows)).collect()}
+
+    found = {kind: [] for kind in kinds}
+    for number, (kind, text, copy) in enumerate(pairs):
+        assert groups[2 * number] == 2 * number
+        if edit_distance(text, copy) <= max(len(text), len(copy)) // 5:
+            found[kind].append(groups[2 * number + 1] == 2 * number)
+        else:
+            assert groups[2 * number + 1] == 2 * number + 1
+    recalls = {kind: mean(hits) for kind, hits in found.items()}
+    assert min(recalls.values()) >= 0.9, recalls
+
+
+def test_texts_with_a_common_passage_are_grouped_as_by_comparing_all_pairs(spark):
+    random = Random(10)
+    passage = prose(random, 60)
+    texts = [f"{prose(random, random.randint(5, 35))} {passage}" for _ in range(70)]
+    expected = list(range(len(texts)))
+    for (one, left), (other, right) in combinations(enumerate(texts), 2):
+        if edit_distance(left, right) <= max(len(left), len(right)) // 5:
+            joined = expected[one], expected[other]
+            expected = [min(joined) if group in joined else group for group in expected]
+    assert 1 < len(set(expected)) < len(texts)
+
+    found = edited_copies(table(spark, enumerate(texts)), block_bytes=10_000).collect()
+    assert {row.doc_id: row.group_id for row in found} == dict(enumerate(expected))
+
+
 def test_an_empty_table_has_no_copies(spark):
     assert edited_copies(table(spark, [])).collect() == []
