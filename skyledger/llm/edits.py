@@ -1,6 +1,7 @@
 """Deciding exactly whether two texts are within some edit distance."""
 
 from collections import defaultdict
+from itertools import starmap
 
 import numpy as np
 
@@ -9,28 +10,27 @@ from skyledger.llm import arrays
 _ANCHOR = 12
 _REACH = 512
 _END_PIECE = 32
-# For fewer or longer texts, greedy alignments are cheaper than one pass over them all.
+# For fewer or longer texts, greedy alignments are worth a try before one pass over them all.
 _FEWEST_AT_ONCE = 4
 _LONGEST_AT_ONCE = 2048
 _BITS_AT_ONCE = 2**17
+# After so many columns of the table of distances, the cells that are over the limit are dropped.
+_STRIP = 128
+# For fewer characters in all, the whole tables cost less than keeping track of those cells.
+_FEWEST_IN_BAND = 512
 
 
 def within_edits(left: str, right: str, limit: int) -> bool:
-    """Whether `limit` insertions, deletions and replacements can turn one text into the other.
-
-    Near copies are settled in linear time by a greedy alignment; only doubtful pairs pay for the
-    exact distance.
-    """
-    if abs(len(left) - len(right)) > limit:
-        return False
-    return _greedy_cost(left, right) <= limit or edit_distance(left, right) <= limit
+    """Whether `limit` insertions, deletions and replacements can turn one text into the other."""
+    return bool(each_within_edits(left, [right], np.array([limit]))[0])
 
 
 def each_within_edits(text: str, others: list[str], limits: np.ndarray) -> np.ndarray:
     """`within_edits` of `text` and each of `others`, which has its own limit.
 
-    Texts with a long common passage are all doubtful pairs. Equal beginnings and endings do not
-    change the distance and are skipped, and what is left of many texts is compared in one pass.
+    Equal beginnings and endings do not change the distance and are skipped. Near copies are settled
+    in linear time by a greedy alignment. Doubtful pairs, such as texts with common lines, are
+    compared many in one pass, and each only until it is sure to be over its limit.
     """
     found, by_ends = np.zeros(len(others), bool), defaultdict(list)
     for number, other in enumerate(others):
@@ -38,12 +38,16 @@ def each_within_edits(text: str, others: list[str], limits: np.ndarray) -> np.nd
             by_ends[_common_ends(text, other)].append(number)
     for (head, tail), numbers in by_ends.items():
         own = text[head : len(text) - tail]
-        rests = [others[number][head : len(others[number]) - tail] for number in numbers]
+        rests = {number: others[number][head : len(others[number]) - tail] for number in numbers}
         if len(rests) < _FEWEST_AT_ONCE or len(own) > _LONGEST_AT_ONCE:
-            found[numbers] = [within_edits(own, *pair) for pair in zip(rests, limits[numbers])]
+            found[numbers] = [_aligns_greedily(own, rests[n], int(limits[n])) for n in numbers]
+            numbers = [number for number in numbers if not found[number]]
+        if sum(len(rests[number]) for number in numbers) < _FEWEST_IN_BAND:
+            found[numbers] = [edit_distance(own, rests[n]) <= limits[n] for n in numbers]
             continue
-        for part in arrays.portions(np.array([len(rest) for rest in rests]), _BITS_AT_ONCE):
-            found[numbers[part]] = _edit_distances(own, rests[part]) <= limits[numbers[part]]
+        for part in arrays.portions(limits[numbers] + _STRIP, _BITS_AT_ONCE):
+            some = numbers[part]
+            found[some] = _within_band(own, [rests[number] for number in some], limits[some])
     return found
 
 
@@ -63,23 +67,58 @@ def edit_distance(left: str, right: str) -> int:
     return len(right) + rises.bit_count() - falls.bit_count()
 
 
-def _edit_distances(text: str, others: list[str]) -> np.ndarray:
-    """`edit_distance` to each of `others`, side by side with a spare bit that stops carries."""
-    offsets = arrays.offsets_of(np.array([len(other) + 1 for other in others]))
+def _within_band(text: str, others: list[str], limits: np.ndarray) -> np.ndarray:
+    """Whether `edit_distance` to each of `others` is within its limit (Ukkonen, 1985).
+
+    A cell of the table matters only while its cost, plus the difference in length of what is left
+    of the two texts, is within the limit. Such cells form one run in a column, and never come back
+    on a diagonal that has lost them. For unlike texts the run narrows, and soon ends.
+    """
+    sizes = np.array([len(other) for other in others])
+    starts = arrays.offsets_of(sizes + 1)
     codes = np.frombuffer(" ".join([*others, ""]).encode("utf-32-le"), "<u4")
+    counts = np.minimum(sizes, limits) + 1
+    owners = np.repeat(np.arange(len(others)), counts)
+    rows = costs = arrays.ranges(0 * counts, counts)
+    done = 0
+    while True:
+        matters = costs + np.abs((sizes - len(text) + done)[owners] - rows) <= limits[owners]
+        owners, rows, costs = owners[matters], rows[matters], costs[matters]
+        strip = text[done : done + _STRIP]
+        if not strip or not len(owners):
+            return np.bincount(owners, minlength=len(others)) > 0
+
+        runs = arrays.run_offsets(owners)
+        tops, held = runs[:-1], np.diff(runs)
+        counts = np.minimum(held + len(strip), sizes[owners[tops]] - rows[tops] + 1)
+        offsets = arrays.offsets_of(counts)
+        steps = np.ones(offsets[-1], np.int8)
+        steps[arrays.ranges(offsets[:-1], held - 1)] = np.diff(costs)[owners[1:] == owners[:-1]]
+        owners, rows = np.repeat(owners[tops], counts), arrays.ranges(rows[tops], counts)
+        sums = arrays.offsets_of(_steps_after(strip, codes[starts[owners] + rows], steps, offsets))
+        costs = sums[:-1] + np.repeat(costs[tops] + len(strip) - sums[offsets[:-1]], counts)
+        done += len(strip)
+
+
+def _steps_after(
+    strip: str, codes: np.ndarray, steps: np.ndarray, offsets: np.ndarray
+) -> np.ndarray:
+    """What becomes of the `steps` from each cell of a column to the next, a `strip` further on.
+
+    The columns of many tables lie side by side, each ending in a spare bit that stops carries.
+    """
     is_used = np.ones(len(codes), bool)
     is_used[offsets[1:] - 1] = False
     every, firsts = _as_number(is_used), _as_number(np.roll(~is_used, 1))
-    places = {character: _as_number(codes == ord(character)) & every for character in set(text)}
-    rises, falls = every, 0
-    for character in text:
+    places = {character: _as_number(codes == ord(character)) & every for character in set(strip)}
+    rises, falls = _as_number(steps > 0) & every, _as_number(steps < 0) & every
+    for character in strip:
         equal = places[character] | falls
         level = ((equal & rises) + rises ^ rises) | equal
         grows = (falls | every ^ (level | rises)) << 1 | firsts
         shrinks = (level & rises) << 1
         rises, falls = (shrinks | every ^ (level | grows)) & every, level & grows & every
-    changes = _as_bits(rises, len(codes)) - _as_bits(falls, len(codes))
-    return len(text) + np.add.reduceat(changes, offsets[:-1], dtype=np.int64)
+    return _as_bits(rises, len(codes)) - _as_bits(falls, len(codes))
 
 
 def _as_number(bits: np.ndarray) -> int:
@@ -104,13 +143,18 @@ def _common_ends(left: str, right: str) -> tuple[int, int]:
     return head, tail
 
 
-def _greedy_cost(left: str, right: str) -> int:
-    """The cost of one alignment, found by looking for each short piece of `left` close ahead."""
-    cost = done = matched = 0
+def _aligns_greedily(left: str, right: str, limit: int) -> bool:
+    """Whether looking for each short piece of `left` close ahead aligns the two within `limit`."""
+    gaps, done, matched = [], 0, 0
     for at in range(0, len(left) - _ANCHOR + 1, _ANCHOR):
+        if max(at - done, abs(matched - done)) > limit:
+            return False
         found = right.find(left[at : at + _ANCHOR], matched, matched + at - done + _REACH)
         if found >= 0:
             if at > done or found > matched:
-                cost += edit_distance(left[done:at], right[matched:found])
+                gaps.append((left[done:at], right[matched:found]))
             done, matched = at + _ANCHOR, found + _ANCHOR
-    return cost + max(len(left) - done, len(right) - matched)
+    spare = limit - max(len(left) - done, len(right) - matched)
+    if sum(max(map(len, gap)) for gap in gaps) <= spare:
+        return True
+    return spare >= 0 and sum(starmap(edit_distance, gaps)) <= spare

@@ -109,7 +109,7 @@ def _grouped(docs: DataFrame, percent: int, sample: partial, block_bytes: int) -
     candidates = staged(candidates.withColumn("load", load), "candidates")
     candidates = meetings.with_crowds(candidates, partial(_crowd, percent))
     schema = f"member {MEMBER}, root {MEMBER}"
-    forest = meetings.meet(candidates, partial(_verify, percent), schema)
+    forest = staged(meetings.meet(candidates, partial(_verify, percent), schema), "forest")
     forest = forest.unionByName(meetings.crowd_forest(candidates).select("member", "root"))
     classes = classes.drop("node", "leaders")
     return meetings.with_components(texts.drop("text"), classes, forest).select(

@@ -2,6 +2,7 @@ from collections import Counter
 from itertools import combinations
 from random import Random
 from statistics import mean
+from time import process_time
 
 import numpy as np
 from hypothesis import given, settings
@@ -51,6 +52,34 @@ def test_verification_of_many_texts_at_once_is_exact_at_the_limit(text, others,
     assert not each_within_edits(text, others, distances - 1).any()
 
 
+def test_verification_of_long_texts_is_exact_at_the_limit():
+    random = Random(11)
+    # The texts and their edits are made up for the test.
+    for words in (30, 70, 200, 600) * 5:
+        text = prose(random, words)
+        cut = random.randrange(len(text))
+        others = [mistyped(random, text, edits) for edits in (1, words // 4, words)]
+        others += [text[cut:], text[:cut], text[cut:] + text[:cut], prose(random, words), ""]
+        others += [prose(random, 40) + others[1], others[1] + prose(random, 40)]
+        distances = np.array([edit_distance(text, other) for other in others])
+        assert each_within_edits(text, others, distances).all()
+        assert not each_within_edits(text, others, distances - 1).any()
+
+
+def test_texts_that_only_share_a_line_are_told_apart_without_their_whole_distance():
+    random = Random(12)
+    line = prose(random, 15)
+    text, *others = (line.join(prose(random, 1000) for _ in range(3)) for _ in range(31))
+    limits = np.array([max(len(text), len(other)) // 5 for other in others])
+
+    began = process_time()
+    assert edit_distance(text, others[0]) > limits[0]
+    one_distance = process_time() - began
+    began = process_time()
+    assert not each_within_edits(text, others, limits).any()
+    assert process_time() - began < len(others) * one_distance / 4
+
+
 def test_a_fingerprint_depends_on_the_whole_text_and_on_nothing_else(spark):
     random = Random(6)
     long = prose(random, 60_000)
