@@ -71,3 +71,17 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
+
+
+def rows_shuffled(rows: DataFrame) -> int:
+    """Compute `rows` and count what all the shuffles of their plan wrote."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        written = own.get().value() if own.isDefined() else 0
+        return written + sum(below(children.apply(n)) for n in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())

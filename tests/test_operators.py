@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from skyledger.operators import neighbourhoods
 from skyledger.operators.components import connected_components
 from skyledger.operators.lookups import BROADCAST_BYTES_SETTING, join_lookup
 from skyledger.operators.medians import exact_medians
@@ -18,7 +19,7 @@ from skyledger.operators.numbering import numbered
 from skyledger.operators.runs import runs
 from skyledger.operators.slices import MIN_ROWS_SETTING, SLICE, Slices, max_after, sum_before
 from tests.building import frame, place, table_of
-from tests.comparing import assert_same_rows, by_key, in_order, plan_of
+from tests.comparing import assert_same_rows, by_key, in_order, plan_of, rows_shuffled
 
 
 def _skewed_rows() -> list[tuple]:
@@ -154,3 +155,29 @@ def test_neighbourhoods_count_like_all_pairs_but_list_far_fewer(spark):
     counted = nearby.sums_around(places, places.withColumn("one", F.lit(1)), [], "one")
     assert by_key(counted, "city_key", "nearby_count") == expected
     assert nearby.cover_of(places).count() < sum(expected.values()) / 10
+
+
+@pytest.mark.parametrize("rows_at_once", [100_000, 700])
+def test_sums_around_do_not_shuffle_a_row_per_neighbour(spark, configure, monkeypatch, rows_at_once):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(neighbourhoods, "_ROWS_AT_ONCE", rows_at_once, raising=False)
+    monkeypatch.setattr(neighbourhoods, "_PAIRS_AT_ONCE", 5 * rows_at_once, raising=False)
+    random = Random(3)
+    # The towns lie on both sides of the equator, which is a border between tiles.
+    towns = [place(str(n), random.uniform(-0.5, 0.5), random.uniform(8, 9)) for n in range(60)]
+    places = frame(spark, [*towns, place("alone", 40, 40)], "city_geo")
+    value = F.nullif(F.pmod(F.hash("city_key", "hour"), F.lit(9)), F.lit(0))
+    values = places.crossJoin(spark.range(50).toDF("hour")).withColumn("value", value)
+    nearby = Neighbourhoods(places, 60)
+    sums = nearby.sums_around(values, values.where("hour > 0"), ["hour"], "value")
+
+    listed, known = places.collect(), {(r.city_key, r.hour): r.value for r in values.collect()}
+    expected = {(one.city_key, 0): (None, None) for one in listed}
+    for one in listed:
+        near = [other.city_key for other in listed if _km(one, other) <= 60]
+        for hour in range(1, 50):
+            present = [known[key, hour] for key in near if known[key, hour]]
+            expected[one.city_key, hour] = (sum(present) or None, len(present))
+    found = [((r.city_key, r.hour), (r.nearby_sum, r.nearby_count)) for r in sums.collect()]
+    assert sorted(found) == sorted(expected.items())
+    assert rows_shuffled(sums) < 12 * len(known)
