@@ -139,7 +139,8 @@ def find_shifts(pulls: DataFrame, city_geo: DataFrame) -> Findings:
     """Search the history of every place that has neighbours for lasting shifts."""
     nearby = Neighbourhoods(city_geo, RADIUS_KM)
     days = _segments(_mark_renumberings(_daily_excess(pulls, city_geo, nearby)))
-    days = days.withColumn("level", F.avg("excess").over(Window.partitionBy("city_key", "segment")))
+    level = F.avg("excess").over(Window.partitionBy("city_key", "segment"))
+    days = checkpoint(days.withColumn("level", level))
     # A neighbour's own shift shows as an opposite one in the excess, so it is added back.
     own_level = F.expr("excess + zeroifnull(try_divide(nearby_sum - level, nearby_count - 1))")
     in_order = Window.partitionBy("city_key").orderBy("segment")

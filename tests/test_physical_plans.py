@@ -6,6 +6,7 @@ import pytest
 
 from skyledger.dashboard import queries as dashboard
 from skyledger.marts import queries as marts
+from skyledger.spatial import queries as spatial
 from tests.comparing import plan_of
 
 
@@ -67,3 +68,9 @@ def test_a_sliced_window_scans_the_table_once_and_its_busy_cities_again(spark, a
 def test_a_busy_city_is_sorted_in_slices(spark, awkward_data):
     last_shuffle = shuffles(plan_of(marts.temperature_trend(spark, awkward_data)))[-1]
     assert re.match(r"hashpartitioning\(city_name#\d+, _slice#\d+", last_shuffle)
+
+
+def test_station_levels_are_computed_once_and_not_shuffled_for_each_neighbour(spark, small_data):
+    plan = plan_of(spatial.station_shifts(spark, small_data))
+    assert "avg(excess" not in plan
+    assert not [shuffle for shuffle in shuffles(plan) if "excess" in shuffle]
