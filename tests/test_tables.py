@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
@@ -156,3 +157,15 @@ def test_only_tables_made_inside_a_temporary_block_are_deleted(spark):
 def test_a_cluster_without_a_shared_folder_is_refused(cluster):
     with pytest.raises(MissingSetting, match=scratch.CHECKPOINT_SETTING):
         scratch.shared_folder(cluster)
+
+
+@pytest.mark.parametrize(("chosen", "codec"), [(None, "ZSTD"), ("snappy", "SNAPPY")])
+def test_tables_are_compact_unless_a_codec_is_chosen(spark, folder, configure, chosen, codec):
+    if chosen:
+        configure("spark.sql.parquet.compression.codec", chosen)
+    rows = frame(spark, [pull("Alda", at())]).coalesce(1)
+    SnapshotTable(folder / "snapshot").replace(rows)
+    PeriodTable(folder / "periods", RAW_OBSERVATIONS, "api_timestamp").append(rows)
+    BatchLog(folder / "log", RAW_OBSERVATIONS).append(0, rows)
+    groups = [pq.read_metadata(path).row_group(0) for path in files_in(folder.path)]
+    assert [group.column(0).compression for group in groups] == [codec] * 3
