@@ -158,7 +158,9 @@ def test_neighbourhoods_count_like_all_pairs_but_list_far_fewer(spark):
 
 
 @pytest.mark.parametrize("rows_at_once", [100_000, 700])
-def test_sums_around_do_not_shuffle_a_row_per_neighbour(spark, configure, monkeypatch, rows_at_once):
+def test_sums_around_do_not_shuffle_a_row_per_neighbour(
+    spark, configure, monkeypatch, rows_at_once
+):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(neighbourhoods, "_ROWS_AT_ONCE", rows_at_once, raising=False)
     monkeypatch.setattr(neighbourhoods, "_PAIRS_AT_ONCE", 5 * rows_at_once, raising=False)
